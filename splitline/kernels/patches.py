@@ -1,0 +1,67 @@
+"""Applying issues to an athlete's document."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+
+# The event that an issue names when it changes the ranking over all of a race's events.
+GENERAL_RANKING = "general"
+_ROWS_PER_BATCH = 2_000
+
+
+def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows of `base_json`, `earlier` issues and `issues`: each of the latter with the document after it."""
+    for batch in batches:
+        labels, documents = [], []
+        label_type = batch.schema.field("issues").type.value_type.field("label").type
+        for row in batch.to_pylist():
+            document = json.loads(row["base_json"])
+            for issue in row["earlier"] or ():
+                apply_issue(document, json.loads(issue["record_json"]))
+            for issue in row["issues"]:
+                apply_issue(document, json.loads(issue["record_json"]))
+                labels.append(issue["label"])
+                documents.append(json.dumps(document, ensure_ascii=False, separators=(",", ":"), sort_keys=True))
+            if len(labels) >= _ROWS_PER_BATCH:
+                yield _as_batch(labels, label_type, documents)
+                labels, documents = [], []
+        yield _as_batch(labels, label_type, documents)
+
+
+def apply_issue(document: dict, issue: dict) -> None:
+    """Change `document` in place. The issue's entry changes go to the events it names, or to all if it names none."""
+    data = issue.get("data")
+    if not isinstance(data, dict):
+        return
+    _overlay(document, {key: value for key, value in data.items() if key not in ("id", "events")})
+    names = _event_names(issue.get("event"))
+    for entry in _objects(document.get("events")):
+        if not names or GENERAL_RANKING in names or entry.get("event") in names:
+            for change in _objects(data.get("events")):
+                _overlay(entry, {key: value for key, value in change.items() if key != "event"})
+
+
+def _overlay(target: dict, change: dict) -> None:
+    for key, value in change.items():
+        if isinstance(value, dict):
+            if not isinstance(target.get(key), dict):
+                target[key] = {}
+            _overlay(target[key], value)
+        elif value is not None:
+            target[key] = value
+
+
+def _event_names(event: object) -> list[str]:
+    named = event if isinstance(event, list) else [event.get("name") if isinstance(event, dict) else event]
+    return [name for name in named if isinstance(name, str)]
+
+
+def _objects(items: object) -> list[dict]:
+    return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
+
+
+def _as_batch(labels: list[dict], label_type: pa.DataType, documents: list[str]) -> pa.RecordBatch:
+    return pa.record_batch({"label": pa.array(labels, label_type), "document_json": pa.array(documents, pa.string())})
