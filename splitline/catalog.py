@@ -20,15 +20,17 @@ from splitline.plans import (
     profiles,
     results,
     segments,
+    steps,
     studies,
 )
 from splitline.streaming import exports, imputation, readings, timekeepers
+from splitline.streaming.live import LiveJob
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     *(ingest, audits, profiles, deliveries),
-    *(segments, holdouts, studies, gaps, pacing),
+    *(segments, holdouts, studies, gaps, pacing, steps),
     *(results, integrity, corrections, models),
     *(readings, imputation, timekeepers, exports),
 )
@@ -45,3 +47,13 @@ def jobs() -> dict[str, Job]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def live_jobs() -> dict[str, type[LiveJob]]:
+    """The streaming jobs, by the name of the folder that each keeps."""
+    return {
+        job.name: job
+        for module in JOB_MODULES
+        for job in vars(module).values()
+        if inspect.isclass(job) and issubclass(job, LiveJob) and not inspect.isabstract(job)
+    }

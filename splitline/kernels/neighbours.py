@@ -11,14 +11,17 @@ import pyarrow.compute as pc
 from splitline.kernels.arrays import as_matrix
 
 DISTANCE_DECIMALS = 9
-_BLOCK_CELLS = 1 << 18
+_BLOCK_CELLS = 1 << 16
 # Covers both the rounding error of the matrix product and distances that tie once rounded.
 _SHORTLIST_SLACK = 1e-8
 
 
 def search_tile(tile: pa.Table, k: int, identity: Sequence[str], carry: Sequence[str], rescale: bool) -> pa.Table:
-    """One row per wanted cell of `tile`: its `carry` columns, its `position` and its first `k` `donors`."""
-    receivers = pc.list_parent_indices(tile["wanted"])
+    """One row per wanted cell of `tile`: its `carry` columns, its `position` and its first `k` `donors`.
+
+    If the tile has a column `radius`, donors clearly beyond it are left out.
+    """
+    receivers = tile.take(pc.list_parent_indices(tile["wanted"]))
     positions = pc.list_flatten(tile["wanted"])
     donors = tile.filter(pc.is_valid(tile["seconds"])).sort_by([(column, "ascending") for column in identity])
 
@@ -26,7 +29,8 @@ def search_tile(tile: pa.Table, k: int, identity: Sequence[str], carry: Sequence
     distance = seconds = np.empty(0)
     if len(receivers) and len(donors):
         wanted = positions.to_numpy()
-        cell, donor, distance = _nearest(as_matrix(tile["z"].take(receivers)), wanted, as_matrix(donors["z"]), k, rescale)
+        radius = receivers["radius"].to_numpy() if "radius" in tile.column_names else np.full(len(wanted), np.inf)
+        cell, donor, distance = _nearest(as_matrix(receivers["z"]), wanted, radius, as_matrix(donors["z"]), k, rescale)
         seconds = as_matrix(donors["seconds"])[donor, wanted[cell]]
 
     found = pa.StructArray.from_arrays(
@@ -34,43 +38,48 @@ def search_tile(tile: pa.Table, k: int, identity: Sequence[str], carry: Sequence
         [*identity, "distance", "seconds"],
     )
     starts = np.searchsorted(cell, np.arange(len(receivers) + 1)).astype(np.int32)
-    cells = tile.select(carry).take(receivers).append_column("position", positions)
+    cells = receivers.select(carry).append_column("position", positions)
     return cells.append_column("donors", pa.ListArray.from_arrays(starts, found))
 
 
-def _nearest(points: np.ndarray, wanted: np.ndarray, donors: np.ndarray, k: int, rescale: bool):
-    """(cell, donor, distance) triples, by cell and then by rank. Ties go to the earlier donor."""
+def _nearest(points: np.ndarray, wanted: np.ndarray, radius: np.ndarray, donors: np.ndarray, k: int, rescale: bool):
+    """(cell, donor, distance) triples, by cell and then by rank. Ties go to the earlier donor.
+
+    A matrix product shortlists the donors of a block of cells; only those distances are then taken exactly.
+    """
     known = ~np.isnan(donors.T)
     filled = np.where(known, donors.T, 0.0)
-    terms = np.vstack([known, filled, filled**2])
+    donor_terms = np.vstack([known, filled, filled**2])
+    if (known == known[:, :1]).all():
+        known = known[:, :1]
+    has_value, values = ~np.isnan(points), np.nan_to_num(points)
+    point_terms = np.hstack([values**2, -2 * values, has_value])
+
     step = max(1, _BLOCK_CELLS // len(donors))
     blocks = []
     for first in range(0, len(points), step):
-        block = points[first : first + step]
-        cell, donor = _shortlist(block, terms, known[wanted[first : first + step]], k, rescale)
-        squares = (block[cell] - donors[donor]) ** 2
-        factor = squares.shape[1] / (~np.isnan(squares)).sum(axis=1) if rescale else 1.0
-        distance = np.sqrt(factor * np.nansum(squares, axis=1))
+        block = slice(first, first + step)
+        shared = has_value[block].astype(float) @ known
+        shared[(shared == 0) | ~known[wanted[block]]] = np.nan
+        factor = points.shape[1] / shared if rescale else np.sign(shared)
+        squared = point_terms[block] @ donor_terms
+        squared *= factor
+        cell, donor = _shortlist(squared, radius[block] ** 2, (values[block] ** 2).sum(axis=1), k)
+
+        exact = np.nansum((points[block][cell] - donors[donor]) ** 2, axis=1)
+        distance = np.sqrt(np.broadcast_to(factor, squared.shape)[cell, donor] * exact)
         order = np.lexsort((donor, distance.round(DISTANCE_DECIMALS), cell))
         chosen = order[np.arange(len(cell)) - np.searchsorted(cell, cell) < k]
         blocks.append((cell[chosen] + first, donor[chosen], distance[chosen]))
     return tuple(np.concatenate(part) for part in zip(*blocks))
 
 
-def _shortlist(points: np.ndarray, donor_terms: np.ndarray, eligible: np.ndarray, k: int, rescale: bool):
-    """The (cell, donor) pairs that can be among a cell's first `k`, found with two matrix products."""
-    known = ~np.isnan(points)
-    filled = np.where(known, points, 0.0)
-    score = np.hstack([filled**2, -2 * filled, known]) @ donor_terms
-    shared = known.astype(float) @ donor_terms[: points.shape[1]]
-    usable = eligible & (shared > 0)
-    if rescale:
-        np.divide(score, shared, out=score, where=usable)
-    score[~usable] = np.inf
-    last = min(k, score.shape[1]) - 1
-    limit = np.partition(score, last, axis=1)[:, last]
-    limit += _SHORTLIST_SLACK * (1 + np.abs(limit) + (filled**2).sum(axis=1))
-    return np.nonzero(usable & (score <= limit[:, None]))
+def _shortlist(squared: np.ndarray, limit: np.ndarray, magnitude: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (cell, donor) pairs that can be within `limit` and among a cell's first `k`. NaN marks no donor."""
+    if np.isinf(limit).any() and k <= squared.shape[1]:
+        limit = np.fmin(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
+    limit = limit + _SHORTLIST_SLACK * (1 + np.abs(limit) + magnitude)
+    return np.divmod(np.flatnonzero(squared <= limit[:, None]), squared.shape[1])
 
 
 def plan_cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:

@@ -99,6 +99,13 @@ class Groups(ABC):
     def number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number the rows from 1 in `order`, which must have no ties."""
 
+    @abstractmethod
+    def choose(self, rows: DataFrame, draw: str, ties: Sequence[str], quota: str, name: str) -> DataFrame:
+        """Add the group's size `n_rows`, and mark the rows with the lowest `draw`, a random hexadecimal text.
+
+        `quota` is SQL for how many to mark, and may depend on `n_rows`.
+        """
+
     @abstractmethod
     def rank(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add 1 plus the number of rows with a lower `value`; null for a null value."""
@@ -126,6 +133,10 @@ class SmallGroups(Groups):
     def number(self, rows, order, name):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("bigint"))
 
+    def choose(self, rows, draw, ties, quota, name):
+        counted = self.totals(rows, n_rows=F.count("*"))
+        return self.number(counted, [draw, *ties], name).withColumn(name, F.expr(f"{name} <= {quota}"))
+
     def rank(self, rows, value, name):
         ascending = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(value))
         return rows.withColumn(name, F.when(F.isnotnull(value), F.rank().over(ascending).cast("bigint")))
@@ -164,10 +175,29 @@ class LargeGroups(Groups):
         sliced = self._in_slices(rows, order)
         slice_key = [*self.keys, "_slice"]
         per_slice = sliced.groupBy(*slice_key).agg(F.count("*").alias("_n"), F.min("_row").alias("_first_row"))
-        n_before = F.coalesce(F.sum("_n").over(_earlier_rows(self.keys, ["_slice"])), F.lit(0))
+        n_before = F.zeroifnull(F.sum("_n").over(_earlier_rows(self.keys, ["_slice"])))
         shifts = Lookup(per_slice.select(*slice_key, (n_before - F.col("_first_row")).alias("_shift")), slice_key)
         return shifts.onto(sliced).withColumn(name, F.expr("_row + _shift + 1")).drop("_slice", "_row", "_shift")
 
+    def choose(self, rows, draw, ties, quota, name):
+        # Leading digits deal the n rows evenly into about sqrt(n) bins, whose counts show where the quota
+        # runs out. Only that bin is sorted, to find the last row chosen; all other rows stay where they are.
+        rows = self.totals(rows, n_rows=F.count("*"))
+        ticket = f"struct({', '.join([draw, *ties])})"
+        binned = rows.selectExpr(
+            *self.keys,
+            f"left({draw}, int(ceil(log(16, n_rows) / 2))) AS _bin",
+            f"{ticket} AS _last",
+            f"least({quota}, n_rows) AS _quota",
+        )
+        bins = binned.groupBy(*self.keys, "_bin").agg(F.count("*").alias("_n"), F.max("_quota").alias("_quota"))
+        n_before = F.zeroifnull(F.sum("_n").over(_earlier_rows(self.keys, ["_bin"])))
+        open_bins = bins.withColumn("_left", F.col("_quota") - n_before).where("_left BETWEEN 1 AND _n")
+        contenders = Lookup(open_bins.drop("_quota"), [*self.keys, "_bin"]).onto(binned)
+        last = SmallGroups(self.keys).number(contenders, ["_last"], "_place").where("_place = _left")
+        marked = Lookup(last.select(*self.keys, "_last"), self.keys).onto(rows, "left")
+        return marked.withColumn(name, F.expr(f"coalesce({ticket} <= _last, false)")).drop("_last")
+
     def rank(self, rows, value, name):
         rows = materialize(rows)
         ranks = self._distribution(rows, value).selectExpr(*self.keys, value, f"_n_lower + 1 AS {name}")

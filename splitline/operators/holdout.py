@@ -42,10 +42,10 @@ class Holdout:
         """
         columns = segment_columns(self.splits)
         complete = complete_cases(matrix, columns).withColumn("draw", entry_draw(self.seed, "row"))
-        drawn = pools.number(pools.totals(complete, n_rows=F.count("*")), ["draw", *ENTRY_KEY], "draw_no")
-        is_drawn = F.expr(f"draw_no <= greatest({self.min_rows}, floor({float(self.fraction)!r}D * n_rows))")
+        quota = f"greatest({self.min_rows}, floor({float(self.fraction)!r}D * n_rows))"
+        drawn = pools.choose(complete, "draw", ENTRY_KEY, quota, "is_drawn")
         cell = F.conv(F.substring(entry_draw(self.seed, "col"), 1, 15), 16, 10).cast("bigint") % len(columns)
-        masked = drawn.withColumn("hidden", F.when(is_drawn, cell.cast("int"))).drop("draw", "draw_no")
+        masked = drawn.withColumn("hidden", F.when(F.col("is_drawn"), cell.cast("int"))).drop("draw", "is_drawn")
         return masked.withColumn("true_sec", F.get(F.array(*columns), "hidden"))
 
     def hide(self, matrix: DataFrame, pools: Groups) -> DataFrame:

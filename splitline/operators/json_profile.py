@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.operators.groups import first_per_group
 from splitline.operators.joins import salted_join
-from splitline.workspace import materialize
+from splitline.workspace import materialize, materialize_measured
 
 MAX_VALUES = 50
-LEVELS_PER_PASS = 7
+LEVELS_PER_PASS = 8
 
 # The marks of a nested profile: the key for an array's items, too many values, and mixed scalars and containers.
 ITEMS_KEY = "[]"
@@ -27,6 +27,7 @@ CONFLICT_MARK = "*|dict_or_list"
 
 TYPE_BITS = {name: 1 << i for i, name in enumerate(("array", "boolean", "null", "number", "object", "string"))}
 _CONTAINERS = TYPE_BITS["array"] | TYPE_BITS["object"]
+_SPARK_TYPE_NAMES = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
 
 
 def summarize_nodes(
@@ -43,10 +44,11 @@ def summarize_nodes(
     summaries = []
     while True:
         nodes = _walk(frontier, carry)
-        left_over = Observation()
-        watched = nodes.observe(left_over, F.count("node").alias("n_unopened")).drop("node")
-        summaries.append(materialize(summarize(watched)))
-        if not left_over.get.get("n_unopened"):
+        # What is left for the next pass goes in under a null path, so the summary shows whether there is any.
+        marked = nodes.withColumn("path", F.expr("if(node IS NULL, path, NULL)")).drop("node")
+        summary, measured = materialize_measured(summarize(marked), n_left=F.expr("count_if(path IS NULL)"))
+        summaries.append(summary.where("path IS NOT NULL"))
+        if not measured["n_left"]:
             return reduce(DataFrame.unionByName, summaries)
         frontier = materialize(nodes.where("node IS NOT NULL").select(*carry, "path", "node"))
 
@@ -94,12 +96,14 @@ def merge_profiles(
     Values are made distinct and cut to the cap before any are collected, so a path with a billion
     of them takes no more memory than one with fifty. The counts travel in a row with a null value.
     """
-    key = [*by, "path"]
+    # Paths share long beginnings. With a hash leading the key, sorting seldom has to compare them.
+    profiles = profiles.withColumn("_hash", F.xxhash64(*by, "path"))
+    key = ["_hash", *by, "path"]
     totals = [F.expr("bit_or(types) AS types"), *(F.expr(f"sum(if(value IS NULL, {n}, 0)) AS {n}") for n in counts)]
     pieces = profiles.selectExpr("*", "explode(array_prepend(values, string(NULL))) AS value")
     distinct = pieces.groupBy(*key, "value").agg(*totals)
     capped = first_per_group(distinct, key, [F.asc_nulls_first("value")], max_values + 2)
-    return capped.groupBy(*key).agg(*totals, F.collect_list("value").alias("values"))
+    return capped.groupBy(*key).agg(*totals, F.collect_list("value").alias("values")).drop("_hash")
 
 
 def describe_profile(profile: DataFrame, max_values: int = MAX_VALUES) -> DataFrame:
@@ -124,12 +128,15 @@ def render_profile(described: DataFrame, by: Sequence[str]) -> DataFrame:
                     WHEN has_overflow THEN '"{OVERFLOW_MARK}"'
                     WHEN types & {_CONTAINERS} = 0 THEN values_json
                     ELSE '{{}}' END"""
-    keys = "transform(split(substring(path, 2), '/'), key -> replace(replace(key, '~1', '/'), '~0', '~'))"
-    places = described.groupBy(*by).agg(
-        F.expr(f"sort_array(collect_list(struct({keys} AS keys, path, {leaf} AS leaf))) AS places"),
+    gathered = described.groupBy(*by).agg(
+        F.expr(f"collect_list(struct(path, {leaf} AS leaf)) AS seen"),
+        F.expr(f"collect_list(if(types & {TYPE_BITS['array']} > 0, path || '/{ITEMS_KEY}', NULL)) AS item_paths"),
         F.expr("collect_list(if(has_conflict, path || '/', NULL)) AS hidden"),
     )
-    visible = places.selectExpr(*by, "filter(places, p -> NOT exists(hidden, h -> startswith(p.path, h))) AS places")
+    never_filled = "transform(array_except(item_paths, seen.path), p -> struct(p AS path, '{}' AS leaf))"
+    shown = f"filter(seen || {never_filled}, p -> NOT exists(hidden, prefix -> startswith(p.path, prefix)))"
+    keys = "transform(split(substring(p.path, 2), '/'), key -> replace(replace(key, '~1', '/'), '~0', '~'))"
+    visible = gathered.selectExpr(*by, f"sort_array(transform({shown}, p -> struct({keys} AS keys, p.leaf))) AS places")
     next_depth = "coalesce(array_size(get(places, i + 1).keys), 0)"
     piece = f"""{_quoted("element_at(p.keys, -1)")} || ':' || if(
         {next_depth} > size(p.keys), '{{',
@@ -162,47 +169,33 @@ def profile_drift(paths: DataFrame) -> DataFrame:
 
 
 def _walk(frontier: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The nodes of the next levels below `frontier`. A container on the last level keeps its `node`."""
-    escaped_key = "replace(replace(get(keys, child_no - 1), '~', '~0'), '/', '~1')"
-    nodes = frontier.selectExpr("*", "0 AS types", "string(NULL) AS value")
+    """Open `LEVELS_PER_PASS` levels from `frontier` down. Rows that are still to be opened keep their `node`.
+
+    At each level a container gives a row for each child and, along with the first, one for itself.
+    A node without children becomes a `leaf`. Rows that are done pass through the remaining levels.
+    """
+    kept = "".join(f"`{column}`, " for column in carry)
+    step = f"coalesce(replace(replace(child_key, '~', '~0'), '/', '~1'), '{ITEMS_KEY}')"
+    query = "SELECT *, int(NULL) AS types, cast(NULL AS variant) AS leaf FROM {frontier}"
     for _ in range(LEVELS_PER_PASS):
-        # An opened container gives a row for itself, as child 0, and then one for each child.
-        nodes = (
-            _open(nodes, carry)
-            .selectExpr("*", "posexplode_outer(array_prepend(children, cast(NULL AS variant))) AS (child_no, child)")
-            .selectExpr(
-                *carry,
-                f"if(child_no > 0, concat(path, '/', coalesce({escaped_key}, '{ITEMS_KEY}')), path) AS path",
-                "child AS node",
-                "if(child_no > 0, NULL, types) AS types",
-                "value",
-            )
-        )
-    unopened = "if(size(children) > 0, node, NULL) AS node"
-    return _open(nodes, carry).selectExpr(*carry, "path", "types", "value", unopened).where("types > 0")
-
-
-def _open(nodes: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Look into each row's `node`, if it has one, for its type and its value or `children` and `keys`."""
-    bits = TYPE_BITS
-    types = f"""coalesce(types, CASE
-        WHEN members IS NOT NULL THEN {bits["object"]}
-        WHEN items IS NOT NULL THEN {bits["array"]}
-        ELSE decode(schema_of_variant(node), 'STRING', {bits["string"]}, 'BOOLEAN', {bits["boolean"]},
-                    'VOID', {bits["null"]}, {bits["number"]}) END)"""
-    value = f"""CASE WHEN node IS NULL OR children IS NOT NULL THEN value
-                     WHEN types = {bits["string"]} THEN '"' || string(node)
-                     ELSE coalesce(string(node), 'null') END"""
-    return (
-        nodes.selectExpr("*", "try_cast(node AS map<string, variant>) AS members", "try_cast(node AS array<variant>) AS items")
-        .selectExpr(
-            *(*carry, "path", "node", "value"),
-            f"{types} AS types",
-            "map_keys(members) AS keys",
-            "coalesce(map_values(members), items) AS children",
-        )
-        .withColumn("value", F.expr(value))
-    )
+        query = f"""
+            SELECT {kept}
+                   if(is_child, concat(path, '/', {step}), path) AS path,
+                   if(is_child, child, NULL) AS node,
+                   CASE WHEN is_child OR child_no IS NULL THEN types
+                        WHEN child_key IS NULL THEN {TYPE_BITS["array"]} ELSE {TYPE_BITS["object"]} END AS types,
+                   if(child_no IS NULL, coalesce(node, leaf), NULL) AS leaf
+            FROM ({query}), LATERAL variant_explode_outer(node) AS children (child_no, child_key, child)
+            LATERAL VIEW explode(CASE WHEN child_no > 0 THEN array(true) WHEN child_no = 0 THEN array(false, true)
+                                      ELSE array(false) END) AS is_child"""
+    names = ", ".join(f"'{spark_name}', {TYPE_BITS[name]}" for spark_name, name in _SPARK_TYPE_NAMES.items())
+    leaf_type = f"coalesce(map({names})[substring_index(schema_of_variant(leaf), '<', 1)], {TYPE_BITS['number']})"
+    value = f"""CASE WHEN types & {_CONTAINERS} > 0 THEN NULL
+                     WHEN types = {TYPE_BITS["string"]} THEN '"' || string(leaf)
+                     ELSE coalesce(string(leaf), 'null') END"""
+    walked = frontier.sparkSession.sql(query, frontier=frontier)
+    typed = walked.withColumn("types", F.expr(f"coalesce(types, {leaf_type})"))
+    return typed.selectExpr(*carry, "path", "types", f"{value} AS value", "node").where("path <> ''")
 
 
 def _type_names() -> str:

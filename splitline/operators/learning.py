@@ -19,8 +19,9 @@ from splitline.operators.course import Courses, leg_seconds, missing_split_stats
 from splitline.operators.current import distinct_entries
 from splitline.operators.joins import salted_join
 from splitline.operators.people import attach_age_and_gender
+from splitline.workspace import materialize
 
-HASHED_COLUMNS = 509
+HASHED_COLUMNS = 251
 RIDGE_PENALTY = 1e-3
 
 # Predictors as SQL over the examples. Ratios are clipped, so that a faulty reading can't steer the fit.
@@ -42,7 +43,7 @@ INCIDENT_PREDICTORS = {
     "gaps": f"concat_ws('|', {_STATUS}, least(n_inner_missing, 3))",
     "any_fault": f"concat_ws('|', {_STATUS}, n_missing > 0, n_order_faults > 0)",
     "negative_time": "string(has_negative_time)",
-    "unevenness": "least(coalesce(ln(pace_ratio), 0D), 2D)",
+    "unevenness": "string(least(floor(2 * coalesce(ln(pace_ratio), 0D)), 3))",
 }
 
 
@@ -52,10 +53,14 @@ def is_held_out() -> Column:
 
 
 def train(examples: DataFrame, predictors: Mapping[str, str], label: str, family: str, path: str) -> None:
-    """Fit a generalised linear model of the SQL `label` and save it at `path`."""
+    """Fit a generalised linear model of the SQL `label` and save it at `path`.
+
+    Examples with equal predictors become one weighted row, which gives the same fit from fewer rows.
+    """
+    alike = _with_predictors(examples, predictors).groupBy(*predictors)
+    rows = materialize(alike.agg(F.expr(f"avg(double({label})) AS label"), F.count("*").alias("weight")))
     hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=HASHED_COLUMNS)
-    regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3)
-    rows = _with_predictors(examples, predictors).selectExpr("*", f"double({label}) AS label")
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3)
     Pipeline(stages=[hasher, regression]).fit(rows).write().overwrite().save(path)
 
 

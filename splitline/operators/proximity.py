@@ -1,13 +1,13 @@
 """Runners who cross the mats together.
 
 An entry's clock times at several checkpoints are a point, and runners who stay together are close in
-every coordinate. Both searches join on the cells of a grid over several checkpoints at once: in a
+every coordinate. Both searches join on the squares of a grid over several checkpoints at once: in a
 dense field thousands share any one second at one mat, but hardly anybody shares it at three or four.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,51 +20,45 @@ from splitline.operators.groups import per_group
 from splitline.operators.joins import salted_join
 from splitline.workspace import materialize
 
+CELLS_PER_SQUARE_SIDE = 8
+
+# A total order of the patterns of reads, by their number first.
+_IS_SPARSER = "if(size(pattern) = size(other), pattern < other, size(pattern) < size(other))"
+
 
 def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared: int = 4) -> DataFrame:
     """The pairs read at `min_shared` or more common checkpoints, and within `max_gap_sec` at every one.
 
-    A pair is looked for at its *anchor*, the last `min_shared` checkpoints that both were read at, and
-    so is found exactly once. An entry takes part at every anchor that its pattern of reads has with
-    some pattern in its event; a course allows only so many patterns, whatever the size of the field.
+    A pair meets exactly once: at its *anchor*, the last `min_shared` checkpoints that read both, where
+    the one with fewer reads looks for the other as a *guest* of the squares within reach. An entry takes
+    part at every anchor that its pattern of reads has with some pattern in its event; a course allows
+    only so many patterns, whatever the size of the field.
     """
     reach = round(max_gap_sec * MICROS_PER_SECOND)
     reads = timelines.select(*ENTRY_KEY, clock_micros().alias("clock"), timed_positions("raw_time").alias("pattern"))
     reads = materialize(reads.where(f"size(pattern) >= {min_shared}"))
-
-    def anchor(one: str, other: str) -> str:
-        return f"slice(array_intersect({one}, {other}), -{min_shared}, {min_shared})"
-
-    # Cells narrow as the field grows, so that the runners per cell stay few. Wide cells spare a small
-    # field from looking into neighbouring ones.
-    width = f"bigint(greatest(2, 100 / pow(count(*), 1 / {min_shared})) * {max(reach, 1)}) AS width"
-    events = reads.groupBy(*EVENT_KEY).agg(F.collect_set("pattern").alias("patterns"), F.expr(width))
-    anchors = events.selectExpr("*", "explode(patterns) AS pattern").selectExpr(
-        *(*EVENT_KEY, "pattern", "width"),
-        f"filter(array_distinct(transform(patterns, p -> {anchor('pattern', 'p')})), a -> size(a) > 0) AS anchors",
-    )
-    points = salted_join(reads, anchors, [*EVENT_KEY, "pattern"], salts=1).selectExpr(
-        *ENTRY_KEY, "clock", "pattern", "width", "explode(anchors) AS anchor"
-    )
-
-    cells = [f"cell_{i}" for i in range(min_shared)]
-    residents, visitors = points, points
-    for i, cell in enumerate(cells):
-        at = f"clock[anchor[{i}]]"
-        residents = residents.selectExpr("*", f"floor({at} / width) AS {cell}")
-        within_reach = f"sequence(floor(({at} - {reach}) / width), floor(({at} + {reach}) / width))"
-        visitors = visitors.selectExpr("*", f"explode({within_reach}) AS {cell}")
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        own = (f"athlete_id AS athlete_{name}", f"clock AS clock_{name}", f"pattern AS pattern_{name}")
-        return rows.selectExpr(*EVENT_KEY, "anchor", *cells, *own)
-
-    near = side(visitors, "a").join(side(residents, "b").hint("merge"), [*EVENT_KEY, "anchor", *cells])
-    gaps = near.where(f"athlete_a < athlete_b AND anchor = {anchor('pattern_a', 'pattern_b')}").selectExpr(
-        "*", "array_compact(zip_with(clock_a, clock_b, (a, b) -> abs(a - b))) AS gaps"
+    anchored = salted_join(reads, _anchors(reads, min_shared, reach), [*EVENT_KEY, "pattern"], salts=1)
+
+    def in_cells(role: str, margin: int) -> DataFrame:
+        points = anchored.selectExpr("*", f"explode({role}_anchors) AS anchor")
+        coordinates = [f"clock[anchor[{i}]]" for i in range(min_shared)]
+        return _in_grid(points, "anchor", coordinates, "width", margin).selectExpr(
+            "square", *EVENT_KEY, "anchor", f"athlete_id AS {role}", f"clock AS {role}_clock"
+        )
+
+    met = in_cells("guest", reach).join(in_cells("host", 0).hint("merge"), ["square", *EVENT_KEY, "anchor"])
+    compared = met.where("guest <> host").withColumns(
+        {
+            "gaps": F.expr("array_compact(zip_with(guest_clock, host_clock, (a, b) -> abs(a - b)))"),
+            "pattern": timed_positions("guest_clock"),
+            "other": timed_positions("host_clock"),
+        }
     )
-    return gaps.where(f"array_max(gaps) <= {reach}").selectExpr(
-        *(*EVENT_KEY, "athlete_a", "athlete_b"),
+    is_their_meeting = f"anchor = {_anchor(min_shared)} AND if(pattern = other, guest < host, {_IS_SPARSER})"
+    return compared.where(f"array_max(gaps) <= {reach} AND {is_their_meeting}").selectExpr(
+        *EVENT_KEY,
+        "least(guest, host) AS athlete_a",
+        "greatest(guest, host) AS athlete_b",
         "size(gaps) AS n_shared",
         f"array_max(gaps) / {MICROS_PER_SECOND} AS max_gap_sec",
     )
@@ -85,31 +79,68 @@ def packs(timelines: DataFrame, max_gap_sec: float = 3.0, n_checkpoints: int = 3
     return named.select(*ENTRY_KEY, "pack_id", "pack_size")
 
 
+def _in_grid(points: DataFrame, space: str, coordinates: Sequence[str], width: str | int, margin: int = 0) -> DataFrame:
+    """One row per point and `square` of the grid that lies within `margin` of it, named by a hash."""
+    indices = [f"_index_{i}" for i in range(len(coordinates))]
+    for index, at in zip(indices, coordinates):
+        touched = f"explode(sequence(floor(({at} - {margin}) / {width}), floor(({at} + {margin}) / {width})))"
+        points = points.withColumn(index, F.expr(touched if margin else f"floor({at} / {width})"))
+    return points.withColumn("square", F.xxhash64(*EVENT_KEY, space, *indices)).drop(*indices)
+
+
+def _anchor(min_shared: int) -> str:
+    """SQL for the anchor of `pattern` and `other`; empty if they share too few checkpoints."""
+    return f"slice(array_intersect(pattern, other), -{min_shared}, {min_shared})"
+
+
+def _anchors(reads: DataFrame, min_shared: int, reach: int) -> DataFrame:
+    """Per event and pattern of reads: the grid's `width`, and the anchors at which it is guest and host."""
+
+    def anchors_with(partners: str) -> str:
+        found = f"transform(filter(patterns, other -> {partners}), other -> {_anchor(min_shared)})"
+        return f"filter(array_distinct({found}), anchor -> size(anchor) > 0)"
+
+    # Squares narrow as the field grows, so that the runners in each stay few. Wide ones spare a small
+    # field from looking into neighbouring squares.
+    width = f"bigint(greatest(2, 100 / pow(count(*), 1 / {min_shared})) * {max(reach, 1)}) AS width"
+    events = reads.groupBy(*EVENT_KEY).agg(F.collect_set("pattern").alias("patterns"), F.expr(width))
+    return events.selectExpr("*", "explode(patterns) AS pattern").selectExpr(
+        *(*EVENT_KEY, "pattern", "width"),
+        f"{anchors_with(f'pattern = other OR {_IS_SPARSER}')} AS guest_anchors",
+        f"{anchors_with(f'NOT {_IS_SPARSER}')} AS host_anchors",
+    )
+
+
 def _pack_links(timelines: DataFrame, max_gap_sec: float, n_checkpoints: int) -> DataFrame:
     """Edges that connect exactly what all the links would, but only a few per runner however dense the field.
 
     Cells are as wide as the gap allowed, so all the runners in a cell are linked and its first athlete
     can stand for them. A runner is tied to that athlete in their own cell, and in each neighbouring cell
-    that holds anybody close enough, which a semi join settles at the first match.
+    that holds anybody close enough, which a semi join settles at the first match. Most cells are empty,
+    so the occupied ones are looked up by squares of a fixed number of cells.
     """
     reach = round(max_gap_sec * MICROS_PER_SECOND)
     axes = range(n_checkpoints)
-    cell_key = [*EVENT_KEY, "start", *(f"cell_{i}" for i in axes)]
-    clocks = materialize(timelines.select(*ENTRY_KEY, clock_micros().alias("clock")))
+    own, cell = [f"own_{i}" for i in axes], [f"cell_{i}" for i in axes]
+    space = [*EVENT_KEY, "start"]
     points = (
-        clocks.selectExpr("*", "explode(sequence(0, size(clock) - 1)) AS start")
-        .selectExpr(*ENTRY_KEY, "start", *(f"get(clock, start + {i}) AS at_{i}" for i in axes))
+        materialize(timelines.select(*ENTRY_KEY, clock_micros().alias("clock")))
+        .selectExpr("*", "explode(sequence(0, size(clock) - 1)) AS start")
+        .selectExpr(*space, "athlete_id AS a", *(f"get(clock, start + {i}) AS at_{i}" for i in axes))
         .dropna()
-        .selectExpr("*", *(f"floor(at_{i} / {max(reach, 1)}) AS cell_{i}" for i in axes))
+        .selectExpr("*", *(f"floor(at_{i} / {max(reach, 1)}) AS own_{i}" for i in axes))
+    )
+    spots = points.selectExpr(*space, "a", *(f"own_{i} AS cell_{i}" for i in axes), *(f"at_{i} AS spot_{i}" for i in axes))
+    occupied = _in_grid(spots.groupBy(*cell, *space).agg(F.min("a").alias("b")), "start", cell, CELLS_PER_SQUARE_SIDE)
+
+    # Links are symmetric, so of two cells only the earlier needs to look into the other.
+    is_next_door = [f"array({', '.join(own)}) <= array({', '.join(cell)})", *(f"abs(own_{i} - cell_{i}) <= 1" for i in axes)]
+    probes = (
+        _in_grid(points, "start", own, CELLS_PER_SQUARE_SIDE, margin=1)
+        .join(occupied.hint("merge"), ["square", *space])
+        .where(" AND ".join(["a <> b", *is_next_door]))
     )
-    spots = points.selectExpr(*cell_key, *(f"at_{i} AS spot_{i}" for i in axes)).distinct()
-    firsts = points.groupBy(*cell_key).agg(F.min("athlete_id").alias("b"))
-
-    # Links are symmetric, so of two opposite directions one is enough.
-    steps = [list(step) for step in itertools.product((-1, 0, 1), repeat=n_checkpoints) if step > (0,) * n_checkpoints]
-    stepped = points.withColumn("step", F.explode(F.lit(steps)))
-    probes = stepped.withColumns({f"cell_{i}": F.expr(f"cell_{i} + step[{i}]") for i in axes}).drop("step")
-    is_close = [*(f"probe.{c} = spot.{c}" for c in cell_key), *(f"abs(at_{i} - spot_{i}) <= {reach}" for i in axes)]
-    reaching = probes.alias("probe").join(spots.alias("spot"), F.expr(" AND ".join(is_close)), "left_semi")
-    edges = salted_join(points.unionByName(reaching), firsts, cell_key, salts=1)
-    return edges.selectExpr(*EVENT_KEY, "athlete_id AS a", "b").where("a <> b")
+    is_close = [*(f"probe.{c} = spot.{c}" for c in (*cell, *space)), *(f"abs(at_{i} - spot_{i}) <= {reach}" for i in axes)]
+    distinct_spots = spots.drop("a").distinct().hint("merge").alias("spot")
+    reaching = probes.alias("probe").join(distinct_spots, F.expr(" AND ".join(is_close)), "left_semi")
+    return reaching.selectExpr(*EVENT_KEY, "least(a, b) AS a", "greatest(a, b) AS b").distinct()

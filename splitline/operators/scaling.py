@@ -42,6 +42,6 @@ def _moments(width: int) -> dict[str, Column]:
 
 
 def _scaling(width: int) -> dict[str, Column]:
-    means = ", ".join(f"_avg_{i}" for i in range(width))
+    means = ", ".join(f"if(_min_{i} < _max_{i}, _avg_{i}, _min_{i})" for i in range(width))
     scales = ", ".join(f"if(_min_{i} < _max_{i}, _stddev_pop_{i}, 1D)" for i in range(width))
     return {"means": F.expr(f"array({means})"), "scales": F.expr(f"array({scales})")}

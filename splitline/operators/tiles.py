@@ -26,9 +26,10 @@ from splitline.workspace import materialize, materialize_measured
 MAX_CUT_DEPTH = 6
 SAMPLE_ROWS_PER_TILE = 64
 # Tiles are planned well below the row limit, so that few need cutting again and each is quick to search.
-TILES_PER_ROW_LIMIT = 4
+TILES_PER_ROW_LIMIT = 6
 
 _DONORS_TYPE = f"array<struct<{', '.join(f'{name}: string' for name in ENTRY_KEY)}, distance: double, seconds: double>>"
+_ROOT = ""
 _TIE_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
 
 
@@ -37,8 +38,8 @@ def search_groups(rows: DataFrame, keys: Sequence[str], k: int, carry: Sequence[
     carry, identity = list(carry), list(ENTRY_KEY)
     types = dict(rows.dtypes)
     schema = ", ".join([*(f"`{name}` {types[name]}" for name in carry), "position int", f"donors {_DONORS_TYPE}"])
-    needed = dict.fromkeys([*keys, *carry, *identity, "z", "seconds", "wanted"])
-    grouped = rows.select(*needed).groupBy(*keys)
+    needed = {*keys, *carry, *identity, "z", "seconds", "wanted", "radius"}
+    grouped = rows.select(*(name for name in types if name in needed)).groupBy(*keys)
     return grouped.applyInArrow(lambda tile: search_tile(tile, k, identity, carry, rescale), schema)
 
 
@@ -52,29 +53,17 @@ class DonorIndex:
     def __init__(self, donors: DataFrame, keys: Sequence[str], k: int, rescale: bool = True):
         self._keys, self._k, self._rescale = list(keys), k, rescale
         self._tile_key = [*keys, "tile"]
-        self._row_limit = max(group_row_limit(donors), 2 * k * TILES_PER_ROW_LIMIT)
-        self._planned_rows = self._row_limit // TILES_PER_ROW_LIMIT
-
-        # Of any number of donors at one point only the first k can ever be chosen.
-        columns = dict.fromkeys([*keys, *ENTRY_KEY, "z", "seconds"])
-        thinned = first_per_group(donors.select(*columns), [*keys, "z"], ENTRY_KEY, k)
-        thinned, measured = materialize_measured(thinned, width=F.expr("coalesce(max(size(z)), 1)"))
-        self._width = measured["width"]
-
+        self._planned_rows = max(group_row_limit(donors) // TILES_PER_ROW_LIMIT, 2 * k)
+        self._row_limit = self._planned_rows * TILES_PER_ROW_LIMIT
         self._levels: list[Lookup] = []
-        settled = []
-        pending = self._by_known_positions(thinned)
-        while True:
-            boxes = materialize(self._boxes(pending))
-            children = boxes.groupBy(*keys, F.col("parent").alias("tile")).agg(F.collect_list("box").alias("boxes"))
-            self._levels.append(Lookup(children, self._tile_key, row_weight="size(boxes)"))
-            sizes = boxes.where(f"n_donors > {self._row_limit}").select(*self._tile_key, "n_donors")
-            oversize = Lookup(sizes, self._tile_key)
-            if oversize.is_empty:
-                break
-            settled.append(oversize.onto(pending, "left_anti"))
-            pending = materialize(self._cut(pending, oversize))
-        self._donors = reduce(DataFrame.unionByName, [*settled, pending]).drop("parent")
+
+        donors = materialize(donors).selectExpr(*dict.fromkeys([*keys, *ENTRY_KEY, "z", "seconds"]))
+        pools = donors.groupBy(*keys).agg(F.count("*").alias("n"), F.max(F.size("z")).alias("width"))
+        largest, self._width = pools.agg(F.max("n"), F.max("width")).first()
+        if largest is None or largest <= self._row_limit:
+            self._donors = donors.withColumn("tile", F.lit(_ROOT))
+        else:
+            self._donors = self._build_tree(self._by_known_positions(self._thin(donors)))
 
     def search(self, receivers: DataFrame, carry: Sequence[str], slack: float = 0.0) -> DataFrame:
         """One row per wanted cell of `receivers`, with its `carry` columns, `position` and `donors`.
@@ -82,33 +71,58 @@ class DonorIndex:
         `carry` must include the pool's keys and the entry's. With `slack`, a tile is skipped unless it
         could hold a donor 1 + `slack` times nearer than those found, which bounds the error by that factor.
         """
-        cell_key = [*dict.fromkeys([*self._keys, *ENTRY_KEY]), "position"]
-        cells = receivers.select(*carry, "z", F.explode("wanted").alias("position"))
-        near_home = materialize(self._visit(self._home_tiles(cells), [*carry, "z", "tile"]))
-
-        radius = f"coalesce(get(donors, {self._k - 1}).distance, double('inf')) / {1 + slack}D + {_TIE_MARGIN}"
-        probes = near_home.selectExpr(*cell_key, "z", "tile AS home", f"{radius} AS radius")
-        further = self._visit(self._tiles_within_radius(probes), [*cell_key[:-1], "radius"])
-        nearer = further.selectExpr(*cell_key, f"filter(donors, d -> d.distance <= radius * {1 + slack}D) AS donors")
-
-        found = near_home.select(*cell_key, "donors").unionByName(nearer)
-        order = [F.round("donor.distance", DISTANCE_DECIMALS), *(f"donor.{name}" for name in ENTRY_KEY)]
+        cells = self._home_tiles(receivers.select(*carry, "z", F.explode("wanted").alias("position")))
+        if not self._levels:
+            return self._visit(cells, carry)
+        near_home = materialize(self._visit(cells, [*carry, "z", "tile"]))
+
+        row_key = list(dict.fromkeys([*ENTRY_KEY, *self._keys]))
+        cell_key = [*row_key, "position"]
+        radius = f"coalesce(get(donors, {self._k - 1}).distance + {_TIE_MARGIN}, double('inf')) AS radius"
+        probes = self._tiles_within_radius(near_home.selectExpr(*cell_key, "z", "tile AS home", radius), slack)
+        found = near_home.select(*cell_key, "donors").unionByName(self._visit(probes, row_key))
+
+        order = [F.expr(f"rint(donor.distance * 1e{DISTANCE_DECIMALS})"), *(f"donor.{name}" for name in ENTRY_KEY)]
         candidates = found.select(*cell_key, F.explode("donors").alias("donor"))
-        ranked = first_per_group(candidates, cell_key, order, self._k, "donor_rank")
-        best = ranked.groupBy(*cell_key).agg(F.expr("sort_array(collect_list(struct(donor_rank, donor))).donor AS best"))
+        ranked = first_per_group(candidates, cell_key, order, self._k, "place")
+        best = ranked.groupBy(*cell_key).agg(F.expr("sort_array(collect_list(struct(place, donor))).donor AS best"))
         merged = null_safe_join(near_home, best, cell_key, "left")
         return merged.select(*carry, "position", F.coalesce("best", "donors").alias("donors"))
 
+    def _thin(self, donors: DataFrame) -> DataFrame:
+        """Of any number of donors at one point only the first k can ever be chosen, and no cut could part them."""
+        points = donors.withColumn("point", F.xxhash64(*self._keys, "z"))
+        crowded = Lookup(points.groupBy("point").count().where(f"count > {self._k}"), ["point"])
+        if crowded.is_empty:
+            return donors
+        first = first_per_group(crowded.onto(points, "left_semi"), ["point", *self._keys, "z"], ENTRY_KEY, self._k)
+        return materialize(crowded.onto(points, "left_anti").unionByName(first).drop("point"))
+
     def _by_known_positions(self, donors: DataFrame) -> DataFrame:
         """The first level: a tile per common pattern of known positions, while rare patterns share tiles."""
-        donors = donors.selectExpr("*", "array_join(transform(z, v -> if(v IS NULL, '-', 'x')), '') AS pattern")
+        marks = ", ".join(f"if(get(z, {i}) IS NULL, '-', 'x')" for i in range(self._width))
+        donors = donors.selectExpr("*", f"concat({marks}) AS pattern")
         patterns = donors.groupBy(*self._keys, "pattern").count()
         is_common = F.col("count") >= self._planned_rows
         in_order = Window.partitionBy(*self._keys).orderBy("pattern")
         shelf = F.floor(F.sum(F.when(~is_common, F.col("count"))).over(in_order) / self._planned_rows)
         tile = F.when(is_common, F.col("pattern")).otherwise(shelf.cast("string"))
         tiles = Lookup(patterns.select(*self._keys, "pattern", tile.alias("tile")), [*self._keys, "pattern"])
-        return tiles.onto(donors).drop("pattern").withColumn("parent", F.lit(""))
+        return tiles.onto(donors).drop("pattern").withColumn("parent", F.lit(_ROOT))
+
+    def _build_tree(self, pending: DataFrame) -> DataFrame:
+        """Record a level and cut its oversize tiles, until none is left. Returns all donors with their leaf."""
+        settled = []
+        while True:
+            boxes, measured = materialize_measured(self._boxes(pending), largest=F.max("n_donors"))
+            children = boxes.groupBy(*self._keys, F.col("parent").alias("tile")).agg(F.expr("collect_list(box) AS boxes"))
+            self._levels.append(Lookup(children, self._tile_key, row_weight="size(boxes)"))
+            if measured["largest"] <= self._row_limit:
+                return reduce(DataFrame.unionByName, [*settled, pending]).drop("parent")
+            sizes = boxes.where(f"n_donors > {self._row_limit}").select(*self._tile_key, "n_donors")
+            oversize = Lookup(sizes, self._tile_key)
+            settled.append(oversize.onto(pending, "left_anti"))
+            pending = materialize(self._cut(pending, oversize))
 
     def _boxes(self, donors: DataFrame) -> DataFrame:
         """Each tile's size and box. An axis that some of its donors lack is unbounded: they skip it at no cost."""
@@ -146,34 +160,33 @@ class DonorIndex:
 
     def _home_tiles(self, cells: DataFrame) -> DataFrame:
         """Add the `tile` that most likely holds the cell's donors: the nearest leaf of the commonest pattern."""
-        cells = cells.withColumn("tile", F.lit(""))
+        cells = cells.withColumn("tile", F.lit(_ROOT))
         for level, children in enumerate(self._levels):
-            preference = f"""named_struct(
-                'too_few', box.axes[position].n_known < {self._k},
-                'distance', {f"coalesce({self._box_distance()}, double('inf'))" if level else "0"},
-                'size', -box.axes[position].n_known,
-                'tile', box.tile)"""
+            n_known = "box.axes[position].n_known"
+            distance = f"coalesce({self._box_distance()}, double('inf'))" if level else "0"
+            preference = f"struct({n_known} < {self._k}, {distance}, -{n_known}, box.tile AS tile)"
             chosen = F.expr(f"coalesce(array_min(transform(boxes, box -> {preference})).tile, tile)")
             cells = children.onto(cells, "left").withColumn("tile", chosen).drop("boxes")
         return cells
 
-    def _tiles_within_radius(self, probes: DataFrame) -> DataFrame:
+    def _tiles_within_radius(self, probes: DataFrame, slack: float) -> DataFrame:
         """One row per cell and leaf `tile`, other than its `home`, that could hold a donor within its `radius`."""
-        in_reach = f"box.axes[position].n_known > 0 AND {self._box_distance()} <= radius"
-        visited = F.expr(f"explode(coalesce(filter(boxes, box -> {in_reach}).tile, array(tile)))")
-        probes = probes.withColumn("tile", F.lit(""))
+        in_reach = f"box.axes[position].n_known > 0 AND {self._box_distance()} * {1 + slack}D <= radius"
+        probes = probes.withColumn("tile", F.lit(_ROOT))
         for children in self._levels:
-            probes = children.onto(probes, "left").withColumn("tile", visited).drop("boxes")
+            boxes = children.onto(probes, "left").withColumn("box", F.explode_outer("boxes"))
+            reached = boxes.where(f"box IS NULL OR {in_reach}").withColumn("tile", F.coalesce("box.tile", "tile"))
+            probes = reached.select(*probes.columns)
         return probes.where("tile <> home").drop("home")
 
     def _box_distance(self) -> str:
         """SQL for a distance from the point `z` that no donor in `box` can undercut; null if none shares an axis."""
-        gap = "greatest(axis.low - v, v - axis.high, 0D)"
-        squares = f"aggregate(zip_with(z, box.axes, (v, axis) -> {gap}), 0D, (total, gap) -> total + gap * gap)"
+        axes = [(f"get(z, {i})", f"box.axes[{i}]") for i in range(self._width)]
+        squares = " + ".join(f"pow(greatest({axis}.low - {at}, {at} - {axis}.high, 0D), 2)" for at, axis in axes)
         if not self._rescale:
             return f"sqrt({squares})"
-        n_shared = "size(filter(z, (v, i) -> v IS NOT NULL AND box.axes[i].n_known > 0))"
-        return f"sqrt(try_divide(size(z) * {squares}, {n_shared}))"
+        n_shared = " + ".join(f"int({at} IS NOT NULL AND {axis}.n_known > 0)" for at, axis in axes)
+        return f"sqrt(try_divide(size(z) * ({squares}), {n_shared}))"
 
     def _visit(self, visits: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Search each visit's tile. A tile with too many visitors is copied into lanes that share them."""

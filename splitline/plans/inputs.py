@@ -30,4 +30,4 @@ def read_export_contents(spark: SparkSession, data_dir: str) -> DataFrame:
         return export.contents(export.read(spark, data_dir)).withColumn("kind", F.lit(export.kind))
 
     athletes, issues = run_together(spark, (partial(contents, export) for export in (ATHLETES, ISSUES)))
-    return athletes.unionByName(issues, allowMissingColumns=True)
+    return athletes.withColumn("inner_pos", F.lit(0)).unionByName(issues)

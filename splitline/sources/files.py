@@ -56,7 +56,7 @@ def stream_files(
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write a table of files out as a folder."""
+    """Write a table of files out as a folder. Each gets the present time as its time of modification."""
     write_text_files(files.selectExpr("file_name", "file_text AS text"), folder)
 
 

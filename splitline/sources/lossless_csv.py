@@ -16,7 +16,7 @@ from splitline.functions.times import duration_seconds, seconds_duration
 from splitline.sources import storage
 
 _TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n", **_TIMES}
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -28,7 +28,8 @@ def write_csv_gzip(rows: DataFrame, path: str) -> None:
             flat[field.name] = F.to_json(_column(field), _TIMES)
         elif isinstance(field.dataType, DayTimeIntervalType):
             flat[field.name] = duration_seconds(_column(field))
-    rows.withColumns(flat).write.mode("overwrite").options(compression="gzip", **_DIALECT, **_KEEP_SPACES).csv(path)
+    options = {"compression": "gzip", **_DIALECT, **_KEEP_SPACES, **_TIMES}
+    rows.withColumns(flat).write.mode("overwrite").options(**options).csv(path)
 
 
 def read_csv_gzip(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,15 +6,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.kernels.text_files import write_files
 from splitline.sources import storage
 from splitline.workspace import run_together, shared_folder
 
-_SHARD_COLUMNS = ("n_shards", "shard")
-
 
 def output_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     """Where a job writes: `out_dir`, or a new folder in the shared one when the caller names none."""
@@ -47,10 +45,10 @@ def write_sharded(rows: DataFrame, path: str, key: str, order: Sequence[str] = (
     The format is Parquet, or lines of the column `text` if that is given.
     """
     n_shards = rows.sparkSession.sparkContext.defaultParallelism
-    sharded = rows.selectExpr("*", f"{n_shards} AS n_shards", f"pmod(xxhash64({key}), {n_shards}) AS shard")
-    in_order = sharded.hint("rebalance", "shard").sortWithinPartitions(*_SHARD_COLUMNS, key, *order)
-    content = in_order.select(*_SHARD_COLUMNS, text) if text else in_order
-    writer = content.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*_SHARD_COLUMNS)
+    sharded = rows.withColumn("shard", _shard_name(F.col(key), F.lit(n_shards))).hint("rebalance", "shard")
+    in_order = sharded.sortWithinPartitions("shard", key, *order)
+    content = in_order.select("shard", text) if text else in_order
+    writer = content.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("shard")
     writer.format("text" if text else "parquet").save(path)
 
 
@@ -58,10 +56,11 @@ def read_sharded(
     spark: SparkSession, path: str, schema: str, key_value: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read what `write_sharded` wrote: all of it, or only the shard that holds `key_value`."""
-    rows = spark.read.schema(f"{schema}, n_shards int, shard int").load(storage.literal_glob(path), file_format)
+    rows = spark.read.schema(f"{schema}, shard string").load(storage.literal_glob(path), file_format)
     if key_value is not None:
-        rows = rows.where(F.col("shard") == F.pmod(F.xxhash64(F.lit(key_value)), "n_shards"))
-    return rows.drop(*_SHARD_COLUMNS)
+        n_shards = F.substring_index("shard", "-", -1).cast("int")
+        rows = rows.where(F.col("shard") == _shard_name(F.lit(key_value), n_shards))
+    return rows.drop("shard")
 
 
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
@@ -69,3 +68,8 @@ def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
     target = storage.qualified(pieces.sparkSession, folder)
     by_file = pieces.repartition("file_name").sortWithinPartitions("file_name", *order).select("file_name", "text")
     by_file.mapInArrow(lambda batches: write_files(batches, target), "file_name string").count()
+
+
+def _shard_name(key: Column, n_shards: Column) -> Column:
+    """Like `3-of-8`, so that a reader can tell from the names alone which shard to open."""
+    return F.format_string("%d-of-%d", F.pmod(F.xxhash64(key), n_shards), n_shards)

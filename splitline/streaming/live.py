@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -62,4 +63,10 @@ class LiveJob(ABC):
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         # The stream's state is updated by computing the batch. That has to happen in full and only once,
         # however often `apply` reads it, and also when a replay finds all its commits already made.
-        self.apply(materialize(batch), number)
+        # It then moves to the job's own session, since that of a stateful stream has adaptive execution off.
+        view = f"batch_{uuid.uuid4().hex}"
+        materialize(batch).createGlobalTempView(view)
+        try:
+            self.apply(self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
