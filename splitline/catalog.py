@@ -28,12 +28,11 @@ from splitline.streaming.live import LiveJob
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (
-    *(ingest, audits, profiles, deliveries),
-    *(segments, holdouts, studies, gaps, pacing, steps),
-    *(results, integrity, corrections, models),
-    *(readings, imputation, timekeepers, exports),
-)
+_DATA_MODULES = (ingest, audits, profiles, deliveries)
+_STUDY_MODULES = (segments, holdouts, studies, gaps, pacing, steps)
+_RACE_MODULES = (results, integrity, corrections, models)
+_LIVE_MODULES = (readings, imputation, timekeepers, exports)
+JOB_MODULES = _DATA_MODULES + _STUDY_MODULES + _RACE_MODULES + _LIVE_MODULES
 
 
 def jobs() -> dict[str, Job]:
@@ -53,7 +52,7 @@ def live_jobs() -> dict[str, type[LiveJob]]:
     """The streaming jobs, by the name of the folder that each keeps."""
     return {
         job.name: job
-        for module in JOB_MODULES
+        for module in _LIVE_MODULES
         for job in vars(module).values()
         if inspect.isclass(job) and issubclass(job, LiveJob) and not inspect.isabstract(job)
     }

@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job to its end")
     run.add_argument("job", choices=jobs(), metavar="JOB")
-    run.add_argument("--out", help="folder for JOB.parquet and all else that the job writes; without it, rows are shown")
+    run.add_argument(
+        "--out", help="folder for JOB.parquet and all else that the job writes; without it, rows are shown"
+    )
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
     watch = commands.add_parser("watch", help="keep a streaming job going")

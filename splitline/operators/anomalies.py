@@ -16,7 +16,7 @@ from splitline.operators.joins import salted_join
 
 FAST_PACE_SCORE = 0.7
 SLOW_PACE_SCORE = 1.5
-MIN_LEGS_TO_JUDGE = 3
+MIN_LEGS_FOR_A_LEVEL = 3
 
 
 def order_faults(timelines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def odd_paces(legs: DataFrame, fast: float = FAST_PACE_SCORE, slow: float = SLOW
     )
     score = F.col("pace_score")
     flagged = scored.withColumn("flag", F.when(score < fast, "fast").when(score > slow, "slow"))
-    return flagged.where(f"n_legs >= {MIN_LEGS_TO_JUDGE} AND flag IS NOT NULL").drop("n_legs")
+    return flagged.where(f"n_legs >= {MIN_LEGS_FOR_A_LEVEL} AND flag IS NOT NULL").drop("n_legs")
 
 
 def chip_conflicts(entries: DataFrame) -> DataFrame:

@@ -11,12 +11,23 @@ from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, FINISH, ROAD_KINDS, UNPLA
 from splitline.operators.current import distinct_entries, latest
 from splitline.operators.joins import salted_join
 
+MAX_RACES_IN_FILTER = 100
+
 
 def filter_race(rows: DataFrame, race_id: str | None) -> DataFrame:
     """The rows of one race, or all of them when none is named."""
     return rows if race_id is None else rows.where(F.col("race_id") == race_id)
 
 
+def narrow_to_races_of(rows: DataFrame, change: DataFrame) -> DataFrame:
+    """`rows`, less the races that `change` doesn't mention if it mentions only a few, as a live batch does.
+
+    Naming those races lets the scan skip the files of all the others.
+    """
+    races = [row.race_id for row in change.select("race_id").distinct().take(MAX_RACES_IN_FILTER + 1)]
+    return rows.where(F.col("race_id").isin(races)) if len(races) <= MAX_RACES_IN_FILTER else rows
+
+
 def complete_entries(entries: DataFrame, kinds: Sequence[str] = ROAD_KINDS) -> DataFrame:
     """The entries of the given kinds for which the timing system reports no missing split."""
     unbroken = entries.where("splits_missing = 0 AND max_consecutive_splits_missing = 0")

@@ -125,8 +125,13 @@ def field_history(issues: DataFrame, issue_events: DataFrame) -> DataFrame:
         return fields.preceding(numbered, [F.desc("version_no")], valid_to=Running.min("logged_at"))
 
     return per_group(values, [*ENTRY_KEY, "field_name"], versions).selectExpr(
-        *(*ENTRY_KEY, "field_name", "int(version_no) AS version_no", "field_value"),
-        *("issue_no", "logged_at AS valid_from", "valid_to"),
+        *ENTRY_KEY,
+        "field_name",
+        "int(version_no) AS version_no",
+        "field_value",
+        "issue_no",
+        "logged_at AS valid_from",
+        "valid_to",
     )
 
 
@@ -138,7 +143,10 @@ def workload(issues: DataFrame, issue_times: DataFrame, passings: DataFrame) ->
     dated = attach_race_date(logged.join(times_set, "issue_no", "left"), passings)
     records = materialize(
         dated.fillna({"issue_type": UNKNOWN, "count": 0}).selectExpr(
-            *(*key, "issue_id", "athlete_id", "count AS n_times"),
+            *key,
+            "issue_id",
+            "athlete_id",
+            "count AS n_times",
             "(unix_micros(logged_at) - unix_micros(race_date)) / 3.6e9 AS delay_hours",
         )
     )

@@ -117,36 +117,48 @@ def known_legs(timelines: DataFrame, *columns: str) -> DataFrame:
     return legs.selectExpr("*", "3.6D * leg_m / leg_sec AS speed_kmh")
 
 
-def stretches() -> Column:
-    """A timeline cut at its timed checkpoints: an array of the positions (`from_pos`, `to_pos`) around each piece.
+def stretches(timelines: DataFrame) -> DataFrame:
+    """Cut each timeline at its timed checkpoints: one row per piece, between the positions `from_pos` and `to_pos`.
 
     The first piece comes from position -1 and the last leads to the position after the finish. The
     checkpoints strictly inside a piece are a run of missing ones.
     """
-    bounds = F.concat(F.array(F.lit(-1)), timed_positions(), F.array(F.size("labels")))
-    return F.zip_with(
-        F.slice(bounds, 1, F.size(bounds) - 1),
-        F.slice(bounds, 2, F.size(bounds)),
-        lambda start, end: F.struct(start.alias("from_pos"), end.alias("to_pos")),
+    cut = timelines.withColumn("timed", timed_positions())
+    pieces = cut.selectExpr("*", "posexplode(timed || array(size(labels))) AS (piece, to_pos)")
+    return pieces.selectExpr("*", "coalesce(get(timed, piece - 1), -1) AS from_pos").drop("piece")
+
+
+def missing_runs(timelines: DataFrame) -> DataFrame:
+    """One row per run of missing checkpoints, with its ends, its length, and where on the course it lies."""
+    return (
+        stretches(timelines)
+        .where("to_pos - from_pos > 1")
+        .selectExpr(
+            *ENTRY_KEY,
+            "labels[from_pos + 1] AS first_missing",
+            "labels[to_pos - 1] AS last_missing",
+            "to_pos - from_pos - 1 AS n_splits",
+            """CASE WHEN from_pos < 0 THEN if(to_pos = size(labels), 'whole', 'leading')
+                    ELSE if(to_pos = size(labels), 'trailing', 'inner') END AS gap_kind""",
+        )
     )
 
 
-def missing_runs() -> Column:
-    """The `stretches` that have at least one missing checkpoint inside."""
-    return F.filter(stretches(), lambda piece: piece["to_pos"] - piece["from_pos"] > 1)
-
-
 def timed_stretches(timelines: DataFrame) -> DataFrame:
-    """One row per timed checkpoint and the nearest timed one before it, with both ends spelt out."""
-    pieces = timelines.select("*", F.inline(stretches())).where("from_pos >= 0 AND to_pos < size(labels)")
+    """The `stretches` between two timed checkpoints, with the label, metres and milliseconds of both ends."""
     arrays = {"split": "labels", "m": "distances", "ms": "net_time_ms"}
     ends = (f"get({array}, {end}_pos) AS {end}_{unit}" for end in ("from", "to") for unit, array in arrays.items())
-    return pieces.selectExpr("*", *ends)
+    return stretches(timelines).where("from_pos >= 0 AND to_pos < size(labels)").selectExpr("*", *ends)
 
 
 def missing_split_stats(timelines: DataFrame) -> DataFrame:
     """Add `n_missing`, the checkpoints without a net time, and `longest_run`, the most of them in a row."""
-    lengths = F.transform(stretches(), lambda piece: piece["to_pos"] - piece["from_pos"] - 1)
-    return timelines.withColumns(
-        {"n_missing": F.size("labels") - F.size(timed_positions()), "longest_run": F.array_max(lengths)}
+    longest_run = """aggregate(
+        net_time_ms, struct(0 AS run, 0 AS longest),
+        (so_far, ms) -> if(ms IS NULL,
+                           struct(so_far.run + 1 AS run, greatest(so_far.longest, so_far.run + 1) AS longest),
+                           struct(0 AS run, so_far.longest AS longest))
+    ).longest"""
+    return timelines.selectExpr(
+        "*", "size(filter(net_time_ms, ms -> ms IS NULL)) AS n_missing", f"{longest_run} AS longest_run"
     )

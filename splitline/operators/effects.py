@@ -65,7 +65,10 @@ def fit_effects(paces: DataFrame, tolerance: float = TOLERANCE) -> Effects:
         step = sums["rr"] / sums["pq"]
         turn = max(0.0, 1 - 2 * step * sums["rq"] / sums["rr"] + step**2 * sums["qq"] / sums["rr"])
         state = state.selectExpr(
-            *(*EVENT_KEY, "n", "margin", "diagonal"),
+            *EVENT_KEY,
+            "n",
+            "margin",
+            "diagonal",
             f"x + {step!r}D * p AS x",
             f"r - {step!r}D * q AS r",
             f"(r - {step!r}D * q) / diagonal + {turn!r}D * p AS p",

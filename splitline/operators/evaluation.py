@@ -37,7 +37,9 @@ def with_errors(cells: DataFrame) -> DataFrame:
     )
 
 
-def impute_hidden(cells: DataFrame, ks: Sequence[int] = (DEFAULT_K,), weightings: Sequence[str] = (DISTANCE,)) -> DataFrame:
+def impute_hidden(
+    cells: DataFrame, ks: Sequence[int] = (DEFAULT_K,), weightings: Sequence[str] = (DISTANCE,)
+) -> DataFrame:
     """One row per hidden cell and setting, with the estimate beside the truth."""
     if not set(weightings) <= set(WEIGHTINGS):
         raise ValueError(f"weightings must be among {WEIGHTINGS}, not {list(weightings)}")
@@ -100,16 +102,32 @@ def worst_errors(errors: DataFrame, n: int = 5) -> DataFrame:
     order = [F.desc("abs_error_sec"), *ENTRY_KEY]
     worst = first_per_group(as_reported(errors), ["race_id", "split_name"], order, n, "error_rank")
     return worst.select(
-        "race_id", "split_name", "error_rank", "athlete_id", "event_id", *SETTING, "true_sec", "imputed_sec", "abs_error_sec"
+        "race_id",
+        "split_name",
+        "error_rank",
+        "athlete_id",
+        "event_id",
+        *SETTING,
+        "true_sec",
+        "imputed_sec",
+        "abs_error_sec",
     )
 
 
 def sample_examples(errors: DataFrame, n: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable draw of `n` imputed cells per race and split, in seconds and as durations."""
     imputed = as_reported(errors.where("imputed_sec IS NOT NULL"))
-    drawn = first_per_group(imputed, ["race_id", "split_name"], [entry_draw(seed, "sample"), *ENTRY_KEY], n, "example_no")
+    drawn = first_per_group(
+        imputed, ["race_id", "split_name"], [entry_draw(seed, "sample"), *ENTRY_KEY], n, "example_no"
+    )
     return drawn.select(
-        *("race_id", "split_name", "example_no", "athlete_id", "event_id", "true_sec", "imputed_sec"),
+        "race_id",
+        "split_name",
+        "example_no",
+        "athlete_id",
+        "event_id",
+        "true_sec",
+        "imputed_sec",
         seconds_duration(F.col("true_sec")).alias("true_duration"),
         seconds_duration(F.col("imputed_sec")).alias("imputed_duration"),
     )

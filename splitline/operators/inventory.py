@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.operators.groups import first_per_group
-from splitline.sources.exports import ATHLETES, ISSUES, records_of
+from splitline.sources.exports import ATHLETES, ISSUES, of_race, records_of
 
 
 def file_inventory(contents: DataFrame) -> DataFrame:
@@ -40,5 +40,5 @@ def races_without_issues(races: DataFrame) -> DataFrame:
 def preview_records(contents: DataFrame, races: DataFrame, n: int = 3) -> DataFrame:
     """The first `n` records of each kind in the first race that has any. Only that race's files are parsed."""
     first_race = races.where("n_athletes + n_issues > 0").agg(F.min("race_id")).first()[0]
-    records = records_of(contents.where(F.col("race_id") == first_race))
+    records = records_of(of_race(contents, first_race))
     return first_per_group(records, ["kind"], ISSUES.place, n).select("race_id", "kind", *ISSUES.place, "record_json")

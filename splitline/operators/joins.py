@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import IntegralType, StringType
 
 from splitline.workspace import materialize_measured
 
@@ -28,12 +28,10 @@ def salted_join(
     Even a single salt helps. It gives the join shuffles of its own, which is what lets adaptive
     execution cut a hot key further, and keeps later steps from inheriting a partitioning by key.
     """
-    scalars = [
-        f"`{field.name}`"
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(scalars)}), {salts})) AS _salt")
+    # A recomputed row must get the same salt, so doubles, whose last digits can vary, have no say in it.
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    hashed = ", ".join(f"`{column}`" for column in [*keys, *(exact if salts > 1 else ())])
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({hashed}), {salts})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return null_safe_join(dealt, copies, [*keys, "_salt"], how).drop("_salt")
 

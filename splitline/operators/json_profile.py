@@ -71,6 +71,7 @@ def json_profile(
     """One row per group and path: `n_nodes`, the `types` seen and up to `max_values` + 1 distinct `values`.
 
     With a `record_key`, which identifies the records, `n_records` counts those that have the path.
+    That needs no shuffle of the nodes if the records are partitioned by a part of that key.
     """
 
     def summarize(nodes: DataFrame) -> DataFrame:
@@ -81,10 +82,6 @@ def json_profile(
         pieces = nodes.withColumns(counts).selectExpr("*", "if(value IS NULL, array(), array(value)) AS values")
         return merge_profiles(pieces.drop("value"), by, max_values, list(counts))
 
-    if record_key:
-        # With each record in one task, telling its first node at a path needs no shuffle of the nodes.
-        tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        records = records.repartition(tasks, *record_key)
     return summarize_nodes(records, list(dict.fromkeys([*by, *record_key])), summarize)
 
 
@@ -208,4 +205,8 @@ def _quoted(text: str) -> str:
 
 
 def _as_json(value: str) -> str:
-    return f"""if(startswith({value}, '"'), {_quoted(f"substring({value}, 2)")}, {value})"""
+    """SQL for the JSON text of a node's `value`. Spark gives numbers an exponent sooner than JSON writers do."""
+    return rf"""CASE WHEN startswith({value}, '"') THEN {_quoted(f"substring({value}, 2)")}
+                     WHEN {value} RLIKE 'E(-4|[7-9]|1[0-5])$'
+                         THEN regexp_replace(string(cast({value} AS decimal(38, 21))), r'\.?0+$', '')
+                     ELSE {value} END"""

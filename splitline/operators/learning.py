@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.model import ENTRY_KEY, FINISH, ROAD_KINDS, START, TIME_ISSUE
+from splitline.operators.cohort import join_entries
 from splitline.operators.course import Courses, leg_seconds, missing_split_stats, reading_at, timed_positions
 from splitline.operators.current import distinct_entries
 from splitline.operators.joins import salted_join
@@ -35,7 +36,7 @@ FINISH_PREDICTORS = {
     "upset": f"least(abs(ln((ms_10k - ms_5k) / ms_5k) - {_FADE}), 1D)",
     "age_group": "gender || age_decade",
 }
-FINISH_LABEL = "least(greatest(ln(actual_sec / baseline_sec), -0.5D), 0.5D)"
+FINISH_LABEL = "least(greatest(ln(try_divide(actual_sec, baseline_sec)), -0.5D), 0.5D)"
 
 _STATUS = "coalesce(entry_status, 'unknown')"
 INCIDENT_PREDICTORS = {
@@ -70,18 +71,31 @@ def predict(examples: DataFrame, predictors: Mapping[str, str], path: str) -> Da
     return scored.select(*examples.columns, "prediction")
 
 
-def finish_examples(entries: DataFrame, passings: DataFrame, courses: Courses, athletes: DataFrame) -> DataFrame:
+def finish_examples(
+    entries: DataFrame, passings: DataFrame, course_splits: DataFrame, athletes: DataFrame
+) -> DataFrame:
     """Road entries with orderly times at 5K, 10K and the finish; `baseline_sec` assumes that they keep their pace."""
-    timelines = courses.timelines(entries.where(F.col("event_std").isin(*ROAD_KINDS)), passings)
-    timed = timelines.select(
-        *ENTRY_KEY,
-        reading_at("5K").alias("ms_5k"),
-        reading_at("10K").alias("ms_10k"),
-        reading_at(FINISH).alias("ms_finish"),
-        reading_at(FINISH, "distances").alias("course_m"),
-    ).where("0 < ms_5k AND ms_5k < ms_10k AND ms_10k < ms_finish")
+    columns = {"5K": "ms_5k", "10K": "ms_10k", FINISH: "ms_finish"}
+    label = F.col("split_name")
+    current = (
+        F.max_by("net_time_ms", F.when(label == split, F.col("passing_id"))).alias(c) for split, c in columns.items()
+    )
+    orderly = (
+        passings.where(label.isin(*columns))
+        .groupBy(*ENTRY_KEY)
+        .agg(*current)
+        .where("0 < ms_5k AND ms_5k < ms_10k AND ms_10k < ms_finish")
+    )
+    on_road = join_entries(orderly, distinct_entries(entries.where(F.col("event_std").isin(*ROAD_KINDS))))
+    lengths = course_splits.where(label == FINISH).selectExpr("event_id", "distance_m AS course_m")
+    timed = salted_join(on_road, lengths, ["event_id"])
     return attach_age_and_gender(timed, passings, athletes).selectExpr(
-        *(*ENTRY_KEY, "ms_5k", "ms_10k", "course_m", "gender", "age_decade"),
+        *ENTRY_KEY,
+        "ms_5k",
+        "ms_10k",
+        "course_m",
+        "gender",
+        "age_decade",
         "ms_finish / 1000 AS actual_sec",
         "ms_10k / 1000 * course_m / 10000 AS baseline_sec",
     )

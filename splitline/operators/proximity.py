@@ -105,7 +105,9 @@ def _anchors(reads: DataFrame, min_shared: int, reach: int) -> DataFrame:
     width = f"bigint(greatest(2, 100 / pow(count(*), 1 / {min_shared})) * {max(reach, 1)}) AS width"
     events = reads.groupBy(*EVENT_KEY).agg(F.collect_set("pattern").alias("patterns"), F.expr(width))
     return events.selectExpr("*", "explode(patterns) AS pattern").selectExpr(
-        *(*EVENT_KEY, "pattern", "width"),
+        *EVENT_KEY,
+        "pattern",
+        "width",
         f"{anchors_with(f'pattern = other OR {_IS_SPARSER}')} AS guest_anchors",
         f"{anchors_with(f'NOT {_IS_SPARSER}')} AS host_anchors",
     )
@@ -130,17 +132,23 @@ def _pack_links(timelines: DataFrame, max_gap_sec: float, n_checkpoints: int) ->
         .dropna()
         .selectExpr("*", *(f"floor(at_{i} / {max(reach, 1)}) AS own_{i}" for i in axes))
     )
-    spots = points.selectExpr(*space, "a", *(f"own_{i} AS cell_{i}" for i in axes), *(f"at_{i} AS spot_{i}" for i in axes))
+    spots = points.selectExpr(
+        *space, "a", *(f"own_{i} AS cell_{i}" for i in axes), *(f"at_{i} AS spot_{i}" for i in axes)
+    )
     occupied = _in_grid(spots.groupBy(*cell, *space).agg(F.min("a").alias("b")), "start", cell, CELLS_PER_SQUARE_SIDE)
 
     # Links are symmetric, so of two cells only the earlier needs to look into the other.
-    is_next_door = [f"array({', '.join(own)}) <= array({', '.join(cell)})", *(f"abs(own_{i} - cell_{i}) <= 1" for i in axes)]
+    is_next_door = [
+        f"array({', '.join(own)}) <= array({', '.join(cell)})", *(f"abs(own_{i} - cell_{i}) <= 1" for i in axes)
+    ]
     probes = (
         _in_grid(points, "start", own, CELLS_PER_SQUARE_SIDE, margin=1)
         .join(occupied.hint("merge"), ["square", *space])
         .where(" AND ".join(["a <> b", *is_next_door]))
     )
-    is_close = [*(f"probe.{c} = spot.{c}" for c in (*cell, *space)), *(f"abs(at_{i} - spot_{i}) <= {reach}" for i in axes)]
+    is_close = [
+        *(f"probe.{c} = spot.{c}" for c in (*cell, *space)), *(f"abs(at_{i} - spot_{i}) <= {reach}" for i in axes)
+    ]
     distinct_spots = spots.drop("a").distinct().hint("merge").alias("spot")
     reaching = probes.alias("probe").join(distinct_spots, F.expr(" AND ".join(is_close)), "left_semi")
     return reaching.selectExpr(*EVENT_KEY, "least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -26,7 +26,10 @@ def event_results(entries: DataFrame, passings: DataFrame) -> DataFrame:
         "*", "if(net_time_ms > 0, net_time_ms, NULL) AS valid_net_ms"
     )
     return per_group(finished, EVENT_KEY, place).selectExpr(
-        *(*ENTRY_KEY, "category", "time_ms", "net_time_ms"),
+        *ENTRY_KEY,
+        "category",
+        "time_ms",
+        "net_time_ms",
         "int(overall_rank) AS overall_rank",
         "if(category IS NULL, NULL, int(category_rank)) AS category_rank",
         "int(net_rank) AS net_rank",
@@ -64,7 +67,11 @@ def general_standings(entries: DataFrame, passings: DataFrame) -> DataFrame:
     )
     stages = stage_entries.groupBy("race_id").agg(F.expr("int(count(DISTINCT event_id)) AS n_stages"))
     return per_group(salted_join(riders, stages, ["race_id"]), ["race_id"], place).selectExpr(
-        *("race_id", "athlete_id", "n_stages", "n_completed", "total_ms"),
+        "race_id",
+        "athlete_id",
+        "n_stages",
+        "n_completed",
+        "total_ms",
         "int(general_rank) AS general_rank",
         "ranked_ms - winning_ms AS gap_ms",
     )
@@ -90,7 +97,9 @@ def progression(finishes: DataFrame, person: str = "athlete_id") -> DataFrame:
         )
 
     return per_group(finishes, [person, "event_std"], look_back).selectExpr(
-        *(*ENTRY_KEY, "event_std", "race_date"),
+        *ENTRY_KEY,
+        "event_std",
+        "race_date",
         "int(coalesce(n_before, 0) + 1) AS finish_no",
         "net_time_ms",
         "previous.net_time_ms AS prev_net_ms",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from splitline.model import ENTRY_KEY, EVENT_KEY
 from splitline.operators.anomalies import FAST_PACE_SCORE, category_conflicts, odd_paces, shared_identities
 from splitline.operators.cohort import finishers
-from splitline.operators.course import known_legs, timed_positions, timed_stretches
+from splitline.operators.course import known_legs, timed_stretches
 from splitline.operators.groups import per_group
 from splitline.operators.joins import salted_join
 from splitline.operators.proximity import inseparable_pairs
@@ -69,10 +69,9 @@ def _sign(rows: DataFrame, reason: str) -> DataFrame:
 
 def _skipping_signs(timelines: DataFrame) -> DataFrame:
     """A sign for each checkpoint skipped, and one more if the pace across the gap is far better than elsewhere."""
-    spanned = timelines.withColumns({"first": F.array_min(timed_positions()), "last": F.array_max(timed_positions())})
-    gaps = timed_stretches(spanned).where("to_pos - from_pos > 1")
-    pace_elsewhere = """try_divide(get(net_time_ms, last) - get(net_time_ms, first) - (to_ms - from_ms),
-                                   get(distances, last) - get(distances, first) - (to_m - from_m))"""
+    gaps = timed_stretches(timelines).where("to_pos - from_pos > 1")
+    pace_elsewhere = """try_divide(net_time_ms[array_max(timed)] - net_time_ms[timed[0]] - (to_ms - from_ms),
+                                   distances[array_max(timed)] - distances[timed[0]] - (to_m - from_m))"""
     is_short_cut = f"try_divide(to_ms - from_ms, to_m - from_m) < {FAST_PACE_SCORE}D * {pace_elsewhere}"
     skipped = "array_repeat('skipped_checkpoint', to_pos - from_pos - 1)"
     reasons = f"if({is_short_cut}, array_append({skipped}, 'short_cut'), {skipped})"

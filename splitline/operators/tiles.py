@@ -115,7 +115,9 @@ class DonorIndex:
         settled = []
         while True:
             boxes, measured = materialize_measured(self._boxes(pending), largest=F.max("n_donors"))
-            children = boxes.groupBy(*self._keys, F.col("parent").alias("tile")).agg(F.expr("collect_list(box) AS boxes"))
+            children = boxes.groupBy(*self._keys, F.col("parent").alias("tile")).agg(
+                F.expr("collect_list(box) AS boxes")
+            )
             self._levels.append(Lookup(children, self._tile_key, row_weight="size(boxes)"))
             if measured["largest"] <= self._row_limit:
                 return reduce(DataFrame.unionByName, [*settled, pending]).drop("parent")

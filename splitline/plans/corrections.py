@@ -48,11 +48,15 @@ def apply_csv_corrections(spark: SparkSession, data_dir: str, out_dir: str | Non
     lines = correction_logs.valid_lines(correction_logs.log_lines(correction_logs.read_logs(spark, data_dir)))
     located = materialize(corrections.place_log_lines(lines, entries, course_splits))
 
-    unplaced = located.where("event_id IS NULL").selectExpr("*", "if(n_candidates = 0, 'unmatched', 'ambiguous') AS outcome")
+    unplaced = located.where("event_id IS NULL").selectExpr(
+        "*", "if(n_candidates = 0, 'unmatched', 'ambiguous') AS outcome"
+    )
     write_table(unplaced.drop("event_id"), folder, "unplaced_corrections")
     placed = located.where("event_id IS NOT NULL")
     merged = _merge_times(folder, passings, placed.selectExpr(*PASSING_KEY, "new_time_ms", "bigint(NULL) AS issue_no"))
-    applied = placed.join(merged.where(F.col("outcome") != KEPT).select(*PASSING_KEY, "old_time_ms", "outcome"), PASSING_KEY)
+    applied = placed.join(
+        merged.where(F.col("outcome") != KEPT).select(*PASSING_KEY, "old_time_ms", "outcome"), PASSING_KEY
+    )
     return applied.unionByName(unplaced, allowMissingColumns=True).select(
         "race_id", "athlete_id", "split_name", "event_id", "n_lines", "old_time_ms", "new_time_ms", "outcome"
     )
@@ -69,7 +73,9 @@ def apply_athlete_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     known = athletes.select("athlete_id").distinct()
     write_table(salted_join(edits, known, ["athlete_id"], "left_anti", salts=1), folder, "unplaced_edits")
     merged = merge_into(
-        f"{folder}/edited_athletes", ["athlete_id"], current_athletes(athletes), corrections.net_edits(edits), merges.merge_athlete_edits
+        f"{folder}/edited_athletes", [
+            "athlete_id"
+        ], current_athletes(athletes), corrections.net_edits(edits), merges.merge_athlete_edits
     )
     return merged.select("athlete_id", *PERSONAL_FIELDS, "n_edits")
 
@@ -89,7 +95,9 @@ def correction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find CSV logs that are copies of another, or whose athletes are not entered in the race they are named after."""
     files = correction_logs.read_logs(spark, data_dir)
-    entered = read_table(spark, data_dir, "entries").selectExpr("race_id", "athlete_id", "true AS is_entered").distinct()
+    entered = read_table(spark, data_dir, "entries").selectExpr(
+        "race_id", "athlete_id", "true AS is_entered"
+    ).distinct()
     lines = correction_logs.valid_lines(correction_logs.log_lines(files))
     athletes = lines.groupBy("race_id", "athlete_id").count().join(entered, ["race_id", "athlete_id"], "left")
     contents = athletes.groupBy("race_id").agg(
@@ -106,7 +114,11 @@ def correction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(contents, "race_id", "left")
         .fillna(0)
         .selectExpr(
-            *("file_name", "race_id", "n_lines", "n_athletes", "n_entered"),
+            "file_name",
+            "race_id",
+            "n_lines",
+            "n_athletes",
+            "n_entered",
             "n_alike - 1 AS n_copies",
             "if(file_name = first_name, second_name, first_name) AS same_as",
         )

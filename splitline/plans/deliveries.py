@@ -7,14 +7,12 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from splitline.functions.json_values import text_at
 from splitline.operators import extracts, normalize
 from splitline.operators.audits import compare_copies
-from splitline.operators.cohort import filter_race
 from splitline.sources import correction_logs, storage
-from splitline.sources.exports import ATHLETES, ISSUES, parsed, records_of, typed_athletes, typed_issues
+from splitline.sources.exports import ATHLETES, ISSUES, of_race, parsed, records_of, typed_athletes, typed_issues
 from splitline.sources.lossless_csv import read_csv_gzip, write_csv_gzip
 from splitline.sources.schemas import WORKING_TABLES
 from splitline.sources.sinks import output_folder, read_sharded, write_sharded, write_table
@@ -53,17 +51,25 @@ def export_tables(
         compare_copies(tables, copies), ["table_name", "file_format"], "left"
     )
     return compared.fillna(0).selectExpr(
-        "table_name", "file_format", "n_rows", "int(n_columns) AS n_columns", "n_null_cells", "n_mismatched", "size_bytes"
+        "table_name",
+        "file_format",
+        "n_rows",
+        "int(n_columns) AS n_columns",
+        "n_null_cells",
+        "n_mismatched",
+        "size_bytes",
     )
 
 
 def export_split_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the times set by hand in the issue exports into `correction_files/<race_id>_splits.csv`."""
     contents = materialize(ISSUES.contents(ISSUES.read(spark, data_dir)))
-    changes = normalize.entry_changes(typed_issues(records_of(contents)), [*ISSUES.place, "race_id", "issue_id", "athlete_id"])
+    issues = typed_issues(records_of(contents))
+    changes = normalize.entry_changes(issues, [*ISSUES.place, "race_id", "issue_id", "athlete_id"])
     order = [*ISSUES.place, "event_pos", "split_name"]
     lines = normalize.flatten_issue_splits(changes).where("time_ms IS NOT NULL").selectExpr(
-        *("race_id", *order),
+        "race_id",
+        *order,
         "time_ms AS split_time_ms",
         "nullif(issue_id, '') AS issue_id",
         "nullif(athlete_id, '') AS athlete_id",
@@ -88,18 +94,23 @@ def athlete_extract(
     athlete, and is only put together if it is selected. An id that no export has is an error.
     """
     folder = output_folder(spark, data_dir, out_dir)
-    athlete_files, issue_files = (filter_race(kind.read(spark, data_dir, required=True), race_id) for kind in (ATHLETES, ISSUES))
+    athlete_files = of_race(ATHLETES.read(spark, data_dir, required=True), race_id)
+    issue_files = of_race(ISSUES.read(spark, data_dir, required=True), race_id)
     wanted = None if athlete_ids is None else [str(athlete_id) for athlete_id in athlete_ids]
     athletes = materialize(extracts.find_athletes(typed_athletes(ATHLETES.records(athlete_files)), wanted))
-    if wanted and (unknown := set(wanted) - {row.athlete_id for row in athletes.select("athlete_id").take(len(wanted))}):
-        raise LookupError(f"No athlete has the id {', '.join(sorted(unknown))}")
+    if wanted:
+        unknown = set(wanted) - {row.athlete_id for row in athletes.select("athlete_id").take(len(wanted))}
+        if unknown:
+            raise LookupError(f"No athlete has the id {', '.join(sorted(unknown))}")
     issues = materialize(extracts.athlete_issues(typed_issues(ISSUES.records(issue_files)), athletes))
 
     run_together(
         spark,
         [
             lambda: write_sharded(athletes, f"{folder}/athletes.jsonl", "athlete_id", text="record_json"),
-            lambda: write_sharded(issues, f"{folder}/athlete_issues.jsonl", "athlete_id", ISSUES.place, text="record_json"),
+            lambda: write_sharded(
+                issues, f"{folder}/athlete_issues.jsonl", "athlete_id", ISSUES.place, text="record_json"
+            ),
         ],
     )
     extracted = athletes.join(extracts.issue_histories(issues), "athlete_id", "left")

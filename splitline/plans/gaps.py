@@ -35,9 +35,13 @@ def missing_split_recount(spark: SparkSession, data_dir: str, out_dir: str | Non
             "max_consecutive_splits_missing": F.zeroifnull("longest_run"),
         }
     )
-    written = write_table(corrected.drop("n_missing", "longest_run"), output_folder(spark, data_dir, out_dir), "entries")
+    written = write_table(
+        corrected.drop("n_missing", "longest_run"), output_folder(spark, data_dir, out_dir), "entries"
+    )
     counters = written.selectExpr(
-        *(*ENTRY_KEY, "stored_missing", "stored_longest_run"),
+        *ENTRY_KEY,
+        "stored_missing",
+        "stored_longest_run",
         "splits_missing AS n_missing",
         "max_consecutive_splits_missing AS longest_run",
     )
@@ -51,14 +55,7 @@ def missing_split_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     `leading` one a missed start.
     """
     timelines, _ = read_timelines(spark, data_dir)
-    return timelines.select(*ENTRY_KEY, "labels", F.inline(missing_runs())).selectExpr(
-        *ENTRY_KEY,
-        "labels[from_pos + 1] AS first_missing",
-        "labels[to_pos - 1] AS last_missing",
-        "to_pos - from_pos - 1 AS n_splits",
-        """CASE WHEN from_pos < 0 THEN if(to_pos = size(labels), 'whole', 'leading')
-                ELSE if(to_pos = size(labels), 'trailing', 'inner') END AS gap_kind""",
-    )
+    return missing_runs(timelines)
 
 
 def checkpoint_miss_rates(spark: SparkSession, data_dir: str) -> DataFrame:

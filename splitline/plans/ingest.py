@@ -18,7 +18,15 @@ from splitline.operators.groups import first_per_group
 from splitline.operators.joins import null_safe_join
 from splitline.plans.inputs import read_export_contents
 from splitline.sources import correction_logs
-from splitline.sources.exports import ATHLETES, ISSUE_FIELDS, ISSUES, bad_files, records_of, typed_athletes, typed_issues
+from splitline.sources.exports import (
+    ATHLETES,
+    ISSUE_FIELDS,
+    ISSUES,
+    bad_files,
+    records_of,
+    typed_athletes,
+    typed_issues,
+)
 from splitline.sources.keyed_table import KeyedTable, merge_into
 from splitline.sources.schemas import SCHEMAS, ddl
 from splitline.sources.sinks import output_folder, write_parquet, write_table
@@ -76,7 +84,8 @@ def build_athlete_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     contents = typed_athletes(ATHLETES.contents(ATHLETES.read(spark, data_dir)))
     # Only a record without an id needs its text from here on.
-    contents = materialize(contents.withColumn("record_json", F.expr("if(athlete_id IS NULL, record_json, NULL)")).drop("n_events"))
+    text = F.expr("if(athlete_id IS NULL, record_json, NULL)")
+    contents = materialize(contents.withColumn("record_json", text).drop("n_events"))
     tables = {
         **normalize.athlete_tables(contents),
         "bad_athlete_files": bad_files(contents),
@@ -98,11 +107,20 @@ def build_issue_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_parquet(tables, output_folder(spark, data_dir, out_dir))
     changes = normalize.entry_changes(issues, [*ISSUES.place, "race_id", "athlete_id"])
     return normalize.typed_entry_changes(changes).selectExpr(
-        *(*ISSUES.place, "event_pos", "race_id", "athlete_id"),
-        *("category", "entry_status", "team", "wave", "gun_time", "auto_chip"),
+        *ISSUES.place,
+        "event_pos",
+        "race_id",
+        "athlete_id",
+        "category",
+        "entry_status",
+        "team",
+        "wave",
+        "gun_time",
+        "auto_chip",
         "array_join(chips, ',') AS chips",
         "array_join(team_types, ',') AS team_types",
-        *("n_attributes", "n_times"),
+        "n_attributes",
+        "n_times",
     )
 
 
@@ -121,10 +139,11 @@ def upsert_passings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def upsert_athletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep one up-to-date row per athlete in the table `stored_athletes` as exports from many races arrive."""
+    athletes = current_athletes(read_table(spark, data_dir, "athletes"))
     return merge_into(
         f"{output_folder(spark, data_dir, out_dir)}/stored_athletes",
         ["athlete_id"],
-        current_athletes(read_table(spark, data_dir, "athletes")).withColumn("birthdate", parse_date(F.col("birthdate"))),
+        athletes.withColumn("birthdate", parse_date(F.col("birthdate"))),
         normalize.newest_athletes(typed_athletes(ATHLETES.records(ATHLETES.read(spark, data_dir)))),
         merges.merge_exported_athletes,
     )
@@ -146,7 +165,9 @@ def append_new_issues(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(records.where("issue_id IS NULL").select(*ISSUES.place, "record_json"), folder, "issues_without_id")
     identified = records.where("issue_id IS NOT NULL").drop("record_json")
     held = stored.select(*ISSUE_IDENTITY).distinct()
-    unseen = null_safe_join(first_per_group(identified, ISSUE_IDENTITY, ISSUES.place), held, ISSUE_IDENTITY, "left_anti")
+    unseen = null_safe_join(
+        first_per_group(identified, ISSUE_IDENTITY, ISSUES.place), held, ISSUE_IDENTITY, "left_anti"
+    )
 
     last_number = stored.agg(F.max("issue_no")).first()[0] or 0
     appended = normalize.number_issues(unseen).withColumn("issue_no", F.col("issue_no") + last_number)

@@ -59,6 +59,8 @@ def cheating_suspect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     The signs are skipped checkpoints, short cuts across them, oddly fast legs, a chip that moves with
     another, a leap over the person's earlier form, and a category of the other sex. None is proof.
     """
-    entries, passings, course_splits, athletes = read_tables(spark, data_dir, "entries", "passings", "course_splits", "athletes")
+    entries, passings, course_splits, athletes = read_tables(
+        spark, data_dir, "entries", "passings", "course_splits", "athletes"
+    )
     timelines = Courses(course_splits).timelines(entries, passings, ["net_time_ms", "raw_time"])
     return rank_suspects(entries, passings, athletes, timelines)

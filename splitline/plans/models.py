@@ -45,10 +45,12 @@ def finish_time_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     `finish_time_model`, and writes its held-out error beside that baseline's as `finish_time_errors`.
     With nobody to learn from, the baseline is the prediction.
     """
-    entries, passings, course_splits, athletes = read_tables(spark, data_dir, "entries", "passings", "course_splits", "athletes")
+    entries, passings, course_splits, athletes = read_tables(
+        spark, data_dir, "entries", "passings", "course_splits", "athletes"
+    )
     folder = output_folder(spark, data_dir, out_dir)
     examples, training = materialize_measured(
-        learning.finish_examples(entries, passings, Courses(course_splits), athletes), n=F.count_if(~is_held_out())
+        learning.finish_examples(entries, passings, course_splits, athletes), n=F.count_if(~is_held_out())
     )
     held_out = examples.where(is_held_out())
     if training["n"]:
@@ -58,7 +60,8 @@ def finish_time_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     else:
         scored = held_out.withColumn("prediction", F.lit(0.0))
 
-    predicted = scored.selectExpr(*ENTRY_KEY, "actual_sec", "baseline_sec", "baseline_sec * exp(prediction) AS predicted_sec")
+    not_before_10k = "greatest(baseline_sec * exp(prediction), ms_10k / 1000) AS predicted_sec"
+    predicted = scored.selectExpr(*ENTRY_KEY, "actual_sec", "baseline_sec", not_before_10k)
     errors = predicted.selectExpr(
         "count(*) AS n_held_out",
         "avg(abs(predicted_sec - actual_sec)) AS model_mae_sec",
@@ -75,7 +78,9 @@ def incident_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     predicting the training share, as `incident_errors`. With only one label to learn from, that share
     is the prediction.
     """
-    entries, passings, course_splits, issues = read_tables(spark, data_dir, "entries", "passings", "course_splits", "issues")
+    entries, passings, course_splits, issues = read_tables(
+        spark, data_dir, "entries", "passings", "course_splits", "issues"
+    )
     folder = output_folder(spark, data_dir, out_dir)
     examples, training = materialize_measured(
         learning.incident_examples(entries, passings, Courses(course_splits), issues),

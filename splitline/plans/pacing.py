@@ -51,7 +51,9 @@ def leg_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pacing_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and exact median speed on each leg of each course by gender and decade of age."""
-    entries, passings, course_splits, athletes = read_tables(spark, data_dir, "entries", "passings", "course_splits", "athletes")
+    entries, passings, course_splits, athletes = read_tables(
+        spark, data_dir, "entries", "passings", "course_splits", "athletes"
+    )
     timelines = attach_age_and_gender(Courses(course_splits).timelines(entries, passings), passings, athletes)
     key = [*CHECKPOINT_KEY, "gender", "age_decade"]
 
@@ -59,7 +61,8 @@ def pacing_by_age_gender(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = ("count(*) AS n_legs", "count(DISTINCT athlete_id) AS n_athletes", "avg(speed_kmh) AS mean_kmh")
         return groups.summarize(rows, "speed_kmh", "median_kmh", *map(F.expr, figures))
 
-    return per_group(known_legs(timelines, "gender", "age_decade").select(*key, "athlete_id", "speed_kmh"), key, summarize)
+    legs = known_legs(timelines, "gender", "age_decade").select(*key, "athlete_id", "speed_kmh")
+    return per_group(legs, key, summarize)
 
 
 def approx_leg_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,9 @@ def approx_leg_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     timelines, _ = read_timelines(spark, data_dir)
     sketch = F.percentile_approx("leg_sec", [p / 100 for p in LEG_PERCENTILES], PERCENTILE_ACCURACY)
-    sketched = known_legs(timelines).groupBy(*CHECKPOINT_KEY).agg(F.count("*").alias("n_legs"), sketch.alias("estimates"))
+    sketched = known_legs(timelines).groupBy(*CHECKPOINT_KEY).agg(
+        F.count("*").alias("n_legs"), sketch.alias("estimates")
+    )
     return sketched.selectExpr(
         *CHECKPOINT_KEY, "n_legs", *(f"estimates[{i}] AS p{p:02d}_sec" for i, p in enumerate(LEG_PERCENTILES))
     )

@@ -16,7 +16,7 @@ from splitline.operators.json_profile import (
     summarize_nodes,
 )
 from splitline.plans.inputs import read_export_contents
-from splitline.sources.exports import ATHLETES, ISSUES, records_of
+from splitline.sources.exports import ATHLETES, ISSUES, in_chunks, records_of
 from splitline.sources.sinks import output_folder, write_table, write_text_files
 from splitline.workspace import materialize, run_together
 
@@ -30,8 +30,7 @@ _PER_RACE = ["race_id", "kind"]
 
 def json_path_profile(spark: SparkSession, data_dir: str, max_values: int = MAX_VALUES) -> DataFrame:
     """List every JSON path in each race's exports, with its types, conflicts and distinct values up to a cap."""
-    records = records_of(read_export_contents(spark, data_dir))
-    profile = json_profile(records, _PER_RACE, max_values, record_key=ISSUES.place)
+    profile = json_profile(_records(spark, data_dir), _PER_RACE, max_values, record_key=["chunk", *ISSUES.place])
     return describe_profile(profile, max_values).drop("types", "values")
 
 
@@ -49,7 +48,7 @@ def structure_profile_export(
         spark,
         [
             lambda: materialize(inventory.list_races(inventory.pair_race_files(inventory.file_inventory(contents)))),
-            lambda: json_profile(records_of(contents), _PER_RACE, max_values),
+            lambda: json_profile(in_chunks(records_of(contents)), _PER_RACE, max_values),
         ],
     )
     kinds = f"array_compact(array('{ATHLETES.kind}', if(n_issue_files > 0, '{ISSUES.kind}', NULL)))"
@@ -57,15 +56,15 @@ def structure_profile_export(
     wanted = races.selectExpr("race_id", f"explode({kinds}) AS kind")
     documents = materialize(wanted.join(rendered, _PER_RACE, "left").fillna({"profile_json": "{}"}))
 
-    named = documents.select(F.format_string(PROFILE_FILE_NAME, *_PER_RACE).alias("file_name"), F.col("profile_json").alias("text"))
-    write_text_files(named, f"{folder}/profiles")
+    named = documents.withColumn("file_name", F.format_string(PROFILE_FILE_NAME, *_PER_RACE))
+    write_text_files(named.withColumnRenamed("profile_json", "text"), f"{folder}/profiles")
     write_table(inventory.races_without_issues(races), folder, "races_without_issues")
     return documents
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a race's export departs from the usual structure: missing paths, rare paths and other types."""
-    return profile_drift(path_types(records_of(read_export_contents(spark, data_dir)), _PER_RACE))
+    return profile_drift(path_types(_records(spark, data_dir), _PER_RACE))
 
 
 def approx_path_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,11 @@ def approx_path_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS))
         return nodes.groupBy("kind", "path").agg(F.count("value").alias("n_scalars"), estimate.alias("estimate"))
 
-    sketched = summarize_nodes(records_of(read_export_contents(spark, data_dir)), ["kind"], sketch)
+    sketched = summarize_nodes(_records(spark, data_dir), ["kind"], sketch)
     return sketched.where("n_scalars > 0").selectExpr(
         "kind", "path", "n_scalars", "least(greatest(estimate, 1), n_scalars) AS approx_distinct"
     )
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return in_chunks(records_of(read_export_contents(spark, data_dir)))

@@ -104,11 +104,13 @@ def standardized_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_join_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per race how choosing the cohort by athlete and event, without the race, multiplies and admits passings."""
+    """Measure how matching the cohort on athlete and event, without the race, multiplies and admits passings."""
     entries, passings = read_tables(spark, data_dir, "entries", "passings")
     complete = complete_entries(entries).select(*ENTRY_KEY)
     per_entry = passings.groupBy(*ENTRY_KEY).agg(F.count_distinct("split_name").alias("n"))
-    matched = join_entries_by_event(per_entry.join(complete.selectExpr("*", "true AS is_own"), ENTRY_KEY, "left"), complete)
+    matched = join_entries_by_event(
+        per_entry.join(complete.selectExpr("*", "true AS is_own"), ENTRY_KEY, "left"), complete
+    )
     return matched.groupBy("race_id").agg(
         F.expr("sum(n) AS n_passings"),
         F.expr("sum(n * n_matches) AS n_by_event"),

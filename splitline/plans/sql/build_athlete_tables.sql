@@ -21,7 +21,8 @@ WITH first_records AS (
     FROM (SELECT *, unnest(json_keys(times)) AS split_name, unnest(times -> '$.*') AS r FROM first_events)
 )
 SELECT athlete_id, race_id, event_id, split_name, event_std,
-       CASE WHEN json_type(r, 'distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (r ->> 'distance')::DOUBLE END AS distance_m,
+       CASE WHEN json_type(r, 'distance') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (r ->> 'distance')::DOUBLE
+       END AS distance_m,
        ms[1] AS net_time_ms, ms[2] AS time_ms, ms[3] AS original_time_ms, ms[4] AS offset_ms, instants[1] AS raw_time,
        ms[5] AS raw_backup_offset_ms, instants[2] AS raw_raw_time, instants[3] AS raw_original_time,
        ms[6] AS raw_times_official_ms, ms[7] AS raw_times_real_ms, instants[4] AS raw_times_raw_time

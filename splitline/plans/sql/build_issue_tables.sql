@@ -15,7 +15,8 @@ SELECT file_name, pos, inner_pos, event_pos, race_id, athlete_id,
             THEN try_cast(texts[5] AS TIMESTAMPTZ) END AS gun_time,
        CASE WHEN json_type(e, 'auto_chip') = 'BOOLEAN' THEN (e ->> 'auto_chip') = 'true' END AS auto_chip,
        CASE WHEN json_type(e, 'chip') = 'ARRAY' THEN coalesce(array_to_string(chip_list, ','), '') END AS chips,
-       CASE WHEN json_type(e, 'team_type') = 'ARRAY' THEN coalesce(array_to_string(type_list, ','), '') END AS team_types,
+       CASE WHEN json_type(e, 'team_type') = 'ARRAY' THEN coalesce(array_to_string(type_list, ','), '')
+       END AS team_types,
        coalesce(len(json_keys(e, 'attributes')), 0)::INT AS n_attributes,
        coalesce(len(json_keys(e, 'times')), 0)::INT AS n_times
 FROM typed

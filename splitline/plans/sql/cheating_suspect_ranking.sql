@@ -21,7 +21,8 @@ WITH stretches AS (
     SELECT athlete_id, race_id, event_id, 'short_cut', 5 FROM stretches
     WHERE n_skipped > 0 AND ms / nullif(metres, 0) < 0.7 * ((total_ms - ms) / nullif(total_metres - metres, 0))
     UNION ALL SELECT athlete_id, race_id, event_id, 'fast_leg', 3 FROM odd_pace_legs WHERE flag = 'fast'
-    UNION ALL SELECT DISTINCT unnest([athlete_a, athlete_b]), race_id, event_id, 'carried_chip', 4 FROM carried_chip_pairs
+    UNION ALL SELECT DISTINCT unnest([athlete_a, athlete_b]), race_id, event_id, 'carried_chip', 4
+    FROM carried_chip_pairs
     UNION ALL SELECT athlete_id, race_id, event_id, 'leap_in_form', 2 FROM leaps
     UNION ALL SELECT athlete_id, race_id, event_id, 'wrong_category', 2 FROM gender_category_mismatches
 ), scored AS (

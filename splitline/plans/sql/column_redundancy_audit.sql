@@ -3,7 +3,8 @@ WITH differences (left_column, right_column, difference) AS (
     UNION ALL SELECT 'original_time_ms', 'raw_times_official_ms', original_time_ms - raw_times_official_ms FROM passings
     UNION ALL SELECT 'original_time_ms', 'raw_times_real_ms', original_time_ms - raw_times_real_ms FROM passings
     UNION ALL SELECT 'raw_backup_offset_ms', 'offset_ms', raw_backup_offset_ms - offset_ms FROM passings
-    UNION ALL SELECT 'raw_times_official_ms', 'raw_times_real_ms', raw_times_official_ms - raw_times_real_ms FROM passings
+    UNION ALL SELECT 'raw_times_official_ms', 'raw_times_real_ms', raw_times_official_ms - raw_times_real_ms
+    FROM passings
     UNION ALL SELECT 'raw_times_raw_time', 'raw_raw_time',
                      (epoch_us(raw_times_raw_time) - epoch_us(raw_raw_time)) / 1e6 FROM passings
     UNION ALL SELECT 'raw_time', 'raw_raw_time', (epoch_us(raw_time) - epoch_us(raw_raw_time)) / 1e6 FROM passings

@@ -3,5 +3,6 @@
 WITH listed AS (
     SELECT *, record_json -> '$.data.events[*]' AS changes FROM read_issue_records
 )
-SELECT * FROM (SELECT * EXCLUDE (changes), unnest(changes) AS e, unnest(range(len(changes)))::INT AS event_pos FROM listed)
+SELECT * FROM (SELECT * EXCLUDE (changes), unnest(changes) AS e, unnest(range(len(changes)))::INT AS event_pos
+       FROM listed)
 WHERE json_type(e) = 'OBJECT'

@@ -14,7 +14,8 @@ WITH visible AS (
 )
 SELECT d.*, v.time_split_sec AS donor_sec,
        row_number() OVER (PARTITION BY d.trial, d.athlete_id, d.race_id, d.event_id
-                          ORDER BY round(distance, 9), donor_athlete_id, donor_race_id, donor_event_id)::INT AS donor_rank
+                          ORDER BY round(distance, 9), donor_athlete_id, donor_race_id,
+                               donor_event_id)::INT AS donor_rank
 FROM distances d
 JOIN visible v ON v.trial = d.trial AND v.split_name = d.split_name
     AND v.athlete_id = donor_athlete_id AND v.race_id = donor_race_id AND v.event_id = donor_event_id

@@ -3,7 +3,8 @@ WITH imputed AS (
     SELECT athlete_id, race_id, event_id, seq AS leg_seq, imputed_sec
     FROM impute_missing_segments JOIN checkpoints USING (event_id, split_name)
 ), shares AS (
-    SELECT athlete_id, race_id, event_id, split_name, sum(imputed_sec) FILTER (leg_seq <= seq) / sum(imputed_sec) AS part
+    SELECT athlete_id, race_id, event_id, split_name,
+           sum(imputed_sec) FILTER (leg_seq <= seq) / sum(imputed_sec) AS part
     FROM enclosed_gaps JOIN imputed USING (athlete_id, race_id, event_id)
     WHERE leg_seq > a.seq AND leg_seq <= b.seq
     GROUP BY athlete_id, race_id, event_id, split_name

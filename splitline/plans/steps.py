@@ -14,7 +14,7 @@ from splitline.operators.knn import DEFAULT_K, DISTANCE
 from splitline.operators.matrix import segment_columns, study_matrix
 from splitline.plans.holdouts import knn_grid_scores
 from splitline.plans.inputs import read_export_contents
-from splitline.sources.exports import ATHLETES, ISSUES, records_of, typed_athletes, typed_issues
+from splitline.sources.exports import ATHLETES, ISSUES, in_chunks, records_of, typed_athletes, typed_issues
 from splitline.sources.tables import read_table, read_tables
 
 
@@ -68,4 +68,5 @@ def athlete_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the exports to one row per JSON value, to trace an oddity in a profile back to its records."""
-    return json_profile.json_paths(records_of(read_export_contents(spark, data_dir)), ["race_id", "kind", *ISSUES.place])
+    records = in_chunks(records_of(read_export_contents(spark, data_dir)))
+    return json_profile.json_paths(records, ["race_id", "kind", *ISSUES.place])

@@ -47,7 +47,9 @@ def imputation_study(
     }
     written = write_parquet(reports, output_folder(spark, data_dir, out_dir))
     races = written["missingness"].selectExpr("race_id", "n_complete AS n_rows").where("n_rows > 0")
-    return evaluation.mae_by_split(errors, races).select("race_id", "split_name", "n_rows", "n_hidden", "mae_scaled", "mae_sec")
+    return evaluation.mae_by_split(errors, races).select(
+        "race_id", "split_name", "n_rows", "n_hidden", "mae_scaled", "mae_sec"
+    )
 
 
 def tuned_imputation_study(
@@ -92,9 +94,10 @@ def pooled_imputation_study(spark: SparkSession, data_dir: str, fraction: float
 
 def fresh_mask_validation(spark: SparkSession, data_dir: str, fresh_seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Score each race's best setting on a second hold-out, which had no part in choosing it."""
+    rules = Holdout(), Holdout(seed=fresh_seed)
 
     def search_both(rows: DataFrame, races: Groups) -> DataFrame:
-        tuning, fresh = (rule.search(rule.hide(rows, races), races, max(GRID_KS)) for rule in (Holdout(), Holdout(seed=fresh_seed)))
+        tuning, fresh = (rule.search(rule.hide(rows, races), races, max(GRID_KS)) for rule in rules)
         return tuning.selectExpr("*", "false AS is_fresh").unionByName(fresh.selectExpr("*", "true AS is_fresh"))
 
     cells = per_group(study_matrix(*read_tables(spark, data_dir, "entries", "passings")), ["race_id"], search_both)
@@ -131,7 +134,9 @@ def imputation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = per_group(study_matrix(*read_tables(spark, data_dir, "entries", "passings")), ["race_id"], search)
     imputed = evaluation.impute_hidden(cells.where("size(donors) > 0")).withColumn("knn", reported("imputed_sec"))
     estimates = imputed.unpivot(["split_name", "true_sec"], ["knn", *fills], "method", "estimate")
-    errors = evaluation.also_under_all_splits(estimates).withColumn("error", abs_error(F.col("true_sec"), F.col("estimate")))
+    errors = evaluation.also_under_all_splits(estimates).withColumn(
+        "error", abs_error(F.col("true_sec"), F.col("estimate"))
+    )
     return per_group(errors, ["method", "split_name"], score).select(
         "method", "split_name", "n_hidden", *map(reported, ("mae_sec", "median_error_sec", "bias_sec"))
     )
@@ -145,5 +150,9 @@ def imputation_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         attach_age_and_gender(errors, passings, athletes)
         .groupBy("gender", "age_decade", "split_name")
-        .agg(F.count("*").alias("n_hidden"), F.avg("abs_error_sec").alias("mae_sec"), F.max("abs_error_sec").alias("max_error_sec"))
+        .agg(
+            F.count("*").alias("n_hidden"),
+            F.avg("abs_error_sec").alias("mae_sec"),
+            F.max("abs_error_sec").alias("max_error_sec"),
+        )
     )

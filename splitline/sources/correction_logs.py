@@ -37,7 +37,11 @@ def log_lines(files: DataFrame) -> DataFrame:
     split_up = lines.where("offset > 0 AND line <> ''").withColumn("fields", fields)
     time = F.col("fields.split_time_ms")
     typed = split_up.withColumn("split_time_ms", F.when(time.rlike(_INTEGER), time.try_cast("bigint"))).selectExpr(
-        *("file_name", "race_id", "offset + 1 AS line_no", "line", "split_time_ms"),
+        "file_name",
+        "race_id",
+        "offset + 1 AS line_no",
+        "line",
+        "split_time_ms",
         *(f"nullif(fields.{name}, '') AS {name}" for name in FIELDS[1:]),
     )
     fault = (

@@ -24,6 +24,7 @@ PERSONAL_TEXT_KEYS = {
     "club": "club",
 }
 ISSUE_FIELDS = ["issue_id", "issue_type", "athlete_id", "collection_name", "event_id", "logged_at", "priority"]
+RECORDS_PER_CHUNK = 200
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -82,6 +83,19 @@ def records_of(contents: DataFrame) -> DataFrame:
     return contents.where("record_json IS NOT NULL").drop("is_good")
 
 
+def of_race(rows: DataFrame, race_id: str | None) -> DataFrame:
+    """The files or contents of one race, if one is named. The test on the name is one that a scan can use."""
+    if race_id is None:
+        return rows
+    return rows.where(F.col("file_name").startswith(f"{race_id}.") & (F.col("race_id") == race_id))
+
+
+def in_chunks(records: DataFrame) -> DataFrame:
+    """Deal records over the tasks in runs, numbered as `chunk`, so that costly work on a huge file is shared."""
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.selectExpr("*", f"pos div {RECORDS_PER_CHUNK} AS chunk").repartition(tasks, "file_name", "chunk")
+
+
 def bad_files(contents: DataFrame) -> DataFrame:
     return contents.where("NOT is_good").select("file_name", "race_id")
 

@@ -16,12 +16,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from splitline.operators.cohort import narrow_to_races_of
 from splitline.sources import storage
 from splitline.sources.schemas import ddl
+from splitline.workspace import materialize
 
 KEPT = "kept"
 COMMITS_BEFORE_COMPACTION = 20
-MAX_RACES_IN_FILTER = 100
 
 
 class KeyedTable:
@@ -48,7 +49,8 @@ class KeyedTable:
             withdrawals = replacing.selectExpr(*self._key, "true AS _withdrawn").distinct()
             change = change.unionByName(withdrawals, allowMissingColumns=True)
         if self._key and len(commits) >= COMMITS_BEFORE_COMPACTION and self._commits_outweigh_base(start):
-            self._write(self.read_with_commit(), f"{self._path}/from-{number}/base")
+            race_first = sorted(self._key, key=lambda column: column != "race_id")
+            self._write(self.read_with_commit().orderBy(*race_first), f"{self._path}/from-{number}/base")
             start = number
         self._write(change.selectExpr("*", f"{number}L AS _commit"), f"{self._path}/from-{start}/commit-{number}")
 
@@ -113,6 +115,7 @@ def merge_into(
     table = KeyedTable(seed.sparkSession, path, ddl(dict(merged.dtypes)), key)
     number = table.next_commit()
     if number:
+        source = materialize(source)
         merged = resolve(table.read(only=source.select(*key)).select(*seed.columns), source)
     table.commit(number, merged)
     outcome = F.expr(f"if(_commit = {number}, outcome, '{KEPT}')")
@@ -120,9 +123,6 @@ def merge_into(
 
 
 def _narrow(rows: DataFrame, only: DataFrame) -> DataFrame:
-    # A change usually concerns a few races. Naming them lets the scan skip the files of all the others.
     if "race_id" in only.columns:
-        races = [row.race_id for row in only.select("race_id").distinct().take(MAX_RACES_IN_FILTER + 1)]
-        if len(races) <= MAX_RACES_IN_FILTER:
-            rows = rows.where(F.col("race_id").isin(races))
+        rows = narrow_to_races_of(rows, only)
     return rows.join(only.distinct(), only.columns, "left_semi").select(*rows.columns)

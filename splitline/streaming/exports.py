@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from splitline.functions.text import UNKNOWN
 from splitline.operators.json_profile import describe_profile, json_profile, merge_profiles
 from splitline.sources import storage
-from splitline.sources.exports import ATHLETES, ISSUE_FIELDS, ISSUES, Export, bad_files, records_of, typed_issues
+from splitline.sources.exports import (
+    ATHLETES,
+    ISSUE_FIELDS,
+    ISSUES,
+    Export,
+    bad_files,
+    in_chunks,
+    records_of,
+    typed_issues,
+)
 from splitline.sources.files import empty_files
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import SCHEMAS, ddl
@@ -34,7 +43,10 @@ class ExportWatcher(LiveJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         run_together(
             self.spark,
-            [lambda: self._rejected.commit(number, bad_files(batch)), lambda: self.apply_records(records_of(batch), number)],
+            [
+                lambda: self._rejected.commit(number, bad_files(batch)),
+                lambda: self.apply_records(records_of(batch), number),
+            ],
         )
 
     def unreadable_files(self) -> DataFrame:
@@ -82,7 +94,9 @@ class LiveIssueFiles(ExportWatcher):
             F.expr("min(first_logged_at) AS first_logged_at"),
             F.expr("max(last_logged_at) AS last_logged_at"),
         )
-        run_together(self.spark, [lambda: self.records.commit(number, issues), lambda: self.counts.commit(number, totals)])
+        run_together(
+            self.spark, [lambda: self.records.commit(number, issues), lambda: self.counts.commit(number, totals)]
+        )
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -96,10 +110,12 @@ class LiveStructureProfile(ExportWatcher):
 
     @property
     def profile(self) -> KeyedTable:
-        return self.table("profile", "path string, types int, n_nodes bigint, n_files bigint, values array<string>", ["path"])
+        return self.table(
+            "profile", "path string, types int, n_nodes bigint, n_files bigint, values array<string>", ["path"]
+        )
 
     def apply_records(self, records: DataFrame, number: int) -> None:
-        per_file = json_profile(records, ["file_name"]).drop("file_name").selectExpr("*", "1L AS n_files")
+        per_file = json_profile(in_chunks(records), ["file_name"]).drop("file_name").selectExpr("*", "1L AS n_files")
         stored = self.profile.read(before=number, only=per_file.select("path"))
         self.profile.commit(number, merge_profiles(per_file.unionByName(stored), by=[], counts=["n_nodes", "n_files"]))
 

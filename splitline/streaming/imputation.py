@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from splitline.functions.times import parse_instant
 from splitline.model import ENTRY_KEY, PASSING_KEY
 from splitline.operators.cohort import join_entries
-from splitline.operators.course import Courses, leg_seconds, timed_positions
+from splitline.operators.course import leg_seconds, timed_positions
 from splitline.operators.current import distinct_entries
 from splitline.operators.joins import Lookup
 from splitline.operators.knn import DEFAULT_K, DISTANCE, donor_mean, gap_positions
@@ -18,7 +18,7 @@ from splitline.operators.scaling import pool_scaling, z_scores
 from splitline.operators.tiles import DonorIndex
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import text_columns
-from splitline.sources.tables import read_table, read_tables
+from splitline.sources.tables import read_tables
 from splitline.streaming.live import LiveJob
 from splitline.workspace import materialize
 
@@ -38,18 +38,16 @@ class LiveImputation(LiveJob):
         super().__init__(*args, **kwargs)
         self._is_live = F.col("received_at") >= parse_instant(F.lit(live_from), strict=True)
 
-    @cached_property
-    def courses(self) -> Courses:
-        return Courses(read_table(self.spark, self.data_dir, "course_splits"))
-
     @cached_property
     def history(self) -> tuple[Lookup, DonorIndex]:
         """Each course's scaling, and its donors."""
         entries, passings = read_tables(self.spark, self.data_dir, "entries", "passings")
-        legs = self.courses.timelines(entries, passings.where(~self._is_live)).select(*ENTRY_KEY, leg_seconds().alias("seconds"))
+        timelines = self.courses.timelines(entries, passings.where(~self._is_live))
+        legs = timelines.select(*ENTRY_KEY, leg_seconds().alias("seconds"))
         donors = materialize(legs.where("size(seconds) > 0 AND forall(seconds, value -> value IS NOT NULL)"))
         scaling = Lookup(pool_scaling(donors, ["event_id"], self.courses.max_legs), ["event_id"])
-        return scaling, DonorIndex(scaling.onto(donors).withColumn("z", z_scores()), ["event_id"], DEFAULT_K, rescale=False)
+        scaled = scaling.onto(donors).select(*ENTRY_KEY, "seconds", z_scores().alias("z"))
+        return scaling, DonorIndex(scaled, ["event_id"], DEFAULT_K, rescale=False)
 
     @property
     def estimates(self) -> KeyedTable:
@@ -60,7 +58,7 @@ class LiveImputation(LiveJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         scaling, index = self.history
-        entered = join_entries(batch, distinct_entries(read_table(self.spark, self.data_dir, "entries")))
+        entered = join_entries(batch, distinct_entries(self.entries_for(batch)))
         runners = self.courses.lay_out(entered, "net_time_ms").select(
             *ENTRY_KEY, leg_seconds().alias("seconds"), F.array_max(timed_positions()).alias("reached")
         )

@@ -5,13 +5,16 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from splitline.operators.cohort import narrow_to_races_of
+from splitline.operators.course import Courses
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.sinks import output_folder
-from splitline.sources.tables import stream_table
+from splitline.sources.tables import read_table, stream_table
 from splitline.workspace import materialize
 
 
@@ -21,13 +24,15 @@ class LiveJob(ABC):
     Offsets and state are checkpointed in the job's folder, and each micro-batch is one commit under its
     own number. A batch that is replayed after a stop therefore changes nothing twice. Readings can come
     days late and must still count, so there is no watermark: state is kept per key, and is meant for a
-    state store on disk.
+    state store on disk. The courses must stay the same for the life of a checkpoint.
     """
 
     name: str
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    ):
         self.spark, self.data_dir, self.files_per_batch = spark, data_dir, files_per_batch
         self.folder = f"{output_folder(spark, data_dir, out_dir)}/{self.name}"
 
@@ -57,6 +62,18 @@ class LiveJob(ABC):
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, table, self.files_per_batch)
 
+    def entries_for(self, batch: DataFrame) -> DataFrame:
+        """The entries as they are now, at least those of the races in `batch`."""
+        return narrow_to_races_of(read_table(self.spark, self.data_dir, "entries"), batch)
+
+    @cached_property
+    def course_splits(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "course_splits")
+
+    @cached_property
+    def courses(self) -> Courses:
+        return Courses(self.course_splits)
+
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 

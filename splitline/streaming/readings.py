@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.functions.times import MICROS_PER_SECOND
 from splitline.model import CHECKPOINT_KEY, DISQUALIFIED, ENTRY_KEY, MAT_KEY, PASSING_KEY, START
 from splitline.operators.cohort import with_placement_fault
-from splitline.operators.course import Courses
 from splitline.operators.current import current_passings, distinct_entries
 from splitline.operators.groups import first_per_group
 from splitline.operators.joins import salted_join
 from splitline.operators.segments import with_segment_times
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import SCHEMAS, ddl, text_columns
-from splitline.sources.tables import read_table, read_tables
 from splitline.streaming.live import LiveJob
 from splitline.workspace import materialize, run_together
 
@@ -47,16 +43,16 @@ class LiveIngest(LiveJob):
         return self.stream("passings").dropDuplicates(["passing_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        entries, course_splits = read_tables(self.spark, self.data_dir, "entries", "course_splits")
         outcome = """coalesce(fault, CASE WHEN net_time_ms IS NULL THEN 'no_time'
                                           WHEN net_time_ms < 0 THEN 'negative_time' ELSE 'accepted' END) AS outcome"""
         is_late = f"coalesce({_DELAY_SEC} > {LATE_AFTER_SEC}, false) AS is_late"
-        judged = materialize(with_placement_fault(batch, entries, course_splits).selectExpr("*", outcome, is_late))
+        placed = with_placement_fault(batch, self.entries_for(batch), self.course_splits)
+        checked = materialize(placed.selectExpr("*", outcome, is_late))
         run_together(
             self.spark,
             [
-                lambda: self.accepted.commit(number, judged.where("outcome = 'accepted'")),
-                lambda: self.quarantine.commit(number, judged.where("outcome <> 'accepted'")),
+                lambda: self.accepted.commit(number, checked.where("outcome = 'accepted'")),
+                lambda: self.quarantine.commit(number, checked.where("outcome <> 'accepted'")),
             ],
         )
 
@@ -100,7 +96,8 @@ class LiveFlow(LiveJob):
 
     def changes(self) -> DataFrame:
         timed = self.stream("passings").where("raw_time IS NOT NULL")
-        readings = timed.selectExpr("passing_id", *MAT_KEY, "raw_time", f"{_DELAY_SEC} AS delay").dropDuplicates(["passing_id"])
+        delays = timed.selectExpr("passing_id", *MAT_KEY, "raw_time", f"{_DELAY_SEC} AS delay")
+        readings = delays.dropDuplicates(["passing_id"])
         counts = readings.groupBy(*MAT_KEY, F.window("raw_time", FLOW_WINDOW)).agg(
             F.expr("count(*) AS n_readings"),
             F.expr(f"count_if(delay > {LATE_AFTER_SEC}) AS n_late"),
@@ -135,9 +132,8 @@ class LiveLeaderboard(LiveJob):
         return current_passings(self.stream("passings").where(F.col("split_name") != START), "time_ms")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        entries, course_splits = read_tables(self.spark, self.data_dir, "entries", "course_splits")
-        competing = distinct_entries(entries.where(~F.col("entry_status").eqNullSafe(DISQUALIFIED)))
-        on_course = salted_join(batch, course_splits.select(*CHECKPOINT_KEY), CHECKPOINT_KEY, "left_semi")
+        competing = distinct_entries(self.entries_for(batch).where(~F.col("entry_status").eqNullSafe(DISQUALIFIED)))
+        on_course = salted_join(batch, self.course_splits.select(*CHECKPOINT_KEY), CHECKPOINT_KEY, "left_semi")
         self.times.commit(number, on_course.join(competing, ENTRY_KEY, "left_semi"))
 
         mats = batch.select(*MAT_KEY)
@@ -157,13 +153,11 @@ class LiveAlerts(LiveJob):
 
     name = "alerts"
 
-    @cached_property
-    def courses(self) -> Courses:
-        return Courses(read_table(self.spark, self.data_dir, "course_splits"))
-
     @property
     def alerts(self) -> KeyedTable:
-        return self.table("alerts", f"{text_columns(PASSING_KEY)}, raised_at timestamp, cleared_at timestamp", ENTRY_KEY)
+        return self.table(
+            "alerts", f"{text_columns(PASSING_KEY)}, raised_at timestamp, cleared_at timestamp", ENTRY_KEY
+        )
 
     def changes(self) -> DataFrame:
         timed = self.stream("passings").where("net_time_ms IS NOT NULL")

@@ -2,7 +2,8 @@
 WITH latest AS (
     SELECT *, received_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AS is_live
     FROM passings SEMI JOIN entries USING (athlete_id, race_id, event_id)
-    QUALIFY row_number() OVER (PARTITION BY is_live, athlete_id, race_id, event_id, split_name ORDER BY passing_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY is_live, athlete_id, race_id, event_id, split_name
+                               ORDER BY passing_id DESC) = 1
 ), timed AS (
     SELECT is_live, athlete_id, race_id, event_id, seq, n_checkpoints, net_time_ms,
            max(seq) OVER (PARTITION BY is_live, athlete_id, race_id, event_id) AS reached

@@ -72,7 +72,9 @@ class LiveSessions(LiveJob):
 
     def changes(self) -> DataFrame:
         logged = self.stream("issues").where("logged_at IS NOT NULL").dropDuplicates(["issue_no"])
-        return logged.selectExpr("race_id", "logged_at", "athlete_id", f"issue_type <=> '{TIME_ISSUE}' AS is_time_issue")
+        return logged.selectExpr(
+            "race_id", "logged_at", "athlete_id", f"issue_type <=> '{TIME_ISSUE}' AS is_time_issue"
+        )
 
     def apply(self, batch: DataFrame, number: int) -> None:
         earlier = self.issues.read(before=number, only=batch.select("race_id"))

@@ -65,7 +65,11 @@ def read_rows(data_dir: str | Path, table: str) -> list[dict]:
 def files(contents: Mapping[str, object], modified_at: datetime = GUN) -> list[dict]:
     """Rows of a table of files. Content that is not text is written as JSON."""
     return [
-        {"file_name": name, "modified_at": modified_at, "file_text": text if isinstance(text, str) else json.dumps(text)}
+        {
+            "file_name": name,
+            "modified_at": modified_at,
+            "file_text": text if isinstance(text, str) else json.dumps(text),
+        }
         for name, text in contents.items()
     ]
 

@@ -27,7 +27,7 @@ def sample_folder(scale: str) -> str:
 
 @contextmanager
 def running_ahead(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
-    """For a fixture: start `compute(name)` for each selected test that uses it. Small jobs mostly wait, so they overlap."""
+    """For a fixture: start `compute(name)` for each selected test that uses it, a few at a time."""
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compute, name) for name in dict.fromkeys(names)}

@@ -22,8 +22,23 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_with_parameters_and_its_result_is_written(tmp_path):
     data, out = write_tables(tmp_path / "data", **race({"a": [0, 1500, None, None, None, None]})), tmp_path / "out"
-    cli.main(["run", "mean_segment_times", "--data", data, "--out", str(out), "--set", "race_id=r", "--set", 'kinds=["media"]'])
-    assert read_rows(out, "mean_segment_times") == [{"race_id": "r", "split_name": "5K", "n_entries": 1, "mean_sec": 1500}]
+    cli.main(
+        [
+            "run",
+            "mean_segment_times",
+            "--data",
+            data,
+            "--out",
+            str(out),
+            "--set",
+            "race_id=r",
+            "--set",
+            'kinds=["media"]',
+        ]
+    )
+    assert read_rows(out, "mean_segment_times") == [
+        {"race_id": "r", "split_name": "5K", "n_entries": 1, "mean_sec": 1500}
+    ]
 
 
 def test_an_unknown_parameter_is_refused(capsys):

@@ -33,7 +33,10 @@ def test_every_line_of_a_log_is_returned_or_set_aside(spark, tmp_path):
         "1,i,a,*,5K,": "not_five_fields",
         " ": "not_five_fields",
     }
-    logs = {"a_b 1.2_splits.csv": "\r\n".join([HEADER, *valid, "", *invalid]) + "\n", "other_SPLITS.csv": f"{HEADER}\n1,i,a,*,5K"}
+    logs = {
+        "a_b 1.2_splits.csv": "\r\n".join([HEADER, *valid, "", *invalid]) + "\n",
+        "other_SPLITS.csv": f"{HEADER}\n1,i,a,*,5K",
+    }
     data = write_tables(tmp_path / "data", correction_files=files(logs))
     found = ingest.read_split_corrections(spark, data, str(tmp_path / "out"))
     assert_same_rows(rows_of(found), [("a_b 1.2", *fields) for fields in valid.values()])
@@ -46,7 +49,9 @@ def time_issue(athlete_id, split, time):
 
 def test_written_logs_read_back_as_the_returned_rows_and_a_rerun_replaces_them(spark, tmp_path):
     out = tmp_path / "out"
-    issues = [time_issue(" 045", 'Peña, "alta" ', 9), time_issue(7, "5K", 3), time_issue(7, "5K", 2), time_issue(7, "5K", 2)]
+    issues = [
+        time_issue(" 045", 'Peña, "alta" ', 9), time_issue(7, "5K", 3), time_issue(7, "5K", 2), time_issue(7, "5K", 2)
+    ]
     data = write_tables(tmp_path / "first", issue_files=files({"hill run.issues.json": issues}))
     returned = rows_of(deliveries.export_split_corrections(spark, data, str(out)))
     log = out / "correction_files" / "hill run_splits.csv"
@@ -85,7 +90,9 @@ def test_a_later_export_merges_into_what_earlier_ones_left(spark, tmp_path):
         export = [{"id": "a", "events": [{"event": "half", "times": {s: {"netTime": ms} for s, ms in times.items()}}]}]
         tables = race({"a": [0, 1500, None, None, None, None]})
         data = write_tables(tmp_path / name, **tables, athlete_files=files({"r.athletes.json": export}))
-        return rows_of(ingest.upsert_passings(spark, data, str(tmp_path / "out")), "split_name", "net_time_ms", "outcome")
+        return rows_of(
+            ingest.upsert_passings(spark, data, str(tmp_path / "out")), "split_name", "net_time_ms", "outcome"
+        )
 
     assert upsert("first", {"5K": 1, "10K": 2}) == [("10K", 2, "inserted"), ("5K", 1, "updated"), ("Salida", 0, "kept")]
     assert upsert("second", {"10K": 2}) == [("10K", 2, "unchanged"), ("5K", 1, "kept"), ("Salida", 0, "kept")]
@@ -116,7 +123,9 @@ def test_one_entry_or_one_file_repeated_beyond_a_tasks_share(crowded_spark, tmp_
     data = write_tables(
         tmp_path,
         issues=[{**entry, "issue_no": i, "logged_at": GUN + timedelta(minutes=rng.randint(0, 20))} for i in range(80)],
-        issue_events=[{"issue_no": i // 2, "event_pos": i % 2, "team": rng.choice(["", "x", "X", None])} for i in range(170)],
+        issue_events=[
+            {"issue_no": i // 2, "event_pos": i % 2, "team": rng.choice(["", "x", "X", None])} for i in range(170)
+        ],
         correction_files=files({f"{i}_splits.csv": HEADER + "\n" * (i % 9 == 0) for i in range(30)}),
     )
     assert_matches_sql(job(crowded_spark, data), spec_sql(job.__name__), data)
@@ -128,7 +137,11 @@ def test_a_document_is_replayed_issue_by_issue(spark, tmp_path):
 
     def document(name="Ana", first=None, second=None):
         stage = {"chip": [1], "times": {"Meta": {"time": 5, "offset": 2}}}
-        return {"id": "7", "name": name, "events": [{"event": "s1", **stage, **(first or {})}, {"event": "s2", **stage, **(second or {})}]}
+        return {
+            "id": "7",
+            "name": name,
+            "events": [{"event": "s1", **stage, **(first or {})}, {"event": "s2", **stage, **(second or {})}],
+        }
 
     correction = issue(1, "s2", events=[{"times": {"Meta": {"time": 6}, "5K": {"time": 1}}}])
     swap = issue(2, {"name": "s1"}, name="Bea", events=[{"chip": ["9"]}])
@@ -154,16 +167,27 @@ def test_replaying_in_stretches_gives_what_one_pass_gives(spark, tmp_path):
     rng = random.Random(9)
 
     def change():
-        options = {"team": rng.choice(["a", "b", None, {"name": "c"}]), "times": {rng.choice("xyz"): {"time": rng.random()}}}
+        options = {
+            "team": rng.choice(["a", "b", None, {"name": "c"}]), "times": {rng.choice("xyz"): {"time": rng.random()}}
+        }
         return dict(rng.sample(sorted(options.items()), rng.randint(0, 2)))
 
     issues = [
-        {"id": i, "athlete_id": "0", "event": rng.choice(["1", 1, "2", "general"]), "data": {**change(), "events": [change(), change()]}}
+        {
+            "id": i,
+            "athlete_id": "0",
+            "event": rng.choice(["1", 1, "2", "general"]),
+            "data": {**change(), "events": [change(), change()]},
+        }
         for i in range(300)
     ]
     athletes = [{"id": 0, "events": [{"event": "1"}, {"event": "2"}]}]
-    data = write_tables(tmp_path, athlete_files=files({"r.athletes.json": athletes}), issue_files=files({"r.issues.json": issues}))
-    records = typed_athletes(ATHLETES.records(ATHLETES.read(spark, data))), typed_issues(ISSUES.records(ISSUES.read(spark, data)))
+    data = write_tables(
+        tmp_path, athlete_files=files({"r.athletes.json": athletes}), issue_files=files({"r.issues.json": issues})
+    )
+    records = typed_athletes(ATHLETES.records(ATHLETES.read(spark, data))), typed_issues(
+        ISSUES.records(ISSUES.read(spark, data))
+    )
     in_one_pass = rows_of(document_versions(*records, stretch=1000))
     assert len(in_one_pass) == 301
     assert rows_of(document_versions(*records, stretch=7)) == in_one_pass

@@ -23,7 +23,10 @@ ATHLETE_FILES = {
         {"id": 45, "name": "Zoë 😀", "club": {"name": "x"}, "birthdate": "1990-02-30", "zeta": None, "alpha": 2.5},
         '{"id": "a string that looks like a record"}',
         [{"id": "inside an array"}],
-        {"id": "045", "events": [3, {"event": 7}, {"event": "e", "times": {"5K": READING, "Km 1.5": None}}, {"event": "e"}]},
+        {
+            "id": "045",
+            "events": [3, {"event": 7}, {"event": "e", "times": {"5K": READING, "Km 1.5": None}}, {"event": "e"}],
+        },
         {"id": "045", "events": [{"event": "second record", "times": {"5K": READING}}]},
         {"id": 4.5, "events": {"not": "an array"}},
         {"id": "idle", "events": [{"event": "e", "chip": [1, "02", None]}]},
@@ -38,7 +41,12 @@ BAD_FILES = {f"bad{i}.athletes.json": text for i, text in enumerate(BAD_TEXTS)}
 CHANGES = [None, {"times": {'a "b", c ': {"time": -5}, "5K": {"time": "7"}, "10K": 3}, "chip": [], "auto_chip": 1}, {}]
 ISSUE_FILES = {
     "hill run 100%.issues.json": [
-        [{"id": "a", "athlete_id": 45, "event": {"z": 1, "a": [2]}, "priority": 2**31}, 3, [{"id": "too deep"}], {"id": 8}],
+        [
+            {"id": "a", "athlete_id": 45, "event": {"z": 1, "a": [2]}, "priority": 2**31},
+            3,
+            [{"id": "too deep"}],
+            {"id": 8},
+        ],
         {"id": "", "athlete_id": "45", "time": "2024-03-17T08:00:00.000Z", "data": {"name": "", "events": CHANGES}},
         '[{"id": "a string that looks like an array"}]',
         [],
@@ -47,8 +55,14 @@ ISSUE_FILES = {
     "a lone log.issues.json": [{"athlete_id": 45, "event": 7, "priority": "alta", "data": {"events": {"times": {}}}}],
 }
 READERS = [
-    *("load_race_files", "read_athlete_records", "read_issue_records", "build_athlete_tables", "build_issue_tables"),
-    *("export_split_corrections", "append_new_issues", "upsert_athletes"),
+    "load_race_files",
+    "read_athlete_records",
+    "read_issue_records",
+    "build_athlete_tables",
+    "build_issue_tables",
+    "export_split_corrections",
+    "append_new_issues",
+    "upsert_athletes",
 ]
 
 
@@ -84,7 +98,9 @@ def test_odd_files_in_folders_give_what_the_sql_says(name, from_folders, odd_exp
 
 
 def test_records_keep_their_place_and_all_their_content(spark, odd_exports):
-    records = ingest.read_athlete_records(spark, odd_exports).where("file_name = 'hill run 100%.athletes.json'").collect()
+    records = ingest.read_athlete_records(spark, odd_exports).where(
+        "file_name = 'hill run 100%.athletes.json'"
+    ).collect()
     source = ATHLETE_FILES["hill run 100%.athletes.json"]
     assert {row.pos: json.loads(row.record_json) for row in records} == {pos: source[pos] for pos in (1, 4, 5, 6, 7)}
     assert {row.pos: row.athlete_id for row in records} == {1: "45", 4: "045", 5: "045", 6: None, 7: "idle"}
@@ -93,7 +109,9 @@ def test_records_keep_their_place_and_all_their_content(spark, odd_exports):
 def test_loading_reports_bad_files_unpaired_races_and_first_records(spark, tmp_path):
     not_json = {"nan.athletes.json": "[NaN]", "comma.athletes.json": "[{},]"}
     good = {"b.athletes.json": [{"id": i} for i in range(5)], "c.athletes.json": [{"id": 9}]}
-    data = write_tables(tmp_path / "data", athlete_files=files(good | not_json), issue_files=files({"b.issues.json": [[{}]]}))
+    data = write_tables(
+        tmp_path / "data", athlete_files=files(good | not_json), issue_files=files({"b.issues.json": [[{}]]})
+    )
     ingest.load_race_files(spark, data, str(tmp_path / "out"))
     assert {row["file_name"] for row in read_rows(tmp_path / "out", "bad_files")} == set(not_json)
     assert {row["race_id"] for row in read_rows(tmp_path / "out", "races_without_issues")} == {"c", "nan", "comma"}
@@ -111,7 +129,9 @@ def test_a_file_that_is_not_utf8_is_bad(spark, tmp_path):
 def test_normalising_keeps_idle_entries_and_sets_aside_what_it_cannot_use(spark, odd_exports, tmp_path):
     ingest.build_athlete_tables(spark, odd_exports, str(tmp_path))
     assert sorted(row["athlete_id"] for row in read_rows(tmp_path, "athletes")) == ["045", "45", "idle"]
-    assert {row["athlete_id"]: row["chips"] for row in read_rows(tmp_path, "entries")} == {"045": None, "idle": ["1", "02"]}
+    assert {row["athlete_id"]: row["chips"] for row in read_rows(tmp_path, "entries")} == {
+        "045": None, "idle": ["1", "02"]
+    }
     assert [row["pos"] for row in read_rows(tmp_path, "records_without_id")] == [6]
     assert {row["file_name"] for row in read_rows(tmp_path, "bad_athlete_files")} == set(BAD_FILES)
 
@@ -140,7 +160,9 @@ def test_an_extract_can_be_fetched_by_athlete(spark, odd_exports, tmp_path):
     document, issues = deliveries.stored_extract(spark, str(tmp_path), 45)
     in_race = ISSUE_FILES["hill run 100%.issues.json"]
     history = [ISSUE_FILES["a lone log.issues.json"][0], in_race[0][0], in_race[1]]
-    assert [json.loads(row.record_json) for row in document.collect()] == [ATHLETE_FILES["hill run 100%.athletes.json"][1]]
+    assert [json.loads(row.record_json) for row in document.collect()] == [
+        ATHLETE_FILES["hill run 100%.athletes.json"][1]
+    ]
     assert [json.loads(row.record_json) for row in issues.collect()] == history
     assert json.loads(extract.where("athlete_id = '45'").first().issues_json) == history
     assert "PartitionFilters" in physical_plan(issues)

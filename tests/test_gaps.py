@@ -38,7 +38,9 @@ def test_runs_of_missing_checkpoints_and_their_counters(spark, tmp_path):
     wrong = [("two gaps", 3, 2), ("both ends", 3, 2), ("no-show", 6, 6), ("no course", 0, 0)]
     found = gaps.missing_split_recount(spark, data, str(out))
     assert_same_rows(rows_of(found, "athlete_id", "n_missing", "longest_run"), wrong)
-    stored = [(e["athlete_id"], e["splits_missing"], e["max_consecutive_splits_missing"]) for e in read_rows(out, "entries")]
+    stored = [
+        (e["athlete_id"], e["splits_missing"], e["max_consecutive_splits_missing"]) for e in read_rows(out, "entries")
+    ]
     assert_same_rows(stored, [*wrong, ("complete", 0, 0)])
 
 
@@ -71,12 +73,17 @@ def test_stored_legs_keep_known_times_and_flag_imputed_ones(spark, uphill_race,
     stored = read_rows(tmp_path / "out", "legs")
     assert {row["athlete_id"] for row in stored} == {"donor", "finisher"}
     legs = {row["split_name"]: (row["leg_sec"], row["is_imputed"]) for row in stored if row["athlete_id"] == "finisher"}
-    assert legs == {"5K": (1000, False), "10K": (3000, True), "15K": (1000, True), "20K": (1000, False), "Meta": (300, False)}
+    assert legs == {
+        "5K": (1000, False), "10K": (3000, True), "15K": (1000, True), "20K": (1000, False), "Meta": (300, False)
+    }
 
 
 def test_an_outage_needs_a_long_silence_and_two_crossings_strictly_inside(spark, tmp_path):
     read = {f"read at {at}": [0, at, 2 * at] for at in (100, 160, 230, 500, 600)}
-    unread = {f"unread at {at}": [0, None, 2 * at] for at in (120, 130, 160, 161, 229.9994, 229.9996, 231, 400, 499, 550, 700, 800)}
+    unread = {
+        f"unread at {at}": [0, None, 2 * at]
+        for at in (120, 130, 160, 161, 229.9994, 229.9996, 231, 400, 499, 550, 700, 800)
+    }
     data = write_tables(tmp_path, **race({**read, **unread}, {"Salida": 0.0, "5K": 5000.0, "Meta": 10000.0}))
     silences = [(160, 230, 2), (230, 500, 3)]
     expected = [(GUN + timedelta(seconds=start), GUN + timedelta(seconds=end), n) for start, end, n in silences]
@@ -133,5 +140,7 @@ def test_low_rank_imputation_of_narrow_and_partly_unknown_courses(spark):
     }
     rows = [(str(i), "r", course, legs) for course, matrix in courses.items() for i, legs in enumerate(matrix)]
     legs = frame(spark, "athlete_id string, race_id string, event_id string, seconds array<double>", rows)
-    expected = [(str(i), "r", c, leg, value) for c, matrix in courses.items() for i, leg, value in complete_by_svd(matrix)]
+    expected = [
+        (str(i), "r", c, leg, value) for c, matrix in courses.items() for i, leg, value in complete_by_svd(matrix)
+    ]
     assert_same_rows(rows_of(complete_low_rank(legs, max_legs=3)), expected)

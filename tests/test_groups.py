@@ -43,7 +43,10 @@ def rows(uncoalesced):
 
 
 def largest_share(result):
-    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count")).collect()]
+    sizes = [
+        row["count"]
+        for row in result.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count")).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -98,7 +101,9 @@ def test_median_is_exact_where_a_sketch_narrows_it_down(spark):
 
 def test_each_group_gets_the_tools_for_its_size(crowded_spark):
     tagged = per_group(
-        frame(crowded_spark, COLUMNS, ROWS), ["key"], lambda part, groups: part.withColumn("by", F.lit(type(groups).__name__))
+        frame(crowded_spark, COLUMNS, ROWS), ["key"], lambda part, groups: part.withColumn(
+            "by", F.lit(type(groups).__name__)
+        )
     )
     expected = [(i, "SmallGroups" if k in ("single", "blank") else "LargeGroups") for i, k, _ in ROWS]
     assert_same_rows(rows_of(tagged, "id", "by"), expected)

@@ -30,7 +30,9 @@ def test_a_pack_is_a_chain_of_links_over_three_checkpoints_in_a_row(spark, tmp_p
         "not in a row": [0, 1000, None, 3500, 4500, 4900],
     }
     packs = integrity.running_packs(spark, write_tables(tmp_path, **race(runners)))
-    assert rows_of(packs, "athlete_id", "pack_id", "pack_size") == [(name, "back", 3) for name in ("back", "front", "middle")]
+    assert rows_of(packs, "athlete_id", "pack_id", "pack_size") == [
+        (name, "back", 3) for name in ("back", "front", "middle")
+    ]
 
 
 @pytest.mark.parametrize(("job", "spread_sec"), [(integrity.carried_chip_pairs, 4), (integrity.running_packs, 70)])
@@ -38,7 +40,9 @@ def test_a_dense_field_gives_what_comparing_all_pairs_gives(spark, tmp_path, job
     rng = random.Random(7)
 
     def times():
-        return [None if rng.random() < 0.15 else m / 4 + rng.randint(0, 4 * spread_sec) / 4 for m in HALF_COURSE.values()]
+        return [
+            None if rng.random() < 0.15 else m / 4 + rng.randint(0, 4 * spread_sec) / 4 for m in HALF_COURSE.values()
+        ]
 
     bunch = times()
     data = write_tables(tmp_path, **race({f"a{i}": bunch if i % 8 == 0 else times() for i in range(400)}))
@@ -58,7 +62,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     for event, node, component in labelled.collect():
         members.setdefault((event, component), set()).add(node)
     star = {"hub", *(f"spoke{i}" for i in range(100))}
-    expected = [("large", set(names)), ("large", star), ("large", {"x", "y"}), ("small", {names[0], "x"}), ("small", {"y", "z"})]
+    expected = [
+        ("large", set(names)), ("large", star), ("large", {"x", "y"}), ("small", {names[0], "x"}), ("small", {"y", "z"})
+    ]
     assert sorted((e, sorted(m)) for (e, _), m in members.items()) == sorted((e, sorted(m)) for e, m in expected)
 
 

@@ -15,6 +15,8 @@ from splitline.specs import spec_sql
 from tests.builders import files, frame, read_rows, write_tables
 from tests.support import assert_matches_sql, rows_of, run_sql, sample_folder
 
+SCALARS = [1, "1", True, "true", None, "null", -2.5, 0.00025, 123456789.5, 10**20, "", '"', "é\\\n", "😀", "～"]
+
 
 def compact(value):
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
@@ -46,7 +48,7 @@ def random_record(rng, depth=0):
     def value():
         kind = rng.choice(["scalar"] * (1 + depth) + ["object", "array"])
         if kind == "scalar":
-            return rng.choice([1, "1", True, "true", None, "null", -2.5, "", '"', "é\\\n", "😀", "～", 10**20])
+            return rng.choice(SCALARS)
         if kind == "object":
             return random_record(rng, depth + 1)
         return list(random_record(rng, depth + 1).values())
@@ -105,7 +107,9 @@ def test_exported_profiles_of_the_sample(spark, tmp_path):
 
 def test_a_rerun_with_another_cap_replaces_the_profiles(spark, tmp_path):
     exports = files({"r.athletes.json": [{"a": 1}, {"a": 2}], "empty.athletes.json": []})
-    data = write_tables(tmp_path / "data", athlete_files=exports, issue_files=files({"r.issues.json": [], "s.issues.json": [{}]}))
+    data = write_tables(
+        tmp_path / "data", athlete_files=exports, issue_files=files({"r.issues.json": [], "s.issues.json": [{}]})
+    )
     for cap, profile in ((2, '{"a":[1,2]}'), (1, '{"a":"*"}')):
         profiles.structure_profile_export(spark, data, str(tmp_path / "out"), max_values=cap)
         assert {path.name: path.read_text() for path in (tmp_path / "out" / "profiles").iterdir()} == {

@@ -81,7 +81,9 @@ _CELLS = st.one_of(st.none(), st.integers(-2, 2).map(float), st.floats(-300, 300
 def test_a_tile_finds_what_a_search_of_all_pairs_finds(matrix, k, rescale):
     vectors = pa.array(matrix, pa.list_(pa.float64()))
     wanted = pa.array([[p for p, value in enumerate(row) if value is None] for row in matrix], pa.list_(pa.int32()))
-    tile = pa.table({"id": [f"{i:04d}" for i in range(len(matrix))], "z": vectors, "seconds": vectors, "wanted": wanted})
+    tile = pa.table(
+        {"id": [f"{i:04d}" for i in range(len(matrix))], "z": vectors, "seconds": vectors, "wanted": wanted}
+    )
     found = [
         (cell["id"], cell["position"], rank, donor["id"], donor["distance"])
         for cell in search_tile(tile[::-1], k, ["id"], ["id"], rescale).to_pylist()
@@ -118,7 +120,9 @@ def test_tiled_search_is_exact_in_a_tree_of_several_levels(crowded_spark, monkey
     rng = random.Random(12)
     matrix = [[rng.random(), rng.random(), None if i % 10 == 0 else rng.random()] for i in range(700)]
     cells = knn.nearest_donors(unscaled(crowded_spark, {"r": matrix}), LargeGroups(["race_id"]), k=3, rescale=False)
-    found = rows_of(knn.list_donors(cells, "athlete_id", "position").drop("donor_race_id", "donor_event_id", "donor_sec"))
+    found = rows_of(
+        knn.list_donors(cells, "athlete_id", "position").drop("donor_race_id", "donor_event_id", "donor_sec")
+    )
     assert_same_rows(found, search_all_pairs(matrix, 3, rescale=False))
 
 

@@ -36,8 +36,10 @@ def exact_effects(finishes):
 
 def test_race_difficulty_is_the_exact_ridge_solution(spark, tmp_path):
     data = sample_folder("sf0.01")
-    finishes = f"""SELECT athlete_id, race_id, event_id, ln(net_time_ms / distance_m) FROM ({spec_sql("current_passings")})
-                   WHERE split_name = 'Meta' AND event_std IN ('media', 'maraton') AND net_time_ms > 0 AND distance_m > 0"""
+    finishes = f"""SELECT athlete_id, race_id, event_id, ln(net_time_ms / distance_m)
+                   FROM ({spec_sql("current_passings")})
+                   WHERE split_name = 'Meta' AND event_std IN ('media', 'maraton')
+                     AND net_time_ms > 0 AND distance_m > 0"""
     events, athletes = exact_effects(rows_of(run_sql(finishes, data)))
     assert_same_rows(rows_of(models.race_difficulty(spark, data, str(tmp_path))), events)
     assert_same_rows([tuple(row.values()) for row in read_rows(tmp_path, "athlete_effects")], athletes)
@@ -79,7 +81,9 @@ def test_pacing_clusters_are_settled_and_beat_equal_groups(spark, tmp_path):
 
 def test_clusters_stay_occupied_and_repeatable_when_most_profiles_are_one(spark):
     segments = [(1.0, 1.0, 1.0)] * 90 + [(1.0 + i, 9.0 - i / 2, 1.0 + i % 3) for i in range(10)]
-    matrix = frame(spark, f"{ENTRY}, a double, b double, c double", [(f"{i:03d}", "r", "e", *s) for i, s in enumerate(segments)])
+    matrix = frame(
+        spark, f"{ENTRY}, a double, b double, c double", [(f"{i:03d}", "r", "e", *s) for i, s in enumerate(segments)]
+    )
     members = rows_of(cluster_profiles(matrix, ["a", "b", "c"]).members)
     assert_good_clusters([row[3:] for row in members], segments)
     assert rows_of(cluster_profiles(matrix.repartition(5), ["a", "b", "c"]).members) == members
@@ -113,9 +117,15 @@ def test_predicted_finish_times_beat_an_unchanged_pace(spark, tmp_path):
 def test_a_held_out_runners_later_times_have_no_say_in_any_prediction(spark, tmp_path):
     def predictions(name, delay):
         runners = {
-            f"a{i}": [0, 1200 + 7 * i, 2400 + 15 * i, None, None, 5200 + 31 * i + delay * is_held_out(f"a{i}")] for i in range(40)
+            f"a{i}": [
+                0, 1200 + 7 * i, 2400 + 15 * i, None, None, 5200 + 31 * i + delay * is_held_out(f"a{i}")
+            ] for i in range(40)
         }
-        return rows_of(models.finish_time_model(spark, write_tables(tmp_path / name, **race(runners))), "athlete_id", "predicted_sec")
+        return rows_of(
+            models.finish_time_model(spark, write_tables(tmp_path / name, **race(runners))),
+            "athlete_id",
+            "predicted_sec",
+        )
 
     assert_same_rows(predictions("as run", 0), predictions("delayed", 900))
 
@@ -125,7 +135,9 @@ def test_incident_probabilities_beat_the_training_share(spark, tmp_path):
     issues = read_rows(data, "issues")
     logged_races = {issue["race_id"] for issue in issues}
     corrected = {tuple(issue[c] for c in ENTRY_KEY) for issue in issues if issue["issue_type"] == "athleteTime"}
-    entries = {tuple(entry[c] for c in ENTRY_KEY) for entry in read_rows(data, "entries") if entry["race_id"] in logged_races}
+    entries = {
+        tuple(entry[c] for c in ENTRY_KEY) for entry in read_rows(data, "entries") if entry["race_id"] in logged_races
+    }
     found = rows_of(models.incident_model(spark, data, str(tmp_path)))
     assert_same_rows([row[:4] for row in found], [(*key, key in corrected) for key in entries if is_held_out(key[0])])
 
@@ -141,7 +153,9 @@ def test_incident_probabilities_beat_the_training_share(spark, tmp_path):
 def test_leg_percentiles_are_within_their_error_in_rank(spark):
     data = sample_folder("sf0.1")
     times = defaultdict(list)
-    for event_id, split_name, seconds in rows_of(run_sql(spec_sql("leg_speeds"), data), "event_id", "split_name", "leg_sec"):
+    for event_id, split_name, seconds in rows_of(
+        run_sql(spec_sql("leg_speeds"), data), "event_id", "split_name", "leg_sec"
+    ):
         times[event_id, split_name].append(seconds)
     found = rows_of(pacing.approx_leg_percentiles(spark, data))
     assert {row[:2]: row[2] for row in found} == {leg: len(seconds) for leg, seconds in times.items()}

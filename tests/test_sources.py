@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from splitline.functions.times import seconds_duration
 from splitline.operators.audits import compare_copies
 from splitline.plans.deliveries import export_tables
+from splitline.sources import storage
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.lossless_csv import read_csv_gzip, write_csv_gzip
 from splitline.sources.schemas import SCHEMAS, WORKING_TABLES
@@ -37,10 +38,11 @@ def test_a_job_never_writes_over_its_input(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    before = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    materialize(spark.range(3))
-    assert shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()
-    assert before.load(spark.sparkContext.getCheckpointDir()).inputFiles()
+    stored = materialize(spark.range(3))
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    assert shared_folder(spark).removeprefix("file:") in checkpoints
+    assert storage.matching(spark, f"{checkpoints}/rdd-*/part-*")
+    assert materialize(stored) is stored
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -55,11 +57,9 @@ def test_csv_keeps_every_awkward_value(spark, tmp_path):
     lists = itertools.cycle([None, [], [None], ["", 'a,"b"\n']])
     numbers = itertools.cycle([None, 0.1, 1e-300, -math.inf, math.inf])
     instants = itertools.cycle([None, GUN + timedelta(microseconds=1)])
-    rows = frame(
-        spark,
-        "first string, items array<string>, number double, at timestamp, last string",
-        zip(texts, lists, numbers, instants, texts),
-    ).withColumn("took", seconds_duration(F.length("first") / 8)).select("took", "first", "items", "number", "at", "last")
+    columns = "first string, items array<string>, number double, at timestamp, last string"
+    rows = frame(spark, columns, zip(texts, lists, numbers, instants, texts))
+    rows = rows.select(seconds_duration(F.length("first") / 8).alias("took"), "*")
     for table in (rows, rows.select("first", "last")):
         write_csv_gzip(table, str(tmp_path / "t.csv.gz"))
         assert rows_of(read_csv_gzip(spark, str(tmp_path / "t.csv.gz"), table.schema)) == rows_of(table)
@@ -71,7 +71,10 @@ def test_exported_tables_equal_their_source(spark, tmp_path):
     sources = {name: read_rows(data, name) for name in WORKING_TABLES}
     expected = [
         (
-            *(name, file_format, len(rows), len(SCHEMAS[name])),
+            name,
+            file_format,
+            len(rows),
+            len(SCHEMAS[name]),
             sum(value is None for row in rows for value in row.values()),
             0,
             sum(part.stat().st_size for part in (out / f"{name}.{file_format}").glob("part-*")),
@@ -121,7 +124,10 @@ class TestKeyedTable:
     def test_a_failed_commit_is_invisible_and_can_be_made_again(self, table, rows):
         table.commit(0, rows(("a", 1)))
         with pytest.raises(Exception, match="executor lost"):
-            table.commit(1, rows(("a", 2), ("b", 3)).withColumn("value", F.expr("if(value = 3, raise_error('executor lost'), 2)")))
+            table.commit(
+                1,
+                rows(("a", 2), ("b", 3)).withColumn("value", F.expr("if(value = 3, raise_error('executor lost'), 2)")),
+            )
         assert (rows_of(table.read()), table.next_commit()) == ([("a", 1)], 1)
         table.commit(1, rows(("b", 3)))
         assert rows_of(table.read()) == [("a", 1), ("b", 3)]

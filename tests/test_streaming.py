@@ -102,14 +102,20 @@ def test_a_voided_leader_makes_room_and_an_emptied_board_disappears(spark, tmp_p
     tables = race({f"a{i:02d}": [None, 1000 + i, 2000 if i == 0 else None, None, None, None] for i in range(12)})
     feed = Feed(tmp_path, tables, ["passings"])
     feed.deliver("passings", tables["passings"])
-    feed.deliver("passings", [{**row, "passing_id": 100 + i, "time_ms": None} for i, row in enumerate(tables["passings"][:2])])
+    feed.deliver(
+        "passings", [{**row, "passing_id": 100 + i, "time_ms": None} for i, row in enumerate(tables["passings"][:2])]
+    )
     boards = feed.job(spark, LiveLeaderboard, files_per_batch=1).catch_up()
-    assert sorted(rows_of(boards, "split_name", "place", "athlete_id")) == [("5K", i, f"a{i:02d}") for i in range(1, 11)]
+    assert sorted(rows_of(boards, "split_name", "place", "athlete_id")) == [
+        ("5K", i, f"a{i:02d}") for i in range(1, 11)
+    ]
 
 
 def test_an_estimate_is_withdrawn_when_the_reading_turns_up(spark, tmp_path):
     tables = race({"past": [0, 1000, 2100, 3300, 4000, 4300], "live": [0, 1000, 2000, 3000, None, None]})
-    history, live = tables["passings"][:6], [{**row, "received_at": GUN + timedelta(days=400)} for row in tables["passings"][6:]]
+    history, live = tables["passings"][:6], [
+        {**row, "received_at": GUN + timedelta(days=400)} for row in tables["passings"][6:]
+    ]
     feed = Feed(tmp_path, tables, ["passings"])
     job = feed.job(spark, LiveImputation)
     feed.deliver("passings", history + [row for row in live if row["split_name"] != "10K"])

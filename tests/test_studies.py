@@ -27,7 +27,9 @@ def test_the_fixed_study_delivers_gaps_examples_and_chart_points(spark, even_run
 
     assert [(row["n_rows"], row["n_rows_with_gap"]) for row in read_rows(out, "missingness")] == [(101, 1)]
     examples = spark.read.parquet(str(out / "examples.parquet")).collect()
-    assert Counter(row.split_name for row in examples) == {s: min(5, r.n_hidden) for s, r in report.items() if s != "all"}
+    assert Counter(row.split_name for row in examples) == {
+        s: min(5, r.n_hidden) for s, r in report.items() if s != "all"
+    }
     assert all(row.imputed_duration.total_seconds() == pytest.approx(row.imputed_sec, abs=1e-9) for row in examples)
     points = read_rows(out, "calibration")
     longest = max(point["true_value"] for point in points)
