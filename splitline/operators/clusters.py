@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from splitline.model import ENTRY_KEY
 from splitline.operators.groups import number_rows
-from splitline.workspace import materialize_measured
+from splitline.workspace import materialize, row_count
 
 SETTLED_FRACTION = 0.005
 MAX_ITERATIONS = 200
@@ -39,16 +39,17 @@ def cluster_profiles(matrix: DataFrame, columns: Sequence[str], k: int = 4) -> C
     profiles = matrix.where(" AND ".join(f"{column} > 0" for column in columns)).selectExpr(
         *ENTRY_KEY, *(f"{column} / ({total}) AS {share}" for column, share in zip(columns, shares))
     )
-    profiles, measured = materialize_measured(profiles, n=F.count("*"))
+    profiles = materialize(profiles)
+    n_profiles = row_count(profiles)
     profiles = number_rows(profiles, [shares[0], *ENTRY_KEY], "place")
 
-    cluster = f"int((place - 1) * {k} div {max(measured['n'], 1)})"
+    cluster = f"int((place - 1) * {k} div {max(n_profiles, 1)})"
     centres, _ = _regroup(profiles, shares, cluster, cluster)
     for _ in range(MAX_ITERATIONS):
         seeded = _fill_empty(profiles, shares, centres, k)
         nearest = _nearest(shares, seeded)
         moved_centres, n_moved = _regroup(profiles, shares, cluster, nearest)
-        if seeded == centres and n_moved <= SETTLED_FRACTION * measured["n"]:
+        if seeded == centres and n_moved <= SETTLED_FRACTION * n_profiles:
             break
         cluster, centres = nearest, moved_centres
 

@@ -57,7 +57,8 @@ class Courses:
 
     def lay_out(self, folded: DataFrame, *arrays: str) -> DataFrame:
         """Add `labels` and `distances`, and fit `arrays` to the course. Entries without a course drop out."""
-        fitted = {name: F.expr(f"transform(labels, (label, i) -> get({name}, i))") for name in arrays}
+        blank = f"array_repeat(NULL, {self.max_checkpoints})"
+        fitted = {name: F.expr(f"slice(coalesce({name}, {blank}), 1, size(labels))") for name in arrays}
         return folded.join(self._shared(self.layouts), "event_id").withColumns(fitted)
 
     def timelines(

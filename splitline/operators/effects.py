@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from splitline.model import ENTRY_KEY, EVENT_KEY, ROAD_KINDS
 from splitline.operators.cohort import finish_passings
 from splitline.operators.joins import sized_join
-from splitline.workspace import materialize_measured
+from splitline.workspace import materialize, materialize_measured, row_count
 
 TOLERANCE = 1e-7
 MAX_ITERATIONS = 500
@@ -41,21 +41,21 @@ def log_paces(passings: DataFrame) -> DataFrame:
 
 def fit_effects(paces: DataFrame, tolerance: float = TOLERANCE) -> Effects:
     """Minimise the squared residuals plus the squared effects, until no event's can be off by over `tolerance`."""
-    paces, overall = materialize_measured(paces, mean=F.expr("coalesce(avg(y), 0D)"), n=F.count("*"))
-    finishes = _Finishes(paces.withColumn("y", F.col("y") - overall["mean"]), overall["n"])
+    paces, overall = materialize_measured(paces, mean=F.expr("coalesce(avg(y), 0D)"))
+    finishes = _Finishes(paces.withColumn("y", F.col("y") - overall["mean"]), row_count(paces))
 
     # Per event: the solution x, the residual r and the search direction p. `margin` is the row sum of the
     # system's matrix, which is diagonally dominant, so no error exceeds the greatest |r| / margin.
     unexplained = finishes.with_athletes(_athlete_means(finishes.rows, "y"))
-    state, events = materialize_measured(
+    state = materialize(
         unexplained.groupBy(*EVENT_KEY)
         .agg(F.expr("count(*) AS n"), F.expr("1 + sum(1 / (n_finishes + 1)) AS margin"), F.expr("sum(y - mean) AS r"))
-        .selectExpr("*", "n + 2 - margin AS diagonal", "0D AS x", "r / (n + 2 - margin) AS p"),
-        n=F.count("*"),
+        .selectExpr("*", "n + 2 - margin AS diagonal", "0D AS x", "r / (n + 2 - margin) AS p")
     )
+    n_events = row_count(state)
     for _ in range(MAX_ITERATIONS):
         state, sums = materialize_measured(
-            finishes.multiply(state, events["n"]),
+            finishes.multiply(state, n_events),
             error=F.expr("coalesce(max(abs(r) / margin), 0D)"),
             pq=F.expr("sum(p * q)"),
             **{a + b: F.expr(f"sum({a} * {b} / diagonal)") for a, b in ("rr", "rq", "qq")},
@@ -76,7 +76,7 @@ def fit_effects(paces: DataFrame, tolerance: float = TOLERANCE) -> Effects:
     else:
         raise RuntimeError(f"The effects did not converge to {tolerance} in {MAX_ITERATIONS} iterations")
 
-    athletes = _athlete_means(sized_join(finishes.rows, state.select(*EVENT_KEY, "x"), EVENT_KEY, events["n"]), "y - x")
+    athletes = _athlete_means(sized_join(finishes.rows, state.select(*EVENT_KEY, "x"), EVENT_KEY, n_events), "y - x")
     return Effects(
         events=state.selectExpr(*EVENT_KEY, "n AS n_finishes", "exp(x) AS time_factor"),
         athletes=athletes.selectExpr("athlete_id", "n_finishes", "exp(mean) AS time_factor"),

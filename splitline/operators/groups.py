@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.operators.joins import Lookup, salted_join
-from splitline.workspace import materialize
+from splitline.workspace import materialize, row_count, shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.splitline.groupRowLimit"
 DEFAULT_GROUP_ROWS = 20_000
+MIN_ROWS_PER_TASK = 3_000
 
 Order = Sequence[Column | str]
 
@@ -32,11 +33,19 @@ def group_row_limit(rows: DataFrame) -> int:
 def per_group(rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
     """`build(rows, groups)` for the small groups, together with the same for the large ones, if any."""
     rows = materialize(rows)
-    oversize = rows.groupBy(*keys).count().where(f"count > {group_row_limit(rows)}").drop("count")
-    large = Lookup(oversize, keys)
+    # Left to adaptive execution, which goes by bytes, a few megabytes of costly groups would share one task.
+    tasks = min(shuffle_partitions(rows), 2 + row_count(rows) // MIN_ROWS_PER_TASK)
+
+    def build_small(part: DataFrame) -> DataFrame:
+        return build(part.repartition(tasks, *keys), SmallGroups(keys))
+
+    limit = group_row_limit(rows)
+    if row_count(rows) <= limit:
+        return build_small(rows)
+    large = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"), keys)
     if large.is_empty:
-        return build(rows, SmallGroups(keys))
-    return build(large.onto(rows, "left_anti"), SmallGroups(keys)).unionByName(
+        return build_small(rows)
+    return build_small(large.onto(rows, "left_anti")).unionByName(
         build(large.onto(rows, "left_semi"), LargeGroups(keys))
     )
 
@@ -142,7 +151,7 @@ class SmallGroups(Groups):
         return rows.withColumn(name, F.when(F.isnotnull(value), F.rank().over(ascending).cast("bigint")))
 
     def summarize(self, rows, value, median, *aggregates):
-        return rows.repartition(*self.keys).groupBy(*self.keys).agg(*aggregates, F.median(value).alias(median))
+        return rows.groupBy(*self.keys).agg(*aggregates, F.median(value).alias(median))
 
     def with_median(self, rows, value, name):
         return self.totals(rows, **{name: F.median(value)})

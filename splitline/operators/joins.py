@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from splitline.workspace import materialize_measured
+from splitline.workspace import materialize_measured, row_count
 
 BROADCAST_ROWS_SETTING = "spark.splitline.broadcastRowLimit"
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -62,7 +62,7 @@ class Lookup:
         self._keys = list(keys)
         self._table, measured = materialize_measured(table, weight=F.expr(f"sum({row_weight})"))
         self._weight = measured["weight"] or 0
-        self.is_empty = measured["weight"] is None
+        self.is_empty = row_count(self._table) == 0
 
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         return sized_join(rows, self._table, self._keys, self._weight, how)

@@ -33,7 +33,7 @@ def with_segment_times(passings: DataFrame, start: str = START) -> DataFrame:
     preceding passing. So a late start is taken off the first leg, and the segment after a missed
     checkpoint spans two legs.
     """
-    elapsed = F.expr("(net_time_ms - if(first_split, 0, prev_net_time_ms)) / 1000")
+    elapsed = (F.col("net_time_ms") - F.lag("net_time_ms", default=0).over(_in_time())) / 1000
     segment = F.when(F.col("split_name") == start, 0.0).otherwise(elapsed)
     return first_split_flag(previous_passing(passings)).withColumn("time_split_sec", segment)
 

@@ -32,5 +32,5 @@ def activity_sessions(issues: DataFrame, max_pause_sec: int = MAX_PAUSE_SEC) ->
         "count_if(is_time_issue) AS n_time_issues",
         "count(DISTINCT athlete_id) AS n_athletes",
     )
-    in_sessions = salted_join(slotted, numbered, ["race_id", "slot"], salts=1)
+    in_sessions = salted_join(slotted, numbered, ["race_id", "slot"])
     return in_sessions.groupBy("race_id", "session").agg(*map(F.expr, figures)).drop("session")

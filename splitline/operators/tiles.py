@@ -3,8 +3,8 @@
 Donors are cut into tiles of bounded size: first by which positions they know, then by k-d cuts
 (Friedman, Bentley and Finkel, 1977) planned on samples. The tiles' bounding boxes form a tree with
 one table per level. A cell first searches the tile it falls in, which tells it how far away its
-k-th donor can be, and then only those other tiles whose box is within that distance. So the work
-per cell stays near one tile, however large the pool grows.
+k-th donor can be, and then only those other tiles whose box is within that distance. The larger
+the pool, the nearer the donors, and the smaller the share of its tiles that a cell has to visit.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from splitline.sources.exports import ATHLETES, ISSUES, of_race, parsed, records
 from splitline.sources.lossless_csv import read_csv_gzip, write_csv_gzip
 from splitline.sources.schemas import WORKING_TABLES
 from splitline.sources.sinks import output_folder, read_sharded, write_sharded, write_table
-from splitline.sources.tables import load_tables
+from splitline.sources.tables import load_tables, spread_small
 from splitline.workspace import materialize, run_together
 
 PARQUET = "parquet"
@@ -31,10 +31,11 @@ def export_tables(
     tables = load_tables(spark, data_dir, names)
 
     def copy(name: str, file_format: str) -> DataFrame:
+        rows = spread_small(tables[name])
         if file_format == PARQUET:
-            return write_table(tables[name], folder, name)
-        write_csv_gzip(tables[name], f"{folder}/{name}.{GZIP_CSV}")
-        return read_csv_gzip(spark, f"{folder}/{name}.{GZIP_CSV}", tables[name].schema)
+            return write_table(rows, folder, name)
+        write_csv_gzip(rows, f"{folder}/{name}.{GZIP_CSV}")
+        return read_csv_gzip(spark, f"{folder}/{name}.{GZIP_CSV}", rows.schema)
 
     outputs = [(name, file_format) for file_format in (GZIP_CSV, PARQUET) for name in tables]
     copies = dict(zip(outputs, run_together(spark, (partial(copy, *output) for output in outputs))))

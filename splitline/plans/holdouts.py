@@ -18,7 +18,7 @@ from splitline.sources.sinks import output_folder, write_table
 from splitline.sources.tables import read_tables
 from splitline.workspace import materialize
 
-APPROXIMATE_SLACK = 1.0
+APPROXIMATE_SLACK = 2.0
 
 
 def holdout_mask(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from splitline.functions.json_values import array_at, date_at, instant_at, int_at, is_object, text_at
 from splitline.functions.text import race_id_from_path
 from splitline.sources.files import read_files, stream_files
+from splitline.workspace import shuffle_partitions
 
 # The keys under which an athlete, or an issue's change to one, holds each personal text.
 PERSONAL_TEXT_KEYS = {
@@ -92,8 +93,8 @@ def of_race(rows: DataFrame, race_id: str | None) -> DataFrame:
 
 def in_chunks(records: DataFrame) -> DataFrame:
     """Deal records over the tasks in runs, numbered as `chunk`, so that costly work on a huge file is shared."""
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.selectExpr("*", f"pos div {RECORDS_PER_CHUNK} AS chunk").repartition(tasks, "file_name", "chunk")
+    chunked = records.selectExpr("*", f"pos div {RECORDS_PER_CHUNK} AS chunk")
+    return chunked.repartition(shuffle_partitions(records), "file_name", "chunk")
 
 
 def bad_files(contents: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from splitline.sources import storage
 from splitline.sources.sinks import write_text_files
-from splitline.sources.tables import read_table, stream_reader, stream_table
+from splitline.sources.tables import read_table, spread_small, stream_reader, stream_table
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,7 +29,7 @@ def read_files(spark: SparkSession, data_dir: str, name: str, ending: str, requi
     files = files.where(F.col("file_name").endswith(ending))
     if required and files.isEmpty():
         raise FileNotFoundError(f"No file in {folder} is named *{ending}")
-    return _spread(files)
+    return files if is_folder else spread_small(files)
 
 
 def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
@@ -71,9 +71,3 @@ def _as_text(binary_files: DataFrame) -> DataFrame:
         "modificationTime AS modified_at",
         "try_validate_utf8(string(content)) AS file_text",
     )
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """Deal the files over the cores when they come packed in too few pieces to keep them busy."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if len(files.inputFiles()) < cores else files

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitline.operators.cohort import narrow_to_races_of
+from splitline.operators.joins import SALTS, salted_join
 from splitline.sources import storage
 from splitline.sources.schemas import ddl
 from splitline.workspace import materialize
@@ -70,7 +71,10 @@ class KeyedTable:
         if not parts:
             return rows.limit(0)
         if only is not None:
-            rows = _narrow(rows, only)
+            rows = narrow_to_races_of(rows, only) if "race_id" in only.columns else rows
+            # A whole key has few rows, while a part of one, such as a race, can have most of the table.
+            salts = 1 if set(only.columns) == set(self._key) else SALTS
+            rows = salted_join(rows, only.distinct(), only.columns, "left_semi", salts)
         if self._key and len(parts) > 1:
             newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_commit"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
@@ -120,9 +124,3 @@ def merge_into(
     table.commit(number, merged)
     outcome = F.expr(f"if(_commit = {number}, outcome, '{KEPT}')")
     return table.read_with_commit().withColumn("outcome", outcome).select(*merged.columns)
-
-
-def _narrow(rows: DataFrame, only: DataFrame) -> DataFrame:
-    if "race_id" in only.columns:
-        rows = narrow_to_races_of(rows, only)
-    return rows.join(only.distinct(), only.columns, "left_semi").select(*rows.columns)

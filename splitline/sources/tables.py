@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -12,6 +13,9 @@ from splitline.sources import storage
 from splitline.sources.schemas import SCHEMAS, WORKING_TABLES, ddl
 from splitline.workspace import run_together
 
+MIN_TASK_BYTES = 128 << 10
+MAX_TASK_BYTES = 16 << 20
+
 
 class SchemaError(ValueError):
     """A table lacks a column, or holds one of the wrong type."""
@@ -43,6 +47,17 @@ def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = WORKI
     return dict(zip(names, read_tables(spark, data_dir, *names)))
 
 
+def spread_small(table: DataFrame) -> DataFrame:
+    """Deal a table over the cores, for costly work per row, if it is too small to be read in parallel."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return table
+    size = sum(storage.size_bytes(spark, unquote(file)) for file in files)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks > len(files) and size < cores * MAX_TASK_BYTES else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream: the files it has now, then each file that is added to it."""
     _table_path(spark, data_dir, name)

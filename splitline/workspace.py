@@ -12,13 +12,14 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,19 +42,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a reliable checkpoint, for a result that is read several times."""
-    if rows in _materialized:
-        return rows
-    shared_folder(rows.sparkSession)
-    stored = rows.checkpoint()
-    _materialized.add(stored)
-    return stored
+    return rows if rows in _row_counts else materialize_measured(rows)[0]
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and evaluate whole-table aggregates in the same pass."""
+    shared_folder(rows.sparkSession)
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    named = (value.alias(name) for name, value in aggregates.items())
+    stored = rows.observe(observation, F.expr("count(*) AS _n_rows"), *named).checkpoint()
+    measured = observation.get
+    _row_counts[stored] = measured.pop("_n_rows")
+    return stored, measured
+
+
+def row_count(stored: DataFrame) -> int:
+    """The number of rows in a result of `materialize`, as counted while it was written."""
+    return _row_counts[stored]
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

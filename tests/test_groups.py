@@ -115,6 +115,20 @@ def test_a_large_group_is_spread_over_the_tasks(rows):
     assert largest_share(salted_join(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])) < 0.4
 
 
+def test_a_single_salt_lets_adaptive_execution_cut_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "left", salts=1)
+    regrouped = joined.groupBy("key").agg(F.sum("id"), F.max("count"))
+    regrouped.collect()
+    assert "skew=true" in physical_plan(regrouped)
+
+
 def test_a_whole_table_is_numbered_without_gaps(rows):
     assert_same_rows(rows_of(number_rows(rows, ["id"], "n"), "id", "n"), [(i, i + 1) for i, _, _ in ROWS])
 
