@@ -7,6 +7,8 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from splitline.catalog import Job, jobs, live_jobs
 from splitline.session import build_session
 from splitline.sources.sinks import output_folder, write_table
@@ -19,13 +21,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name}({', '.join(_parameters(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "watch":
-        live_jobs()[args.job](build_session(args.master), args.data, args.out).start(args.every).awaitTermination()
+        live_jobs()[args.job](_session(args), args.data, args.out).start(args.every).awaitTermination()
     else:
         try:
             options = _options(jobs()[args.job], args.set, args.out)
         except ValueError as error:
             parser.error(str(error))
-        spark = build_session(args.master)
+        spark = _session(args)
         result = jobs()[args.job](spark, args.data, **options)
         if args.out:
             write_table(result, output_folder(spark, args.data, args.out), args.job)
@@ -53,9 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, watch):
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master, if not started by spark-submit")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+
+
 def _parameters(job: Job) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(job).parameters.items())[2:])
 

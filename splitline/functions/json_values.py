@@ -17,6 +17,18 @@ _TEXT_TYPES = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 _NUMBER_TYPES = r"^(BIGINT|DECIMAL|DOUBLE)"
 
 
+def to_variant(text: str) -> Column:
+    """The JSON in the column `text` as a variant, or null if it isn't valid.
+
+    Spark decodes a variant's strings in the JVM's default charset, which under Java 17 follows the locale.
+    Anything but UTF-8 would garble names without a sign, so each executor is tested and fails instead.
+    """
+    # Involving the column keeps the test from being evaluated once, away from the executors.
+    echo = f"""string(parse_json(concat('"é', left({text}, 0), '"')))"""
+    complaint = "Reading JSON needs UTF-8 as the default charset of every JVM: set LC_ALL=C.UTF-8"
+    return F.expr(f"if({echo} <> 'é', raise_error('{complaint}'), try_parse_json({text}))")
+
+
 def string_at(value: str, path: str) -> Column:
     return F.expr(_typed(value, path, "= 'STRING'", "string"))
 

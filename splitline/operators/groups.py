@@ -19,7 +19,7 @@ from splitline.operators.joins import Lookup, salted_join
 from splitline.workspace import materialize, row_count, shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.splitline.groupRowLimit"
-DEFAULT_GROUP_ROWS = 20_000
+DEFAULT_GROUP_ROWS = 50_000
 MIN_ROWS_PER_TASK = 3_000
 
 Order = Sequence[Column | str]

@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitline.operators.groups import first_per_group
-from splitline.operators.joins import salted_join
+from splitline.functions.json_values import to_variant
+from splitline.operators.groups import Groups, SmallGroups, first_per_group, per_group
+from splitline.operators.joins import null_safe_join, salted_join
 from splitline.workspace import materialize, materialize_measured
 
 MAX_VALUES = 50
@@ -40,16 +41,16 @@ def summarize_nodes(
 
     One pass walks `LEVELS_PER_PASS` levels without storing a node. Anything deeper gets further passes.
     """
-    frontier = records.selectExpr(*carry, "'' AS path", f"try_parse_json({column}) AS node")
+    frontier = records.select(*carry, F.lit("").alias("path"), to_variant(column).alias("node"))
     summaries = []
     while True:
         nodes = _walk(frontier, carry)
         # What is left for the next pass goes in under a null path, so the summary shows whether there is any.
         marked = nodes.withColumn("path", F.expr("if(node IS NULL, path, NULL)")).drop("node")
         summary, measured = materialize_measured(summarize(marked), n_left=F.expr("count_if(path IS NULL)"))
-        summaries.append(summary.where("path IS NOT NULL"))
         if not measured["n_left"]:
-            return reduce(DataFrame.unionByName, summaries)
+            return reduce(DataFrame.unionByName, summaries, summary)
+        summaries.append(summary.where("path IS NOT NULL"))
         frontier = materialize(nodes.where("node IS NOT NULL").select(*carry, "path", "node"))
 
 
@@ -66,41 +67,55 @@ def path_types(records: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def json_profile(
-    records: DataFrame, by: Sequence[str], max_values: int = MAX_VALUES, record_key: Sequence[str] = ()
+    records: DataFrame,
+    by: Sequence[str],
+    chunk_key: Sequence[str],
+    record_key: Sequence[str],
+    max_values: int = MAX_VALUES,
 ) -> DataFrame:
-    """One row per group and path: `n_nodes`, the `types` seen and up to `max_values` + 1 distinct `values`.
+    """One row per group and path: `n_nodes`, `n_records`, the `types` seen and up to `max_values` + 1 `values`.
 
-    With a `record_key`, which identifies the records, `n_records` counts those that have the path.
-    That needs no shuffle of the nodes if the records are partitioned by a part of that key.
+    `chunk_key` must cut the records into chunks of bounded size, within which `record_key` tells them
+    apart. Each chunk is profiled on its own first. If the records are partitioned by chunk, no node is
+    ever shuffled.
     """
 
     def summarize(nodes: DataFrame) -> DataFrame:
-        counts = {"n_nodes": F.lit(1)}
-        if record_key:
-            same_record_and_path = Window.partitionBy(*record_key, "path").orderBy("types")
-            counts["n_records"] = (F.row_number().over(same_record_and_path) == 1).cast("int")
-        pieces = nodes.withColumns(counts).selectExpr("*", "if(value IS NULL, array(), array(value)) AS values")
-        return merge_profiles(pieces.drop("value"), by, max_values, list(counts))
+        key = [*dict.fromkeys([*chunk_key, *by]), "path"]
+        # Paths share long beginnings. With a hash leading the key, sorting seldom has to compare them.
+        return nodes.groupBy(F.xxhash64(*key).alias("key_hash"), *key).agg(
+            F.expr("bit_or(types) AS types"),
+            F.expr("count(*) AS n_nodes"),
+            F.expr("size(collect_set(record_id)) AS n_records"),
+            F.expr(f"slice(collect_set(value), 1, {max_values + 1}) AS values"),
+        )
 
-    return summarize_nodes(records, list(dict.fromkeys([*by, *record_key])), summarize)
+    identified = records.withColumn("record_id", F.concat_ws(",", *record_key))
+    per_chunk = summarize_nodes(identified, [*dict.fromkeys([*chunk_key, *by]), "record_id"], summarize)
+    return merge_profiles(per_chunk, by, ["n_nodes", "n_records"], max_values)
 
 
 def merge_profiles(
-    profiles: DataFrame, by: Sequence[str], max_values: int = MAX_VALUES, counts: Sequence[str] = ("n_nodes",)
+    profiles: DataFrame, by: Sequence[str], counts: Sequence[str], max_values: int = MAX_VALUES
 ) -> DataFrame:
-    """Merge the rows of each group and path, adding up `counts`.
+    """Merge the rows of each group and path, adding up `counts`."""
+    key = [*by, "path"]
+    totals = [F.expr("bit_or(types) AS types"), *(F.expr(f"sum({name}) AS {name}") for name in counts)]
 
-    Values are made distinct and cut to the cap before any are collected, so a path with a billion
-    of them takes no more memory than one with fifty. The counts travel in a row with a null value.
-    """
-    # Paths share long beginnings. With a hash leading the key, sorting seldom has to compare them.
-    profiles = profiles.withColumn("_hash", F.xxhash64(*by, "path"))
-    key = ["_hash", *by, "path"]
-    totals = [F.expr("bit_or(types) AS types"), *(F.expr(f"sum(if(value IS NULL, {n}, 0)) AS {n}") for n in counts)]
-    pieces = profiles.selectExpr("*", "explode(array_prepend(values, string(NULL))) AS value")
-    distinct = pieces.groupBy(*key, "value").agg(*totals)
-    capped = first_per_group(distinct, key, [F.asc_nulls_first("value")], max_values + 2)
-    return capped.groupBy(*key).agg(*totals, F.collect_list("value").alias("values")).drop("_hash")
+    def merge(rows: DataFrame, groups: Groups) -> DataFrame:
+        if isinstance(groups, SmallGroups):
+            values = F.expr(f"slice(array_distinct(flatten(collect_list(values))), 1, {max_values + 1}) AS values")
+            return rows.groupBy(*key).agg(*totals, values)
+        return null_safe_join(rows.groupBy(*key).agg(*totals), capped_value_sets(rows, key, max_values + 1), key)
+
+    return per_group(profiles, key, merge)
+
+
+def capped_value_sets(rows: DataFrame, key: Sequence[str], cap: int) -> DataFrame:
+    """Per key, up to `cap` distinct items of the arrays `values`. They are cut to that before any are collected."""
+    distinct = rows.select(*key, F.explode_outer("values").alias("value")).distinct()
+    first = first_per_group(distinct, key, [F.asc_nulls_last("value")], cap)
+    return first.groupBy(*key).agg(F.collect_list("value").alias("values"))
 
 
 def describe_profile(profile: DataFrame, max_values: int = MAX_VALUES) -> DataFrame:

@@ -25,8 +25,10 @@ from splitline.workspace import materialize, materialize_measured
 
 MAX_CUT_DEPTH = 6
 SAMPLE_ROWS_PER_TILE = 64
-# Tiles are planned well below the row limit, so that few need cutting again and each is quick to search.
-TILES_PER_ROW_LIMIT = 6
+# A cell visits several tiles, so they are planned far smaller than a pool that is searched whole.
+TILES_PER_GROUP_LIMIT = 15
+# A tile is cut again only if it comes out this many times larger than planned.
+TILE_OVERSHOOT = 6
 
 _DONORS_TYPE = f"array<struct<{', '.join(f'{name}: string' for name in ENTRY_KEY)}, distance: double, seconds: double>>"
 _ROOT = ""
@@ -53,8 +55,8 @@ class DonorIndex:
     def __init__(self, donors: DataFrame, keys: Sequence[str], k: int, rescale: bool = True):
         self._keys, self._k, self._rescale = list(keys), k, rescale
         self._tile_key = [*keys, "tile"]
-        self._planned_rows = max(group_row_limit(donors) // TILES_PER_ROW_LIMIT, 2 * k)
-        self._row_limit = self._planned_rows * TILES_PER_ROW_LIMIT
+        self._planned_rows = max(group_row_limit(donors) // TILES_PER_GROUP_LIMIT, 2 * k)
+        self._row_limit = self._planned_rows * TILE_OVERSHOOT
         self._levels: list[Lookup] = []
 
         donors = materialize(donors).selectExpr(*dict.fromkeys([*keys, *ENTRY_KEY, "z", "seconds"]))

@@ -7,12 +7,23 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitline.functions.json_values import text_at
 from splitline.operators import extracts, normalize
 from splitline.operators.audits import compare_copies
 from splitline.sources import correction_logs, storage
-from splitline.sources.exports import ATHLETES, ISSUES, of_race, parsed, records_of, typed_athletes, typed_issues
+from splitline.sources.exports import (
+    ATHLETES,
+    CHUNK_KEY,
+    ISSUES,
+    in_chunks,
+    of_race,
+    parsed,
+    records_of,
+    typed_athletes,
+    typed_issues,
+)
 from splitline.sources.lossless_csv import read_csv_gzip, write_csv_gzip
 from splitline.sources.schemas import WORKING_TABLES
 from splitline.sources.sinks import output_folder, read_sharded, write_sharded, write_table
@@ -65,19 +76,24 @@ def export_tables(
 def export_split_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the times set by hand in the issue exports into `correction_files/<race_id>_splits.csv`."""
     contents = materialize(ISSUES.contents(ISSUES.read(spark, data_dir)))
-    issues = typed_issues(records_of(contents))
-    changes = normalize.entry_changes(issues, [*ISSUES.place, "race_id", "issue_id", "athlete_id"])
-    order = [*ISSUES.place, "event_pos", "split_name"]
-    lines = normalize.flatten_issue_splits(changes).where("time_ms IS NOT NULL").selectExpr(
-        "race_id",
-        *order,
-        "time_ms AS split_time_ms",
-        "nullif(issue_id, '') AS issue_id",
-        "nullif(athlete_id, '') AS athlete_id",
-        f"'{correction_logs.ANY_EVENT}' AS event_name",
+    issues = typed_issues(in_chunks(records_of(contents)))
+    changes = normalize.entry_changes(issues, [*ISSUES.place, "chunk", "race_id", "issue_id", "athlete_id"])
+    times = normalize.flatten_issue_splits(changes).where("time_ms IS NOT NULL")
+    lines = times.withColumns(
+        {
+            "split_time_ms": F.col("time_ms"),
+            "issue_id": F.expr("nullif(issue_id, '')"),
+            "athlete_id": F.expr("nullif(athlete_id, '')"),
+            "event_name": F.lit(correction_logs.ANY_EVENT),
+        }
+    )
+    correction_logs.write_logs(
+        lines,
+        races=contents.where("is_good"),
+        folder=f"{output_folder(spark, data_dir, out_dir)}/correction_files",
+        run=CHUNK_KEY,
+        order=["pos", "inner_pos", "event_pos", "split_name"],
     )
-    folder = f"{output_folder(spark, data_dir, out_dir)}/correction_files"
-    correction_logs.write_logs(lines, contents.where("is_good"), folder, order)
     return lines.select("race_id", *correction_logs.FIELDS)
 
 

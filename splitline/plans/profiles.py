@@ -16,7 +16,7 @@ from splitline.operators.json_profile import (
     summarize_nodes,
 )
 from splitline.plans.inputs import read_export_contents
-from splitline.sources.exports import ATHLETES, ISSUES, in_chunks, records_of
+from splitline.sources.exports import ATHLETES, CHUNK_KEY, ISSUES, in_chunks, records_of
 from splitline.sources.sinks import output_folder, write_table, write_text_files
 from splitline.workspace import materialize, run_together
 
@@ -26,11 +26,12 @@ PROFILE_FILE_NAME = "%s_structure_%s.json"
 SKETCH_BITS = 14
 
 _PER_RACE = ["race_id", "kind"]
+_IN_FILE = ["pos", "inner_pos"]
 
 
 def json_path_profile(spark: SparkSession, data_dir: str, max_values: int = MAX_VALUES) -> DataFrame:
     """List every JSON path in each race's exports, with its types, conflicts and distinct values up to a cap."""
-    profile = json_profile(_records(spark, data_dir), _PER_RACE, max_values, record_key=["chunk", *ISSUES.place])
+    profile = json_profile(_records(spark, data_dir), _PER_RACE, CHUNK_KEY, _IN_FILE, max_values)
     return describe_profile(profile, max_values).drop("types", "values")
 
 
@@ -48,7 +49,7 @@ def structure_profile_export(
         spark,
         [
             lambda: materialize(inventory.list_races(inventory.pair_race_files(inventory.file_inventory(contents)))),
-            lambda: json_profile(in_chunks(records_of(contents)), _PER_RACE, max_values),
+            lambda: json_profile(in_chunks(records_of(contents)), _PER_RACE, CHUNK_KEY, _IN_FILE, max_values),
         ],
     )
     kinds = f"array_compact(array('{ATHLETES.kind}', if(n_issue_files > 0, '{ISSUES.kind}', NULL)))"

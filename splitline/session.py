@@ -14,6 +14,7 @@ _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

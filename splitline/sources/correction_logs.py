@@ -61,12 +61,16 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.where("fault IS NOT NULL").select("file_name", "line_no", "line", "fault")
 
 
-def write_logs(corrections: DataFrame, races: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write a log for each of `races`, with its `corrections` in `order`. A race without any gets only the header."""
-    headers = races.select("race_id").distinct().withColumn("line", F.lit(HEADER))
-    lines = corrections.select("race_id", *order, F.to_csv(F.struct(*FIELDS), _DIALECT).alias("line"))
-    # A header has nulls in the ordering columns, which sort first.
-    pieces = headers.unionByName(lines, allowMissingColumns=True).selectExpr(
-        f"race_id || '{ENDING}' AS file_name", f"struct({', '.join(order)}) AS place", r"line || '\n' AS text"
-    )
-    write_text_files(pieces, folder, ["place"])
+def write_logs(corrections: DataFrame, races: DataFrame, folder: str, run: Sequence[str], order: Sequence[str]) -> None:
+    """Write a log for each of `races`. One without `corrections` gets only the header.
+
+    Lines are ordered by `run`, which must cut them into short runs, and then by `order`. The runs are
+    sorted and formatted all over the cluster, so the task that writes a race's file only appends them.
+    """
+    line = F.concat(F.to_csv(F.struct(*FIELDS), _DIALECT), F.lit("\n")).alias("line")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, line)))["line"], "")
+    runs = corrections.groupBy("race_id", F.struct(*run).alias("run")).agg(text.alias("text"))
+    headers = races.select("race_id", F.lit(f"{HEADER}\n").alias("text")).distinct()
+    # A header has a null run, which sorts first.
+    pieces = headers.unionByName(runs, allowMissingColumns=True)
+    write_text_files(pieces.withColumn("file_name", F.concat("race_id", F.lit(ENDING))), folder, ["run"])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitline.functions.json_values import array_at, date_at, instant_at, int_at, is_object, text_at
+from splitline.functions.json_values import array_at, date_at, instant_at, int_at, is_object, text_at, to_variant
 from splitline.functions.text import race_id_from_path
 from splitline.sources.files import read_files, stream_files
 from splitline.workspace import shuffle_partitions
@@ -26,6 +26,7 @@ PERSONAL_TEXT_KEYS = {
 }
 ISSUE_FIELDS = ["issue_id", "issue_type", "athlete_id", "collection_name", "event_id", "logged_at", "priority"]
 RECORDS_PER_CHUNK = 200
+CHUNK_KEY = ["file_name", "chunk"]
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -94,7 +95,7 @@ def of_race(rows: DataFrame, race_id: str | None) -> DataFrame:
 def in_chunks(records: DataFrame) -> DataFrame:
     """Deal records over the tasks in runs, numbered as `chunk`, so that costly work on a huge file is shared."""
     chunked = records.selectExpr("*", f"pos div {RECORDS_PER_CHUNK} AS chunk")
-    return chunked.repartition(shuffle_partitions(records), "file_name", "chunk")
+    return chunked.repartition(shuffle_partitions(records), *CHUNK_KEY)
 
 
 def bad_files(contents: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def bad_files(contents: DataFrame) -> DataFrame:
 
 def parsed(records: DataFrame) -> DataFrame:
     """Add `record`, the record as a variant."""
-    return records.withColumn("record", F.try_parse_json("record_json"))
+    return records.withColumn("record", to_variant("record_json"))
 
 
 def typed_athletes(records: DataFrame) -> DataFrame:

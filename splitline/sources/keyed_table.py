@@ -24,6 +24,7 @@ from splitline.workspace import materialize
 
 KEPT = "kept"
 COMMITS_BEFORE_COMPACTION = 20
+MAX_COMMITS = 500
 
 
 class KeyedTable:
@@ -49,9 +50,8 @@ class KeyedTable:
         if replacing is not None and (start or commits):
             withdrawals = replacing.selectExpr(*self._key, "true AS _withdrawn").distinct()
             change = change.unionByName(withdrawals, allowMissingColumns=True)
-        if self._key and len(commits) >= COMMITS_BEFORE_COMPACTION and self._commits_outweigh_base(start):
-            race_first = sorted(self._key, key=lambda column: column != "race_id")
-            self._write(self.read_with_commit().orderBy(*race_first), f"{self._path}/from-{number}/base")
+        if self._needs_compaction(start, len(commits)):
+            self._compact(number)
             start = number
         self._write(change.selectExpr("*", f"{number}L AS _commit"), f"{self._path}/from-{start}/commit-{number}")
 
@@ -89,11 +89,20 @@ class KeyedTable:
         markers = storage.matching(self._spark, f"{storage.literal_glob(self._path)}/{pattern}/_SUCCESS")
         return sorted(int(re.findall(r"\d+", marker)[-1]) for marker in markers)
 
-    def _commits_outweigh_base(self, start: int) -> bool:
-        """Compacting only then keeps the total cost of all compactions in proportion to what is written."""
+    def _needs_compaction(self, start: int, n_commits: int) -> bool:
+        """Once the commits outweigh the base, so that compacting costs about what they did, or are just too many."""
+        if n_commits < COMMITS_BEFORE_COMPACTION:
+            return False
         generation = f"{self._path}/from-{start}"
         base_bytes = storage.size_bytes(self._spark, f"{generation}/base") if start else 0
-        return storage.size_bytes(self._spark, generation) > 2 * base_bytes
+        return n_commits >= MAX_COMMITS or storage.size_bytes(self._spark, generation) > 2 * base_bytes
+
+    def _compact(self, number: int) -> None:
+        """Write the present rows as a new base, with each race's together so that reads can skip the others."""
+        rows = self.read_with_commit()
+        if "race_id" in rows.columns:
+            rows = rows.orderBy("race_id", F.xxhash64(*rows.columns))
+        self._write(rows, f"{self._path}/from-{number}/base")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*map(storage.literal_glob, folders))

@@ -15,6 +15,7 @@ from splitline.workspace import run_together
 
 MIN_TASK_BYTES = 128 << 10
 MAX_TASK_BYTES = 16 << 20
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 class SchemaError(ValueError):
@@ -67,9 +68,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files. Unlike Spark's default, it doesn't skip one for having an old timestamp."""
+    """A reader of arriving files. Unlike Spark's default, it doesn't skip one for having an old timestamp.
+
+    Unless `files_per_batch` says otherwise, a backlog is worked off in batches sized to the cluster.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -12,6 +12,7 @@ from splitline.operators.json_profile import describe_profile, json_profile, mer
 from splitline.sources import storage
 from splitline.sources.exports import (
     ATHLETES,
+    CHUNK_KEY,
     ISSUE_FIELDS,
     ISSUES,
     Export,
@@ -115,9 +116,10 @@ class LiveStructureProfile(ExportWatcher):
         )
 
     def apply_records(self, records: DataFrame, number: int) -> None:
-        per_file = json_profile(in_chunks(records), ["file_name"]).drop("file_name").selectExpr("*", "1L AS n_files")
-        stored = self.profile.read(before=number, only=per_file.select("path"))
-        self.profile.commit(number, merge_profiles(per_file.unionByName(stored), by=[], counts=["n_nodes", "n_files"]))
+        per_file = json_profile(in_chunks(records), ["file_name"], CHUNK_KEY, ["pos"])
+        arrived = per_file.drop("file_name", "n_records").selectExpr("*", "1L AS n_files")
+        stored = self.profile.read(before=number, only=arrived.select("path"))
+        self.profile.commit(number, merge_profiles(arrived.unionByName(stored), by=[], counts=["n_nodes", "n_files"]))
 
     def result(self) -> DataFrame:
         return describe_profile(self.profile.read()).selectExpr(

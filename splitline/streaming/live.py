@@ -15,7 +15,9 @@ from splitline.operators.course import Courses
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.sinks import output_folder
 from splitline.sources.tables import read_table, stream_table
-from splitline.workspace import materialize
+from splitline.workspace import materialize, row_count
+
+MIN_ROWS_PER_FILE = 10_000
 
 
 class LiveJob(ABC):
@@ -82,7 +84,8 @@ class LiveJob(ABC):
         # however often `apply` reads it, and also when a replay finds all its commits already made.
         # It then moves to the job's own session, since that of a stateful stream has adaptive execution off.
         view = f"batch_{uuid.uuid4().hex}"
-        materialize(batch).createGlobalTempView(view)
+        stored = materialize(batch)
+        stored.coalesce(1 + row_count(stored) // MIN_ROWS_PER_FILE).createGlobalTempView(view)
         try:
             self.apply(self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
         finally:

@@ -1,15 +1,20 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from splitline import cli
 from splitline.catalog import jobs, live_jobs
-from tests.builders import race, read_rows, write_tables
+from tests.builders import files, race, read_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -45,3 +50,20 @@ def test_an_unknown_parameter_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "shared_chips", "--data", "anywhere", "--set", "k=3"])
     assert "shared_chips has no parameter k" in capsys.readouterr().err
+
+
+def test_a_jvm_in_an_ascii_locale_never_garbles_names(tmp_path):
+    data = write_tables(tmp_path / "data", athlete_files=files({"r.athletes.json": [{"id": 1, "name": "Zoë"}]}))
+    arguments = ["read_athlete_records", "--data", data, "--out", str(tmp_path / "out"), "--master", "local[1]"]
+    run = subprocess.run(
+        [sys.executable, "-m", "splitline", "run", *arguments],
+        cwd=Path(cli.__file__).parents[1],
+        env={**os.environ, "LC_ALL": "C"},
+        capture_output=True,
+        timeout=300,
+    )
+    # From Java 18 on, UTF-8 is the default in any locale.
+    if run.returncode == 0:
+        assert read_rows(tmp_path / "out", "read_athlete_records")[0]["first_name"] == "Zoë"
+    else:
+        assert b"set LC_ALL=C.UTF-8" in run.stderr

@@ -39,9 +39,10 @@ def profile_of(values, cap):
 
 
 def rendered(spark, groups, cap):
-    texts = [(name, json.dumps(record)) for name, records in groups.items() for record in records]
-    records = frame(spark, "name string, record_json string", texts).repartition(3)
-    return dict(render_profile(describe_profile(json_profile(records, ["name"], cap), cap), ["name"]).collect())
+    texts = [(name, i // 2, i, json.dumps(record)) for name, seen in groups.items() for i, record in enumerate(seen)]
+    records = frame(spark, "name string, chunk int, pos int, record_json string", texts).repartition(3)
+    profile = json_profile(records, ["name"], ["name", "chunk"], ["pos"], cap)
+    return dict(render_profile(describe_profile(profile, cap), ["name"]).collect())
 
 
 def random_record(rng, depth=0):
@@ -75,6 +76,11 @@ def test_profiles_worked_by_hand(spark):
     }
 
 
+def test_a_profile_merged_from_very_many_chunks(crowded_spark):
+    records = [{"at the cap": i % 7, "over it": i % 8, "list": [], "late": {} if i == 59 else 1} for i in range(60)]
+    assert rendered(crowded_spark, {"all": records}, cap=7) == {"all": compact(profile_of(records, 7))}
+
+
 def test_profiles_of_random_and_of_very_deep_documents(spark):
     rng = random.Random(4)
     groups = {f"group {i}": [{"top": random_record(rng)} for _ in range(rng.randint(1, 6))] for i in range(150)}
