@@ -47,6 +47,8 @@ def _nearest(points: np.ndarray, wanted: np.ndarray, radius: np.ndarray, donors:
 
     A matrix product shortlists the donors of a block of cells; only those distances are then taken exactly.
     """
+    eligible = _first_at_each_point(donors, k)
+    donors = donors[eligible]
     known = ~np.isnan(donors.T)
     filled = np.where(known, donors.T, 0.0)
     donor_terms = np.vstack([known, filled, filled**2])
@@ -70,10 +72,18 @@ def _nearest(points: np.ndarray, wanted: np.ndarray, radius: np.ndarray, donors:
         distance = np.sqrt(np.broadcast_to(factor, squared.shape)[cell, donor] * exact)
         order = np.lexsort((donor, distance.round(DISTANCE_DECIMALS), cell))
         chosen = order[np.arange(len(cell)) - np.searchsorted(cell, cell) < k]
-        blocks.append((cell[chosen] + first, donor[chosen], distance[chosen]))
+        blocks.append((cell[chosen] + first, eligible[donor[chosen]], distance[chosen]))
     return tuple(np.concatenate(part) for part in zip(*blocks))
 
 
+def _first_at_each_point(donors: np.ndarray, k: int) -> np.ndarray:
+    """The indices, in order, of the donors that don't have `k` identical ones before them."""
+    comparable = np.nan_to_num(donors, nan=np.inf)
+    order = np.lexsort(comparable.T)
+    is_surplus = (comparable[order[k:]] == comparable[order[:-k]]).all(axis=1)
+    return np.delete(np.arange(len(donors)), order[k:][is_surplus])
+
+
 def _shortlist(squared: np.ndarray, limit: np.ndarray, magnitude: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The (cell, donor) pairs that can be within `limit` and among a cell's first `k`. NaN marks no donor."""
     if np.isinf(limit).any() and k <= squared.shape[1]:

@@ -1,4 +1,4 @@
-"""Checks of whole tables: redundant columns, broken links, and copies against their source."""
+"""Checks of whole tables: redundant columns, broken links, misfiled logs, and copies against their source."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import AtomicType
 
 from splitline.functions.times import MICROS_PER_SECOND, parse_date
 from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, PASSING_KEY
+from splitline.operators.groups import Groups, per_group
 from splitline.operators.joins import salted_join
 
 # The columns of passings that are suspected of repeating one another.
@@ -82,6 +83,23 @@ def table_faults(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def audit_logs(files: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per CSV log: its valid `lines` and their athletes, how many of those are entered, and its identical copies."""
+    entered = entries.selectExpr("race_id", "athlete_id", "true AS is_entered").distinct()
+    athletes = lines.groupBy("race_id", "athlete_id").count().join(entered, ["race_id", "athlete_id"], "left")
+    counts = {"n_lines": F.sum("count"), "n_athletes": F.count("*"), "n_entered": F.count("is_entered")}
+    contents = athletes.groupBy("race_id").agg(*(count.alias(name) for name, count in counts.items()))
+
+    def lowest_two_names(rows: DataFrame, copies: Groups) -> DataFrame:
+        counted = copies.totals(rows, n_alike=F.count("*"), lowest=F.min("file_name"))
+        return copies.totals(counted, second_lowest=F.expr("min(nullif(file_name, lowest))"))
+
+    digests = files.selectExpr("file_name", "race_id", "coalesce(sha2(file_text, 256), file_name) AS digest")
+    audited = per_group(digests, ["digest"], lowest_two_names).join(contents, "race_id", "left").fillna(0)
+    same_as = "if(file_name = lowest, second_lowest, lowest) AS same_as"
+    return audited.selectExpr("file_name", "race_id", *counts, "n_alike - 1 AS n_copies", same_as)
+
+
 def compare_copies(sources: Mapping[str, DataFrame], copies: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     """Describe each copy, given by table name and file format, and count the rows in which it and its source differ.
 

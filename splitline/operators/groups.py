@@ -34,7 +34,7 @@ def per_group(rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame,
     """`build(rows, groups)` for the small groups, together with the same for the large ones, if any."""
     rows = materialize(rows)
     # Left to adaptive execution, which goes by bytes, a few megabytes of costly groups would share one task.
-    tasks = min(shuffle_partitions(rows), 2 + row_count(rows) // MIN_ROWS_PER_TASK)
+    tasks = min(shuffle_partitions(rows.sparkSession), 2 + row_count(rows) // MIN_ROWS_PER_TASK)
 
     def build_small(part: DataFrame) -> DataFrame:
         return build(part.repartition(tasks, *keys), SmallGroups(keys))

@@ -39,14 +39,14 @@ def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared
     reads = materialize(reads.where(f"size(pattern) >= {min_shared}"))
     anchored = salted_join(reads, _anchors(reads, min_shared, reach), [*EVENT_KEY, "pattern"], salts=1)
 
-    def in_cells(role: str, margin: int) -> DataFrame:
+    def in_squares(role: str, margin: int) -> DataFrame:
         points = anchored.selectExpr("*", f"explode({role}_anchors) AS anchor")
         coordinates = [f"clock[anchor[{i}]]" for i in range(min_shared)]
         return _in_grid(points, "anchor", coordinates, "width", margin).selectExpr(
             "square", *EVENT_KEY, "anchor", f"athlete_id AS {role}", f"clock AS {role}_clock"
         )
 
-    met = in_cells("guest", reach).join(in_cells("host", 0).hint("merge"), ["square", *EVENT_KEY, "anchor"])
+    met = in_squares("guest", reach).join(in_squares("host", 0).hint("merge"), ["square", *EVENT_KEY, "anchor"])
     compared = met.where("guest <> host").withColumns(
         {
             "gaps": F.expr("array_compact(zip_with(guest_clock, host_clock, (a, b) -> abs(a - b)))"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from splitline.model import PASSING_KEY, PERSONAL_FIELDS
 from splitline.operators import corrections, merges
+from splitline.operators.audits import audit_logs
 from splitline.operators.current import current_athletes, current_passings
-from splitline.operators.groups import Groups, per_group
 from splitline.operators.joins import salted_join
 from splitline.operators.replay import document_versions
 from splitline.sources import correction_logs
@@ -54,9 +54,8 @@ def apply_csv_corrections(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_table(unplaced.drop("event_id"), folder, "unplaced_corrections")
     placed = located.where("event_id IS NOT NULL")
     merged = _merge_times(folder, passings, placed.selectExpr(*PASSING_KEY, "new_time_ms", "bigint(NULL) AS issue_no"))
-    applied = placed.join(
-        merged.where(F.col("outcome") != KEPT).select(*PASSING_KEY, "old_time_ms", "outcome"), PASSING_KEY
-    )
+    changed = merged.where(F.col("outcome") != KEPT).select(*PASSING_KEY, "old_time_ms", "outcome")
+    applied = placed.join(changed, PASSING_KEY)
     return applied.unionByName(unplaced, allowMissingColumns=True).select(
         "race_id", "athlete_id", "split_name", "event_id", "n_lines", "old_time_ms", "new_time_ms", "outcome"
     )
@@ -73,9 +72,11 @@ def apply_athlete_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     known = athletes.select("athlete_id").distinct()
     write_table(salted_join(edits, known, ["athlete_id"], "left_anti", salts=1), folder, "unplaced_edits")
     merged = merge_into(
-        f"{folder}/edited_athletes", [
-            "athlete_id"
-        ], current_athletes(athletes), corrections.net_edits(edits), merges.merge_athlete_edits
+        f"{folder}/edited_athletes",
+        ["athlete_id"],
+        current_athletes(athletes),
+        corrections.net_edits(edits),
+        merges.merge_athlete_edits,
     )
     return merged.select("athlete_id", *PERSONAL_FIELDS, "n_edits")
 
@@ -95,34 +96,8 @@ def correction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find CSV logs that are copies of another, or whose athletes are not entered in the race they are named after."""
     files = correction_logs.read_logs(spark, data_dir)
-    entered = read_table(spark, data_dir, "entries").selectExpr(
-        "race_id", "athlete_id", "true AS is_entered"
-    ).distinct()
     lines = correction_logs.valid_lines(correction_logs.log_lines(files))
-    athletes = lines.groupBy("race_id", "athlete_id").count().join(entered, ["race_id", "athlete_id"], "left")
-    contents = athletes.groupBy("race_id").agg(
-        F.sum("count").alias("n_lines"), F.count("*").alias("n_athletes"), F.count("is_entered").alias("n_entered")
-    )
-
-    def name_a_twin(rows: DataFrame, copies: Groups) -> DataFrame:
-        counted = copies.totals(rows, n_alike=F.count("*"), first_name=F.min("file_name"))
-        return copies.totals(counted, second_name=F.expr("min(nullif(file_name, first_name))"))
-
-    digests = files.selectExpr("file_name", "race_id", "coalesce(sha2(file_text, 256), file_name) AS digest")
-    return (
-        per_group(digests, ["digest"], name_a_twin)
-        .join(contents, "race_id", "left")
-        .fillna(0)
-        .selectExpr(
-            "file_name",
-            "race_id",
-            "n_lines",
-            "n_athletes",
-            "n_entered",
-            "n_alike - 1 AS n_copies",
-            "if(file_name = first_name, second_name, first_name) AS same_as",
-        )
-    )
+    return audit_logs(files, lines, read_table(spark, data_dir, "entries"))
 
 
 def entry_edit_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

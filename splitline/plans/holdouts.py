@@ -13,9 +13,9 @@ from splitline.operators.evaluation import GRID_KS, SETTING
 from splitline.operators.groups import per_group
 from splitline.operators.holdout import DEFAULT_FRACTION, DEFAULT_SEED, Holdout
 from splitline.operators.knn import DEFAULT_K, list_donors
-from splitline.operators.matrix import name_splits, study_matrix
+from splitline.operators.matrix import name_splits
+from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_table
-from splitline.sources.tables import read_tables
 from splitline.workspace import materialize
 
 APPROXIMATE_SLACK = 2.0
@@ -25,14 +25,14 @@ def holdout_mask(
     spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION, seed: int = DEFAULT_SEED, min_rows: int = 1
 ) -> DataFrame:
     """Choose in each race a repeatable hold-out of exact size: one segment in a fraction of its complete rows."""
-    masked = per_group(_matrix(spark, data_dir), ["race_id"], Holdout(fraction, seed, min_rows).mask_cells)
+    masked = per_group(read_matrix(spark, data_dir), ["race_id"], Holdout(fraction, seed, min_rows).mask_cells)
     cells = masked.where("hidden IS NOT NULL").withColumnRenamed("hidden", "position")
     return name_splits(cells).select(*PASSING_KEY, "true_sec", "n_rows")
 
 
 def nearest_donors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """List for each hidden segment the most similar runners of its race who can supply it."""
-    return list_donors(Holdout().cells(_matrix(spark, data_dir), k), *PASSING_KEY).drop("donor_race_id")
+    return list_donors(Holdout().cells(read_matrix(spark, data_dir), k), *PASSING_KEY).drop("donor_race_id")
 
 
 def approx_nearest_donors(
@@ -43,7 +43,7 @@ def approx_nearest_donors(
     Tiles that could bring only a slightly nearer donor are not searched. Distances are true, and none
     exceeds the exact one of its rank by more than a factor of 1 + `slack`.
     """
-    cells = Holdout().cells(_matrix(spark, data_dir), k, by=(), slack=slack)
+    cells = Holdout().cells(read_matrix(spark, data_dir), k, by=(), slack=slack)
     return list_donors(cells, *PASSING_KEY).drop("donor_sec")
 
 
@@ -56,13 +56,13 @@ def holdout_imputations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every neighbour count and weighting in every race, all on the same hidden segments."""
-    scores = evaluation.grid_scores(Holdout().cells(_matrix(spark, data_dir), max(GRID_KS)), ["race_id"])
+    scores = evaluation.grid_scores(Holdout().cells(read_matrix(spark, data_dir), max(GRID_KS)), ["race_id"])
     return scores.select("race_id", *SETTING, "n_hidden", "mae_sec", "is_best")
 
 
 def worst_imputation_errors(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show per race and split the hidden segments that the race's best setting misses by most."""
-    cells = materialize(Holdout().cells(_matrix(spark, data_dir), max(GRID_KS)))
+    cells = materialize(Holdout().cells(read_matrix(spark, data_dir), max(GRID_KS)))
     best = evaluation.best_params(evaluation.grid_scores(cells, ["race_id"]))
     return evaluation.worst_errors(evaluation.impute_tuned(cells, best), n)
 
@@ -84,9 +84,5 @@ def calibration_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(materialize(_errors(spark, data_dir).drop("donors")))
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return study_matrix(*read_tables(spark, data_dir, "entries", "passings"))
-
-
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.impute_hidden(Holdout().cells(_matrix(spark, data_dir), DEFAULT_K))
+    return evaluation.impute_hidden(Holdout().cells(read_matrix(spark, data_dir), DEFAULT_K))

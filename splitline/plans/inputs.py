@@ -8,12 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from splitline.model import ROAD_KINDS
 from splitline.operators.course import Courses
+from splitline.operators.matrix import study_matrix
 from splitline.sources.exports import ATHLETES, ISSUES, Export
 from splitline.sources.tables import read_tables
 from splitline.workspace import run_together
 
 
+def read_matrix(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ROAD_KINDS) -> DataFrame:
+    """The split matrix of the complete entries of the given kinds."""
+    return study_matrix(*read_tables(spark, data_dir, "entries", "passings"), kinds)
+
+
 def read_timelines(
     spark: SparkSession, data_dir: str, readings: Sequence[str] = ("net_time_ms",)
 ) -> tuple[DataFrame, Courses]:

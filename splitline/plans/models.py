@@ -11,7 +11,8 @@ from splitline.operators.clusters import cluster_profiles
 from splitline.operators.course import Courses
 from splitline.operators.effects import fit_effects, log_paces
 from splitline.operators.learning import FINISH_LABEL, FINISH_PREDICTORS, INCIDENT_PREDICTORS, is_held_out
-from splitline.operators.matrix import segment_columns, study_matrix
+from splitline.operators.matrix import segment_columns
+from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_table
 from splitline.sources.tables import read_table, read_tables
 from splitline.workspace import materialize_measured
@@ -32,7 +33,7 @@ def pacing_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes each cluster's size and mean shares of the time as `cluster_centres`.
     """
-    matrix = study_matrix(*read_tables(spark, data_dir, "entries", "passings"), kinds=[HALF_MARATHON])
+    matrix = read_matrix(spark, data_dir, [HALF_MARATHON])
     clusters = cluster_profiles(matrix, segment_columns(), k)
     write_table(clusters.centres, output_folder(spark, data_dir, out_dir), "cluster_centres")
     return clusters.members

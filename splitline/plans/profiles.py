@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.operators import inventory
+from splitline.operators.json_nodes import summarize_nodes
 from splitline.operators.json_profile import (
     MAX_VALUES,
     describe_profile,
@@ -13,7 +14,6 @@ from splitline.operators.json_profile import (
     path_types,
     profile_drift,
     render_profile,
-    summarize_nodes,
 )
 from splitline.plans.inputs import read_export_contents
 from splitline.sources.exports import ATHLETES, CHUNK_KEY, ISSUES, in_chunks, records_of

@@ -21,6 +21,7 @@ from splitline.operators.matrix import (
     unpivot_splits,
 )
 from splitline.operators.segments import below_zero, with_segment_times
+from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_table
 from splitline.sources.tables import read_table, read_tables
 
@@ -87,12 +88,12 @@ def split_matrix(
 
 def matrix_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each race's matrix rows and their gaps, to see how much a study has to work with."""
-    return missingness_summary(study_matrix(*read_tables(spark, data_dir, "entries", "passings")))
+    return missingness_summary(read_matrix(spark, data_dir))
 
 
 def standardized_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score the matrix cells within each race and split, beside the mean and scale that undo it."""
-    matrix = study_matrix(*read_tables(spark, data_dir, "entries", "passings"))
+    matrix = read_matrix(spark, data_dir)
     cells = unpivot_splits(per_group(matrix, ["race_id"], scaled_matrix), keys=[*ENTRY_KEY, "means", "scales", "z"])
     return cells.select(
         *PASSING_KEY,

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from splitline.model import PASSING_KEY, ROAD_KINDS
-from splitline.operators import cohort, evaluation, extracts, json_profile, knn, people, segments
+from splitline.operators import cohort, evaluation, extracts, json_nodes, knn, people, segments
 from splitline.operators.current import current_passings
 from splitline.operators.holdout import DEFAULT_FRACTION, DEFAULT_SEED, Holdout
 from splitline.operators.knn import DEFAULT_K, DISTANCE
-from splitline.operators.matrix import segment_columns, study_matrix
+from splitline.operators.matrix import segment_columns
 from splitline.plans.holdouts import knn_grid_scores
-from splitline.plans.inputs import read_export_contents
+from splitline.plans.inputs import read_export_contents, read_matrix
 from splitline.sources.exports import ATHLETES, ISSUES, in_chunks, records_of, typed_athletes, typed_issues
-from splitline.sources.tables import read_table, read_tables
+from splitline.sources.tables import read_table
 
 
 def complete_entries(spark: SparkSession, data_dir: str, kinds: Sequence[str] = ROAD_KINDS) -> DataFrame:
@@ -38,7 +38,7 @@ def knn_impute(
     spark: SparkSession, data_dir: str, k: int = DEFAULT_K, weights: str = DISTANCE, by: Sequence[str] = ("race_id",)
 ) -> DataFrame:
     """Return the split matrix with its gaps filled from the nearest rows of the same pool, by default the race."""
-    matrix = study_matrix(*read_tables(spark, data_dir, "entries", "passings"))
+    matrix = read_matrix(spark, data_dir)
     return knn.knn_impute(matrix, segment_columns(), k, weights, by)
 
 
@@ -49,10 +49,14 @@ def evaluate_knn(
     weights: str = DISTANCE,
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
+    by: Sequence[str] = ("race_id",),
 ) -> DataFrame:
-    """Score one setting of the imputer, on or off the tuning grid, in every race and on any hold-out."""
-    cells = Holdout(fraction, seed).cells(study_matrix(*read_tables(spark, data_dir, "entries", "passings")), k)
-    return evaluation.mae(evaluation.impute_hidden(cells, [k], [weights]), ["race_id", "n_rows"])
+    """Score one setting of the imputer, on or off the tuning grid, in every pool and on any hold-out.
+
+    Each race is a pool by default; with an empty `by`, all races form one.
+    """
+    cells = Holdout(fraction, seed).cells(read_matrix(spark, data_dir), k, by)
+    return evaluation.mae(evaluation.impute_hidden(cells, [k], [weights]), [*by, "n_rows"])
 
 
 def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +73,4 @@ def athlete_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the exports to one row per JSON value, to trace an oddity in a profile back to its records."""
     records = in_chunks(records_of(read_export_contents(spark, data_dir)))
-    return json_profile.json_paths(records, ["race_id", "kind", *ISSUES.place])
+    return json_nodes.json_paths(records, ["race_id", "kind", *ISSUES.place])

@@ -18,6 +18,7 @@ from splitline.operators.knn import DEFAULT_K
 from splitline.operators.matrix import missingness_summary, runner_features, study_matrix
 from splitline.operators.people import attach_age_and_gender
 from splitline.operators.scaling import unstandardize
+from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_parquet
 from splitline.sources.tables import read_tables
 from splitline.workspace import materialize
@@ -87,7 +88,7 @@ def tuned_imputation_study(
 
 def pooled_imputation_study(spark: SparkSession, data_dir: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
     """Score every neighbour count and weighting with one scaling and one pool of donors for all races."""
-    matrix = study_matrix(*read_tables(spark, data_dir, "entries", "passings"))
+    matrix = read_matrix(spark, data_dir)
     scores = evaluation.grid_scores(Holdout(fraction).cells(matrix, max(GRID_KS), by=()), by=())
     return scores.select(*SETTING, "n_rows", "n_hidden", "mae_scaled", "mae_sec", "is_best")
 
@@ -100,7 +101,7 @@ def fresh_mask_validation(spark: SparkSession, data_dir: str, fresh_seed: int =
         tuning, fresh = (rule.search(rule.hide(rows, races), races, max(GRID_KS)) for rule in rules)
         return tuning.selectExpr("*", "false AS is_fresh").unionByName(fresh.selectExpr("*", "true AS is_fresh"))
 
-    cells = per_group(study_matrix(*read_tables(spark, data_dir, "entries", "passings")), ["race_id"], search_both)
+    cells = per_group(read_matrix(spark, data_dir), ["race_id"], search_both)
     scores = materialize(evaluation.grid_scores(cells, ["race_id", "is_fresh"]))
     fresh_scores = scores.where("is_fresh").selectExpr("race_id", *SETTING, "mae_sec AS fresh_mae_sec")
     validated = evaluation.best_params(scores.where("NOT is_fresh")).join(fresh_scores, ["race_id", *SETTING])
@@ -131,7 +132,7 @@ def imputation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = ("count(*) AS n_hidden", "avg(error) AS mae_sec", "avg(estimate - true_sec) AS bias_sec")
         return groups.summarize(rows, "error", "median_error_sec", *map(F.expr, figures))
 
-    cells = per_group(study_matrix(*read_tables(spark, data_dir, "entries", "passings")), ["race_id"], search)
+    cells = per_group(read_matrix(spark, data_dir), ["race_id"], search)
     imputed = evaluation.impute_hidden(cells.where("size(donors) > 0")).withColumn("knn", reported("imputed_sec"))
     estimates = imputed.unpivot(["split_name", "true_sec"], ["knn", *fills], "method", "estimate")
     errors = evaluation.also_under_all_splits(estimates).withColumn(

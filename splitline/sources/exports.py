@@ -95,7 +95,7 @@ def of_race(rows: DataFrame, race_id: str | None) -> DataFrame:
 def in_chunks(records: DataFrame) -> DataFrame:
     """Deal records over the tasks in runs, numbered as `chunk`, so that costly work on a huge file is shared."""
     chunked = records.selectExpr("*", f"pos div {RECORDS_PER_CHUNK} AS chunk")
-    return chunked.repartition(shuffle_partitions(records), *CHUNK_KEY)
+    return chunked.repartition(shuffle_partitions(records.sparkSession), *CHUNK_KEY)
 
 
 def bad_files(contents: DataFrame) -> DataFrame:

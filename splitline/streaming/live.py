@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from splitline.operators.course import Courses
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.sinks import output_folder
 from splitline.sources.tables import read_table, stream_table
-from splitline.workspace import materialize, row_count
+from splitline.workspace import PARTITIONS_SETTING, materialize, row_count, shuffle_partitions
 
 MIN_ROWS_PER_FILE = 10_000
 
@@ -54,7 +55,8 @@ class LiveJob(ABC):
         """Run at an interval such as `"10 seconds"`, or without one until all that has arrived is worked off."""
         writer = self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with _state_sized_to_cores(self.spark):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Work off all that has arrived and return the `result`."""
@@ -85,8 +87,21 @@ class LiveJob(ABC):
         # It then moves to the job's own session, since that of a stateful stream has adaptive execution off.
         view = f"batch_{uuid.uuid4().hex}"
         stored = materialize(batch)
-        stored.coalesce(1 + row_count(stored) // MIN_ROWS_PER_FILE).createGlobalTempView(view)
+        stored.coalesce(2 + row_count(stored) // MIN_ROWS_PER_FILE).createGlobalTempView(view)
         try:
             self.apply(self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
         finally:
             self.spark.catalog.dropGlobalTempView(view)
+
+
+@contextmanager
+def _state_sized_to_cores(spark: SparkSession) -> Iterator[None]:
+    """A stream's first start fixes the partitions of its state for good, so they aren't left to Spark's default."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(PARTITIONS_SETTING, shuffle_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(PARTITIONS_SETTING)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 _row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="splitline-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -61,8 +62,14 @@ def row_count(stored: DataFrame) -> int:
     return _row_counts[stored]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The tasks for a shuffle that adaptive execution won't resize: as configured, or else to suit the cores."""
+    configured = spark.conf.get(PARTITIONS_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    # A cluster may still be acquiring its executors, so there it never goes below Spark's default.
+    least = 2 if _is_local(spark) else int(spark.conf.get(PARTITIONS_SETTING))
+    return max(spark.sparkContext.defaultParallelism, least)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -70,3 +77,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -98,10 +98,9 @@ def test_odd_files_in_folders_give_what_the_sql_says(name, from_folders, odd_exp
 
 
 def test_records_keep_their_place_and_all_their_content(spark, odd_exports):
-    records = ingest.read_athlete_records(spark, odd_exports).where(
-        "file_name = 'hill run 100%.athletes.json'"
-    ).collect()
-    source = ATHLETE_FILES["hill run 100%.athletes.json"]
+    name = "hill run 100%.athletes.json"
+    records = [row for row in ingest.read_athlete_records(spark, odd_exports).collect() if row.file_name == name]
+    source = ATHLETE_FILES[name]
     assert {row.pos: json.loads(row.record_json) for row in records} == {pos: source[pos] for pos in (1, 4, 5, 6, 7)}
     assert {row.pos: row.athlete_id for row in records} == {1: "45", 4: "045", 5: "045", 6: None, 7: "idle"}
 

@@ -116,11 +116,8 @@ def test_predicted_finish_times_beat_an_unchanged_pace(spark, tmp_path):
 
 def test_a_held_out_runners_later_times_have_no_say_in_any_prediction(spark, tmp_path):
     def predictions(name, delay):
-        runners = {
-            f"a{i}": [
-                0, 1200 + 7 * i, 2400 + 15 * i, None, None, 5200 + 31 * i + delay * is_held_out(f"a{i}")
-            ] for i in range(40)
-        }
+        finishes = {i: 5200 + 31 * i + delay * is_held_out(f"a{i}") for i in range(40)}
+        runners = {f"a{i}": [0, 1200 + 7 * i, 2400 + 15 * i, None, None, finish] for i, finish in finishes.items()}
         return rows_of(
             models.finish_time_model(spark, write_tables(tmp_path / name, **race(runners))),
             "athlete_id",

@@ -13,6 +13,7 @@ from splitline.streaming.exports import LiveIssueFiles, LiveStructureProfile
 from splitline.streaming.imputation import LiveImputation
 from splitline.streaming.readings import LiveAlerts, LiveFlow, LiveIngest, LiveLeaderboard, LiveSegments
 from splitline.streaming.timekeepers import LiveCorrectedTimes, LiveSessions
+from splitline.workspace import PARTITIONS_SETTING
 from tests.builders import GUN, race, roughened, write_rows, write_tables
 from tests.support import assert_matches_sql, rows_of, running_ahead, sample_folder
 
@@ -160,3 +161,14 @@ def test_a_running_watcher_picks_up_files_and_names_the_bad_ones(spark, tmp_path
     assert counts == [("hill run", "a", 2, 2), ("hill run", "unknown", 1, 1)]
     assert job.records.read().count() == 3
     assert rows_of(job.unreadable_files()) == [("cut.issues.json",), ("empty.issues.json",)]
+
+
+def test_state_is_sized_to_the_cores_unless_the_session_says_otherwise(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(PARTITIONS_SETTING)
+    feed = Feed(tmp_path, {"passings": []}, ["passings"])
+    feed.deliver("passings", race({"a": [0, 1, 2, 3, 4, 5]})["passings"])
+    assert feed.job(session, LiveFlow).catch_up().count() == 6
+    partitions = list(feed.out.glob("flow/checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == max(2, spark.sparkContext.defaultParallelism)
+    assert session.conf.get(PARTITIONS_SETTING, None) is None
