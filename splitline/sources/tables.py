@@ -14,7 +14,7 @@ from splitline.sources.schemas import SCHEMAS, WORKING_TABLES, ddl
 from splitline.workspace import run_together
 
 MIN_TASK_BYTES = 128 << 10
-MAX_TASK_BYTES = 16 << 20
+MAX_TASK_BYTES = 4 << 20
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
