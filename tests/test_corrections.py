@@ -85,6 +85,58 @@ def test_merging_again_after_a_stopped_merge_changes_no_value(spark, tmp_path, j
     assert merge() == first != []
 
 
+def test_the_last_usable_time_wins_and_the_others_are_set_aside(spark, tmp_path):
+    entry = {"athlete_id": "a", "race_id": "r", "event_id": "half"}
+    issues = [{**entry, "issue_no": 1, "logged_at": GUN}, {**entry, "issue_no": 2}, {"race_id": "r", "issue_no": 3}]
+    times = [(1, "5K", 10), (2, "5K", 20), (2, "10K", 30), (1, "15K", None), (1, "5k", 1), (3, "5K", 1), (4, "5K", 1)]
+    rows = [{"issue_no": number, "event_pos": 0, "split_name": split, "time_ms": ms} for number, split, ms in times]
+    tables = race({"a": [0, 1500, None, None, None, None]})
+    data = write_tables(tmp_path / "data", **tables, issues=issues, issue_times=rows)
+
+    merged = corrections.apply_time_corrections(spark, data, str(tmp_path / "out"))
+    assert rows_of(merged, "split_name", "old_time_ms", "time_ms", "issue_no", "outcome") == [
+        ("10K", None, 30, 2, "inserted"),
+        ("5K", 1_500_000, 10, 1, "updated"),
+        ("Salida", 0, 0, None, "kept"),
+    ]
+    set_aside = [(row["issue_no"], row["fault"]) for row in read_rows(tmp_path / "out", "unusable_times")]
+    assert sorted(set_aside) == [(1, "no_time"), (1, "off_course"), (3, "unknown_entry"), (4, "unknown_issue")]
+
+
+def test_a_csv_correction_that_fits_no_entry_or_several_is_set_aside(spark, tmp_path):
+    tables = race({"a": [0, 1500, None, None, None, 6330]})
+    tables["entries"].append({**tables["entries"][0], "event_id": "mile"})
+    tables["course_splits"].append({"event_id": "mile", "split_name": "Meta", "distance_m": 1609.0})
+    log = "\n".join([HEADER, "2,i,a,*,5K", "1,i,a,*,5K", "3,i,a,*,Meta", "4,i,stranger,*,5K"])
+    data = write_tables(tmp_path / "data", **tables, correction_files=files({"r_splits.csv": log}))
+
+    applied = corrections.apply_csv_corrections(spark, data, str(tmp_path / "out")).where("event_id IS NOT NULL")
+    assert rows_of(applied) == [("r", "a", "5K", "half", 2, 1_500_000, 1, "updated")]
+    set_aside = {row["new_time_ms"]: row["outcome"] for row in read_rows(tmp_path / "out", "unplaced_corrections")}
+    assert set_aside == {3: "ambiguous", 4: "unmatched"}
+
+
+def test_edits_apply_field_by_field_and_those_of_strangers_are_set_aside(spark, tmp_path):
+    edits = [{"club": "", "surname": "B"}, {"surname": "C"}, {"club": "of a stranger"}, {"club": "of no issue"}]
+    data = write_tables(
+        tmp_path / "data",
+        athletes=[{"athlete_id": "45", "first_name": "Z", "surname": "A", "club": "old", "loaded_at": GUN}],
+        issues=[{"issue_no": i, "race_id": "r", "athlete_id": who} for i, who in enumerate(["45", "45", "045"])],
+        issue_data=[{"issue_no": i, **edit} for i, edit in enumerate(edits)],
+    )
+    edited = corrections.apply_athlete_edits(spark, data, str(tmp_path / "out"))
+    assert rows_of(edited, "first_name", "surname", "club", "n_edits") == [("Z", "C", "", 2)]
+    assert sorted(row["issue_no"] for row in read_rows(tmp_path / "out", "unplaced_edits")) == [2, 3]
+
+
+def test_a_null_athlete_is_part_of_an_issues_identity_but_a_null_id_is_set_aside(spark, tmp_path):
+    exported = [{"id": "held"}, {"id": "held", "athlete_id": 1}, {"id": "held", "athlete_id": "1"}, {"athlete_id": 1}]
+    stored = [{"issue_no": 7, "race_id": "r", "issue_id": "held"}]
+    data = write_tables(tmp_path / "data", issues=stored, issue_files=files({"r.issues.json": exported}))
+    assert rows_of(ingest.append_new_issues(spark, data, str(tmp_path / "out")), "pos") == [(1,)]
+    assert [row["pos"] for row in read_rows(tmp_path / "out", "issues_without_id")] == [3]
+
+
 def test_a_later_export_merges_into_what_earlier_ones_left(spark, tmp_path):
     def upsert(name, times):
         export = [{"id": "a", "events": [{"event": "half", "times": {s: {"netTime": ms} for s, ms in times.items()}}]}]
