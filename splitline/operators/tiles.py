@@ -130,13 +130,15 @@ class DonorIndex:
 
     def _boxes(self, donors: DataFrame) -> DataFrame:
         """Each tile's size and box. An axis that some of its donors lack is unbounded: they skip it at no cost."""
-        axes = ", ".join(
-            f"""named_struct('low', min(coalesce(get(z, {i}), double('-inf'))),
-                             'high', max(coalesce(get(z, {i}), double('inf'))),
-                             'n_known', count(get(z, {i})))"""
-            for i in range(self._width)
-        )
-        box = F.expr(f"named_struct('tile', tile, 'axes', array({axes})) AS box")
+        axes = range(self._width)
+        # Plain fields rather than nested ones keep the code generated for a test of a box small and fast.
+        fields = [
+            "tile",
+            f"array({', '.join(f'count(get(z, {i}))' for i in axes)}) AS n_known",
+            *(f"min(coalesce(get(z, {i}), double('-inf'))) AS low_{i}" for i in axes),
+            *(f"max(coalesce(get(z, {i}), double('inf'))) AS high_{i}" for i in axes),
+        ]
+        box = F.expr(f"struct({', '.join(fields)}) AS box")
         return donors.groupBy(*self._tile_key, "parent").agg(F.count("*").alias("n_donors"), box)
 
     def _cut(self, donors: DataFrame, oversize: Lookup) -> DataFrame:
@@ -166,7 +168,7 @@ class DonorIndex:
         """Add the `tile` that most likely holds the cell's donors: the nearest leaf of the commonest pattern."""
         cells = cells.withColumn("tile", F.lit(_ROOT))
         for level, children in enumerate(self._levels):
-            n_known = "box.axes[position].n_known"
+            n_known = "get(box.n_known, position)"
             distance = f"coalesce({self._box_distance()}, double('inf'))" if level else "0"
             preference = f"struct({n_known} < {self._k}, {distance}, -{n_known}, box.tile AS tile)"
             chosen = F.expr(f"coalesce(array_min(transform(boxes, box -> {preference})).tile, tile)")
@@ -175,7 +177,7 @@ class DonorIndex:
 
     def _tiles_within_radius(self, probes: DataFrame, slack: float) -> DataFrame:
         """One row per cell and leaf `tile`, other than its `home`, that could hold a donor within its `radius`."""
-        in_reach = f"box.axes[position].n_known > 0 AND {self._box_distance()} * {1 + slack}D <= radius"
+        in_reach = f"get(box.n_known, position) > 0 AND {self._box_distance()} * {1 + slack}D <= radius"
         probes = probes.withColumn("tile", F.lit(_ROOT))
         for children in self._levels:
             boxes = children.onto(probes, "left").withColumn("box", F.explode_outer("boxes"))
@@ -185,11 +187,12 @@ class DonorIndex:
 
     def _box_distance(self) -> str:
         """SQL for a distance from the point `z` that no donor in `box` can undercut; null if none shares an axis."""
-        axes = [(f"get(z, {i})", f"box.axes[{i}]") for i in range(self._width)]
-        squares = " + ".join(f"pow(greatest({axis}.low - {at}, {at} - {axis}.high, 0D), 2)" for at, axis in axes)
+        axes = range(self._width)
+        gaps = (f"greatest(box.low_{i} - get(z, {i}), get(z, {i}) - box.high_{i}, 0D)" for i in axes)
+        squares = " + ".join(f"pow({gap}, 2)" for gap in gaps)
         if not self._rescale:
             return f"sqrt({squares})"
-        n_shared = " + ".join(f"int({at} IS NOT NULL AND {axis}.n_known > 0)" for at, axis in axes)
+        n_shared = " + ".join(f"double(get(z, {i}) IS NOT NULL AND get(box.n_known, {i}) > 0)" for i in axes)
         return f"sqrt(try_divide(size(z) * ({squares}), {n_shared}))"
 
     def _visit(self, visits: DataFrame, carry: Sequence[str]) -> DataFrame:
