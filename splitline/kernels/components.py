@@ -12,10 +12,16 @@ def label_components(edges: pa.Table, keys: Sequence[str]) -> pa.Table:
     """For edges from `a` to `b`: the `keys` of their group, each `node`, and one node of its `component`."""
     ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
     a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
+    root = unite(np.arange(len(ends.dictionary)), a, b)
+    group = edges.select(keys).take(np.zeros(len(root), dtype=np.int64))
+    return group.append_column("node", ends.dictionary).append_column("component", ends.dictionary.take(root))
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest node of each node's component, the same once edges from `a` to `b` are added."""
+    root = root.copy()
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    group = edges.select(keys).take(np.zeros(len(root), dtype=np.int64))
-    return group.append_column("node", ends.dictionary).append_column("component", ends.dictionary.take(root))
+    return root

@@ -12,7 +12,7 @@ from splitline.model import ENTRY_KEY, MAT_KEY, PASSING_KEY
 from splitline.operators.course import timed_stretches
 from splitline.operators.current import current_athletes, distinct_entries
 from splitline.operators.groups import per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join, salted_join
 
 FAST_PACE_SCORE = 0.7
 SLOW_PACE_SCORE = 1.5
@@ -65,7 +65,7 @@ def chip_conflicts(entries: DataFrame) -> DataFrame:
 def category_conflicts(entries: DataFrame, athletes: DataFrame) -> DataFrame:
     """The entries in a women's category whose athlete is registered as male, and the other way around."""
     genders = current_athletes(athletes, "gender").withColumn("gender", normalized("gender"))
-    matched = salted_join(distinct_entries(entries, "bib", "category"), genders, ["athlete_id"], salts=1)
+    matched = balanced_join(distinct_entries(entries, "bib", "category"), genders, ["athlete_id"])
     return matched.where("(category LIKE 'F-%' AND gender = 'male') OR (category LIKE 'M-%' AND gender = 'female')")
 
 

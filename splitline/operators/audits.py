@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType
 from splitline.functions.times import MICROS_PER_SECOND, parse_date
 from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, PASSING_KEY
 from splitline.operators.groups import Groups, per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join
 
 # The columns of passings that are suspected of repeating one another.
 INTEGER_PAIRS = (
@@ -142,7 +142,7 @@ def _fingerprints(rows: DataFrame, table_name: str, origin: str | None) -> DataF
 def _count_orphans(counted: DataFrame, parents: DataFrame, key: Sequence[str], name: str = "n_orphans") -> DataFrame:
     """Add `name`: all of a key's `n` rows if `parents` lacks that key, otherwise 0."""
     known = parents.select(*key).dropna().distinct().withColumn("is_known", F.lit(True))
-    matched = salted_join(counted, known, key, "left", salts=1)
+    matched = balanced_join(counted, known, key, "left")
     return matched.withColumn(name, F.expr("if(is_known, 0, n)")).drop("is_known")
 
 

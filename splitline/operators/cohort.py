@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, FINISH, ROAD_KINDS, UNPLACED_STATUSES
 from splitline.operators.current import distinct_entries, latest
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join, salted_join
 
 MAX_RACES_IN_FILTER = 100
 
@@ -46,14 +46,14 @@ def join_entries_by_event(passings: DataFrame, entries: DataFrame) -> DataFrame:
     all their others. This keeps every passing once and gives its number of partners as `n_matches`.
     """
     matches = entries.groupBy("athlete_id", "event_id").agg(F.count("*").alias("n_matches"))
-    return salted_join(passings, matches, ["athlete_id", "event_id"], "left", salts=1).fillna({"n_matches": 0})
+    return balanced_join(passings, matches, ["athlete_id", "event_id"], "left").fillna({"n_matches": 0})
 
 
 def with_placement_fault(rows: DataFrame, entries: DataFrame, course_splits: DataFrame) -> DataFrame:
     """Add to rows that name an entry and a split the `fault` `unknown_entry` or `off_course`, or null if both exist."""
     checkpoints = course_splits.selectExpr(*CHECKPOINT_KEY, "true AS is_on_course")
     entered = distinct_entries(entries).selectExpr("*", "true AS is_entered")
-    matched = salted_join(salted_join(rows, checkpoints, CHECKPOINT_KEY, "left"), entered, ENTRY_KEY, "left", salts=1)
+    matched = salted_join(balanced_join(rows, entered, ENTRY_KEY, "left"), checkpoints, CHECKPOINT_KEY, "left")
     fault = "CASE WHEN is_entered IS NULL THEN 'unknown_entry' WHEN is_on_course IS NULL THEN 'off_course' END AS fault"
     return matched.selectExpr(*rows.columns, fault)
 

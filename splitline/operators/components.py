@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from splitline.kernels.components import label_components
 from splitline.operators.groups import Groups, SmallGroups, per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join
 from splitline.workspace import materialize
 
 
@@ -32,10 +32,10 @@ def connected_components(edges: DataFrame, by: Sequence[str], seed: int = 0) ->
         merges = materialize(ends.groupBy(*by, "node").agg(lowest))
         for end in ("a", "b"):
             moves = merges.selectExpr(*by, f"node AS {end}", f"merged AS new_{end}")
-            links = salted_join(links, moves, [*by, end], salts=1)
+            links = balanced_join(materialize(links), moves, [*by, end])
         contracted = links.selectExpr(*by, "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a <> b")
         solved = connected_components(contracted.distinct(), by, seed + 1).withColumnRenamed("node", "merged")
-        labelled = salted_join(merges, solved, [*by, "merged"], "left", salts=1)
+        labelled = balanced_join(merges, solved, [*by, "merged"], "left")
         return materialize(labelled.selectExpr(*by, "node", "coalesce(component, merged) AS component"))
 
     return per_group(edges.select(*by, "a", "b"), by, solve)

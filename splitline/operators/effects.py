@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from splitline.model import ENTRY_KEY, EVENT_KEY, ROAD_KINDS
 from splitline.operators.cohort import finish_passings
-from splitline.operators.joins import sized_join
+from splitline.operators.joins import balanced_join, sized_join
 from splitline.workspace import materialize, materialize_measured, row_count
 
 TOLERANCE = 1e-7
@@ -96,7 +96,7 @@ class _Finishes:
     count: int
 
     def with_athletes(self, athletes: DataFrame) -> DataFrame:
-        return sized_join(self.rows, athletes, ["athlete_id"], self.count, salts=1)
+        return sized_join(self.rows, athletes, ["athlete_id"], self.count, large=balanced_join)
 
     def multiply(self, state: DataFrame, n_events: int) -> DataFrame:
         """Add `q`, the system's matrix times `p`, without ever forming that matrix of pairs of events."""

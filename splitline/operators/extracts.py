@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.operators.groups import first_per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import Lookup, balanced_join
 from splitline.sources.exports import ATHLETES, ISSUES
 
 
@@ -22,7 +22,7 @@ def find_athletes(athlete_records: DataFrame, athlete_ids: Sequence[str] | None
 def athlete_issues(issue_records: DataFrame, athletes: DataFrame) -> DataFrame:
     """Every issue record of the given athletes, from all races and with repeats kept."""
     records = issue_records.select("athlete_id", "race_id", *ISSUES.place, "record_json")
-    return salted_join(records, athletes.select("athlete_id"), ["athlete_id"], "left_semi", salts=1)
+    return Lookup(athletes.select("athlete_id"), ["athlete_id"], large=balanced_join).onto(records, "left_semi")
 
 
 def issue_histories(issues: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitline.functions.times import MICROS_PER_SECOND
 from splitline.model import ENTRY_KEY, EVENT_KEY, FINISH, MAT_KEY
 from splitline.operators.course import clock_micros, leg_seconds, reading_at, timed_positions, timed_stretches
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join
 from splitline.operators.knn import DEFAULT_K, estimate_gaps, fills_by_entry
 from splitline.workspace import materialize
 
@@ -83,7 +83,7 @@ def outages(timelines: DataFrame, min_silence_sec: int = 60, min_unread: int = 2
     reads = checkpoints.selectExpr(*MAT_KEY, "clock[i] AS instant").where("instant IS NOT NULL").selectExpr("*", slot)
     read_slots = reads.groupBy(*slot_key).agg(F.min("instant").alias("first_read"), F.max("instant").alias("last_read"))
     slots = (
-        salted_join(_unread_crossings(checkpoints).selectExpr("*", slot), read_slots, slot_key, "left", salts=1)
+        balanced_join(_unread_crossings(checkpoints).selectExpr("*", slot), read_slots, slot_key, "left")
         .unionByName(read_slots, allowMissingColumns=True)
         .groupBy(*slot_key, "first_read", "last_read")
         .agg(

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from splitline.operators.joins import Lookup, salted_join
+from splitline.operators.joins import Lookup, balanced_join
 from splitline.workspace import materialize, row_count, shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.splitline.groupRowLimit"
@@ -210,7 +210,7 @@ class LargeGroups(Groups):
     def rank(self, rows, value, name):
         rows = materialize(rows)
         ranks = self._distribution(rows, value).selectExpr(*self.keys, value, f"_n_lower + 1 AS {name}")
-        return salted_join(rows, ranks, [*self.keys, value], "left", salts=1)
+        return balanced_join(rows, ranks, [*self.keys, value], "left")
 
     def summarize(self, rows, value, median, *aggregates):
         summary = rows.groupBy(*self.keys).agg(F.count("*").alias("_n"), *aggregates).drop("_n")

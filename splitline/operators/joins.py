@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from splitline.workspace import materialize_measured, row_count
+from splitline.functions.arrays import integer_array
+from splitline.workspace import materialize_measured, row_count, shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.splitline.broadcastRowLimit"
 DEFAULT_BROADCAST_ROWS = 200_000
 SALTS = 16
+LANES_PER_TASK = 4
+BUCKETS_PER_LANE = 4
+MIN_LANE_ROWS = 100
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 
 def broadcast_row_limit(rows: DataFrame) -> int:
@@ -20,20 +27,20 @@ def broadcast_row_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salts: int = SALTS
-) -> DataFrame:
-    """Join with each key's rows dealt over `salts` copies of its lookup row. Null keys match each other.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a much smaller lookup, with every key's rows dealt over copies of its row. Null keys match each other."""
+    dealt = rows.withColumn("_salt", F.pmod(_row_hash(rows, keys), F.lit(SALTS)).cast("int"))
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return null_safe_join(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+
 
-    Even a single salt helps. It gives the join shuffles of its own, which is what lets adaptive
-    execution cut a hot key further, and keeps later steps from inheriting a partitioning by key.
+def balanced_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a lookup of any size, copying only the rows of hot keys. Null keys match each other.
+
+    The keys of `rows` are counted first, so `rows` should be cheap to read twice.
     """
-    # A recomputed row must get the same salt, so doubles, whose last digits can vary, have no say in it.
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
-    hashed = ", ".join(f"`{column}`" for column in [*keys, *(exact if salts > 1 else ())])
-    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({hashed}), {salts})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return null_safe_join(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+    hot = HotKeys(rows, keys)
+    return null_safe_join(hot.deal(rows), hot.copy(lookup), [*keys, "_lane"], how).drop("_lane")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,25 +51,66 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_rows: float, how: str = "inner", salts: int = SALTS
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    n_rows: float,
+    how: str = "inner",
+    large: Join = salted_join,
 ) -> DataFrame:
-    """Join to a lookup of at most `n_rows`: by broadcast while that allows, and with salt beyond it."""
+    """Join to a lookup of at most `n_rows`: by broadcast while that allows, and by `large` beyond it."""
     if n_rows <= broadcast_row_limit(rows):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, salts)
+    return large(rows, lookup, keys, how)
 
 
 class Lookup:
-    """A table of one row per key, computed once and counted, for `sized_join` with much larger ones.
+    """A table of one row per key, computed once and counted, for `sized_join` with larger ones.
 
     `row_weight` is SQL for how many narrow rows one of its rows is worth.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_weight: str = "1"):
-        self._keys = list(keys)
-        self._table, measured = materialize_measured(table, weight=F.expr(f"sum({row_weight})"))
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_weight: str = "1", large: Join = salted_join):
+        self._keys, self._large = list(keys), large
+        self.table, measured = materialize_measured(table, weight=F.expr(f"sum({row_weight})"))
         self._weight = measured["weight"] or 0
-        self.is_empty = row_count(self._table) == 0
+        self.is_empty = row_count(self.table) == 0
 
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        return sized_join(rows, self._table, self._keys, self._weight, how)
+        return sized_join(rows, self.table, self._keys, self._weight, how, self._large)
+
+
+class HotKeys:
+    """Gives each key of a table as many lanes as it needs for none to hold more than a part of a task's share.
+
+    Keys are counted by hash bucket, so what is collected follows the number of tasks and not the data.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        n_lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        n_buckets = BUCKETS_PER_LANE * n_lanes
+        hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        bucket = F.pmod(hashed, F.lit(n_buckets)).cast("int")
+        counts = dict(rows.groupBy(bucket).count().collect())
+        lane_rows = max(sum(counts.values()) / n_lanes, MIN_LANE_ROWS)
+        self.found = any(count > lane_rows for count in counts.values())
+        self._lanes = integer_array(math.ceil(counts.get(i, 1) / lane_rows) for i in range(n_buckets))[bucket]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_lane`. Its partition has a say, so that copies of one row are spread too."""
+        if not self.found:
+            return rows.withColumn("_lane", F.lit(0))
+        draw = F.xxhash64(_row_hash(rows, self._keys), F.spark_partition_id())
+        return rows.withColumn("_lane", F.pmod(draw, self._lanes).cast("int"))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every `_lane` of its key."""
+        lanes = F.explode(F.sequence(F.lit(0), self._lanes - 1)) if self.found else F.lit(0)
+        return lookup.withColumn("_lane", lanes)
+
+
+def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A recomputed row must get the same hash, so doubles, whose last digits can vary, have no say in it."""
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType))]
+    return F.expr(f"xxhash64({', '.join(f'`{column}`' for column in [*keys, *exact])})")

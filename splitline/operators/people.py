@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitline.functions.text import gender_group
 from splitline.functions.times import age_decade, age_in_years, parse_date
 from splitline.operators.current import current_athletes
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import Lookup, balanced_join, salted_join
 
 
 def race_dates(passings: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def attach_race_date(rows: DataFrame, passings: DataFrame) -> DataFrame:
 def attach_birthdate(rows: DataFrame, athletes: DataFrame, *details: str) -> DataFrame:
     """Add the athlete's current `birthdate` as a date, and any other `details`; null where unknown."""
     people = current_athletes(athletes, "birthdate", *details).withColumn("birthdate", parse_date(F.col("birthdate")))
-    return salted_join(rows, people, ["athlete_id"], "left", salts=1)
+    return Lookup(people, ["athlete_id"], large=balanced_join).onto(rows, "left")
 
 
 def attach_age(rows: DataFrame, passings: DataFrame, athletes: DataFrame, *details: str) -> DataFrame:

@@ -17,7 +17,7 @@ from splitline.model import ENTRY_KEY, EVENT_KEY
 from splitline.operators.components import connected_components
 from splitline.operators.course import clock_micros, timed_positions
 from splitline.operators.groups import per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join
 from splitline.workspace import materialize
 
 CELLS_PER_SQUARE_SIDE = 8
@@ -37,7 +37,7 @@ def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared
     reach = round(max_gap_sec * MICROS_PER_SECOND)
     reads = timelines.select(*ENTRY_KEY, clock_micros().alias("clock"), timed_positions("raw_time").alias("pattern"))
     reads = materialize(reads.where(f"size(pattern) >= {min_shared}"))
-    anchored = salted_join(reads, _anchors(reads, min_shared, reach), [*EVENT_KEY, "pattern"], salts=1)
+    anchored = balanced_join(reads, _anchors(reads, min_shared, reach), [*EVENT_KEY, "pattern"])
 
     def in_squares(role: str, margin: int) -> DataFrame:
         points = anchored.selectExpr("*", f"explode({role}_anchors) AS anchor")

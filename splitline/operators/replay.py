@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from splitline.kernels.patches import replay
 from splitline.operators.groups import Groups, Running, first_per_group, per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join
 from splitline.sources.exports import ATHLETES, ISSUES
 from splitline.workspace import materialize
 
@@ -39,7 +39,7 @@ def document_versions(
     label = F.struct(*_OWNER, "version_no", *_ABOUT_ISSUE).alias("label")
     steps = F.sort_array(F.collect_list(F.struct("version_no", label, "record_json")))
     work = (
-        salted_join(issues.groupBy(*_OWNER, "stretch").agg(steps.alias("issues")), bases, _OWNER, "left", salts=1)
+        balanced_join(issues.groupBy(*_OWNER, "stretch").agg(steps.alias("issues")), bases, _OWNER, "left")
         .join(_still_in_effect(issues, stretch), [*_OWNER, "stretch"], "left")
         .selectExpr("coalesce(base_json, to_json(named_struct('id', athlete_id))) AS base_json", "earlier", "issues")
     )

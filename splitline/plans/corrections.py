@@ -13,7 +13,7 @@ from splitline.model import PASSING_KEY, PERSONAL_FIELDS
 from splitline.operators import corrections, merges
 from splitline.operators.audits import audit_logs
 from splitline.operators.current import current_athletes, current_passings
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join
 from splitline.operators.replay import document_versions
 from splitline.sources import correction_logs
 from splitline.sources.exports import ATHLETES, ISSUES, typed_athletes, typed_issues
@@ -70,7 +70,7 @@ def apply_athlete_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = output_folder(spark, data_dir, out_dir)
     edits = materialize(corrections.with_issue(issue_data, issues, "left"))
     known = athletes.select("athlete_id").distinct()
-    write_table(salted_join(edits, known, ["athlete_id"], "left_anti", salts=1), folder, "unplaced_edits")
+    write_table(balanced_join(edits, known, ["athlete_id"], "left_anti"), folder, "unplaced_edits")
     merged = merge_into(
         f"{folder}/edited_athletes",
         ["athlete_id"],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitline.operators.cohort import narrow_to_races_of
-from splitline.operators.joins import SALTS, salted_join
+from splitline.operators.joins import null_safe_join, salted_join
 from splitline.sources import storage
 from splitline.sources.schemas import ddl
 from splitline.workspace import materialize
@@ -73,8 +73,8 @@ class KeyedTable:
         if only is not None:
             rows = narrow_to_races_of(rows, only) if "race_id" in only.columns else rows
             # A whole key has few rows, while a part of one, such as a race, can have most of the table.
-            salts = 1 if set(only.columns) == set(self._key) else SALTS
-            rows = salted_join(rows, only.distinct(), only.columns, "left_semi", salts)
+            join = null_safe_join if set(only.columns) == set(self._key) else salted_join
+            rows = join(rows, only.distinct(), only.columns, "left_semi")
         if self._key and len(parts) > 1:
             newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_commit"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from splitline.operators.groups import LargeGroups, Running, SmallGroups, first_per_group, number_rows, per_group
-from splitline.operators.joins import Lookup, salted_join
+from splitline.operators.joins import Lookup, balanced_join, salted_join
 from tests.builders import frame
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -115,18 +115,28 @@ def test_a_large_group_is_spread_over_the_tasks(rows):
     assert largest_share(salted_join(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])) < 0.4
 
 
-def test_a_single_salt_lets_adaptive_execution_cut_a_hot_key(spark):
+@pytest.fixture(scope="module")
+def unaided_spark(spark):
+    """A session that neither broadcasts nor re-plans, so a hot key is spread only if the library spreads it."""
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
-    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "left", salts=1)
-    regrouped = joined.groupBy("key").agg(F.sum("id"), F.max("count"))
-    regrouped.collect()
-    assert "skew=true" in physical_plan(regrouped)
+    return session
+
+
+@pytest.mark.parametrize("hot_row", ["id", "0L"], ids=["different rows", "copies of one row"])
+def test_a_key_with_a_third_of_the_rows_is_spread_by_a_balanced_join(unaided_spark, hot_row):
+    ids = unaided_spark.range(0, 30_000, numPartitions=16)
+    rows = ids.selectExpr(f"if(id % 3 = 0, {hot_row}, id) AS id", "if(id % 3 = 0, NULL, id) AS key")
+    joined = balanced_join(rows, rows.groupBy(F.col("key").cast("int").alias("key")).count(), ["key"])
+    assert largest_share(joined) < 0.17
+    assert_same_rows(joined.groupBy("count").agg(F.count("*")).collect(), [(1, 20_000), (10_000, 10_000)])
+
+
+def test_tied_rows_are_spread_while_they_are_ranked(unaided_spark):
+    rows = unaided_spark.range(30_000).selectExpr("id", "'race' AS key", "if(id % 3 = 0, 0, id) AS value")
+    assert largest_share(LargeGroups(["key"]).rank(rows, "value", "place")) < 0.17
 
 
 def test_a_whole_table_is_numbered_without_gaps(rows):
