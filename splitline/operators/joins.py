@@ -86,14 +86,14 @@ class HotKeys:
     Keys are counted by hash bucket, so what is collected follows the number of tasks and not the data.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], min_lane_rows: int = MIN_LANE_ROWS):
         self._keys = list(keys)
         n_lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
         n_buckets = BUCKETS_PER_LANE * n_lanes
         hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         bucket = F.pmod(hashed, F.lit(n_buckets)).cast("int")
         counts = dict(rows.groupBy(bucket).count().collect())
-        lane_rows = max(sum(counts.values()) / n_lanes, MIN_LANE_ROWS)
+        lane_rows = max(sum(counts.values()) / n_lanes, min_lane_rows)
         self.found = any(count > lane_rows for count in counts.values())
         self._lanes = integer_array(math.ceil(counts.get(i, 1) / lane_rows) for i in range(n_buckets))[bucket]
 
