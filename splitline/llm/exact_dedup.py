@@ -84,4 +84,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     shared = subgroups.where("size > 1").selectExpr(
         "*", f"length(digit) < {width} AS has_ended", "monotonically_increasing_id() AS subgroup"
     )
-    return Lookup(shared, ["group", "digit"], "1 + length(digit) / 64", large=balanced_join).onto(cut, "left")
+    if width == FIRST_DIGIT_BYTES:
+        return Lookup(shared, ["group", "digit"], large=balanced_join).onto(cut, "left")
+    # Further down, the digits are about as large as the rows that they came from, so they are never broadcast.
+    return balanced_join(cut, materialize(shared), ["group", "digit"], "left")

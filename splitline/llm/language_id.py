@@ -7,12 +7,14 @@ and a prediction needs no shuffle: the model's size is fixed by the hashed featu
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, label: str = "lang", max_examples: int = 8000, longest_ngram: int = 3, trainer: Ftrl | None = None
+    docs: DataFrame, label: str = "lang", max_examples: int = 4000, longest_ngram: int = 3, trainer: Ftrl | None = None
 ) -> LanguageModel:
     """Learn from the rows that have a `label` and a letter in their text.
 
@@ -64,16 +66,11 @@ def train_language_model(
     if not sizes:
         return LanguageModel((), longest_ngram, idf, np.zeros((0, N_FEATURES), np.float32))
 
-    names, counts = _sample(labelled, sizes, max_examples, longest_ngram)
-    languages, labels = np.unique(names, return_inverse=True)
-    examples = tf_idf(counts, idf)
-    by_language = (np.flatnonzero(labels == language) for language in range(len(languages)))
-    held = np.concatenate([rows[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE] for rows in by_language])
-    taught = np.setdiff1d(np.arange(len(labels)), held)
+    def fit(sample: pa.Table) -> pa.Table:
+        return pa.table({"model": [cloudpickle.dumps(_fit(sample, longest_ngram, idf, trainer or Ftrl()))]})
 
-    weights = (trainer or Ftrl()).fit(examples.take(taught), labels[taught], len(languages), N_FEATURES)
-    temperature = fit_temperature(examples.take(held).times(weights), labels[held]) if len(held) else 1.0
-    return LanguageModel(tuple(languages), longest_ngram, idf, weights, temperature)
+    fitted = _sample(labelled, sizes, max_examples, longest_ngram).groupBy().applyInArrow(fit, "model binary")
+    return pickle.loads(fitted.first().model)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,7 +115,7 @@ def _document_frequencies(labelled: DataFrame, longest_ngram: int) -> np.ndarray
     return np.bincount(found["feature"].to_numpy(), found["n"].to_numpy(), N_FEATURES)
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], n: int, longest_ngram: int) -> tuple[np.ndarray, SparseRows]:
+def _sample(labelled: DataFrame, sizes: dict[str, int], n: int, longest_ngram: int) -> DataFrame:
     """The labels and n-gram counts of up to `n` texts. A common language's draws are stretched, so fewer are low."""
 
     def count(texts: pa.Array) -> pa.Array:
@@ -131,8 +128,20 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], n: int, longest_ngram: i
     lowest = drawn.select("label", "draw").distinct().orderBy(F.col("draw").cast("double") * size, "draw").limit(n)
     chosen = drawn.join(F.broadcast(lowest), ["draw"], "left_semi").dropDuplicates(["draw"])
     ngrams = map_texts(F.col("text"), count, "struct<features array<int>, counts array<float>>", NGRAM_CHUNK_BYTES)
-    table = chosen.select("draw", "label", ngrams.alias("ngrams")).select("draw", "label", "ngrams.*").toArrow()
-    table = table.sort_by("draw")
-    features, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "counts"))
-    offsets = offsets_of(pc.list_value_length(table["features"]).to_numpy())
-    return table["label"].to_numpy(), SparseRows(offsets, features, counts)
+    return chosen.select("draw", "label", ngrams.alias("ngrams")).select("draw", "label", "ngrams.*")
+
+
+def _fit(sample: pa.Table, longest_ngram: int, idf: np.ndarray, trainer: Ftrl) -> LanguageModel:
+    sample = sample.sort_by("draw")
+    features, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "counts"))
+    offsets = offsets_of(pc.list_value_length(sample["features"]).to_numpy())
+    examples = tf_idf(SparseRows(offsets, features, counts), idf)
+
+    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
+    by_language = (np.flatnonzero(labels == language) for language in range(len(languages)))
+    held = np.concatenate([rows[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE] for rows in by_language])
+    taught = np.setdiff1d(np.arange(len(labels)), held)
+
+    weights = trainer.fit(examples.take(taught), labels[taught], len(languages), N_FEATURES)
+    temperature = fit_temperature(examples.take(held).times(weights), labels[held]) if len(held) else 1.0
+    return LanguageModel(tuple(languages), longest_ngram, idf, weights, temperature)
