@@ -27,18 +27,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.functions.arrays import let
-from splitline.llm.documents import ROW_KEY, WORD, row_key, unwrap, with_findings
+from splitline.llm.documents import ROW_KEY, WORD, row_key, unwrap, wrap
 from splitline.llm.kernels.suffix_automaton import SuffixAutomaton
 from splitline.llm.kernels.texts import chunks
 from splitline.llm.kernels.windows import bundle, cut_spans, find_leads, sight_windows
 from splitline.llm.tasks import Shared, visit_shards
-from splitline.operators.joins import Lookup, balanced_join
+from splitline.operators.joins import balanced_join
 from splitline.workspace import materialize, releasing_shuffles, row_count
 
 MIN_WORDS = 13
 SEGMENT_WINDOWS = 128
-SEGMENTS_PER_SHARD = 800
-BROADCAST_SHARDS = 8
+SEGMENTS_PER_SHARD = 500
+BROADCAST_SHARDS = 4
 # Segments of one document stay together in runs this long, so that a copy of it has few shards to visit.
 SEGMENTS_PER_RUN = 32
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -73,8 +73,8 @@ def remove_repeated_spans(
         leads = materialize(_leads(comparable, min_words))
         passages = materialize(_passages(comparable, _itinerary(leads, segments_per_shard), min_words))
         spans = _matched_spans(passages, min_words, broadcast_shards)
-        findings = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-        marked = with_findings(docs, findings, "1 + size(spans) / 2")
+        findings = materialize(spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    marked = balanced_join(wrap(docs, **row_key()), findings, ROW_KEY, "left")
     results = marked.withColumn("cut", F.arrow_udf(cut, _CUT)(F.coalesce("row.text", F.lit("")), "spans"))
     return unwrap(results, **{name: F.col("cut")[name] for name in results.schema["cut"].dataType.names})
 
@@ -114,7 +114,7 @@ def _passages(docs: DataFrame, itinerary: DataFrame, min_words: int) -> DataFram
         return trip.withField("first_word", first_word).withField("passage", passage).dropFields("segment")
 
     trips = itinerary.groupBy("doc_id").agg(F.collect_list(F.struct("segment", "shard", "is_reference")).alias("trips"))
-    wanted = Lookup(trips, ["doc_id"], "1 + size(trips) / 2", large=balanced_join).onto(docs).withColumns(row_key())
+    wanted = balanced_join(docs, trips, ["doc_id"]).withColumns(row_key())
     excerpts = let(
         F.regexp_extract_all("text", F.lit(WORD), 0), lambda words: F.transform("trips", lambda t: excerpt(words, t))
     )

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from splitline.llm.kernels.texts import CHUNK_BYTES, chunks, run_starts
 from splitline.operators.joins import HotKeys
 
+# Loading a shard once more pays only for so many visitors.
+MIN_VISITORS_PER_COPY = 8000
+
 
 class Shared:
     """A broadcast of an object of bounded size. Each worker process unpacks it once and keeps it between tasks."""
@@ -71,7 +74,7 @@ def visit_shards(
                         loaded = load(pa.Table.from_batches(held))
                     yield from visit(loaded, pa.RecordBatch.from_struct_array(run["visitor"][n_held:]))
 
-    hot = HotKeys(visitors, ["shard"])
+    hot = HotKeys(visitors, ["shard"], MIN_VISITORS_PER_COPY)
     hosts = hot.copy(shards).select("shard", "_lane", F.struct(*shards.columns).alias("held"))
     guests = hot.deal(visitors).select("shard", "_lane", F.struct(*visitors.columns).alias("visitor"))
     together = hosts.unionByName(guests, allowMissingColumns=True).repartition("shard", "_lane")
