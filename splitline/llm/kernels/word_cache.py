@@ -13,7 +13,7 @@ from splitline.llm.kernels.texts import as_lists, cut_bytes, flat_bytes, is_whit
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 MAX_ENTRY_SIZE = 80
 WORD_ENDINGS = ".,:;!?"
 

@@ -22,7 +22,7 @@ from splitline.llm.documents import text_or_empty, unwrap, wrap
 from splitline.llm.kernels.ftrl import Ftrl, fit_temperature, softmax
 from splitline.llm.kernels.ngrams import N_FEATURES, SparseRows, count_ngrams, tf_idf
 from splitline.llm.kernels.texts import as_lists, chunks, offsets_of
-from splitline.llm.tasks import Shared, map_texts
+from splitline.llm.tasks import Shared, map_texts, prefer_small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -110,6 +110,7 @@ def _document_frequencies(labelled: DataFrame, longest_ngram: int) -> np.ndarray
                 np.add.at(totals, count_ngrams(batch["text"][chunk], longest_ngram)[0].features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(totals), "n": totals[totals > 0]})
 
+    prefer_small_batches(labelled.sparkSession)
     per_task = labelled.select("text").mapInArrow(count, "feature long, n long")
     found = per_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(found["feature"].to_numpy(), found["n"].to_numpy(), N_FEATURES)

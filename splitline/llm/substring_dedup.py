@@ -31,7 +31,7 @@ from splitline.llm.documents import ROW_KEY, WORD, row_key, unwrap, wrap
 from splitline.llm.kernels.suffix_automaton import SuffixAutomaton
 from splitline.llm.kernels.texts import chunks
 from splitline.llm.kernels.windows import bundle, cut_spans, find_leads, sight_windows
-from splitline.llm.tasks import Shared, visit_shards
+from splitline.llm.tasks import Shared, prefer_small_batches, visit_shards
 from splitline.operators.joins import balanced_join
 from splitline.workspace import materialize, releasing_shuffles, row_count
 
@@ -68,6 +68,7 @@ def remove_repeated_spans(
 
     if min_words < 1:
         raise ValueError("A repeated span must have at least one word")
+    prefer_small_batches(docs.sparkSession)
     comparable = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with releasing_shuffles(docs.sparkSession):
         leads = materialize(_leads(comparable, min_words))

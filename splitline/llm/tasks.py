@@ -18,6 +18,7 @@ from splitline.operators.joins import HotKeys
 
 # Loading a shard once more pays only for so many visitors.
 MIN_VISITORS_PER_COPY = 8000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Shared:
@@ -34,12 +35,22 @@ class Shared:
         return held["value"]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a chunk of text at a time, unless the session names a size.
+
+    Its own default suits narrow rows. With documents, the buffers on both sides then take hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(CHUNK_BYTES * 15 // 16))
+
+
 def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], result: str, limit: int = CHUNK_BYTES) -> Column:
     """A value of the type `result` for each text, from a `kernel` that is given about `limit` bytes at a time."""
 
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(batch[chunk]) for chunk in chunks(batch, limit)])
 
+    prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result)(texts)
 
 
