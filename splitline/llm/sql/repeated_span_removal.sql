@@ -3,7 +3,8 @@ WITH split AS (
 ), words AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), runs AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ')
+                  OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
     FROM words
 ), starts AS (
     SELECT *, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY run) AS starts_repeat FROM runs

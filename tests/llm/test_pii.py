@@ -62,7 +62,8 @@ def test_the_network_is_a_permutation_that_the_key_and_the_tweak_choose(spark):
         return cipher.permute(digits, F.lit([3, 10, 7]), F.lit(tweak))
 
     there = permuted(Feistel(KEY))
-    ways = (there, permuted(Feistel(KEY, inverse=True), there), permuted(Feistel("x")), permuted(Feistel(KEY), tweak=""))
+    undone = permuted(Feistel(KEY, inverse=True), there)
+    ways = (there, undone, permuted(Feistel("another key")), permuted(Feistel(KEY), tweak="two"))
     plain, once, back, other_key, other_tweak = zip(*numbers.select("digits", *ways).collect())
     assert sorted(once) == sorted(plain) and back == plain
     assert all(sum(a == b for a, b in zip(once, other)) < 6 for other in (plain, other_key, other_tweak))
@@ -104,7 +105,7 @@ def test_values_side_by_side_in_a_long_text_are_replaced_and_restored(spark, pse
 
 
 def test_different_dates_get_different_pseudonyms_and_other_kinds_can_be_left(spark):
-    days = spark.range(0, 73_049, 37).selectExpr("id AS doc_id", "date_add('1900-01-01', int(id)) || ' 1.2.3.4' AS text")
+    days = spark.range(0, 73_049, 37).selectExpr("date_add('1900-01-01', int(id)) || ' 1.2.3.4' AS text")
     texts = [row.text for row in pseudonymize(days, KEY, kinds=["date"]).collect()]
     assert len(set(texts)) == len(texts)
     assert all(1900 <= date.fromisoformat(text.removesuffix(" 1.2.3.4")).year < 2100 for text in texts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from splitline.sources.sinks import write_table
 from tests.llm.corpora import AWKWARD, assert_carries_clashing_columns, corpus, with_clashing_columns
-from tests.support import sample_folder
+from tests.support import rows_of, sample_folder
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -47,4 +47,4 @@ def test_every_stage_takes_awkward_rows_and_empty_tables(spark, tmp_path):
         assert_carries_clashing_columns(docs)
         assert stage(spark, write_table(docs.limit(0), str(tmp_path), f"empty_{name}"), "").collect() == []
         docs = write_table(stage(spark, docs, ""), str(tmp_path), name)
-    assert sorted(str(row.doc_id) for row in docs.collect()) == [str(-(2**63)), *"9004 9005 9006 9007 9007 None".split()]
+    assert [doc_id for (doc_id,) in rows_of(docs, "doc_id")] == [-(2**63), 9004, 9005, 9006, 9007, 9007, None]

@@ -28,7 +28,8 @@ def kept_window_by_window(rows, n: int) -> list[tuple]:
     for doc_id, words in split:
         starts = range(0 if doc_id is None else len(words) - n + 1)
         removed = {j for i in starts if first_ids[tuple(words[i : i + n])] < doc_id for j in range(i, i + n)}
-        results.append((doc_id, [word for j, word in enumerate(words) if j not in removed], len(words), sorted(removed)))
+        kept = [word for j, word in enumerate(words) if j not in removed]
+        results.append((doc_id, kept, len(words), sorted(removed)))
     return results
 
 
@@ -78,7 +79,7 @@ def test_words_go_as_checking_every_window_says(request, session, min_words, seg
 
 def test_what_is_left_keeps_its_layout_and_spans_are_maximal(spark):
     rows = [(1, "a b c d"), (2, " Title\n\na  b c\nd end.\nb c d\n"), (3, "b c d")]
-    assert [tuple(row) for row in remove_repeated_spans(corpus(spark, rows).coalesce(1), 3).sort("doc_id").collect()] == [
+    assert remove_repeated_spans(corpus(spark, rows).coalesce(1), 3).sort("doc_id").collect() == [
         (1, "a b c d", 4, 0, []),
         (2, " Title\n\nend.\n", 9, 7, [(1, 5), (6, 9)]),
         (3, "", 3, 3, [(0, 3)]),
