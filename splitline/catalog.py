@@ -18,6 +18,7 @@ from splitline.plans import (
     models,
     pacing,
     profiles,
+    refresh,
     results,
     segments,
     steps,
@@ -29,7 +30,7 @@ from splitline.streaming.live import LiveJob
 Job = Callable[..., DataFrame]
 
 _DATA_MODULES = (ingest, audits, profiles, deliveries)
-_STUDY_MODULES = (segments, holdouts, studies, gaps, pacing, steps)
+_STUDY_MODULES = (segments, holdouts, studies, refresh, gaps, pacing, steps)
 _RACE_MODULES = (results, integrity, corrections, models)
 _LIVE_MODULES = (readings, imputation, timekeepers, exports)
 JOB_MODULES = _DATA_MODULES + _STUDY_MODULES + _RACE_MODULES + _LIVE_MODULES

@@ -43,6 +43,12 @@ def texts_at(value: str, path: str) -> Column:
     return F.expr(f"array_compact(transform({_get(value, path, 'array<variant>')}, item -> {_text('item', '$')}))")
 
 
+def strings_at(value: str, path: str) -> Column:
+    """The strings of an array, in order. Other items are skipped."""
+    string = _typed("item", "$", "= 'STRING'", "string")
+    return F.expr(f"array_compact(transform({_get(value, path, 'array<variant>')}, item -> {string}))")
+
+
 def bigint_at(value: str, path: str) -> Column:
     return F.expr(_typed(value, path, "= 'BIGINT'", "bigint"))
 

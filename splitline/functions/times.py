@@ -16,7 +16,15 @@ _INSTANT = _DATE + r"T\d{2}:\d{2}:\d{2}\.\d{3}Z"
 
 def duration_seconds(duration: Column) -> Column:
     """A day-time interval as fractional seconds."""
-    return duration.cast("interval second").cast("decimal(20,6)").cast("double")
+    return _exact_seconds(duration).cast("double")
+
+
+def duration_text(duration: Column) -> Column:
+    """A day-time interval to the nearest millisecond, like `-00:01:01.500`. The hours go on beyond 24."""
+    signed = F.round(_exact_seconds(duration) * 1000).cast("bigint")
+    hours, minutes, seconds = (F.floor(F.abs(signed) / size) for size in (3_600_000, 60_000, 1000))
+    clock = F.format_string("%02d:%02d:%02d.%03d", hours, minutes % 60, seconds % 60, F.abs(signed) % 1000)
+    return F.when(signed < 0, F.concat(F.lit("-"), clock)).when(signed >= 0, clock)
 
 
 def seconds_duration(seconds: Column) -> Column:
@@ -45,6 +53,10 @@ def age_decade(age: Column) -> Column:
     return F.when((age >= 0) & (age < 100), F.floor(age / 10) * 10).otherwise(UNKNOWN_DECADE).cast("int")
 
 
+def _exact_seconds(duration: Column) -> Column:
+    return duration.cast("interval second").cast("decimal(20,6)")
+
+
 def _parse(text: Column, pattern: str, data_type: str, strict: bool) -> Column:
     parsed = F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
     if not strict:

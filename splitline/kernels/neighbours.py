@@ -19,7 +19,8 @@ _SHORTLIST_SLACK = 1e-8
 def search_tile(tile: pa.Table, k: int, identity: Sequence[str], carry: Sequence[str], rescale: bool) -> pa.Table:
     """One row per wanted cell of `tile`: its `carry` columns, its `position` and its first `k` `donors`.
 
-    If the tile has a column `radius`, donors clearly beyond it are left out.
+    If the tile has a column `radius`, donors clearly beyond it are left out. A cell at a position that no
+    donor knows isn't searched at all.
     """
     receivers = tile.take(pc.list_parent_indices(tile["wanted"]))
     positions = pc.list_flatten(tile["wanted"])
@@ -27,10 +28,14 @@ def search_tile(tile: pa.Table, k: int, identity: Sequence[str], carry: Sequence
 
     cell = donor = np.empty(0, dtype=np.int64)
     distance = seconds = np.empty(0)
-    if len(receivers) and len(donors):
-        wanted = positions.to_numpy()
+    wanted = positions.to_numpy()
+    offered = as_matrix(donors["z"]) if len(donors) else np.empty((0, 0))
+    served = np.flatnonzero(np.isin(wanted, np.flatnonzero(~np.isnan(offered).all(axis=0))))
+    if len(served):
         radius = receivers["radius"].to_numpy() if "radius" in tile.column_names else np.full(len(wanted), np.inf)
-        cell, donor, distance = _nearest(as_matrix(receivers["z"]), wanted, radius, as_matrix(donors["z"]), k, rescale)
+        points = as_matrix(receivers["z"])
+        cell, donor, distance = _nearest(points[served], wanted[served], radius[served], offered, k, rescale)
+        cell = served[cell]
         seconds = as_matrix(donors["seconds"])[donor, wanted[cell]]
 
     found = pa.StructArray.from_arrays(

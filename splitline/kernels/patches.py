@@ -2,46 +2,61 @@
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 
-# The event that an issue names when it changes the ranking over all of a race's events.
-GENERAL_RANKING = "general"
 _ROWS_PER_BATCH = 2_000
 
 
-def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def replay(batches: Iterable[pa.RecordBatch], general_labels: Collection[str]) -> Iterator[pa.RecordBatch]:
     """For rows of `base_json`, `earlier` issues and `issues`: each of the latter with the document after it."""
     for batch in batches:
-        labels, documents = [], []
+        versions = []
         label_type = batch.schema.field("issues").type.value_type.field("label").type
+        schema = pa.schema({"label": label_type, "outcome": pa.string(), "document_json": pa.string()})
         for row in batch.to_pylist():
             document = json.loads(row["base_json"])
             for issue in row["earlier"] or ():
-                apply_issue(document, json.loads(issue["record_json"]))
+                apply_issue(document, json.loads(issue["record_json"]), general_labels)
             for issue in row["issues"]:
-                apply_issue(document, json.loads(issue["record_json"]))
-                labels.append(issue["label"])
-                documents.append(json.dumps(document, ensure_ascii=False, separators=(",", ":"), sort_keys=True))
-            if len(labels) >= _ROWS_PER_BATCH:
-                yield _as_batch(labels, label_type, documents)
-                labels, documents = [], []
-        yield _as_batch(labels, label_type, documents)
+                outcome = apply_issue(document, json.loads(issue["record_json"]), general_labels)
+                text = json.dumps(document, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+                versions.append({"label": issue["label"], "outcome": outcome, "document_json": text})
+            if len(versions) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(versions, schema)
+                versions = []
+        yield pa.RecordBatch.from_pylist(versions, schema)
 
 
-def apply_issue(document: dict, issue: dict) -> None:
-    """Change `document` in place. The issue's entry changes go to the events it names, or to all if it names none."""
+def apply_issue(document: dict, issue: dict, general_labels: Collection[str]) -> str:
+    """Change `document` in place, and say how that went.
+
+    Entry changes go to the events that the issue names, which are added if the document lacks them. If it
+    names none, or the general ranking, they go to all events; with none there, they are `unplaced`.
+    """
     data = issue.get("data")
     if not isinstance(data, dict):
-        return
+        return "no_data"
     _overlay(document, {key: value for key, value in data.items() if key not in ("id", "events")})
-    names = _event_names(issue.get("event"))
-    for entry in _objects(document.get("events")):
-        if not names or GENERAL_RANKING in names or entry.get("event") in names:
-            for change in _objects(data.get("events")):
-                _overlay(entry, {key: value for key, value in change.items() if key != "event"})
+    changes = _objects(data.get("events"))
+    if not changes:
+        return "unplaced" if data.get("events") else "applied"
+
+    names, held = _event_names(issue.get("event")), document.get("events")
+    present = [entry.get("event") for entry in _objects(held)]
+    added = [{"event": name} for name in dict.fromkeys(names) if name not in present and name not in general_labels]
+    if added:
+        document["events"] = [*held, *added] if isinstance(held, list) else added
+    is_general = not names or any(name in general_labels for name in names)
+    entries = [entry for entry in _objects(document.get("events")) if is_general or entry.get("event") in names]
+    for entry, change in itertools.product(entries, changes):
+        _overlay(entry, {key: value for key, value in change.items() if key != "event"})
+    if not entries:
+        return "unplaced"
+    return "event_added" if added else "applied"
 
 
 def _overlay(target: dict, change: dict) -> None:
@@ -61,7 +76,3 @@ def _event_names(event: object) -> list[str]:
 
 def _objects(items: object) -> list[dict]:
     return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
-
-
-def _as_batch(labels: list[dict], label_type: pa.DataType, documents: list[str]) -> pa.RecordBatch:
-    return pa.record_batch({"label": pa.array(labels, label_type), "document_json": pa.array(documents, pa.string())})

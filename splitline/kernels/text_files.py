@@ -12,12 +12,20 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a qualified path. It finds its credentials itself, not in Spark's settings."""
+    try:
+        return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"Named files are written by PyArrow, which can't open {folder}: {error}") from error
+
+
 def write_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Stream rows of (`file_name`, `text`), sorted by file, into `folder` and yield the names written.
 
     A file takes its name only once it is whole, so a lost or repeated task leaves nothing half written.
     """
-    file_system, root = fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
+    file_system, root = open_folder(folder)
     file_system.create_dir(root)
     rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["text"].to_pylist()))
     for name, pieces in itertools.groupby(rows, key=operator.itemgetter(0)):

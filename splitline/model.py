@@ -23,3 +23,5 @@ ROAD_KINDS = (HALF_MARATHON, MARATHON)
 DISQUALIFIED = "disqualified"
 UNPLACED_STATUSES = ("retired", "not_started", DISQUALIFIED)
 TIME_ISSUE = "athleteTime"
+# What an issue names as its event when it changes the ranking over all of a race's events.
+GENERAL_RANKINGS = ("general", "General Ranking")

@@ -52,6 +52,8 @@ def cluster_profiles(matrix: DataFrame, columns: Sequence[str], k: int = 4) -> C
         if seeded == centres and n_moved <= SETTLED_FRACTION * n_profiles:
             break
         cluster, centres = nearest, moved_centres
+    else:
+        raise RuntimeError(f"The clusters did not settle in {MAX_ITERATIONS} iterations")
 
     assigned = profiles.selectExpr("*", f"{cluster} AS cluster_no")
     own_centre = f"sqrt(get({_squared_distances(shares, centres)}, cluster_no)) AS centre_distance"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, FINISH, ROAD_KINDS, UNPLACED_STATUSES
@@ -28,10 +28,10 @@ def narrow_to_races_of(rows: DataFrame, change: DataFrame) -> DataFrame:
     return rows.where(F.col("race_id").isin(races)) if len(races) <= MAX_RACES_IN_FILTER else rows
 
 
-def complete_entries(entries: DataFrame, kinds: Sequence[str] = ROAD_KINDS) -> DataFrame:
-    """The entries of the given kinds for which the timing system reports no missing split."""
+def complete_entries(entries: DataFrame, kinds: Sequence[str] | None = ROAD_KINDS) -> DataFrame:
+    """The entries of the given kinds, or of any, for which the timing system reports no missing split."""
     unbroken = entries.where("splits_missing = 0 AND max_consecutive_splits_missing = 0")
-    return distinct_entries(unbroken.where(F.col("event_std").isin(*kinds)), "event_std")
+    return distinct_entries(unbroken if kinds is None else unbroken.where(F.col("event_std").isin(*kinds)), "event_std")
 
 
 def join_entries(passings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -58,10 +58,14 @@ def with_placement_fault(rows: DataFrame, entries: DataFrame, course_splits: Dat
     return matched.selectExpr(*rows.columns, fault)
 
 
+def is_placeable() -> Column:
+    """Whether an entry's status allows a place in the results, as a missing status does."""
+    return ~F.coalesce(F.col("entry_status").isin(*UNPLACED_STATUSES), F.lit(False))
+
+
 def placeable_entries(entries: DataFrame, *columns: str) -> DataFrame:
-    """The distinct entries whose status allows a place in the results, as a missing status does."""
-    unplaced = F.coalesce(F.col("entry_status").isin(*UNPLACED_STATUSES), F.lit(False))
-    return distinct_entries(entries.where(~unplaced), *columns)
+    """The distinct entries that can have a place in the results."""
+    return distinct_entries(entries.where(is_placeable()), *columns)
 
 
 def finish_passings(passings: DataFrame, *columns: str) -> DataFrame:

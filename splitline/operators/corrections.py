@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitline.functions import json_values as json
 from splitline.functions.text import UNKNOWN
-from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, EVENT_KEY, FINISH, PASSING_KEY, PERSONAL_FIELDS
+from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, EVENT_KEY, FINISH, GENERAL_RANKINGS, PASSING_KEY, PERSONAL_FIELDS
 from splitline.operators.cohort import finish_passings, placeable_entries, with_placement_fault
 from splitline.operators.current import distinct_entries
 from splitline.operators.groups import Groups, Running, first_per_group, per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import balanced_join, salted_join
 from splitline.operators.people import attach_race_date
 from splitline.workspace import materialize
 
@@ -113,6 +116,35 @@ def net_edits(edits: DataFrame) -> DataFrame:
     return edits.groupBy("athlete_id").agg(F.count("*").alias("n_edits"), *last_values)
 
 
+def placed_edits(issues: DataFrame, issue_events: DataFrame, entries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The edits of any of an entry's `fields`, each with the `event_ids` of the existing entries that it goes to.
+
+    Those are the athlete's events in the race that the issue names: as plain text, as strings in a JSON array,
+    or as the `name` of a JSON object. If it names none, or the general ranking, they are all of them.
+    """
+    changes = issue_events.select("issue_no", "event_pos", *fields).dropna(how="all", subset=list(fields))
+    owner = ["athlete_id", "race_id"]
+    entered = entries.groupBy(*owner).agg(F.collect_set("event_id").alias("entered"))
+    edits = balanced_join(materialize(with_issue(changes, issues, "left")), entered, owner, "left")
+
+    single = F.when(json.is_object("event"), json.string_at("event", "$.name")).otherwise(F.col("event_id"))
+    named = edits.withColumn("event", json.to_variant("event_id")).withColumn(
+        "names", F.coalesce(json.strings_at("event", "$"), F.array_compact(F.array(single)))
+    )
+    is_general = (F.size("names") == 0) | F.arrays_overlap("names", F.lit(list(GENERAL_RANKINGS)))
+    selected = F.when(is_general, F.col("entered")).otherwise(F.array_intersect("entered", "names"))
+    return named.select(*ENTRY_KEY, *LOG_ORDER, *fields, F.coalesce(selected, F.array()).alias("event_ids"))
+
+
+def edited_entries(entries: DataFrame, edits: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The distinct entries, with each of `fields` at its last value among `placed_edits`, or else as it was."""
+    order = f"struct({', '.join(LOG_ORDER)})"
+    last_values = (F.expr(f"max_by({field}, if({field} IS NULL, NULL, {order})) AS new_{field}") for field in fields)
+    latest = edits.withColumn("event_id", F.explode("event_ids")).groupBy(*ENTRY_KEY).agg(*last_values)
+    edited = distinct_entries(entries, *fields).join(latest, ENTRY_KEY, "left")
+    return edited.selectExpr(*ENTRY_KEY, *(f"coalesce(new_{field}, {field}) AS {field}" for field in fields))
+
+
 def field_history(issues: DataFrame, issue_events: DataFrame) -> DataFrame:
     """The successive values of each entry's `TRACKED_ENTRY_FIELDS`, with their periods of validity."""
     changes = with_issue(issue_events.select("issue_no", "event_pos", *TRACKED_ENTRY_FIELDS), issues)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.model import ENTRY_KEY, PASSING_KEY
+from splitline.operators.joins import HotKeys
+
+MAX_ENTRY_ROWS = 2000
 
 
 def latest(rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +30,14 @@ def current_passings(passings: DataFrame, *columns: str) -> DataFrame:
     return latest(passings, PASSING_KEY, "passing_id", columns)
 
 
+def gather_entries(passings: DataFrame) -> DataFrame:
+    """Partition by entry, so that current passings and all that follows per entry share a single shuffle.
+
+    If some entry has more rows than a task should get, nothing is done: its copies then collapse before they move.
+    """
+    return passings if HotKeys(passings, ENTRY_KEY, MAX_ENTRY_ROWS).found else passings.repartition(*ENTRY_KEY)
+
+
 def current_athletes(athletes: DataFrame, *columns: str) -> DataFrame:
     """Per athlete, the details loaded last."""
     return latest(athletes, ["athlete_id"], "loaded_at", columns)

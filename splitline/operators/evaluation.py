@@ -22,6 +22,7 @@ from splitline.operators.knn import DEFAULT_K, DISTANCE, UNIFORM, WEIGHTINGS, do
 # The neighbour counts that tuning tries.
 GRID_KS = (3, 5, 7, 10, 15)
 ALL_SPLITS = "all"
+BY_RACE = ("race_id",)
 SETTING = ["k", "weights"]
 SECONDS_PER_UNIT = {"seconds": 1, "minutes": 60}
 
@@ -61,11 +62,13 @@ def also_under_all_splits(errors: DataFrame) -> DataFrame:
     return errors.withColumn("split_name", F.explode(F.array("split_name", F.lit(ALL_SPLITS))))
 
 
-def mae_by_split(errors: DataFrame, races: DataFrame, splits: Sequence[str] = STUDY_SPLITS) -> DataFrame:
-    """`mae` for each row of `races` at each split and at `ALL_SPLITS`. A split without hidden cells has null errors."""
-    lines = races.withColumn("split_name", F.explode(F.lit([*splits, ALL_SPLITS])))
-    scores = mae(also_under_all_splits(errors), ["race_id", "split_name"])
-    return lines.join(scores, ["race_id", "split_name"], "left").fillna({"n_hidden": 0})
+def mae_by_split(
+    errors: DataFrame, pools: DataFrame, splits: Sequence[str] = STUDY_SPLITS, by: Sequence[str] = BY_RACE
+) -> DataFrame:
+    """`mae` for each row of `pools` at each split and at `ALL_SPLITS`. A split without hidden cells has null errors."""
+    lines = pools.withColumn("split_name", F.explode(F.lit([*splits, ALL_SPLITS])))
+    scores = mae(also_under_all_splits(errors), [*by, "split_name"])
+    return lines.join(scores, [*by, "split_name"], "left").fillna({"n_hidden": 0})
 
 
 def grid_scores(
@@ -86,9 +89,9 @@ def best_params(scores: DataFrame) -> DataFrame:
     return scores.where("is_best").drop("is_best")
 
 
-def impute_tuned(cells: DataFrame, best: DataFrame) -> DataFrame:
-    """The errors of each hidden cell under its race's row of `best_params`."""
-    return with_errors(salted_join(cells, best.select("race_id", *SETTING), ["race_id"]))
+def impute_tuned(cells: DataFrame, best: DataFrame, by: Sequence[str] = BY_RACE) -> DataFrame:
+    """The errors of each hidden cell under its pool's row of `best_params`."""
+    return with_errors(salted_join(cells, best.select(*by, *SETTING), by))
 
 
 def as_reported(errors: DataFrame) -> DataFrame:
@@ -97,35 +100,20 @@ def as_reported(errors: DataFrame) -> DataFrame:
     return errors.withColumns({name: reported(name) for name in names})
 
 
-def worst_errors(errors: DataFrame, n: int = 5) -> DataFrame:
-    """The `n` largest errors per race and split."""
+def worst_errors(errors: DataFrame, n: int = 5, by: Sequence[str] = BY_RACE) -> DataFrame:
+    """The `n` largest errors per pool and split."""
     order = [F.desc("abs_error_sec"), *ENTRY_KEY]
-    worst = first_per_group(as_reported(errors), ["race_id", "split_name"], order, n, "error_rank")
-    return worst.select(
-        "race_id",
-        "split_name",
-        "error_rank",
-        "athlete_id",
-        "event_id",
-        *SETTING,
-        "true_sec",
-        "imputed_sec",
-        "abs_error_sec",
-    )
+    worst = first_per_group(as_reported(errors), [*by, "split_name"], order, n, "error_rank")
+    cell = dict.fromkeys([*by, "split_name", "error_rank", *ENTRY_KEY])
+    return worst.select(*cell, *SETTING, "true_sec", "imputed_sec", "abs_error_sec")
 
 
-def sample_examples(errors: DataFrame, n: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable draw of `n` imputed cells per race and split, in seconds and as durations."""
+def sample_examples(errors: DataFrame, n: int = 5, seed: int = DEFAULT_SEED, by: Sequence[str] = BY_RACE) -> DataFrame:
+    """A repeatable draw of `n` imputed cells per pool and split, in seconds and as durations."""
     imputed = as_reported(errors.where("imputed_sec IS NOT NULL"))
-    drawn = first_per_group(
-        imputed, ["race_id", "split_name"], [entry_draw(seed, "sample"), *ENTRY_KEY], n, "example_no"
-    )
+    drawn = first_per_group(imputed, [*by, "split_name"], [entry_draw(seed, "sample"), *ENTRY_KEY], n, "example_no")
     return drawn.select(
-        "race_id",
-        "split_name",
-        "example_no",
-        "athlete_id",
-        "event_id",
+        *dict.fromkeys([*by, "split_name", "example_no", *ENTRY_KEY]),
         "true_sec",
         "imputed_sec",
         seconds_duration(F.col("true_sec")).alias("true_duration"),
@@ -133,17 +121,20 @@ def sample_examples(errors: DataFrame, n: int = 5, seed: int = DEFAULT_SEED) ->
     )
 
 
-def calibration(errors: DataFrame, units: Sequence[str] = tuple(SECONDS_PER_UNIT)) -> DataFrame:
-    """Points for charts of true against imputed values, with the ends of each race's identity line.
+def calibration(
+    errors: DataFrame, units: Sequence[str] = tuple(SECONDS_PER_UNIT), by: Sequence[str] = BY_RACE
+) -> DataFrame:
+    """Points for charts of true against imputed values, with the ends of each pool's identity line.
 
     The line ends at the greatest true value. It starts at the least in seconds, and at zero in minutes.
     """
-    imputed = as_reported(errors.where("imputed_sec IS NOT NULL")).select(*PASSING_KEY, "true_sec", "imputed_sec")
-    ranges = imputed.groupBy("race_id").agg(F.min("true_sec").alias("least"), F.max("true_sec").alias("greatest"))
+    cell = dict.fromkeys([*PASSING_KEY, *by])
+    imputed = as_reported(errors.where("imputed_sec IS NOT NULL")).select(*cell, "true_sec", "imputed_sec")
+    ranges = imputed.groupBy(*by).agg(F.min("true_sec").alias("least"), F.max("true_sec").alias("greatest"))
     sizes = ", ".join(f"'{unit}', {SECONDS_PER_UNIT[unit]}" for unit in units)
-    points = salted_join(imputed, ranges, ["race_id"]).selectExpr("*", f"explode(map({sizes})) AS (unit, unit_sec)")
+    points = salted_join(imputed, ranges, by).selectExpr("*", f"explode(map({sizes})) AS (unit, unit_sec)")
     return points.selectExpr(
-        *PASSING_KEY,
+        *cell,
         "unit",
         "true_sec / unit_sec AS true_value",
         "imputed_sec / unit_sec AS imputed_value",

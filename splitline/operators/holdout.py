@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.functions.text import entry_draw
-from splitline.model import ENTRY_KEY, STUDY_SPLITS
+from splitline.model import ENTRY_KEY, EVENT_KEY, STUDY_SPLITS
 from splitline.operators.groups import Groups, per_group
 from splitline.operators.knn import nearest_donors, pooled
 from splitline.operators.matrix import complete_cases, name_splits, segment_columns
@@ -18,6 +18,8 @@ from splitline.operators.scaling import standardize
 DEFAULT_FRACTION = 0.05
 DEFAULT_SEED = 42
 
+_ABOUT_CELL = ["n_rows", "true_sec", "scale_sec"]
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -40,17 +42,15 @@ class Holdout:
 
         `hidden` is that cell's position and `true_sec` its value.
         """
-        columns = segment_columns(self.splits)
-        complete = complete_cases(matrix, columns).withColumn("draw", entry_draw(self.seed, "row"))
-        quota = f"greatest({self.min_rows}, floor({float(self.fraction)!r}D * n_rows))"
-        drawn = pools.choose(complete, "draw", ENTRY_KEY, quota, "is_drawn")
-        cell = F.conv(F.substring(entry_draw(self.seed, "col"), 1, 15), 16, 10).cast("bigint") % len(columns)
-        masked = drawn.withColumn("hidden", F.when(F.col("is_drawn"), cell.cast("int"))).drop("draw", "is_drawn")
-        return masked.withColumn("true_sec", F.get(F.array(*columns), "hidden"))
+        return self._mask(_with_seconds(matrix, self.splits), pools)
 
     def hide(self, matrix: DataFrame, pools: Groups) -> DataFrame:
         """Rows for `nearest_donors`: scaled over the whole matrix, then masked, with the hidden cells blanked."""
-        masked = self.mask_cells(scaled_matrix(matrix, pools, self.splits), pools)
+        return self.hide_scaled(scaled_matrix(matrix, pools, self.splits), pools)
+
+    def hide_scaled(self, rows: DataFrame, pools: Groups) -> DataFrame:
+        """As `hide`, for the result of `standardize`. Each pool may have its own number of segments."""
+        masked = self._mask(rows, pools)
         blanked = {name: F.expr(f"transform({name}, (v, i) -> if(i = hidden, NULL, v))") for name in ("z", "seconds")}
         return masked.withColumns(
             {
@@ -61,19 +61,37 @@ class Holdout:
             }
         )
 
-    def search(
-        self, hidden: DataFrame, pools: Groups, k: int, carry: Sequence[str] = (), slack: float = 0.0
-    ) -> DataFrame:
+    def search(self, hidden: DataFrame, pools: Groups, k: int, carry: Sequence[str] = ()) -> DataFrame:
         """One row per hidden cell of `hide`, with `split_name`, `n_rows`, `true_sec`, `scale_sec` and `donors`."""
-        cells = nearest_donors(hidden, pools, k, ["n_rows", "true_sec", "scale_sec", *carry], slack=slack)
-        return name_splits(cells, self.splits)
+        return name_splits(nearest_donors(hidden, pools, k, [*_ABOUT_CELL, *carry]), self.splits)
 
-    def cells(self, matrix: DataFrame, k: int, by: Sequence[str] = ("race_id",), slack: float = 0.0) -> DataFrame:
+    def cells(self, matrix: DataFrame, k: int, by: Sequence[str] = ("race_id",)) -> DataFrame:
         """Hide and search in every pool of `by`; with no keys, all of `matrix` is one pool."""
         matrix, by = pooled(matrix, by)
-        return per_group(matrix, by, lambda rows, pools: self.search(self.hide(rows, pools), pools, k, slack=slack))
+        return per_group(matrix, by, lambda rows, pools: self.search(self.hide(rows, pools), pools, k))
+
+    def course_cells(self, matrix: DataFrame, k: int, width: int) -> DataFrame:
+        """As `cells`, for a `course_matrix` of at most `width` segments. Every event of a race is a pool."""
+
+        def search(rows: DataFrame, events: Groups) -> DataFrame:
+            hidden = self.hide_scaled(standardize(rows, events, width), events)
+            return nearest_donors(hidden, events, k, [*_ABOUT_CELL, "labels"])
+
+        return per_group(matrix, EVENT_KEY, search).withColumn("split_name", F.get("labels", "position"))
+
+    def _mask(self, rows: DataFrame, pools: Groups) -> DataFrame:
+        complete = complete_cases(rows).withColumn("draw", entry_draw(self.seed, "row"))
+        quota = f"greatest({self.min_rows}, floor({float(self.fraction)!r}D * n_rows))"
+        drawn = pools.choose(complete, "draw", ENTRY_KEY, quota, "is_drawn")
+        cell = F.conv(F.substring(entry_draw(self.seed, "col"), 1, 15), 16, 10).cast("bigint") % F.size("seconds")
+        masked = drawn.withColumn("hidden", F.when(F.col("is_drawn"), cell.cast("int"))).drop("draw", "is_drawn")
+        return masked.withColumn("true_sec", F.get("seconds", "hidden"))
 
 
 def scaled_matrix(matrix: DataFrame, pools: Groups, splits: Sequence[str] = STUDY_SPLITS) -> DataFrame:
     """A split matrix with its segments as the array `seconds`, and the arrays of `standardize`."""
-    return standardize(matrix.withColumn("seconds", F.array(*segment_columns(splits))), pools, len(splits))
+    return standardize(_with_seconds(matrix, splits), pools, len(splits))
+
+
+def _with_seconds(matrix: DataFrame, splits: Sequence[str]) -> DataFrame:
+    return matrix.withColumn("seconds", F.array(*segment_columns(splits)))

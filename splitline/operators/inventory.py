@@ -38,7 +38,7 @@ def races_without_issues(races: DataFrame) -> DataFrame:
 
 
 def preview_records(contents: DataFrame, races: DataFrame, n: int = 3) -> DataFrame:
-    """The first `n` records of each kind in the first race that has any. Only that race's files are parsed."""
-    first_race = races.where("n_athletes + n_issues > 0").agg(F.min("race_id")).first()[0]
+    """The first `n` records of each kind in the first race by id. Only that race's files are parsed."""
+    first_race = races.agg(F.min("race_id")).first()[0]
     records = records_of(of_race(contents, first_race))
     return first_per_group(records, ["kind"], ISSUES.place, n).select("race_id", "kind", *ISSUES.place, "record_json")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.functions.json_values import to_variant
-from splitline.workspace import materialize, materialize_measured
+from splitline.workspace import materialize, materialize_measured, row_count
 
 LEVELS_PER_PASS = 8
 ITEMS_KEY = "[]"
@@ -33,7 +33,7 @@ def summarize_nodes(
 
     One pass walks `LEVELS_PER_PASS` levels without storing a node. Anything deeper gets further passes.
     """
-    frontier = records.select(*carry, F.lit("").alias("path"), to_variant(column).alias("node"))
+    frontier = _roots(records, carry, column)
     summaries = []
     while True:
         nodes = _walk(frontier, carry)
@@ -43,12 +43,18 @@ def summarize_nodes(
         if not measured["n_left"]:
             return reduce(DataFrame.unionByName, summaries, summary)
         summaries.append(summary.where("path IS NOT NULL"))
-        frontier = materialize(nodes.where("node IS NOT NULL").select(*carry, "path", "node"))
+        frontier = _frontier(nodes, carry)
 
 
 def json_paths(records: DataFrame, carry: Sequence[str], column: str = "record_json") -> DataFrame:
-    """One row per node, with its `path`, its `json_type` and, for a scalar, its `value_json`."""
-    nodes = summarize_nodes(records, carry, lambda every_node: every_node, column)
+    """One row per node, with its `path`, its `json_type` and, for a scalar, its `value_json`.
+
+    Only the containers that are too deep for a pass are stored, never the nodes.
+    """
+    passes = [_walk(_roots(records, carry, column), carry)]
+    while row_count(frontier := _frontier(passes[-1], carry)):
+        passes.append(_walk(frontier, carry))
+    nodes = reduce(DataFrame.unionByName, passes).where("node IS NULL")
     return nodes.selectExpr(*carry, "path", f"{type_names()} AS json_type", f"{value_json('value')} AS value_json")
 
 
@@ -71,6 +77,14 @@ def value_json(value: str) -> str:
                      ELSE {value} END"""
 
 
+def _roots(records: DataFrame, carry: Sequence[str], column: str) -> DataFrame:
+    return records.select(*carry, F.lit("").alias("path"), to_variant(column).alias("node"))
+
+
+def _frontier(nodes: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return materialize(nodes.where("node IS NOT NULL").select(*carry, "path", "node"))
+
+
 def _walk(frontier: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Open `LEVELS_PER_PASS` levels from `frontier` down. Rows that are still to be opened keep their `node`.
 

@@ -6,6 +6,7 @@ distances are measured; and `wanted`, the positions it needs an estimate for.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,25 +17,26 @@ from splitline.model import ENTRY_KEY
 from splitline.operators.groups import Groups, SmallGroups, per_group
 from splitline.operators.scaling import standardize
 from splitline.operators.tiles import DonorIndex, search_groups
-from splitline.workspace import materialize
+from splitline.workspace import materialize, row_count
 
 UNIFORM = "uniform"
 DISTANCE = "distance"
 WEIGHTINGS = (UNIFORM, DISTANCE)
 DEFAULT_K = 5
+MAX_APPROXIMATE_TILE_ROWS = 3000
 
 _ZERO_DISTANCE = 0.5 * 10.0**-DISTANCE_DECIMALS
 
 
 def nearest_donors(
-    rows: DataFrame, pools: Groups, k: int, carry: Sequence[str] = (), rescale: bool = True, slack: float = 0.0
+    rows: DataFrame, pools: Groups, k: int, carry: Sequence[str] = (), rescale: bool = True
 ) -> DataFrame:
     """One row per wanted cell: its pool, entry, `carry` columns, `position`, and up to `k` `donors` by rank.
 
     A donor is any row of the pool that knows the wanted position and shares another with the receiver.
     The distance is Euclidean over the C positions both know; with `rescale` its square is multiplied
     by P / C, as if all P were known (Dixon, 1979). Distances equal to nine decimals go by entry key.
-    The search is exact unless `slack` allows large pools an error, as in `DonorIndex.search`.
+    The search is exact.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -42,7 +44,18 @@ def nearest_donors(
     if isinstance(pools, SmallGroups):
         return search_groups(rows, pools.keys, k, carry, rescale)
     rows = materialize(rows.select(*carry, "z", "seconds", "wanted"))
-    return DonorIndex(rows, pools.keys, k, rescale).search(rows, carry, slack)
+    return DonorIndex(rows, pools.keys, k, rescale).search(rows, carry)
+
+
+def approximate_donors(rows: DataFrame, keys: Sequence[str], k: int, slack: float) -> DataFrame:
+    """As `nearest_donors`, but skipping tiles as `DonorIndex.search` does with `slack`, at any size.
+
+    The tiles decide which donors are missed, so their size follows from the rows alone and from no setting.
+    """
+    carry = list(dict.fromkeys([*keys, *ENTRY_KEY]))
+    rows = materialize(rows.select(*carry, "z", "seconds", "wanted"))
+    tile_rows = min(math.isqrt(row_count(rows)) + 1, MAX_APPROXIMATE_TILE_ROWS)
+    return DonorIndex(rows, keys, k, tile_rows=tile_rows).search(rows, carry, slack)
 
 
 def donor_mean(donors: str, weights: str) -> Column:

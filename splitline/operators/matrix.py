@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from splitline.functions.measures import reported, speed_consistency, speed_kmh
 from splitline.model import ENTRY_KEY, PASSING_KEY, ROAD_KINDS, STUDY_SPLITS
 from splitline.operators.cohort import complete_entries
-from splitline.operators.current import current_passings
+from splitline.operators.course import Courses
+from splitline.operators.current import current_passings, gather_entries
 from splitline.operators.people import attach_age
 from splitline.operators.segments import drop_null_segments, drop_start, with_segment_times
 
@@ -34,18 +35,26 @@ def segment_columns(splits: Sequence[str] = STUDY_SPLITS) -> list[str]:
     return column_names("seg_{}", splits)
 
 
-def timed_segments(passings: DataFrame) -> DataFrame:
-    """The known segments after the start, from raw passings."""
-    segments = with_segment_times(current_passings(passings, "net_time_ms", "distance_m"))
-    return drop_null_segments(drop_start(segments))
+def timed_segments(passings: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The known segments after the start, from raw passings, of the distinct entries in `cohort`, with its columns.
+
+    Other entries' passings are dropped before anything is put in order.
+    """
+    current = current_passings(gather_entries(passings), "net_time_ms", "distance_m")
+    return drop_null_segments(drop_start(with_segment_times(current.join(cohort, ENTRY_KEY))))
 
 
 def study_matrix(
     entries: DataFrame, passings: DataFrame, kinds: Sequence[str] = ROAD_KINDS, splits: Sequence[str] = STUDY_SPLITS
 ) -> DataFrame:
     """The split matrix of the complete entries of the given kinds, with their `event_std`."""
-    matrix = pivot_splits(timed_segments(passings), splits).join(complete_entries(entries, kinds), ENTRY_KEY)
-    return matrix.select(*ENTRY_KEY, "event_std", *segment_columns(splits))
+    return pivot_splits(timed_segments(passings, complete_entries(entries, kinds)), splits, [*ENTRY_KEY, "event_std"])
+
+
+def course_matrix(cohort: DataFrame, passings: DataFrame, courses: Courses) -> DataFrame:
+    """Each entry's segments as the array `seconds`, at the checkpoints `labels` that `courses` has for its event."""
+    folded = courses.fold(timed_segments(passings, cohort), seconds="max(if({here}, time_split_sec, NULL))")
+    return courses.lay_out(folded, "seconds").select(*ENTRY_KEY, "labels", "seconds")
 
 
 def pivot_splits(
@@ -74,9 +83,9 @@ def name_splits(cells: DataFrame, splits: Sequence[str] = STUDY_SPLITS) -> DataF
     return cells.withColumn("split_name", F.get(F.lit(list(splits)), "position"))
 
 
-def complete_cases(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that have a value in every one of `columns`."""
-    return rows.dropna(subset=list(columns))
+def complete_cases(rows: DataFrame, values: str = "seconds") -> DataFrame:
+    """The rows that have no gap in the array `values`."""
+    return rows.where(F.forall(values, lambda value: value.isNotNull()))
 
 
 def missingness_summary(

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from splitline.model import PASSING_KEY, PERSONAL_FIELDS
+from splitline.model import ENTRY_KEY, PASSING_KEY, PERSONAL_FIELDS
 from splitline.sources.keyed_table import KEPT
 
 COMPARED_TIMES = ("net_time_ms", "time_ms", "raw_time")
@@ -28,6 +28,13 @@ def merge_exported_passings(stored: DataFrame, exported: DataFrame) -> DataFrame
     return pairs.selectExpr("*", outcome).selectExpr(*PASSING_KEY, *merged, "outcome")
 
 
+def merge_exported_entries(stored: DataFrame, exported: DataFrame) -> DataFrame:
+    """An exported entry takes the place of the stored one as a whole."""
+    outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN '{KEPT}' ELSE 'replaced' END AS outcome"
+    pairs = _side_by_side(stored, exported.select(*stored.columns), ENTRY_KEY)
+    return pairs.selectExpr("*", "coalesce(new, old) AS entry").selectExpr(*ENTRY_KEY, "entry.*", outcome)
+
+
 def merge_exported_athletes(stored: DataFrame, exported: DataFrame) -> DataFrame:
     """An export newer than the stored row replaces each personal field that it has a value for."""
     outcome = f"""CASE WHEN old IS NULL THEN 'inserted'

@@ -58,9 +58,8 @@ def exported_passings(entries: DataFrame) -> DataFrame:
     return times.withColumns({**readings, "received_at": F.col("modified_at")}).drop("event", "reading")
 
 
-def athlete_tables(athlete_records: DataFrame) -> dict[str, DataFrame]:
-    """`athletes`, `entries` and `passings`. The same records always give the same rows, ids included."""
-    events = number_rows(exported_entries(athlete_records), ["race_id", "event_id", "athlete_id"], "entry_no")
+def entry_table(events: DataFrame) -> DataFrame:
+    """`exported_entries` as rows of the table `entries`."""
     entries = events.withColumns(
         {
             "event_std": json.string_at("event", "$.event_std"),
@@ -70,9 +69,17 @@ def athlete_tables(athlete_records: DataFrame) -> dict[str, DataFrame]:
             "max_consecutive_splits_missing": json.int_at("event", "$.maxConsecutiveSplitsMissing"),
         }
     )
-    passings = exported_passings(events).selectExpr("*", f"entry_no * {PASSING_IDS_PER_ENTRY} + time_pos AS passing_id")
+    return _conform(entries=entries)["entries"]
+
+
+def athlete_tables(athlete_records: DataFrame) -> dict[str, DataFrame]:
+    """`athletes`, `entries` and `passings`. The same records always give the same rows, ids included."""
+    events = number_rows(exported_entries(athlete_records), ["race_id", "event_id", "athlete_id"], "entry_no")
+    passing_id = f"""if(time_pos < {PASSING_IDS_PER_ENTRY}, entry_no * {PASSING_IDS_PER_ENTRY} + time_pos,
+                        raise_error('Too many checkpoints to number for athlete ' || athlete_id)) AS passing_id"""
+    passings = exported_passings(events).selectExpr("*", passing_id)
     athletes = newest_athletes(athlete_records).withColumnRenamed("modified_at", "loaded_at")
-    return _conform(athletes=athletes, entries=entries, passings=passings)
+    return _conform(athletes=athletes, passings=passings) | {"entries": entry_table(events)}
 
 
 def entry_changes(issue_records: DataFrame, columns: Sequence[str]) -> DataFrame:

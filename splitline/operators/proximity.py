@@ -17,13 +17,14 @@ from splitline.model import ENTRY_KEY, EVENT_KEY
 from splitline.operators.components import connected_components
 from splitline.operators.course import clock_micros, timed_positions
 from splitline.operators.groups import per_group
-from splitline.operators.joins import balanced_join
-from splitline.workspace import materialize
+from splitline.operators.joins import HotKeys, balanced_join
+from splitline.workspace import materialize, shuffle_partitions
 
 CELLS_PER_SQUARE_SIDE = 8
 
 # A total order of the patterns of reads, by their number first.
 _IS_SPARSER = "if(size(pattern) = size(other), pattern < other, size(pattern) < size(other))"
+_GAPS = "array_compact(zip_with(guest_clock, host_clock, (a, b) -> abs(a - b)))"
 
 
 def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared: int = 4) -> DataFrame:
@@ -35,24 +36,9 @@ def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared
     only so many patterns, whatever the size of the field.
     """
     reach = round(max_gap_sec * MICROS_PER_SECOND)
-    reads = timelines.select(*ENTRY_KEY, clock_micros().alias("clock"), timed_positions("raw_time").alias("pattern"))
-    reads = materialize(reads.where(f"size(pattern) >= {min_shared}"))
-    anchored = balanced_join(reads, _anchors(reads, min_shared, reach), [*EVENT_KEY, "pattern"])
-
-    def in_squares(role: str, margin: int) -> DataFrame:
-        points = anchored.selectExpr("*", f"explode({role}_anchors) AS anchor")
-        coordinates = [f"clock[anchor[{i}]]" for i in range(min_shared)]
-        return _in_grid(points, "anchor", coordinates, "width", margin).selectExpr(
-            "square", *EVENT_KEY, "anchor", f"athlete_id AS {role}", f"clock AS {role}_clock"
-        )
-
-    met = in_squares("guest", reach).join(in_squares("host", 0).hint("merge"), ["square", *EVENT_KEY, "anchor"])
-    compared = met.where("guest <> host").withColumns(
-        {
-            "gaps": F.expr("array_compact(zip_with(guest_clock, host_clock, (a, b) -> abs(a - b)))"),
-            "pattern": timed_positions("guest_clock"),
-            "other": timed_positions("host_clock"),
-        }
+    met = _meet(*_guests_and_hosts(materialize(_reads(timelines, min_shared)), min_shared, reach), "guest <> host")
+    compared = met.withColumns(
+        {"gaps": F.expr(_GAPS), "pattern": timed_positions("guest_clock"), "other": timed_positions("host_clock")}
     )
     is_their_meeting = f"anchor = {_anchor(min_shared)} AND if(pattern = other, guest < host, {_IS_SPARSER})"
     return compared.where(f"array_max(gaps) <= {reach} AND {is_their_meeting}").selectExpr(
@@ -64,6 +50,29 @@ def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared
     )
 
 
+def accompanied_entries(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared: int = 4) -> DataFrame:
+    """The entries that are in any of the `inseparable_pairs`, found without making the pairs.
+
+    Entries with the very same clock times accompany each other, and one of them stands for all in the search.
+    That ends, for each entry, at its first companion.
+    """
+    reach = round(max_gap_sec * MICROS_PER_SECOND)
+    same_times = [*EVENT_KEY, "clock"]
+    reads = materialize(_reads(timelines, min_shared))
+    figures = F.min("athlete_id").alias("athlete_id"), F.count("*").alias("n_entries")
+    distinct = materialize(reads.groupBy(*same_times, "pattern").agg(*figures))
+
+    guests, hosts = _guests_and_hosts(distinct, min_shared, reach)
+    is_companion = f"guest <> host AND array_max({_GAPS}) <= {reach}"
+    accompanied = (
+        distinct.where("n_entries > 1")
+        .select(*same_times)
+        .union(_meet(guests, hosts, is_companion, "left_semi").select(*EVENT_KEY, "guest_clock"))
+        .union(_meet(hosts, guests, is_companion, "left_semi").select(*EVENT_KEY, "host_clock"))
+    )
+    return balanced_join(reads, accompanied.distinct(), same_times, "left_semi").select(*ENTRY_KEY)
+
+
 def packs(timelines: DataFrame, max_gap_sec: float = 3.0, n_checkpoints: int = 3) -> DataFrame:
     """The entries that ran in a pack, with its lowest athlete id as `pack_id` and its `pack_size`.
 
@@ -79,6 +88,38 @@ def packs(timelines: DataFrame, max_gap_sec: float = 3.0, n_checkpoints: int = 3
     return named.select(*ENTRY_KEY, "pack_id", "pack_size")
 
 
+def _reads(timelines: DataFrame, min_shared: int) -> DataFrame:
+    reads = timelines.select(*ENTRY_KEY, clock_micros().alias("clock"), timed_positions("raw_time").alias("pattern"))
+    return reads.where(f"size(pattern) >= {min_shared}")
+
+
+def _guests_and_hosts(reads: DataFrame, min_shared: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """At each of its anchors, every entry in the squares within `reach`, and in its own square."""
+    anchored = balanced_join(reads, _anchors(reads, min_shared, reach), [*EVENT_KEY, "pattern"])
+
+    def in_squares(role: str, margin: int) -> DataFrame:
+        points = anchored.selectExpr("*", f"explode({role}_anchors) AS anchor")
+        coordinates = [f"clock[anchor[{i}]]" for i in range(min_shared)]
+        return _in_grid(points, "anchor", coordinates, "width", margin).selectExpr(
+            "square", *EVENT_KEY, "anchor", f"athlete_id AS {role}", f"clock AS {role}_clock"
+        )
+
+    return in_squares("guest", reach), in_squares("host", 0)
+
+
+def _meet(seekers: DataFrame, others: DataFrame, condition: str, how: str = "inner") -> DataFrame:
+    """Join those in one square. The seekers of a crowded one are dealt into lanes, each with all the others."""
+    crowded = HotKeys(seekers, ["square"])
+    place = F.struct("square", "_lane", *EVENT_KEY, "anchor")
+    seekers = crowded.deal(seekers).withColumn("place", place)
+    others = crowded.copy(others).withColumn("other_place", place).drop("square", "_lane", *EVENT_KEY, "anchor")
+    if crowded.found:
+        # Adaptive execution goes by the bytes that come in, and would put the lanes back in one task.
+        tasks = shuffle_partitions(seekers.sparkSession)
+        seekers, others = seekers.repartition(tasks, "place"), others.repartition(tasks, "other_place")
+    return seekers.join(others.hint("merge"), F.expr(f"place = other_place AND {condition}"), how)
+
+
 def _in_grid(points: DataFrame, space: str, coordinates: Sequence[str], width: str | int, margin: int = 0) -> DataFrame:
     """One row per point and `square` of the grid that lies within `margin` of it, named by a hash."""
     indices = [f"_index_{i}" for i in range(len(coordinates))]

@@ -7,10 +7,13 @@ the list of chips, and a corrected time leaves the rest of its reading as it was
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitline.kernels.patches import replay
+from splitline.model import GENERAL_RANKINGS
 from splitline.operators.groups import Groups, Running, first_per_group, per_group
 from splitline.operators.joins import balanced_join
 from splitline.sources.exports import ATHLETES, ISSUES
@@ -23,19 +26,25 @@ _ABOUT_ISSUE = ["issue_id", "issue_type", "event_id", "logged_at"]
 
 
 def document_versions(
-    athlete_records: DataFrame, issue_records: DataFrame, stretch: int = VERSIONS_PER_STRETCH
+    athlete_records: DataFrame,
+    issue_records: DataFrame,
+    general_labels: Sequence[str] = GENERAL_RANKINGS,
+    stretch: int = VERSIONS_PER_STRETCH,
 ) -> DataFrame:
     """One row per race, athlete and `version_no`: 0 for the exported document, then one for each issue by time.
 
     Identical copies of an issue count once. An athlete who has issues but no record in the race starts
     from a document with only the id. Histories are replayed in stretches of bounded length, side by
     side, so that a placeholder athlete with millions of issues doesn't fall to one task.
+
+    An issue's `outcome` is `applied`; `event_added` if it named an event that the document lacked; `unplaced`
+    if its changes to entries have no event to go to; or `no_data`.
     """
     known = athlete_records.select(*_OWNER, *ATHLETES.place, "record_json")
     exported = first_per_group(known, _OWNER, ATHLETES.place).where("athlete_id IS NOT NULL")
     bases = materialize(exported.selectExpr(*_OWNER, "record_json AS base_json"))
 
-    issues = _numbered(issue_records).selectExpr("*", f"(version_no - 1) div {stretch} AS stretch")
+    issues = materialize(_numbered(issue_records)).selectExpr("*", f"(version_no - 1) div {stretch} AS stretch")
     label = F.struct(*_OWNER, "version_no", *_ABOUT_ISSUE).alias("label")
     steps = F.sort_array(F.collect_list(F.struct("version_no", label, "record_json")))
     work = (
@@ -43,10 +52,10 @@ def document_versions(
         .join(_still_in_effect(issues, stretch), [*_OWNER, "stretch"], "left")
         .selectExpr("coalesce(base_json, to_json(named_struct('id', athlete_id))) AS base_json", "earlier", "issues")
     )
-    schema = issues.select(label, F.col("record_json").alias("document_json")).schema
-    replayed = work.mapInArrow(replay, schema).select("label.*", "document_json")
+    schema = f"{issues.select(label).schema.toDDL()}, outcome string, document_json string"
+    replayed = work.mapInArrow(lambda batches: replay(batches, general_labels), schema)
     originals = bases.selectExpr(*_OWNER, "0L AS version_no", "base_json AS document_json")
-    return replayed.unionByName(originals, allowMissingColumns=True)
+    return replayed.select("label.*", "outcome", "document_json").unionByName(originals, allowMissingColumns=True)
 
 
 def _numbered(issue_records: DataFrame) -> DataFrame:
@@ -68,7 +77,8 @@ def _numbered(issue_records: DataFrame) -> DataFrame:
 def _still_in_effect(issues: DataFrame, stretch: int) -> DataFrame:
     """For each stretch after the first, the `earlier` issues that lead to the document it starts from.
 
-    An issue overwrites all that an earlier one of the same shape set, so the last of each shape is enough.
+    An issue overwrites all that an earlier one of the same shape set, so the last of each shape is enough,
+    along with the first, which may have added an event that others then changed.
     """
     long_histories = issues.where(f"n_versions > {stretch}")
     last_of_shape = first_per_group(long_histories, [*_OWNER, "shape", "stretch"], [F.desc("version_no")])
@@ -77,8 +87,10 @@ def _still_in_effect(issues: DataFrame, stretch: int) -> DataFrame:
         [*_OWNER, "shape"],
         lambda rows, shapes: shapes.preceding(rows, [F.desc("stretch")], superseded_in=Running.min("stretch")),
     )
+    first_of_shape = first_per_group(long_histories, [*_OWNER, "shape"], ["version_no"])
     return (
-        superseded.selectExpr("*", f"coalesce(superseded_in, (n_versions - 1) div {stretch}) AS last_stretch")
+        superseded.unionByName(first_of_shape, allowMissingColumns=True)
+        .selectExpr("*", f"coalesce(superseded_in, (n_versions - 1) div {stretch}) AS last_stretch")
         .where("stretch < last_stretch")
         .withColumn("stretch", F.expr("explode(sequence(stretch + 1, last_stretch))"))
         .groupBy(*_OWNER, "stretch")

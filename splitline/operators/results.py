@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.model import ENTRY_KEY, EVENT_KEY, MAT_KEY, PASSING_KEY, ROAD_KINDS, STAGE, START
-from splitline.operators.cohort import finishers
+from splitline.operators.cohort import finishers, is_placeable
 from splitline.operators.current import distinct_entries
 from splitline.operators.groups import Groups, Running, per_group
 from splitline.operators.joins import salted_join
@@ -37,6 +39,30 @@ def event_results(entries: DataFrame, passings: DataFrame) -> DataFrame:
     )
 
 
+def final_results(entries: DataFrame, finish_times: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to distinct entries the `time_ms` of the first of `finish_times` that has one, named as `time_source`.
+
+    Finishers also get their places, overall and in the category, and their gap to the winner.
+    """
+
+    def place(rows: DataFrame, events: Groups) -> DataFrame:
+        rows = events.rank(events.totals(rows, winning_ms=F.min("finish_ms")), "finish_ms", "overall_rank")
+        return events.within("category").rank(rows, "finish_ms", "category_rank")
+
+    timed = entries
+    for source, times in finish_times.items():
+        offer = F.struct("time_ms", F.lit(source).alias("time_source")).alias(source)
+        timed = timed.join(times.where("time_ms IS NOT NULL").select(*ENTRY_KEY, offer), ENTRY_KEY, "left")
+    chosen = timed.withColumn("chosen", F.coalesce(*finish_times)).select(*entries.columns, "chosen.*")
+    finished = chosen.withColumn("finish_ms", F.when(is_placeable() & (F.col("time_ms") > 0), F.col("time_ms")))
+    return per_group(finished, EVENT_KEY, place).selectExpr(
+        *chosen.columns,
+        "int(overall_rank) AS overall_rank",
+        "if(category IS NULL, NULL, int(category_rank)) AS category_rank",
+        "finish_ms - winning_ms AS gap_ms",
+    )
+
+
 def places_on_course(timelines: DataFrame) -> DataFrame:
     """Each entry's place by net time at every checkpoint after the start, and the places gained since its last."""
     checkpoints = timelines.selectExpr("*", "posexplode(labels) AS (position, split_name)").selectExpr(

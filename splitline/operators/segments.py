@@ -38,6 +38,14 @@ def with_segment_times(passings: DataFrame, start: str = START) -> DataFrame:
     return first_split_flag(previous_passing(passings)).withColumn("time_split_sec", segment)
 
 
+def with_segment_durations(passings: DataFrame, start: str = START) -> DataFrame:
+    """As `with_segment_times`, for a duration `net_time`: adds `prev_split` and the duration `segment`."""
+    in_time, no_time = _in_time("net_time"), F.make_dt_interval()
+    left_at = F.when(F.row_number().over(in_time) == 1, no_time).otherwise(F.lag("net_time").over(in_time))
+    segment = F.when(F.col("split_name") == start, no_time).otherwise(F.col("net_time") - left_at)
+    return passings.withColumns({"prev_split": F.lag("split_name").over(in_time), "segment": segment})
+
+
 def drop_start(passings: DataFrame, start: str = START) -> DataFrame:
     """Remove the passings at the start. One without a label stays."""
     return passings.where(~F.col("split_name").eqNullSafe(start))
@@ -58,9 +66,9 @@ def below_zero(segments: DataFrame) -> DataFrame:
     )
 
 
-def _passing_order() -> list[Column]:
-    return [F.asc_nulls_last(column) for column in ("net_time_ms", "distance_m", "split_name")]
+def _passing_order(time: str = "net_time_ms") -> list[Column]:
+    return [F.asc_nulls_last(column) for column in (time, "distance_m", "split_name")]
 
 
-def _in_time() -> WindowSpec:
-    return Window.partitionBy(*ENTRY_KEY).orderBy(*_passing_order())
+def _in_time(time: str = "net_time_ms") -> WindowSpec:
+    return Window.partitionBy(*ENTRY_KEY).orderBy(*_passing_order(time))

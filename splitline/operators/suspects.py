@@ -13,7 +13,7 @@ from splitline.operators.cohort import finishers
 from splitline.operators.course import known_legs, timed_stretches
 from splitline.operators.groups import per_group
 from splitline.operators.joins import salted_join
-from splitline.operators.proximity import inseparable_pairs
+from splitline.operators.proximity import accompanied_entries
 from splitline.operators.results import dated_road_finishes, progression
 from splitline.workspace import materialize, run_together
 
@@ -41,7 +41,7 @@ def rank_suspects(entries: DataFrame, passings: DataFrame, athletes: DataFrame,
         [
             lambda: _skipping_signs(timelines),
             lambda: _sign(odd_paces(known_legs(timelines)).where("flag = 'fast'"), "fast_leg"),
-            lambda: _sign(_paired_entries(timelines), "carried_chip"),
+            lambda: _sign(accompanied_entries(timelines), "carried_chip"),
             lambda: _sign(_leaps(entries, passings, athletes), "leap_in_form"),
             lambda: _sign(category_conflicts(entries, athletes), "wrong_category"),
         ],
@@ -78,11 +78,6 @@ def _skipping_signs(timelines: DataFrame) -> DataFrame:
     return gaps.selectExpr(*ENTRY_KEY, f"explode({reasons}) AS reason")
 
 
-def _paired_entries(timelines: DataFrame) -> DataFrame:
-    either = "explode(array(athlete_a, athlete_b)) AS athlete_id"
-    return inseparable_pairs(timelines).selectExpr(either, *EVENT_KEY).distinct()
-
-
 def _leaps(entries: DataFrame, passings: DataFrame, athletes: DataFrame) -> DataFrame:
     """Finishes far better than the person's best before, under whichever of their ids that was run."""
     finishes = salted_join(dated_road_finishes(entries, passings), shared_identities(athletes), ["athlete_id"], "left")

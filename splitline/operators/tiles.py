@@ -49,13 +49,15 @@ class DonorIndex:
     """The tiles of `donors`, built once and searched any number of times.
 
     Donors are entries with the pool's `keys` and the arrays `z` and `seconds`. `k` and `rescale` are
-    as in `nearest_donors`.
+    as in `nearest_donors`. Tiles are planned at `tile_rows`, by default to suit the session's limit on groups.
     """
 
-    def __init__(self, donors: DataFrame, keys: Sequence[str], k: int, rescale: bool = True):
+    def __init__(
+        self, donors: DataFrame, keys: Sequence[str], k: int, rescale: bool = True, tile_rows: int | None = None
+    ):
         self._keys, self._k, self._rescale = list(keys), k, rescale
         self._tile_key = [*keys, "tile"]
-        self._planned_rows = max(group_row_limit(donors) // TILES_PER_GROUP_LIMIT, 2 * k)
+        self._planned_rows = max(tile_rows or group_row_limit(donors) // TILES_PER_GROUP_LIMIT, 2 * k)
         self._row_limit = self._planned_rows * TILE_OVERSHOOT
         self._levels: list[Lookup] = []
 

@@ -1,15 +1,17 @@
 """Applying the timekeepers' changes, and reporting on them.
 
-A job that applies changes keeps its own copy of the table in `out_dir`. The copy starts from the
-input on the first run; later runs with the same `out_dir` merge into it.
+A job that applies changes keeps its own copy of the table in `out_dir`. A later run with the same
+`out_dir` brings that copy in line with the input and the log as they then are, writing only what differs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitline.model import PASSING_KEY, PERSONAL_FIELDS
+from splitline.model import GENERAL_RANKINGS, PASSING_KEY, PERSONAL_FIELDS
 from splitline.operators import corrections, merges
 from splitline.operators.audits import audit_logs
 from splitline.operators.current import current_athletes, current_passings
@@ -17,7 +19,7 @@ from splitline.operators.joins import balanced_join
 from splitline.operators.replay import document_versions
 from splitline.sources import correction_logs
 from splitline.sources.exports import ATHLETES, ISSUES, typed_athletes, typed_issues
-from splitline.sources.keyed_table import KEPT, merge_into
+from splitline.sources.keyed_table import KEPT, mirror_into
 from splitline.sources.sinks import output_folder, write_table
 from splitline.sources.tables import read_table, read_tables
 from splitline.workspace import materialize
@@ -34,14 +36,14 @@ def apply_time_corrections(spark: SparkSession, data_dir: str, out_dir: str | No
     folder = output_folder(spark, data_dir, out_dir)
     vetted = materialize(corrections.vetted_times(issues, issue_times, entries, course_splits))
     write_table(vetted.where("fault IS NOT NULL"), folder, "unusable_times")
-    merged = _merge_times(folder, passings, corrections.winning_corrections(vetted))
+    merged = _merge_times(f"{folder}/corrected_passings", passings, corrections.winning_corrections(vetted))
     return merged.select(*PASSING_KEY, "old_time_ms", "time_ms", "issue_no", "outcome")
 
 
 def apply_csv_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the CSV logs, which name no event, wherever only one of the athlete's entries fits.
 
-    Keeps the table `corrected_passings`, and writes the unmatched and ambiguous ones as `unplaced_corrections`.
+    Keeps the table `csv_corrected_passings`, and writes the unmatched and ambiguous ones as `unplaced_corrections`.
     """
     entries, course_splits, passings = read_tables(spark, data_dir, "entries", "course_splits", "passings")
     folder = output_folder(spark, data_dir, out_dir)
@@ -53,7 +55,8 @@ def apply_csv_corrections(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     write_table(unplaced.drop("event_id"), folder, "unplaced_corrections")
     placed = located.where("event_id IS NOT NULL")
-    merged = _merge_times(folder, passings, placed.selectExpr(*PASSING_KEY, "new_time_ms", "bigint(NULL) AS issue_no"))
+    new_times = placed.selectExpr(*PASSING_KEY, "new_time_ms", "bigint(NULL) AS issue_no")
+    merged = _merge_times(f"{folder}/csv_corrected_passings", passings, new_times)
     changed = merged.where(F.col("outcome") != KEPT).select(*PASSING_KEY, "old_time_ms", "outcome")
     applied = placed.join(changed, PASSING_KEY)
     return applied.unionByName(unplaced, allowMissingColumns=True).select(
@@ -71,13 +74,8 @@ def apply_athlete_edits(spark: SparkSession, data_dir: str, out_dir: str | None
     edits = materialize(corrections.with_issue(issue_data, issues, "left"))
     known = athletes.select("athlete_id").distinct()
     write_table(balanced_join(edits, known, ["athlete_id"], "left_anti"), folder, "unplaced_edits")
-    merged = merge_into(
-        f"{folder}/edited_athletes",
-        ["athlete_id"],
-        current_athletes(athletes),
-        corrections.net_edits(edits),
-        merges.merge_athlete_edits,
-    )
+    edited = merges.merge_athlete_edits(current_athletes(athletes), corrections.net_edits(edits))
+    merged = mirror_into(f"{folder}/edited_athletes", ["athlete_id"], edited)
     return merged.select("athlete_id", *PERSONAL_FIELDS, "n_edits")
 
 
@@ -114,12 +112,18 @@ def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.workload(*read_tables(spark, data_dir, "issues", "issue_times", "passings"))
 
 
-def replay_issue_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each athlete's whole document in a race as exported, and as it stood after every issue."""
+def replay_issue_patches(
+    spark: SparkSession, data_dir: str, general_labels: Sequence[str] = GENERAL_RANKINGS
+) -> DataFrame:
+    """Rebuild each athlete's whole document in a race as exported, and as it stood after every issue.
+
+    An issue that names one of `general_labels` as its event changes all the athlete's events. Each
+    issue's `outcome` says whether all of it could be applied.
+    """
     athletes = typed_athletes(ATHLETES.records(ATHLETES.read(spark, data_dir)))
-    return document_versions(athletes, typed_issues(ISSUES.records(ISSUES.read(spark, data_dir))))
+    return document_versions(athletes, typed_issues(ISSUES.records(ISSUES.read(spark, data_dir))), general_labels)
 
 
-def _merge_times(folder: str, passings: DataFrame, new_times: DataFrame) -> DataFrame:
-    seed = merges.correctable(current_passings(passings))
-    return merge_into(f"{folder}/corrected_passings", PASSING_KEY, seed, new_times, merges.merge_corrected_times)
+def _merge_times(path: str, passings: DataFrame, new_times: DataFrame) -> DataFrame:
+    corrected = merges.merge_corrected_times(merges.correctable(current_passings(passings)), new_times)
+    return mirror_into(path, PASSING_KEY, corrected)

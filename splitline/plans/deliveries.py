@@ -15,8 +15,8 @@ from splitline.operators.audits import compare_copies
 from splitline.sources import correction_logs, storage
 from splitline.sources.exports import (
     ATHLETES,
-    CHUNK_KEY,
     ISSUES,
+    RECORDS_PER_CHUNK,
     in_chunks,
     of_race,
     parsed,
@@ -74,10 +74,13 @@ def export_tables(
 
 
 def export_split_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the times set by hand in the issue exports into `correction_files/<race_id>_splits.csv`."""
+    """Flatten the times set by hand in the issue exports into `correction_files/<race_id>_splits.csv`.
+
+    On a rerun, the log of a race that no longer has a readable export is emptied.
+    """
     contents = materialize(ISSUES.contents(ISSUES.read(spark, data_dir)))
     issues = typed_issues(in_chunks(records_of(contents)))
-    changes = normalize.entry_changes(issues, [*ISSUES.place, "chunk", "race_id", "issue_id", "athlete_id"])
+    changes = normalize.entry_changes(issues, [*ISSUES.place, "race_id", "issue_id", "athlete_id"])
     times = normalize.flatten_issue_splits(changes).where("time_ms IS NOT NULL")
     lines = times.withColumns(
         {
@@ -85,14 +88,15 @@ def export_split_corrections(spark: SparkSession, data_dir: str, out_dir: str |
             "issue_id": F.expr("nullif(issue_id, '')"),
             "athlete_id": F.expr("nullif(athlete_id, '')"),
             "event_name": F.lit(correction_logs.ANY_EVENT),
+            "part": F.expr(f"inner_pos div {RECORDS_PER_CHUNK}"),
         }
     )
     correction_logs.write_logs(
         lines,
         races=contents.where("is_good"),
         folder=f"{output_folder(spark, data_dir, out_dir)}/correction_files",
-        run=CHUNK_KEY,
-        order=["pos", "inner_pos", "event_pos", "split_name"],
+        run=["file_name", "pos", "part"],
+        order=["inner_pos", "event_pos", "split_name"],
     )
     return lines.select("race_id", *correction_logs.FIELDS)
 

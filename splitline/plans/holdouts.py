@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from splitline.model import PASSING_KEY
 from splitline.operators import evaluation
 from splitline.operators.evaluation import GRID_KS, SETTING
-from splitline.operators.groups import per_group
+from splitline.operators.groups import LargeGroups, per_group
 from splitline.operators.holdout import DEFAULT_FRACTION, DEFAULT_SEED, Holdout
-from splitline.operators.knn import DEFAULT_K, list_donors
+from splitline.operators.knn import DEFAULT_K, approximate_donors, list_donors, pooled
 from splitline.operators.matrix import name_splits
 from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_table
 from splitline.workspace import materialize
 
-APPROXIMATE_SLACK = 2.0
+APPROXIMATE_SLACK = 0.5
 
 
 def holdout_mask(
@@ -43,8 +43,9 @@ def approx_nearest_donors(
     Tiles that could bring only a slightly nearer donor are not searched. Distances are true, and none
     exceeds the exact one of its rank by more than a factor of 1 + `slack`.
     """
-    cells = Holdout().cells(read_matrix(spark, data_dir), k, by=(), slack=slack)
-    return list_donors(cells, *PASSING_KEY).drop("donor_sec")
+    matrix, pool = pooled(read_matrix(spark, data_dir), by=())
+    cells = approximate_donors(Holdout().hide(materialize(matrix), LargeGroups(pool)), pool, k, slack)
+    return list_donors(name_splits(cells), *PASSING_KEY).drop("donor_sec")
 
 
 def holdout_imputations(spark: SparkSession, data_dir: str) -> DataFrame:

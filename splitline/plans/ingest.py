@@ -2,11 +2,14 @@
 
 Each file is parsed once. Files that are not one JSON array never stop a job; they are written by
 name to a table called `bad_files`, or `bad_athlete_files` and `bad_issue_files` by the jobs that can
-share a folder.
+share a folder. The readers of records write those that have no clear fields, as with a repeated key, to
+`unparsed_athletes` and `unparsed_issues`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +29,12 @@ from splitline.sources.exports import (
     records_of,
     typed_athletes,
     typed_issues,
+    unparsed_records,
 )
 from splitline.sources.keyed_table import KeyedTable, merge_into
 from splitline.sources.schemas import SCHEMAS, ddl
 from splitline.sources.sinks import output_folder, write_parquet, write_table
-from splitline.sources.tables import read_table
+from splitline.sources.tables import read_table, read_tables
 from splitline.workspace import materialize
 
 ISSUE_IDENTITY = ["race_id", "issue_id", "athlete_id"]
@@ -56,7 +60,8 @@ def load_race_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def read_athlete_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read all athlete exports into one typed table, tagged by race and with each record's JSON."""
     contents = materialize(ATHLETES.contents(ATHLETES.read(spark, data_dir, required=True)))
-    write_table(bad_files(contents), output_folder(spark, data_dir, out_dir), "bad_athlete_files")
+    set_aside = {"bad_athlete_files": bad_files(contents), "unparsed_athletes": unparsed_records(contents)}
+    write_parquet(set_aside, output_folder(spark, data_dir, out_dir))
     return typed_athletes(records_of(contents)).select(
         *ATHLETES.place, "race_id", "athlete_id", *PERSONAL_FIELDS, "n_events", "record_json"
     )
@@ -65,7 +70,8 @@ def read_athlete_records(spark: SparkSession, data_dir: str, out_dir: str | None
 def read_issue_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read all issue exports into one typed table, tagged by race and with each record's JSON."""
     contents = materialize(ISSUES.contents(ISSUES.read(spark, data_dir, required=True)))
-    write_table(bad_files(contents), output_folder(spark, data_dir, out_dir), "bad_issue_files")
+    set_aside = {"bad_issue_files": bad_files(contents), "unparsed_issues": unparsed_records(contents)}
+    write_parquet(set_aside, output_folder(spark, data_dir, out_dir))
     return typed_issues(records_of(contents)).select(*ISSUES.place, "race_id", *ISSUE_FIELDS, "record_json")
 
 
@@ -125,7 +131,10 @@ def build_issue_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def upsert_passings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly exported races and re-exported times into the table `stored_passings`. Nothing is deleted."""
+    """Merge newly exported races and re-exported times into the table `stored_passings`. Nothing is deleted.
+
+    New passings get unused ids, and other jobs read the table if they are given `out_dir` as their data.
+    """
     records = typed_athletes(ATHLETES.records(ATHLETES.read(spark, data_dir)))
     merged = merge_into(
         f"{output_folder(spark, data_dir, out_dir)}/stored_passings",
@@ -133,6 +142,7 @@ def upsert_passings(spark: SparkSession, data_dir: str, out_dir: str | None = No
         current_passings(read_table(spark, data_dir, "passings")),
         normalize.exported_passings(normalize.exported_entries(records)),
         merges.merge_exported_passings,
+        id_column="passing_id",
     )
     return merged.select(*PASSING_KEY, *merges.COMPARED_TIMES, "outcome")
 
@@ -152,7 +162,8 @@ def upsert_athletes(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def append_new_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append to the table `issue_log` the exported issues that it doesn't hold yet, and return them.
 
-    One action can cover many athletes, so an issue is known by its race, id and athlete together.
+    One action can cover many athletes, so an issue is known by its race, id and athlete together. Its
+    number is one that no child table has either, so it adopts none of their orphans.
     Writes the records that have no id as `issues_without_id`.
     """
     folder = output_folder(spark, data_dir, out_dir)
@@ -169,7 +180,9 @@ def append_new_issues(spark: SparkSession, data_dir: str, out_dir: str | None =
         first_per_group(identified, ISSUE_IDENTITY, ISSUES.place), held, ISSUE_IDENTITY, "left_anti"
     )
 
-    last_number = stored.agg(F.max("issue_no")).first()[0] or 0
+    numbered = [stored, *read_tables(spark, data_dir, "issue_data", "issue_events", "issue_times")]
+    numbers = reduce(DataFrame.union, (table.select("issue_no") for table in numbered))
+    last_number = numbers.agg(F.max("issue_no")).first()[0] or 0
     appended = normalize.number_issues(unseen).withColumn("issue_no", F.col("issue_no") + last_number)
     log.commit(log.next_commit(), appended)
     return appended.select(*ISSUES.place, *ISSUE_IDENTITY, "issue_type", "event_id", "logged_at")

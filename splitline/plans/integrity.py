@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from splitline.operators import anomalies, proximity
+from splitline.operators import anomalies, incidents, proximity
 from splitline.operators.anomalies import FAST_PACE_SCORE, SLOW_PACE_SCORE
+from splitline.operators.cohort import filter_race
 from splitline.operators.course import Courses, known_legs
 from splitline.operators.suspects import rank_suspects
 from splitline.plans.inputs import read_timelines
+from splitline.sources.sinks import output_folder, read_sharded, write_sharded, write_table
 from splitline.sources.tables import read_table, read_tables
 
+WORKLIST_SCHEMA = """athlete_id string, race_id string, event_id string, check_name string, subject string,
+    n_answers bigint, issue_no bigint"""
+
 
 def out_of_order_passings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find checkpoint times that don't increase along the course."""
@@ -64,3 +70,29 @@ def cheating_suspect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     timelines = Courses(course_splits).timelines(entries, passings, ["net_time_ms", "raw_time"])
     return rank_suspects(entries, passings, athletes, timelines)
+
+
+def incident_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the checks of readings and registrations, and tell open findings from those that the log has answered.
+
+    Writes the list as `worklist`, from which `stored_worklist` fetches one race, and the open and answered
+    findings per race and check as `worklist_summary`.
+    """
+    entries, passings, course_splits, athletes = read_tables(
+        spark, data_dir, "entries", "passings", "course_splits", "athletes"
+    )
+    log = read_tables(spark, data_dir, "issues", "issue_data", "issue_events", "issue_times")
+    folder = output_folder(spark, data_dir, out_dir)
+    timelines = Courses(course_splits).timelines(entries, passings, entry_columns=["entry_status"])
+    listed = incidents.worklist(incidents.findings(timelines, entries, athletes), incidents.answers(*log))
+    write_sharded(listed, f"{folder}/worklist.parquet", "race_id", ["n_answers", "check_name"])
+
+    worklist = stored_worklist(spark, folder)
+    counts = ("count_if(n_answers = 0) AS n_open", "count_if(n_answers > 0) AS n_answered")
+    write_table(worklist.groupBy("race_id", "check_name").agg(*map(F.expr, counts)), folder, "worklist_summary")
+    return worklist
+
+
+def stored_worklist(spark: SparkSession, out_dir: str, race_id: str | None = None) -> DataFrame:
+    """The list that `incident_worklist` wrote to `out_dir`, for one race or for all."""
+    return filter_race(read_sharded(spark, f"{out_dir}/worklist.parquet", WORKLIST_SCHEMA, race_id), race_id)

@@ -16,8 +16,8 @@ from splitline.operators.json_profile import (
     render_profile,
 )
 from splitline.plans.inputs import read_export_contents
-from splitline.sources.exports import ATHLETES, CHUNK_KEY, ISSUES, in_chunks, records_of
-from splitline.sources.sinks import output_folder, write_table, write_text_files
+from splitline.sources.exports import ATHLETES, CHUNK_KEY, ISSUES, in_chunks, records_of, unparsed_records
+from splitline.sources.sinks import output_folder, replace_text_files, write_table
 from splitline.workspace import materialize, run_together
 
 # The name of a written profile, from its race and kind.
@@ -40,16 +40,18 @@ def structure_profile_export(
 ) -> DataFrame:
     """Merge each race's records of one kind into a nested document that shows their structure and values.
 
-    Writes each to `profiles/<race_id>_structure_<kind>.json`, and the table `races_without_issues`.
-    Issues are profiled only for races whose athletes could be loaded.
+    Writes each to `profiles/<race_id>_structure_<kind>.json`, and the tables `races_without_issues` and
+    `unparsed_records`. Issues are profiled only for races whose athletes could be loaded. On a rerun, a
+    profile that no longer exists is replaced by `null`.
     """
     folder = output_folder(spark, data_dir, out_dir)
-    contents = read_export_contents(spark, data_dir)
-    races, profile = run_together(
+    contents = materialize(read_export_contents(spark, data_dir))
+    races, profile, _ = run_together(
         spark,
         [
             lambda: materialize(inventory.list_races(inventory.pair_race_files(inventory.file_inventory(contents)))),
             lambda: json_profile(in_chunks(records_of(contents)), _PER_RACE, CHUNK_KEY, _IN_FILE, max_values),
+            lambda: write_table(unparsed_records(contents), folder, "unparsed_records"),
         ],
     )
     kinds = f"array_compact(array('{ATHLETES.kind}', if(n_issue_files > 0, '{ISSUES.kind}', NULL)))"
@@ -58,7 +60,7 @@ def structure_profile_export(
     documents = materialize(wanted.join(rendered, _PER_RACE, "left").fillna({"profile_json": "{}"}))
 
     named = documents.withColumn("file_name", F.format_string(PROFILE_FILE_NAME, *_PER_RACE))
-    write_text_files(named.withColumnRenamed("profile_json", "text"), f"{folder}/profiles")
+    replace_text_files(named.withColumnRenamed("profile_json", "text"), f"{folder}/profiles", blank="null")
     write_table(inventory.races_without_issues(races), folder, "races_without_issues")
     return documents
 

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from splitline.operators import results
-from splitline.operators.cohort import filter_race
+from splitline.model import FINISH
+from splitline.operators import corrections, results
+from splitline.operators.cohort import filter_race, finish_passings
 from splitline.plans.inputs import read_timelines
-from splitline.sources.sinks import output_folder, read_sharded, write_sharded
+from splitline.sources import correction_logs
+from splitline.sources.sinks import output_folder, read_sharded, write_parquet, write_sharded
 from splitline.sources.tables import read_tables
+from splitline.workspace import materialize
 
 RESULTS_SCHEMA = """athlete_id string, race_id string, event_id string, category string, time_ms bigint,
     net_time_ms bigint, overall_rank int, category_rank int, net_rank int, gap_ms bigint"""
+OFFICIAL_SCHEMA = """athlete_id string, race_id string, event_id string, category string, entry_status string,
+    team string, time_ms bigint, time_source string, overall_rank int, category_rank int, gap_ms bigint"""
+
+_PUBLISHED_FIELDS = ["category", "entry_status", "team"]
 
 
 def race_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,6 +38,45 @@ def stored_results(spark: SparkSession, out_dir: str, race_id: str | None = None
     return filter_race(read_sharded(spark, f"{out_dir}/results.parquet", RESULTS_SCHEMA, race_id), race_id)
 
 
+def official_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every event's final results, after the timekeepers' changes of times, statuses, categories and teams.
+
+    A finish time comes from the issue log, or else from a CSV log, or else from the chip. Writes the results as
+    `official_results_by_race`, which `stored_official_results` fetches, and sets aside what fits no entry as
+    `unplaced_edits`, `unusable_finish_times` and `unplaced_finish_corrections`.
+    """
+    entries, passings, course_splits, issues, issue_events, issue_times = read_tables(
+        spark, data_dir, "entries", "passings", "course_splits", "issues", "issue_events", "issue_times"
+    )
+    folder = output_folder(spark, data_dir, out_dir)
+    at_finish = F.col("split_name") == FINISH
+    lines = correction_logs.valid_lines(correction_logs.log_lines(correction_logs.read_logs(spark, data_dir)))
+    edits = materialize(corrections.placed_edits(issues, issue_events, entries, _PUBLISHED_FIELDS))
+    vetted = materialize(corrections.vetted_times(issues, issue_times.where(at_finish), entries, course_splits))
+    located = materialize(corrections.place_log_lines(lines.where(at_finish), entries, course_splits))
+    set_aside = {
+        "unplaced_edits": edits.where("size(event_ids) = 0").drop("event_ids"),
+        "unusable_finish_times": vetted.where("fault IS NOT NULL"),
+        "unplaced_finish_corrections": located.where("event_id IS NULL").drop("event_id"),
+    }
+    write_parquet(set_aside, folder)
+
+    finish_times = {
+        "issue": corrections.winning_corrections(vetted).withColumnRenamed("new_time_ms", "time_ms"),
+        "csv": located.withColumnRenamed("new_time_ms", "time_ms"),
+        "chip": finish_passings(passings, "time_ms"),
+    }
+    final = results.final_results(corrections.edited_entries(entries, edits, _PUBLISHED_FIELDS), finish_times)
+    write_sharded(final, f"{folder}/official_results_by_race.parquet", "race_id", ["event_id", "overall_rank"])
+    return stored_official_results(spark, folder)
+
+
+def stored_official_results(spark: SparkSession, out_dir: str, race_id: str | None = None) -> DataFrame:
+    """The results that `official_results` wrote to `out_dir`, for one race or for all."""
+    path = f"{out_dir}/official_results_by_race.parquet"
+    return filter_race(read_sharded(spark, path, OFFICIAL_SCHEMA, race_id), race_id)
+
+
 def checkpoint_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every runner's place at each checkpoint and the places gained since their last reading."""
     timelines, _ = read_timelines(spark, data_dir)

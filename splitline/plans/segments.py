@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 from splitline.functions.measures import reported
+from splitline.functions.times import duration_seconds, duration_text
 from splitline.model import ENTRY_KEY, HALF_MARATHON, PASSING_KEY, ROAD_KINDS, STUDY_SPLITS
 from splitline.operators.cohort import complete_entries, filter_race, join_entries, join_entries_by_event
-from splitline.operators.current import current_passings
+from splitline.operators.current import current_passings, gather_entries
 from splitline.operators.groups import per_group
 from splitline.operators.holdout import scaled_matrix
 from splitline.operators.matrix import (
@@ -20,10 +22,10 @@ from splitline.operators.matrix import (
     timed_segments,
     unpivot_splits,
 )
-from splitline.operators.segments import below_zero, with_segment_times
+from splitline.operators.segments import below_zero, with_segment_durations, with_segment_times
 from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_table
-from splitline.sources.tables import read_table, read_tables
+from splitline.sources.tables import SchemaError, read_table, read_tables
 
 
 def segment_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +34,7 @@ def segment_times(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Writes the passings with their segments as `segments`, and those below zero as `negative_segments`.
     """
     folder = output_folder(spark, data_dir, out_dir)
-    passings = current_passings(read_table(spark, data_dir, "passings"))
+    passings = current_passings(gather_entries(read_table(spark, data_dir, "passings")))
     segments = write_table(with_segment_times(passings), folder, "segments")
     write_table(below_zero(segments), folder, "negative_segments")
     return segments.selectExpr(
@@ -46,6 +48,26 @@ def segment_times(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def segments_from_durations(passings: DataFrame, out_dir: str) -> DataFrame:
+    """Give the segments of passings whose `net_time` is a duration, in seconds and as hours, minutes and seconds.
+
+    Writes them with their durations as `segments`, and those below zero as `negative_segments`.
+    """
+    if not any(f.name == "net_time" and isinstance(f.dataType, DayTimeIntervalType) for f in passings.schema):
+        raise SchemaError("The passings need a day-time interval called net_time")
+    current = current_passings(gather_entries(passings), "net_time", "distance_m")
+    net_time, segment = F.col("net_time"), F.col("segment")
+    figures = {
+        "net_time_sec": duration_seconds(net_time),
+        "time_split_sec": duration_seconds(segment),
+        "net_time_text": duration_text(net_time),
+        "segment_text": duration_text(segment),
+    }
+    segments = write_table(with_segment_durations(current).withColumns(figures), out_dir, "segments")
+    write_table(segments.where("time_split_sec < 0"), out_dir, "negative_segments")
+    return segments.select(*PASSING_KEY, "prev_split", *figures)
+
+
 def negative_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the passings whose segment is below zero."""
     passings = current_passings(read_table(spark, data_dir, "passings"), "net_time_ms", "distance_m")
@@ -58,7 +80,7 @@ def mean_segment_times(
 ) -> DataFrame:
     """Give each race's mean time per segment, over its complete entries of the given kinds."""
     entries, passings = (filter_race(table, race_id) for table in read_tables(spark, data_dir, "entries", "passings"))
-    segments = join_entries(timed_segments(passings), complete_entries(entries, kinds))
+    segments = timed_segments(passings, complete_entries(entries, kinds))
     return segments.groupBy("race_id", "split_name").agg(
         F.count("*").alias("n_entries"), F.avg("time_split_sec").alias("mean_sec")
     )

@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.functions.measures import abs_error, reported
-from splitline.model import HALF_MARATHON, PASSING_KEY, STUDY_SPLITS
+from splitline.model import EVENT_KEY, HALF_MARATHON, MAT_KEY, PASSING_KEY, ROAD_KINDS, STUDY_SPLITS
 from splitline.operators import evaluation
-from splitline.operators.cohort import filter_race
+from splitline.operators.cohort import complete_entries, filter_race
+from splitline.operators.course import Courses
 from splitline.operators.evaluation import GRID_KS, SETTING
 from splitline.operators.groups import Groups, per_group
 from splitline.operators.holdout import DEFAULT_FRACTION, DEFAULT_SEED, Holdout
 from splitline.operators.knn import DEFAULT_K
-from splitline.operators.matrix import missingness_summary, runner_features, study_matrix
+from splitline.operators.matrix import course_matrix, missingness_summary, runner_features, study_matrix
 from splitline.operators.people import attach_age_and_gender
 from splitline.operators.scaling import unstandardize
+from splitline.operators.segments import drop_start
 from splitline.plans.inputs import read_matrix
 from splitline.sources.sinks import output_folder, write_parquet
 from splitline.sources.tables import read_tables
 from splitline.workspace import materialize
 
+_CHART_UNITS = {"fixed": "minutes", "tuned": "seconds"}
+
 
 def imputation_study(
     spark: SparkSession,
@@ -93,6 +97,87 @@ def pooled_imputation_study(spark: SparkSession, data_dir: str, fraction: float
     return scores.select(*SETTING, "n_rows", "n_hidden", "mae_scaled", "mae_sec", "is_best")
 
 
+def pooled_imputation_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fraction: float = DEFAULT_FRACTION,
+    kinds: Sequence[str] = ROAD_KINDS,
+    splits: Sequence[str] = STUDY_SPLITS,
+) -> DataFrame:
+    """Impute each hidden segment in the pool of all races twice: with the `fixed` setting and with the `tuned` one.
+
+    Writes for both studies `errors`, the mean per split and overall; `examples`, also as durations;
+    `worst_errors`; and `calibration`, in minutes for the fixed study and in seconds for the tuned one.
+    """
+    study, pool = ["study"], ["pool"]
+    matrix = study_matrix(*read_tables(spark, data_dir, "entries", "passings"), kinds, splits)
+    cells = materialize(Holdout(fraction, splits=splits).cells(matrix, max(GRID_KS), by=()).where("n_rows >= 2"))
+    best = materialize(evaluation.best_params(evaluation.grid_scores(cells, pool)))
+    # The fixed study has no minimum, so it hides nothing if the fraction comes to less than a row.
+    fixed = evaluation.impute_hidden(cells.where(F.col("n_rows") * float(fraction) >= 1))
+    tuned = evaluation.impute_tuned(cells, best, pool)
+    both = fixed.withColumn("study", F.lit("fixed")).unionByName(tuned.withColumn("study", F.lit("tuned")))
+    errors = materialize(both.drop("donors"))
+
+    studies = best.select(F.explode(F.lit(list(_CHART_UNITS))).alias("study"), "n_rows")
+    charts = (evaluation.calibration(errors.where(F.col("study") == s), [u], study) for s, u in _CHART_UNITS.items())
+    reports = {
+        "errors": evaluation.mae_by_split(errors, studies, splits, study),
+        "examples": evaluation.sample_examples(errors, by=study),
+        "worst_errors": evaluation.worst_errors(errors, by=study),
+        "calibration": DataFrame.unionByName(*charts),
+    }
+    written = write_parquet(reports, output_folder(spark, data_dir, out_dir))
+
+    # None of these has more than five rows per study and split.
+    notes = [
+        written["errors"].selectExpr("study", "split_name", "mae_sec AS split_mae_sec"),
+        written["errors"].where(F.col("split_name") == evaluation.ALL_SPLITS).select("study", "mae_sec"),
+        written["worst_errors"].select("study", *PASSING_KEY, "error_rank"),
+        written["examples"].select("study", *PASSING_KEY, "example_no"),
+    ]
+    report = evaluation.as_reported(errors)
+    for note in notes:
+        report = report.join(F.broadcast(note), note.columns[:-1], "left")
+    values = ["true_sec", "imputed_sec", "abs_error_sec", "abs_error_scaled"]
+    return report.select("study", *PASSING_KEY, *SETTING, *values, *(note.columns[-1] for note in notes))
+
+
+def course_imputation_study(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fraction: float = DEFAULT_FRACTION,
+    kinds: Sequence[str] | None = None,
+    race_id: str | None = None,
+    splits: Sequence[str] | None = None,
+) -> DataFrame:
+    """Run the tuned study for every event on its own checkpoints, or on those of them that are among `splits`.
+
+    Writes `worst_errors`, the cells missed by most, and `calibration`, true against imputed seconds.
+    """
+    entries, passings, course_splits = read_tables(spark, data_dir, "entries", "passings", "course_splits")
+    checkpoints = drop_start(course_splits)
+    courses = Courses(checkpoints if splits is None else checkpoints.where(F.col("split_name").isin(*splits)))
+    cohort = complete_entries(filter_race(entries, race_id), kinds)
+    matrix = course_matrix(cohort, filter_race(passings, race_id), courses).where("size(labels) >= 2")
+
+    cells = materialize(Holdout(fraction).course_cells(matrix, max(GRID_KS), courses.max_checkpoints))
+    best = materialize(evaluation.best_params(evaluation.grid_scores(cells, [*EVENT_KEY, "labels"])))
+    errors = evaluation.impute_tuned(cells, best, EVENT_KEY)
+    reports = {
+        "worst_errors": evaluation.worst_errors(errors, by=EVENT_KEY),
+        "calibration": evaluation.calibration(errors, ["seconds"], EVENT_KEY),
+    }
+    write_parquet(reports, output_folder(spark, data_dir, out_dir))
+
+    winners = ("n_rows", "k AS best_k", "weights AS best_weights", "mae_sec AS pool_mae_sec")
+    lines = best.selectExpr(*EVENT_KEY, "explode(labels) AS split_name", *winners)
+    scored = lines.join(evaluation.mae(errors, MAT_KEY), MAT_KEY, "left").fillna({"n_hidden": 0})
+    return scored.select(*MAT_KEY, "n_rows", "best_k", "best_weights", "n_hidden", "mae_sec", "pool_mae_sec")
+
+
 def fresh_mask_validation(spark: SparkSession, data_dir: str, fresh_seed: int = DEFAULT_SEED + 1) -> DataFrame:
     """Score each race's best setting on a second hold-out, which had no part in choosing it."""
     rules = Holdout(), Holdout(seed=fresh_seed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from splitline.sources.files import read_files
 from splitline.sources.schemas import text_columns
-from splitline.sources.sinks import write_text_files
+from splitline.sources.sinks import replace_text_files
 
 # The log format: file ending, header line, and the event field of a log that doesn't name events.
 ENDING = "_splits.csv"
@@ -62,7 +62,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_logs(corrections: DataFrame, races: DataFrame, folder: str, run: Sequence[str], order: Sequence[str]) -> None:
-    """Write a log for each of `races`. One without `corrections` gets only the header.
+    """Write a log for each of `races`. One with no `corrections`, or from an earlier run, is left with its header.
 
     Lines are ordered by `run`, which must cut them into short runs, and then by `order`. The runs are
     sorted and formatted all over the cluster, so the task that writes a race's file only appends them.
@@ -73,4 +73,5 @@ def write_logs(corrections: DataFrame, races: DataFrame, folder: str, run: Seque
     headers = races.select("race_id", F.lit(f"{HEADER}\n").alias("text")).distinct()
     # A header has a null run, which sorts first.
     pieces = headers.unionByName(runs, allowMissingColumns=True)
-    write_text_files(pieces.withColumn("file_name", F.concat("race_id", F.lit(ENDING))), folder, ["run"])
+    named = pieces.withColumn("file_name", F.concat("race_id", F.lit(ENDING)))
+    replace_text_files(named, folder, f"{HEADER}\n", ["run"])

@@ -26,6 +26,7 @@ PERSONAL_TEXT_KEYS = {
 }
 ISSUE_FIELDS = ["issue_id", "issue_type", "athlete_id", "collection_name", "event_id", "logged_at", "priority"]
 RECORDS_PER_CHUNK = 200
+SHORT_INNER_ARRAY = 10
 CHUNK_KEY = ["file_name", "chunk"]
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -94,7 +95,11 @@ def of_race(rows: DataFrame, race_id: str | None) -> DataFrame:
 
 def in_chunks(records: DataFrame) -> DataFrame:
     """Deal records over the tasks in runs, numbered as `chunk`, so that costly work on a huge file is shared."""
-    chunked = records.selectExpr("*", f"pos div {RECORDS_PER_CHUNK} AS chunk")
+    chunk = f"string(pos div {RECORDS_PER_CHUNK})"
+    if "inner_pos" in records.columns:
+        # Short inner arrays share a chunk. The rest of a long one, as a bulk action makes, gets chunks of its own.
+        chunk = f"if(inner_pos < {SHORT_INNER_ARRAY}, {chunk}, pos || '/' || (inner_pos div {RECORDS_PER_CHUNK}))"
+    chunked = records.selectExpr("*", f"{chunk} AS chunk")
     return chunked.repartition(shuffle_partitions(records.sparkSession), *CHUNK_KEY)
 
 
@@ -107,6 +112,11 @@ def parsed(records: DataFrame) -> DataFrame:
     return records.withColumn("record", to_variant("record_json"))
 
 
+def unparsed_records(contents: DataFrame) -> DataFrame:
+    """The records from which no field can be read, because they repeat a key or are too large for a variant."""
+    return parsed(records_of(contents)).where("record IS NULL").drop("record")
+
+
 def typed_athletes(records: DataFrame) -> DataFrame:
     """Add the variant `record` and an athlete's own fields. A field of the wrong type is null."""
     texts = {column: text_at("record", f"$.{key}") for column, key in PERSONAL_TEXT_KEYS.items()}

@@ -7,7 +7,9 @@ The text is null for a file that is not UTF-8.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import uuid
+from collections.abc import Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from splitline.sources import storage
 from splitline.sources.sinks import write_text_files
 from splitline.sources.tables import read_table, spread_small, stream_reader, stream_table
+from splitline.workspace import run_together, shared_folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -33,18 +36,25 @@ def read_files(spark: SparkSession, data_dir: str, name: str, ending: str, requi
 
 
 def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
-    """The files directly in `folder`, empty ones included."""
-    return _as_text(_scan(spark.read, folder, ending)).unionByName(empty_files(spark, folder, ending))
+    """All the files directly in `folder`, empty and hidden ones included."""
+    files = _as_text(_scan(spark.read, folder, ending)).unionByName(empty_files(spark, folder, ending))
+    hidden = hidden_files(spark, folder, ending)
+    return files.unionByName(_read_by_copy(spark, hidden)) if hidden else files
 
 
 def empty_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
     """The files of no bytes. Spark lists them but reads no row from them, and they must be reported as bad."""
     scanned = _scan(spark.read, folder, ending)
-    names = pa.array([unquote(uri.rsplit("/", 1)[-1]) for uri in scanned.inputFiles()], pa.string())
-    unread = spark.createDataFrame(pa.table({"file_name": names})).join(_as_text(scanned), "file_name", "left_anti")
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
+    unread = storage.input_files(scanned).selectExpr(name).join(_as_text(scanned), "file_name", "left_anti")
     return unread.selectExpr("file_name", "timestamp(NULL) AS modified_at", "'' AS file_text")
 
 
+def hidden_files(spark: SparkSession, folder: str, ending: str) -> dict[str, int]:
+    """The files that Spark won't list because their names start with `_` or a dot, with their times of modification."""
+    return storage.modified_millis(spark, f"{storage.literal_glob(folder)}/[_.]*{ending}")
+
+
 def stream_files(
     spark: SparkSession, data_dir: str, name: str, ending: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -60,6 +70,17 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     write_text_files(files.selectExpr("file_name", "file_text AS text"), folder)
 
 
+def _read_by_copy(spark: SparkSession, hidden: Mapping[str, int]) -> DataFrame:
+    """Read `hidden_files` from numbered copies in the shared folder."""
+    folder = f"{shared_folder(spark)}/unhidden-{uuid.uuid4().hex}"
+    copies = [f"{number}.copy" for number in range(len(hidden))]
+    run_together(spark, (partial(storage.copy, spark, path, f"{folder}/{copy}") for path, copy in zip(hidden, copies)))
+    originals = spark.createDataFrame(pa.table({"file_name": copies, "path": [*hidden], "millis": [*hidden.values()]}))
+    return originals.join(read_folder(spark, folder, ".copy"), "file_name").selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "timestamp_millis(millis) AS modified_at", "file_text"
+    )
+
+
 def _scan(reader: DataFrameReader | DataStreamReader, folder: str, ending: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("pathGlobFilter", f"*{ending}")
     return reader.load(storage.literal_glob(folder))

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitline.operators.cohort import narrow_to_races_of
+from splitline.operators.groups import number_rows
 from splitline.operators.joins import null_safe_join, salted_join
 from splitline.sources import storage
 from splitline.sources.schemas import ddl
-from splitline.workspace import materialize
+from splitline.workspace import materialize, materialize_measured
 
 KEPT = "kept"
 COMMITS_BEFORE_COMPACTION = 20
@@ -64,10 +65,8 @@ class KeyedTable:
 
     def read_with_commit(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """As `read`, with the `_commit` that wrote each row."""
-        start, commits = self._generation()
-        parts = ["base"] if start else []
-        parts += [f"commit-{number}" for number in commits if before is None or number < before]
-        rows = self._scan([f"{self._path}/from-{start}/{part}" for part in parts])
+        parts = self._parts(before)
+        rows = self._scan(parts)
         if not parts:
             return rows.limit(0)
         if only is not None:
@@ -80,6 +79,17 @@ class KeyedTable:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
         return rows.where("NOT _withdrawn")
 
+    def highest(self, column: str) -> int | None:
+        """The greatest stored value of `column`. Rows that were replaced may count."""
+        parts = self._parts()
+        return self._scan(parts).agg(F.max(column)).first()[0] if parts else None
+
+    def _parts(self, before: int | None = None) -> list[str]:
+        start, commits = self._generation()
+        parts = ["base"] if start else []
+        parts += [f"commit-{number}" for number in commits if before is None or number < before]
+        return [f"{self._path}/from-{start}/{part}" for part in parts]
+
     def _generation(self) -> tuple[int, list[int]]:
         """The commit number at which the latest complete base was made, and the complete commits since."""
         start = max(self._numbers("from-*/base"), default=0)
@@ -118,18 +128,39 @@ def merge_into(
     seed: DataFrame,
     source: DataFrame,
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    id_column: str | None = None,
 ) -> DataFrame:
     """Merge `source` into the table at `path`, which starts as `seed`, and return the whole table.
 
     `resolve(target, source)` returns the rows of both, merged, each with an `outcome`. After the first
     merge it is given only the stored rows that `source` names; all others are reported as `KEPT`.
+    Rows that it leaves without a value in `id_column` are numbered on from the highest in use.
     """
     merged = resolve(seed, source)
-    table = KeyedTable(seed.sparkSession, path, ddl(dict(merged.dtypes)), key)
+    columns = dict(merged.dtypes)
+    table = KeyedTable(seed.sparkSession, path, ddl(columns), key)
     number = table.next_commit()
     if number:
         source = materialize(source)
         merged = resolve(table.read(only=source.select(*key)).select(*seed.columns), source)
+    if id_column:
+        merged, measured = materialize_measured(merged, highest=F.max(id_column))
+        highest = max(measured["highest"] or 0, table.highest(id_column) or 0)
+        numbered = number_rows(merged.where(F.isnull(id_column)), key, id_column)
+        merged = merged.dropna(subset=id_column).unionByName(numbered.withColumn(id_column, F.col(id_column) + highest))
     table.commit(number, merged)
     outcome = F.expr(f"if(_commit = {number}, outcome, '{KEPT}')")
-    return table.read_with_commit().withColumn("outcome", outcome).select(*merged.columns)
+    return table.read_with_commit().withColumn("outcome", outcome).select(*columns)
+
+
+def mirror_into(path: str, key: Sequence[str], rows: DataFrame) -> DataFrame:
+    """Bring the table at `path` to hold just `rows`, one per `key`, and return it. Only what differs is written."""
+    table = KeyedTable(rows.sparkSession, path, ddl(dict(rows.dtypes)), key)
+    number = table.next_commit()
+    if number == 0:
+        table.commit(number, rows)
+        return table.read()
+    old, new = (side.select(*key, F.struct("*").alias(name)) for name, side in (("old", table.read()), ("new", rows)))
+    changes = materialize(old.join(new, list(key), "full").where("old IS DISTINCT FROM new").drop("old"))
+    table.commit(number, changes.where("new IS NOT NULL").select("new.*"), replacing=changes.where("new IS NULL"))
+    return table.read()

@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitline.kernels.text_files import write_files
+from splitline.kernels.text_files import open_folder, write_files
 from splitline.sources import storage
-from splitline.workspace import run_together, shared_folder
+from splitline.workspace import materialize, run_together, shared_folder
 
 
 def output_folder(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
@@ -66,10 +66,29 @@ def read_sharded(
 def write_text_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write one UTF-8 file per `file_name`, made of its rows' `text` in `order`. Tasks stream the files."""
     target = storage.qualified(pieces.sparkSession, folder)
+    open_folder(target)
     by_file = pieces.repartition("file_name").sortWithinPartitions("file_name", *order).select("file_name", "text")
     by_file.mapInArrow(lambda batches: write_files(batches, target), "file_name string").count()
 
 
+def replace_text_files(pieces: DataFrame, folder: str, blank: str, order: Sequence[str] = ()) -> None:
+    """As `write_text_files`, and the files of earlier runs that `pieces` doesn't name get the text `blank`.
+
+    No file is removed. Names are noted in `<folder>_names.parquet` before their files are written, so that
+    other files in the folder are left alone.
+    """
+    spark, record = pieces.sparkSession, f"{folder}_names.parquet"
+    open_folder(storage.qualified(spark, folder))
+    pieces = materialize(pieces)
+    names = pieces.select("file_name").distinct()
+    if storage.exists(spark, record):
+        earlier = spark.read.schema("file_name string").parquet(storage.literal_glob(record))
+        stale = materialize(earlier.subtract(names)).withColumn("text", F.lit(blank))
+        pieces, names = pieces.unionByName(stale, allowMissingColumns=True), names.subtract(earlier)
+    names.write.mode("append").parquet(record)
+    write_text_files(pieces, folder, order)
+
+
 def _shard_name(key: Column, n_shards: Column) -> Column:
     """Like `3-of-8`, so that a reader can tell from the names alone which shard to open."""
     return F.format_string("%d-of-%d", F.pmod(F.xxhash64(key), n_shards), n_shards)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,6 +18,27 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def modified_millis(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The files that match a glob pattern, each with its time of modification."""
+    file_system, location = _resolve(spark, pattern)
+    found = (status for status in file_system.globStatus(location) or () if status.isFile())
+    return {status.getPath().toString(): status.getModificationTime() for status in found}
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that must not exist yet."""
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*_resolve(spark, source), *_resolve(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for `scan`. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all the files below a folder."""
     file_system, location = _resolve(spark, path)

@@ -9,13 +9,16 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from splitline.model import ENTRY_KEY, PASSING_KEY
 from splitline.sources import storage
+from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import SCHEMAS, WORKING_TABLES, ddl
 from splitline.workspace import run_together
 
 MIN_TASK_BYTES = 128 << 10
 MAX_TASK_BYTES = 4 << 20
 BATCH_BYTES_PER_CORE = 256 << 20
+STORED_KEYS = {"entries": ENTRY_KEY, "passings": PASSING_KEY}
 
 
 class SchemaError(ValueError):
@@ -23,7 +26,13 @@ class SchemaError(ValueError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one table. Columns beyond the declared ones are kept."""
+    """Open one table. Columns beyond the declared ones are kept.
+
+    A folder that lacks it may hold `stored_<name>` in its place, as the jobs that merge exports keep it.
+    """
+    plain, stored = f"{data_dir}/{name}.parquet", f"{data_dir}/stored_{name}"
+    if name in STORED_KEYS and not storage.exists(spark, plain) and storage.exists(spark, stored):
+        return KeyedTable(spark, stored, ddl(SCHEMAS[name]), STORED_KEYS[name]).read()
     path = _table_path(spark, data_dir, name)
     table = spark.read.parquet(storage.literal_glob(path))
     found = dict(table.dtypes)

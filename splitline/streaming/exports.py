@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from splitline.sources.exports import (
     records_of,
     typed_issues,
 )
-from splitline.sources.files import empty_files
+from splitline.sources.files import empty_files, hidden_files
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import SCHEMAS, ddl
 from splitline.streaming.live import LiveJob
@@ -51,12 +52,14 @@ class ExportWatcher(LiveJob):
         )
 
     def unreadable_files(self) -> DataFrame:
-        """The names of the bad files so far, with those of a watched folder's empty ones, which reach no batch."""
+        """The names of the bad files so far, with a watched folder's empty and hidden ones, which reach no batch."""
         rejected = self._rejected.read()
         folder = f"{self.data_dir}/{self.export.file_set}"
         if not storage.exists(self.spark, folder):
             return rejected
-        return rejected.unionByName(empty_files(self.spark, folder, self.export.ending).select("file_name"))
+        names = [path.rsplit("/", 1)[-1] for path in hidden_files(self.spark, folder, self.export.ending)]
+        hidden = self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+        return rejected.union(hidden).union(empty_files(self.spark, folder, self.export.ending).select("file_name"))
 
     @property
     def _rejected(self) -> KeyedTable:

@@ -10,7 +10,7 @@ from splitline.model import CHECKPOINT_KEY, DISQUALIFIED, ENTRY_KEY, MAT_KEY, PA
 from splitline.operators.cohort import with_placement_fault
 from splitline.operators.current import current_passings, distinct_entries
 from splitline.operators.groups import first_per_group
-from splitline.operators.joins import salted_join
+from splitline.operators.joins import Lookup, salted_join
 from splitline.operators.segments import with_segment_times
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import SCHEMAS, ddl, text_columns
@@ -115,7 +115,8 @@ class LiveFlow(LiveJob):
 class LiveLeaderboard(LiveJob):
     """The leaders by gun time at every checkpoint.
 
-    All current times are kept, not only the leaders', since a revision can make room for anyone.
+    A batch is merged with the stored leaders. All current times are kept too, since a leader's revision can
+    make room for anyone; only then is that mat's whole field read.
     """
 
     name = "leaderboard"
@@ -134,11 +135,17 @@ class LiveLeaderboard(LiveJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         competing = distinct_entries(self.entries_for(batch).where(~F.col("entry_status").eqNullSafe(DISQUALIFIED)))
         on_course = salted_join(batch, self.course_splits.select(*CHECKPOINT_KEY), CHECKPOINT_KEY, "left_semi")
-        self.times.commit(number, on_course.join(competing, ENTRY_KEY, "left_semi"))
-
-        mats = batch.select(*MAT_KEY)
-        contenders = self.times.read(only=mats).where("time_ms > 0")
-        leaders = first_per_group(contenders, MAT_KEY, ["time_ms", "athlete_id"], BOARD_SIZE, "place")
+        arrived = materialize(on_course.join(competing, ENTRY_KEY, "left_semi"))
+        self.times.commit(number, arrived)
+
+        mats = arrived.select(*MAT_KEY)
+        standing = materialize(self.boards.read(before=number, only=mats).drop("place"))
+        contenders = standing.unionByName(arrived)
+        shaken = Lookup(standing.join(arrived, PASSING_KEY, "left_semi").select(*MAT_KEY).distinct(), MAT_KEY)
+        if not shaken.is_empty:
+            contenders = shaken.onto(contenders, "left_anti").unionByName(self.times.read(only=shaken.table))
+        order = ["time_ms", "athlete_id"]
+        leaders = first_per_group(contenders.where("time_ms > 0"), MAT_KEY, order, BOARD_SIZE, "place")
         self.boards.commit(number, leaders, replacing=mats)
 
     def result(self) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from splitline.model import PASSING_KEY, TIME_ISSUE
 from splitline.operators.corrections import LOG_ORDER, time_attempts
-from splitline.operators.sessions import activity_sessions
+from splitline.operators.joins import salted_join
+from splitline.operators.sessions import MAX_PAUSE_SEC, activity_sessions
 from splitline.sources.keyed_table import KeyedTable
 from splitline.sources.schemas import text_columns
 from splitline.streaming.live import LiveJob
+from splitline.workspace import materialize_measured
 
 
 class LiveCorrectedTimes(LiveJob):
@@ -56,7 +58,7 @@ class LiveCorrectedTimes(LiveJob):
 
 
 class LiveSessions(LiveJob):
-    """Bursts of activity per race. A late issue can join two of them, so a batch redoes those of its races."""
+    """Bursts of activity per race. A late issue can join two of them, so a batch redoes those in its reach."""
 
     name = "sessions"
     output_mode = "append"
@@ -77,9 +79,25 @@ class LiveSessions(LiveJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        earlier = self.issues.read(before=number, only=batch.select("race_id"))
+        pause = f"INTERVAL {MAX_PAUSE_SEC} SECONDS"
+        bounds = (f"min(logged_at) - {pause} AS reach_from", f"max(logged_at) + {pause} AS reach_to")
+        reach = batch.groupBy("race_id").agg(*map(F.expr, bounds))
+        stored = salted_join(self.sessions.read(before=number, only=batch.select("race_id")), reach, ["race_id"])
+        is_reached = F.expr("last_at >= reach_from AND first_at <= reach_to")
+        stored, found = materialize_measured(stored, since=F.min(F.when(is_reached, F.unix_micros("first_at"))))
+
+        issues = batch
+        if found["since"] is not None:
+            ends = F.min("first_at").alias("since"), F.max("last_at").alias("until")
+            reopened = stored.where(is_reached).groupBy("race_id").agg(*ends)
+            earlier = self.issues.read(before=number, only=reopened.select("race_id"))
+            # The constant lets the scan skip the older commits.
+            recent = earlier.where(F.col("logged_at") >= F.timestamp_micros(F.lit(found["since"])))
+            within = salted_join(recent, reopened, ["race_id"]).where("logged_at BETWEEN since AND until")
+            issues = batch.unionByName(within.select(*batch.columns))
         self.issues.commit(number, batch)
-        self.sessions.commit(number, activity_sessions(batch.unionByName(earlier)))
+        untouched = stored.where(~is_reached).drop("reach_from", "reach_to")
+        self.sessions.commit(number, activity_sessions(issues).unionByName(untouched))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

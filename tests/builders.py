@@ -103,6 +103,29 @@ def race(
     }
 
 
+def races(*events: tuple[Mapping, Mapping[str, Sequence[float | None]]]) -> dict[str, list[dict]]:
+    """The tables of several events, each a `race` of its runners with some values, such as `race_id`, changed."""
+    tables = {"course_splits": race({})["course_splits"], "entries": [], "passings": []}
+    for (changed, runners), name in itertools.product(events, ("entries", "passings")):
+        tables[name] += [row | changed for row in race(runners)[name]]
+    return tables | {"passings": [row | {"passing_id": i} for i, row in enumerate(tables["passings"], 1)]}
+
+
+def finish(seconds: float | None) -> list[float | None]:
+    """The times of a runner who was read only at the finish."""
+    return [None] * (len(HALF_COURSE) - 1) + [seconds]
+
+
+def logged(*changes: tuple[str, Mapping]) -> dict[str, list[dict]]:
+    """The four issue tables for changes numbered from 1, each a child table's name and the values of both rows."""
+    tables = {"issues": [], "issue_data": [], "issue_events": [], "issue_times": []}
+    for number, (child, values) in enumerate(changes, 1):
+        row = {"issue_no": number, "athlete_id": "a", "race_id": "r", "event_id": "half", "event_pos": 0, **values}
+        tables["issues"].append(row)
+        tables[child].append(row)
+    return tables
+
+
 def roughened(data_dir: str, seed: int = 1) -> dict[str, list[dict]]:
     """The tables of `data_dir` with nulls strewn in, many tied times, repeated rows, and shuffled."""
     rng = random.Random(seed)

@@ -157,7 +157,15 @@ def test_new_issues_are_appended_once_under_unused_numbers(spark, tmp_path):
     assert n_new > 0
     assert ingest.append_new_issues(spark, data, str(tmp_path)).count() == 0
     stored = [number for (number,) in rows_of(ingest.issue_log(spark, str(tmp_path)).read(), "issue_no")]
-    assert sorted(stored) == sorted(numbers) + [max(numbers) + i + 1 for i in range(n_new)]
+    children = [row["issue_no"] for name in ("data", "events", "times") for row in read_rows(data, f"issue_{name}")]
+    assert sorted(stored) == sorted(numbers) + [max(numbers + children) + i + 1 for i in range(n_new)]
+
+
+def test_an_appended_issue_adopts_no_orphaned_child_row(spark, tmp_path):
+    exported = files({"r.issues.json": [{"id": "new"}]})
+    data = write_tables(tmp_path / "data", issue_data=[{"issue_no": 1}], issue_files=exported)
+    ingest.append_new_issues(spark, data, str(tmp_path / "out"))
+    assert rows_of(ingest.issue_log(spark, str(tmp_path / "out")).read(), "issue_no") == [(2,)]
 
 
 def test_one_races_results_are_fetched_from_one_shard(spark, tmp_path):
@@ -215,6 +223,27 @@ def test_a_document_is_replayed_issue_by_issue(spark, tmp_path):
     }
 
 
+def test_a_change_to_an_absent_event_adds_it_and_one_with_no_event_to_go_to_is_flagged(spark, tmp_path):
+    times = {"times": {"5K": {"time": 9}}}
+    named = [("unexported", "General Ranking"), ("unexported", "half"), ("unexported", "General Ranking"), (7, "mile")]
+    issues = [{"id": i, "athlete_id": a, "event": e, "data": {"events": [times]}} for i, (a, e) in enumerate(named)]
+    data = write_tables(
+        tmp_path,
+        athlete_files=files({"r.athletes.json": [{"id": 7, "events": [{"event": "half"}]}]}),
+        issue_files=files({"r.issues.json": [*issues, {"athlete_id": "silent", "data": 3}]}),
+    )
+    replayed = corrections.replay_issue_patches(spark, data)
+    versions = rows_of(replayed, "athlete_id", "version_no", "outcome", "document_json")
+    assert [(*row[:3], json.loads(row[3]).get("events")) for row in versions] == [
+        ("7", 0, None, [{"event": "half"}]),
+        ("7", 1, "event_added", [{"event": "half"}, {"event": "mile", **times}]),
+        ("silent", 1, "no_data", None),
+        ("unexported", 1, "unplaced", None),
+        ("unexported", 2, "event_added", [{"event": "half", **times}]),
+        ("unexported", 3, "applied", [{"event": "half", **times}]),
+    ]
+
+
 def test_replaying_in_stretches_gives_what_one_pass_gives(spark, tmp_path):
     rng = random.Random(9)
 
@@ -228,7 +257,7 @@ def test_replaying_in_stretches_gives_what_one_pass_gives(spark, tmp_path):
         {
             "id": i,
             "athlete_id": "0",
-            "event": rng.choice(["1", 1, "2", "general"]),
+            "event": rng.choice(["1", 1, "2", "general", f"added {i // 100}"]),
             "data": {**change(), "events": [change(), change()]},
         }
         for i in range(300)

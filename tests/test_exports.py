@@ -10,6 +10,7 @@ import pytest
 
 from splitline.catalog import jobs
 from splitline.plans import audits, deliveries, ingest, segments
+from splitline.sources.exports import ISSUES, RECORDS_PER_CHUNK, in_chunks
 from splitline.sources.files import unpack_files
 from splitline.sources.tables import read_table
 from splitline.specs import spec_sql
@@ -33,11 +34,13 @@ ATHLETE_FILES = {
     ],
     "hill run 100%.v2.athletes.json": json.dumps([{"id": "45", "name": "Zoë"}], indent=2, ensure_ascii=False),
     "nobody.athletes.json": " [ ] ",
+    "_x.athletes.json": [{"id": "hidden"}],
     "copy.athletes.json.bak": [{"id": "ignored"}],
     "upper.ATHLETES.json": [{"id": "ignored"}],
 }
 BAD_TEXTS = ["", '[{"id":1},{"id"', '{"error":"x"}', "null", '[{"id":1}] x', '[{"id":1}]]', "[1],[2]", "[{'id':1}]"]
 BAD_FILES = {f"bad{i}.athletes.json": text for i, text in enumerate(BAD_TEXTS)}
+BAD_FILES |= {"_empty.athletes.json": "", "a+b é.athletes.json": ""}
 CHANGES = [None, {"times": {'a "b", c ': {"time": -5}, "5K": {"time": "7"}, "10K": 3}, "chip": [], "auto_chip": 1}, {}]
 ISSUE_FILES = {
     "hill run 100%.issues.json": [
@@ -80,7 +83,7 @@ def odd_folders(spark, odd_exports, tmp_path_factory):
         unpack_files(read_table(spark, odd_exports, name), str(folder / name))
     for path in folder.glob("*/*"):
         os.utime(path, (GUN.timestamp(), GUN.timestamp()))
-    for name in ("athletes", "issues"):
+    for name in ("athletes", "issues", "issue_data", "issue_events", "issue_times"):
         write_rows(folder / f"{name}.parquet", name, [])
     return str(folder)
 
@@ -118,6 +121,30 @@ def test_loading_reports_bad_files_unpaired_races_and_first_records(spark, tmp_p
     assert preview == ['{"id":0}', '{"id":1}', '{"id":2}', "{}"]
 
 
+def test_the_preview_is_of_the_first_race_even_if_that_has_no_records(spark, tmp_path):
+    data = write_tables(tmp_path / "data", athlete_files=files({"a.athletes.json": [], "b.athletes.json": [{"id": 1}]}))
+    ingest.load_race_files(spark, data, str(tmp_path / "out"))
+    assert read_rows(tmp_path / "out", "preview") == []
+
+
+def test_a_record_that_repeats_a_key_is_reported(spark, tmp_path):
+    data = write_tables(tmp_path / "data", athlete_files=files({"a.athletes.json": '[{"id":1},{"id":2,"id":3}]'}))
+    assert ingest.read_athlete_records(spark, data, str(tmp_path / "out")).count() == 2
+    assert [row["pos"] for row in read_rows(tmp_path / "out", "unparsed_athletes")] == [1]
+
+
+def test_a_bulk_action_is_cut_into_chunks(spark, tmp_path):
+    data = write_tables(tmp_path, issue_files=files({"a.issues.json": [{}, [{}] * 20_000, {}]}))
+    sizes = [n for _, n in in_chunks(ISSUES.records(ISSUES.read(spark, data))).groupBy("chunk").count().collect()]
+    assert sum(sizes) == 20_002 and max(sizes) == RECORDS_PER_CHUNK
+
+
+def test_named_files_are_refused_at_once_on_a_store_that_only_spark_can_reach(spark, odd_exports, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./out", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="PyArrow, which can't open"):
+        unpack_files(read_table(spark, odd_exports, "issue_files"), "viewfs://test/out/files")
+
+
 def test_a_file_that_is_not_utf8_is_bad(spark, tmp_path):
     (tmp_path / "athlete_files").mkdir()
     (tmp_path / "athlete_files" / "r.athletes.json").write_bytes('[{"name":"Peña"}]'.encode("latin-1"))
@@ -127,7 +154,7 @@ def test_a_file_that_is_not_utf8_is_bad(spark, tmp_path):
 
 def test_normalising_keeps_idle_entries_and_sets_aside_what_it_cannot_use(spark, odd_exports, tmp_path):
     ingest.build_athlete_tables(spark, odd_exports, str(tmp_path))
-    assert sorted(row["athlete_id"] for row in read_rows(tmp_path, "athletes")) == ["045", "45", "idle"]
+    assert sorted(row["athlete_id"] for row in read_rows(tmp_path, "athletes")) == ["045", "45", "hidden", "idle"]
     assert {row["athlete_id"]: row["chips"] for row in read_rows(tmp_path, "entries")} == {
         "045": None, "idle": ["1", "02"]
     }

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from splitline.operators.components import connected_components
 from splitline.plans import integrity
@@ -83,3 +84,17 @@ def test_suspects_are_ranked_by_the_weight_of_their_signs(spark, tmp_path):
         (5, "unread", "skipped_checkpoint"),
         *((6, f"honest{i}", "") for i in range(5)),
     ]
+
+
+def test_a_field_with_identical_times_is_ranked_without_its_pairs(spark, tmp_path):
+    runners = {f"a{i}": [0, 1500, 3000, 4500, 6000, 6330] for i in range(20_000)}
+    runners |= {"close": [1, 1501, 3001, 4501, 6001, 6331], "apart": [0, 1500, 3000, 4500, 6000, 6333]}
+    ranked = integrity.cheating_suspect_ranking(spark, write_tables(tmp_path, **race(runners)))
+    assert rows_of(ranked.groupBy("suspect_rank", "reasons").count()) == [(1, "carried_chip", 20_001), (20_002, "", 1)]
+
+
+def test_the_pairs_of_a_crowded_square_come_from_several_tasks(spark, tmp_path):
+    data = write_tables(tmp_path, **race({f"a{i}": [0, 1500, 3000, 4500, 6000, 6330] for i in range(800)}))
+    pairs = integrity.carried_chip_pairs(spark, data)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800 * 799 // 2 and max(per_task) < 0.7 * sum(per_task)

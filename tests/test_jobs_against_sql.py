@@ -17,11 +17,13 @@ SIZE_DEPENDENT = [
     "holdout_mask",
     "nearest_donors",
     "pooled_imputation_study",
+    "course_imputation_study",
     "imputation_baselines",
     "reconstruct_missing_passings",
     "mat_outages",
     "pacing_by_age_gender",
     "race_rankings",
+    "official_results",
     "checkpoint_positions",
     "stage_race_standings",
     "athlete_progression",

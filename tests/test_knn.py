@@ -126,12 +126,14 @@ def test_tiled_search_is_exact_in_a_tree_of_several_levels(crowded_spark, monkey
     assert_same_rows(found, search_all_pairs(matrix, 3, rescale=False))
 
 
-def test_approximate_donors_are_nearly_the_nearest(crowded_spark):
+def test_approximate_donors_are_nearly_the_nearest_whatever_the_limit_on_groups(spark, crowded_spark):
     data = sample_folder("sf0.01")
     columns = ("athlete_id", "race_id", "event_id", "split_name", "donor_rank", "distance")
     exact = run_sql(f"{spec_sql('ranked_donors')} WHERE trial = 'all' AND donor_rank <= 5", data)
     exact = {row[:-1]: row[-1] for row in rows_of(exact, *columns)}
-    found = {row[:-1]: row[-1] for row in rows_of(approx_nearest_donors(crowded_spark, data), *columns)}
+    donors, under_other_limit = (approx_nearest_donors(session, data).toArrow() for session in (spark, crowded_spark))
+    assert_same_rows(rows_of(donors), rows_of(under_other_limit))
+    found = {row[:-1]: row[-1] for row in rows_of(donors, *columns)}
     assert found.keys() == exact.keys()
     assert all(found[donor] >= exact[donor] - 1e-9 for donor in found)
     assert sum(distance <= exact[*donor[:-1], 5] + 1e-9 for donor, distance in found.items()) >= 0.9 * len(found)

@@ -89,6 +89,13 @@ def test_clusters_stay_occupied_and_repeatable_when_most_profiles_are_one(spark)
     assert rows_of(cluster_profiles(matrix.repartition(5), ["a", "b", "c"]).members) == members
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("splitline.operators.clusters.MAX_ITERATIONS", 1)
+    matrix = frame(spark, f"{ENTRY}, a double, b double", [(str(i), "r", "e", 1.0, 1.5**i) for i in range(12)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_profiles(matrix, ["a", "b"])
+
+
 def is_held_out(athlete_id):
     return hashlib.md5(athlete_id.encode()).hexdigest()[0] in "0123"
 

@@ -8,9 +8,11 @@ import pytest
 
 from splitline.plans import studies
 from splitline.specs import spec_sql
-from tests.builders import race, read_rows, write_tables
+from tests.builders import race, races, read_rows, write_tables
 from tests.support import assert_matches_sql, rows_of, sample_folder
 
+TWINS_RACE = {"event_std": "10k", "race_id": "twins"}
+
 
 @pytest.fixture
 def even_runners(tmp_path):
@@ -56,3 +58,46 @@ def test_a_study_of_one_race_is_its_part_of_the_study_of_all(spark):
     report = studies.tuned_imputation_study(spark, data, race_id=race_id).toArrow()
     assert report.num_rows == 6
     assert_matches_sql(report, f"{spec_sql('tuned_imputation_study')} WHERE race_id = '{race_id}'", data)
+
+
+def test_the_pooled_report_gives_errors_per_split_and_the_worst_cells(spark, tmp_path):
+    # Twins in different races share a first segment and differ by n seconds in the second. Where that
+    # one is hidden and the twin shows both, the twin is a donor at distance zero, and the error is n.
+    first = {f"{n:03d}": [0, 1000 + 10 * n, 4000 + 10 * n, None, None, None] for n in range(1, 101)}
+    twins = {name: [0, times[1], times[2] + int(name), None, None, None] for name, times in first.items()}
+    data = write_tables(tmp_path / "data", **races(({"event_std": "10k"}, first), (TWINS_RACE, twins)))
+    out = tmp_path / "out"
+    cells = studies.pooled_imputation_report(spark, data, str(out), 0.07, ["10k"], ["5K", "10K"]).collect()
+    assert Counter(cell.study for cell in cells) == {"fixed": 14, "tuned": 14}
+
+    fixed = [cell for cell in cells if cell.study == "fixed"]
+    assert len({cell.athlete_id for cell in fixed}) == len(fixed)
+    second = sorted((cell for cell in fixed if cell.split_name == "10K"), key=lambda cell: -int(cell.athlete_id))
+    errors = [int(cell.athlete_id) for cell in second]
+    assert [cell.abs_error_sec for cell in second] == errors
+    assert [cell.error_rank for cell in second] == [1, 2, 3, 4, 5, *[None] * (len(second) - 5)]
+    assert second[0].split_mae_sec == pytest.approx(sum(errors) / len(errors), abs=1e-6)
+
+    assert len(read_rows(out, "errors")) == 6
+    units = {(point["study"], point["unit"]) for point in read_rows(out, "calibration")}
+    assert units == {("fixed", "minutes"), ("tuned", "seconds")}
+
+
+def test_a_pool_under_twenty_rows_has_only_the_tuned_study(spark, tmp_path):
+    data = write_tables(tmp_path / "data", **race({"a": range(0, 600, 100), "b": range(0, 660, 110)}))
+    report = studies.pooled_imputation_report(spark, data, str(tmp_path / "out"))
+    assert rows_of(report, "study", "k", "abs_error_sec", "abs_error_scaled", "error_rank") == [("tuned", 3, 10, 2, 1)]
+    assert Counter(row["mae_sec"] for row in read_rows(tmp_path / "out", "errors")) == {10: 2, None: 10}
+
+
+def test_a_course_without_the_usual_splits_is_studied_on_its_own(spark, tmp_path):
+    course = {"Salida": 0.0, "10K": 10_000.0, "19K": 19_000.0, "Meta": 21_097.5}
+    runners = {"a": [0, 3000, 5700, 6300], "b": [0, 3010, 5720, 6330], "gap": [0, None, 5000, 6000]}
+    data = write_tables(tmp_path / "data", **race(runners, course))
+    report = studies.course_imputation_study(spark, data, str(tmp_path / "out")).toArrow()
+    lines = rows_of(report, "split_name", "n_rows", "best_k", "best_weights", "pool_mae_sec")
+    assert lines == [(label, 2, 3, "uniform", 10) for label in ("10K", "19K", "Meta")]
+    assert rows_of(report, "n_hidden", "mae_sec") == [(0, None), (0, None), (1, 10)]
+    assert [row["abs_error_sec"] for row in read_rows(tmp_path / "out", "worst_errors")] == [10]
+    narrowed = studies.course_imputation_study(spark, data, splits=["Meta", "19K"])
+    assert rows_of(narrowed, "split_name", "n_rows") == [("19K", 3), ("Meta", 3)]
