@@ -36,8 +36,8 @@ class PairTable(dict):
     def __missing__(self, pair: int) -> bool:
         if len(self) >= MAX_TABLE_PAIRS:
             self.clear()
-        self[pair] = verdict = self.stay_apart(*divmod(pair, self.n_tokens), self.n_tokens)
-        return verdict
+        self[pair] = is_compatible = self.stay_apart(*divmod(pair, self.n_tokens), self.n_tokens)
+        return is_compatible
 
     def stay_apart(self, left: int, right: int, until: int) -> bool:
         """Whether no merge before token `until` crosses their border, found by undoing their merges, latest first."""

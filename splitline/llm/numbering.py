@@ -32,6 +32,7 @@ def number_within(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     if (measured["excess"] or 0) > MAX_KEY_REPEATS:
         return number_within(materialize(rows.withColumn("key", F.monotonically_increasing_id())), sizes)
 
-    placed = sized_join(dealt, cells.drop("count"), ["group", "cell"], row_count(cells))
+    # No cell is hot, so a plain join will do, and its shuffle also serves the window.
+    placed = sized_join(dealt, cells.drop("count"), ["group", "cell"], row_count(cells), large=DataFrame.join)
     place = F.row_number().over(Window.partitionBy("group", "cell").orderBy("key"))
     return placed.withColumn("number", F.col("n_before") + place - 1).drop("cell", "n_before")

@@ -13,7 +13,7 @@ from splitline.llm.kernels.texts import split_words
 from splitline.llm.kernels.windows import sight_windows
 from splitline.llm.substring_dedup import SEGMENT_WINDOWS, remove_repeated_spans
 from tests.llm.corpora import AWKWARD, assert_carries_clashing_columns, corpus, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 passages = st.lists(st.tuples(st.integers(0, 4), st.text("abc", max_size=25)), min_size=1, max_size=5)
 
