@@ -61,13 +61,15 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this, Spark frees an action's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    """Within this, Spark frees an action's shuffle files as soon as it ends, unless the session says otherwise."""
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 def row_count(stored: DataFrame) -> int:
