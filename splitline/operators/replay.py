@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitline.kernels.patches import replay
+from splitline.functions.patches import apply_issue
 from splitline.model import GENERAL_RANKINGS
 from splitline.operators.groups import Groups, Running, first_per_group, per_group
 from splitline.operators.joins import balanced_join
@@ -45,23 +45,28 @@ def document_versions(
     bases = materialize(exported.selectExpr(*_OWNER, "record_json AS base_json"))
 
     issues = materialize(_numbered(issue_records)).selectExpr("*", f"(version_no - 1) div {stretch} AS stretch")
-    label = F.struct(*_OWNER, "version_no", *_ABOUT_ISSUE).alias("label")
-    steps = F.sort_array(F.collect_list(F.struct("version_no", label, "record_json")))
-    work = (
-        balanced_join(issues.groupBy(*_OWNER, "stretch").agg(steps.alias("issues")), bases, _OWNER, "left")
-        .join(_still_in_effect(issues, stretch), [*_OWNER, "stretch"], "left")
-        .selectExpr("coalesce(base_json, to_json(named_struct('id', athlete_id))) AS base_json", "earlier", "issues")
-    )
-    schema = f"{issues.select(label).schema.toDDL()}, outcome string, document_json string"
-    replayed = work.mapInArrow(lambda batches: replay(batches, general_labels), schema)
+    steps = F.sort_array(F.collect_list(F.struct("version_no", *_ABOUT_ISSUE, "record_json")))
+    work = balanced_join(issues.groupBy(*_OWNER, "stretch").agg(steps.alias("issues")), bases, _OWNER, "left")
+    work = work.join(_still_in_effect(issues, stretch), [*_OWNER, "stretch"], "left")
+
+    base = "parse_json(coalesce(base_json, to_json(named_struct('id', athlete_id))))"
+    following = apply_issue("element_at(states, -1).document", "issue", "general_labels")
+    history = f"""aggregate(
+        transform(coalesce(earlier.record_json, array()) || issues.record_json, text -> parse_json(text)),
+        array(struct({base} AS document, string(NULL) AS outcome)),
+        (states, issue) -> states || array({following})
+    )"""
+    versions = f"zip_with(issues, slice({history}, -size(issues), size(issues)), (issue, state) -> (issue, state))"
+    replayed = work.withColumn("general_labels", F.lit(list(general_labels))).selectExpr(*_OWNER, f"inline({versions})")
+    written = replayed.selectExpr(*_OWNER, "issue.*", "state.outcome", "to_json(state.document) AS document_json")
     originals = bases.selectExpr(*_OWNER, "0L AS version_no", "base_json AS document_json")
-    return replayed.select("label.*", "outcome", "document_json").unionByName(originals, allowMissingColumns=True)
+    return written.drop("record_json").unionByName(originals, allowMissingColumns=True)
 
 
 def _numbered(issue_records: DataFrame) -> DataFrame:
     """Distinct issues with `version_no`, their owner's `n_versions`, and a `shape` that says which fields they set."""
     shape = """md5(to_json(struct(
-        event_id,
+        variant_get(record, '$.event'),
         schema_of_variant(variant_get(record, '$.data')),
         transform(try_variant_get(record, '$.data.events', 'array<variant>'), change -> schema_of_variant(change))
     ))) AS shape"""

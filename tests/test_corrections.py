@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import timedelta
+from functools import reduce
 
 import pytest
 
@@ -244,6 +245,20 @@ def test_a_change_to_an_absent_event_adds_it_and_one_with_no_event_to_go_to_is_f
     ]
 
 
+def test_unknown_keys_merge_at_any_depth_without_python(spark, tmp_path):
+    def nested(**leaves):
+        return reduce(lambda inner, key: {key: inner}, ['}"}', *"abcdefghijk"], leaves)
+
+    data = write_tables(
+        tmp_path,
+        athlete_files=files({"r.athletes.json": [{"id": 7, **nested(kept=1, changed=2)}]}),
+        issue_files=files({"r.issues.json": [{"athlete_id": 7, "data": {"id": 8, **nested(kept=None, changed=[3])}}]}),
+    )
+    versions = corrections.replay_issue_patches(spark, data).where("version_no = 1")
+    assert "Arrow" not in physical_plan(versions)
+    assert json.loads(versions.first().document_json) == {"id": 7, **nested(kept=1, changed=[3])}
+
+
 def test_replaying_in_stretches_gives_what_one_pass_gives(spark, tmp_path):
     rng = random.Random(9)
 
