@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,6 +22,7 @@ from splitline.llm.kernels.texts import (
 )
 
 SIGHTING = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("segment", "<i4")])
+SIGHTINGS_PER_STEP = 2 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,17 +65,29 @@ def bundle(sightings: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), "sightings": packed})
 
 
-def find_leads(bundles: pa.Table) -> pa.Table:
-    """For one bucket: each segment with a `source_id` and `source_segment` that first had one of its hashes."""
-    sightings = np.concatenate([flat_bytes(chunk)[0] for chunk in bundles["sightings"].chunks]).view(SIGHTING)
-    order = np.argsort(sightings["hash"])
-    is_like_next = np.diff(sightings["hash"][order]) == 0
-    shared = sightings.take(order[np.append(is_like_next, False) | np.append(False, is_like_next)])
-    shared = shared.take(np.lexsort([shared[field] for field in ("segment", "doc_id", "hash")]))
-    starts = run_starts(shared["hash"])
-    later, earlier = _distinct_leads(shared, np.repeat(starts, np.diff(starts, append=len(shared))))
-    columns = [side[field] for side in (later, earlier) for field in ("doc_id", "segment")]
-    return pa.table(list(map(np.ascontiguousarray, columns)), ["doc_id", "segment", "source_id", "source_segment"])
+def find_leads(bundles: Iterable[pa.Array], step: int = SIGHTINGS_PER_STEP) -> Iterator[pa.RecordBatch]:
+    """For one bucket: each segment with an earlier `source_id` and `source_segment` for each hash that has one.
+
+    Sightings are taken about `step` at a time, and only those of each hash's earliest document so far are held
+    over. So memory follows the bucket's distinct hashes, however many batches report the same window.
+    """
+    held = np.empty(0, SIGHTING)
+    for arrived in _in_steps(bundles, step):
+        sightings = np.concatenate([held.view(np.uint8), *arrived]).view(SIGHTING)
+        order = np.argsort(sightings["hash"])
+        is_like_next = np.diff(sightings["hash"][order]) == 0
+        is_shared = np.append(is_like_next, False) | np.append(False, is_like_next)
+        shared = sightings.take(order[is_shared])
+        shared = shared.take(np.lexsort([shared[field] for field in reversed(SIGHTING.names)]))
+        shared = shared.take(run_starts(*(shared[field] for field in SIGHTING.names)))
+        starts = run_starts(shared["hash"])
+        firsts = np.repeat(starts, np.diff(starts, append=len(shared)))
+
+        columns = [side[field] for side in _distinct_leads(shared, firsts) for field in ("doc_id", "segment")]
+        names = ["doc_id", "segment", "source_id", "source_segment"]
+        yield pa.record_batch(list(map(np.ascontiguousarray, columns)), names)
+        earliest = shared[shared["doc_id"] == shared["doc_id"][firsts]]
+        held = np.concatenate([sightings.take(order[~is_shared]), earliest])
 
 
 def cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -101,6 +116,19 @@ def cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed", "removed_spans"])
 
 
+def _in_steps(bundles: Iterable[pa.Array], step: int) -> Iterator[list[np.ndarray]]:
+    """The bytes of the bundles, in lists that end as soon as they hold `step` sightings."""
+    waiting, n_bytes = [], 0
+    for packed in bundles:
+        waiting.append(flat_bytes(packed)[0])
+        n_bytes += len(waiting[-1])
+        if n_bytes >= step * SIGHTING.itemsize:
+            yield waiting
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield waiting
+
+
 def _segment_hashes(sightings: np.ndarray) -> np.ndarray:
     return scramble(scramble(sightings["doc_id"]) + sightings["segment"].astype(np.uint64))
 

@@ -31,7 +31,7 @@ from splitline.llm.documents import ROW_KEY, WORD, row_key, unwrap, wrap
 from splitline.llm.kernels.suffix_automaton import SuffixAutomaton
 from splitline.llm.kernels.texts import chunks
 from splitline.llm.kernels.windows import bundle, cut_spans, find_leads, sight_windows
-from splitline.llm.tasks import Shared, prefer_small_batches, visit_shards
+from splitline.llm.tasks import Shared, prefer_small_batches, sorted_groups, visit_shards
 from splitline.operators.joins import balanced_join
 from splitline.workspace import materialize, releasing_shuffles, row_count
 
@@ -91,10 +91,14 @@ def _leads(docs: DataFrame, min_words: int) -> DataFrame:
                 texts, doc_ids = batch["text"][chunk], batch["doc_id"][chunk].to_numpy()
                 yield bundle(sight_windows(texts, doc_ids, min_words, SEGMENT_WINDOWS), n_buckets)
 
-    # The order also makes a task that is run again send just what it sent before.
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in sorted_groups(batches, "bucket"):
+            yield from find_leads(batch["sightings"] for batch in bucket)
+
+    # Both orders are total, so that a task that is run again sends just what it sent before.
     bundles = docs.sortWithinPartitions("doc_id", "text").mapInArrow(sight, "bucket long, sightings binary")
-    schema = "doc_id long, segment int, source_id long, source_segment int"
-    return bundles.groupBy("bucket").applyInArrow(find_leads, schema).distinct()
+    by_bucket = bundles.repartition("bucket").sortWithinPartitions("bucket", "sightings")
+    return by_bucket.mapInArrow(pair, "doc_id long, segment int, source_id long, source_segment int").distinct()
 
 
 def _itinerary(leads: DataFrame, segments_per_shard: int) -> DataFrame:

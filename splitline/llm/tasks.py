@@ -54,6 +54,18 @@ def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], result: str
     return F.arrow_udf(apply, result)(texts)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For rows that come sorted by the integer `keys`: each group as a stream of batches, in the order given."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, stop in pairwise([*run_starts(*columns), len(batch)]):
+                yield [column[start] for column in columns], batch[start:stop]
+
+    return (map(itemgetter(1), group) for _, group in groupby(runs(), itemgetter(0)))
+
+
 def visit_shards(
     shards: DataFrame,
     visitors: DataFrame,
@@ -67,16 +79,10 @@ def visit_shards(
     visitors is copied to several tasks. `visitors` should be cheap to read twice.
     """
 
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        for batch in batches:
-            shard, lane = batch["shard"].to_numpy(), batch["_lane"].to_numpy()
-            for start, stop in pairwise([*run_starts(shard, lane), len(batch)]):
-                yield (shard[start], lane[start]), batch[start:stop]
-
     def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, lane in groupby(runs(batches), itemgetter(0)):
+        for lane in sorted_groups(batches, "shard", "_lane"):
             held, loaded = [], None
-            for _, run in lane:
+            for run in lane:
                 n_held = run["visitor"].null_count
                 if n_held:
                     held.append(pa.RecordBatch.from_struct_array(run["held"][:n_held]))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from splitline.llm.kernels.suffix_automaton import SuffixAutomaton
 from splitline.llm.kernels.texts import split_words
-from splitline.llm.kernels.windows import sight_windows
+from splitline.llm.kernels.windows import SIGHTING, find_leads, sight_windows
 from splitline.llm.substring_dedup import SEGMENT_WINDOWS, remove_repeated_spans
 from tests.llm.corpora import AWKWARD, assert_carries_clashing_columns, corpus, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
@@ -90,3 +91,26 @@ def test_what_is_left_keeps_its_layout_and_spans_are_maximal(spark):
 def test_a_window_that_every_text_has_leaves_a_batch_only_once():
     sightings = sight_windows(pa.array([prose("common", 13)] * 1000), np.arange(1000), 13, SEGMENT_WINDOWS)
     assert np.unique(sightings["hash"], return_counts=True)[1].max() == 2
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(-2, 4), st.integers(0, 2)), max_size=60), st.integers(1, 70))
+def test_every_repeat_gets_a_true_lead_however_its_bucket_is_cut_into_steps(sightings, step):
+    bundles = (pa.array([np.array([sighting], SIGHTING).tobytes()]) for sighting in sightings)
+    leads = {tuple(lead.values()) for batch in find_leads(bundles, step) for lead in batch.to_pylist()}
+    possible = [{(*a[1:], *b[1:]) for b in sightings if a[0] == b[0] and b[1] < a[1]} for a in sightings]
+    assert leads <= set().union(*possible) and all(leads & sources for sources in possible if sources)
+
+
+def test_a_bucket_that_one_window_floods_takes_little_memory():
+    def bundles():
+        for start in reversed(range(0, 500_000, 1000)):
+            sightings = np.zeros(1000, SIGHTING)
+            sightings["doc_id"] = np.arange(start, start + 1000)
+            yield pa.array([sightings.tobytes()])
+
+    tracemalloc.start()
+    n_leads = sum(map(len, find_leads(bundles(), step=2000)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_leads == 499_999 and peak < 100_000 * SIGHTING.itemsize
