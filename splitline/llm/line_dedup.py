@@ -27,6 +27,7 @@ from splitline.llm.tasks import Shared, map_texts, visit_shards
 from splitline.workspace import materialize, materialize_measured, row_count
 
 LINES_PER_SHARD = 100_000
+BYTES_PER_LINE = 10
 BROADCAST_BYTES = 64 << 20
 
 
@@ -41,20 +42,7 @@ class LineIndex:
 
 def build_line_index(docs: DataFrame, floor: int = 2, lines_per_shard: int = LINES_PER_SHARD) -> LineIndex:
     """Count all lines of all documents. One found in fewer than `floor` needs no slot, and reads as 0."""
-
-    def build(shard: tuple[pa.Scalar], lines: pa.Table) -> pa.Table:
-        arrays = cloudpickle.dumps(CountShard(_keys(lines), lines["count"].to_numpy()))
-        return pa.table({"shard": [shard[0].as_py()], "arrays": [arrays]})
-
-    distinct = map_texts(text_or_empty(), _distinct_hashes, "array<struct<address long, fingerprint long>>")
-    lines = docs.select(F.inline_outer(distinct))
-    counted = materialize(lines.groupBy("address", "fingerprint").count().where(F.col("count") >= floor))
-    n_shards = max(1, math.ceil(row_count(counted) / lines_per_shard))
-    by_shard = counted.withColumn("shard", F.pmod("address", F.lit(n_shards))).groupBy("shard")
-    shards, measured = materialize_measured(
-        by_shard.applyInArrow(build, "shard long, arrays binary"), n_bytes=F.sum(F.octet_length("arrays"))
-    )
-    return LineIndex(shards, n_shards, measured["n_bytes"] or 0)
+    return _index_lines(_count_lines(docs, floor), lines_per_shard)
 
 
 def remove_frequent_lines(
@@ -70,9 +58,14 @@ def remove_frequent_lines(
     which is one empty line, and comes back empty. Each row counts as a document, also a repeated one.
 
     Lines are counted in `docs` unless an `index` is given. One of up to `broadcast_bytes` goes to the
-    documents; to a larger one they send their hashes. The result is the same.
+    documents; to a larger one they send their hashes, which costs a shuffle of the texts. To put that off, an
+    index that would be larger leaves out the lines that are too rare to be dropped. The result is the same.
     """
-    index = index or build_line_index(docs, floor=min(2, min_documents))
+    if index is None:
+        counted = _count_lines(docs, floor=min(2, min_documents))
+        if row_count(counted) * BYTES_PER_LINE > broadcast_bytes:
+            counted = materialize(counted.where(F.col("count") >= min_documents))
+        index = _index_lines(counted, LINES_PER_SHARD)
     probe = _probe_in_place if index.n_bytes <= broadcast_bytes else _probe_at_shards
     marked = probe(docs, index, min_documents, min_length)
     split = marked.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
@@ -89,6 +82,26 @@ def remove_frequent_lines(
     )
 
 
+def _count_lines(docs: DataFrame, floor: int) -> DataFrame:
+    """The stored hashes of the lines that at least `floor` documents have, with the `count` of those."""
+    distinct = map_texts(text_or_empty(), _distinct_hashes, "array<struct<address long, fingerprint long>>")
+    lines = docs.select(F.inline_outer(distinct))
+    return materialize(lines.groupBy("address", "fingerprint").count().where(F.col("count") >= floor))
+
+
+def _index_lines(counted: DataFrame, lines_per_shard: int) -> LineIndex:
+    def build(shard: tuple[pa.Scalar], lines: pa.Table) -> pa.Table:
+        arrays = cloudpickle.dumps(CountShard(_keys(lines), lines["count"].to_numpy()))
+        return pa.table({"shard": [shard[0].as_py()], "arrays": [arrays]})
+
+    n_shards = max(1, math.ceil(row_count(counted) / lines_per_shard))
+    by_shard = counted.withColumn("shard", F.pmod("address", F.lit(n_shards))).groupBy("shard")
+    shards, measured = materialize_measured(
+        by_shard.applyInArrow(build, "shard long, arrays binary"), n_bytes=F.sum(F.octet_length("arrays"))
+    )
+    return LineIndex(shards, n_shards, measured["n_bytes"] or 0)
+
+
 def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int, min_length: int) -> DataFrame:
     """The wrapped documents with the places of the lines to be `dropped`."""
     shards = Shared(docs.sparkSession, {row.shard: pickle.loads(row.arrays) for row in index.shards.collect()})

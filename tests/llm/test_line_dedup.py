@@ -58,6 +58,14 @@ def test_the_tenth_document_makes_a_line_frequent_and_no_text_is_shuffled(spark)
     assert_same_rows(rows_of(cleaned), [*((i, "in nine\nin nine", 3, 1) for i in range(9)), (9, "", 1, 1)])
 
 
+def test_rare_repeats_are_left_out_of_an_index_that_they_would_keep_from_travelling(spark):
+    rows = [(i, "\n".join(["menu", *(f"line {j} of pair {i // 2}" for j in range(500))])) for i in range(20)]
+    docs = corpus(spark, rows)
+    cleaned = remove_frequent_lines(docs, broadcast_bytes=build_line_index(docs).n_bytes // 2)
+    assert "Exchange" not in physical_plan(cleaned)
+    assert_same_rows(rows_of(cleaned), without_frequent_lines(rows, 10, 1))
+
+
 @both_routes
 def test_a_corpus_with_no_rows_or_no_repeats_is_left_alone(spark, limit):
     assert remove_frequent_lines(corpus(spark, []), broadcast_bytes=limit).count() == 0
