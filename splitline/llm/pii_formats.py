@@ -118,10 +118,14 @@ class BankAccount(Format):
 
 
 class PaymentCard(Format):
-    """13 to 19 digits that pass the Luhn check. The first, which tells the industry, stays; the last is made to fit."""
+    """13 to 19 digits that pass the Luhn check. The first, which tells the industry, stays; the last is made to fit.
+
+    A tenth of all numbers pass by chance. So an unbroken run of other than 16 must start as a bank's card does,
+    with 2 to 6, which spares epoch times, book numbers and the ids in links.
+    """
 
     kind = "card"
-    pattern = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    pattern = r"[2-6]\d{12,18}|\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
     parts = r"(?<!^)\d(?!$)"
 
     def is_valid(self, value):

@@ -22,7 +22,7 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows, physical_plan, rows_of, sample_folder
 
 KEY = "a key for testing"
-CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"]
+CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"]
 IBANS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]
 PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "(212) 555-0142", "+44 (20) 7946 0958", "+34600123456"]
 ADDRESSES = ["192.0.2.41", "255.255.255.255", "010.000.01.0"]
@@ -75,6 +75,12 @@ def test_valid_values_change_within_their_shape_and_lookalikes_stay(pseudonyms):
     assert [pseudonyms[value] for value in LOOKALIKES] == LOOKALIKES
 
 
+def test_epoch_times_and_book_numbers_stay_even_if_they_pass_the_luhn_check(spark):
+    numbers = [f"{stem}{last}" for stem in ("170000000000", "978000000000", "170000000000000000") for last in range(10)]
+    text = " ".join(filter(passes_luhn, numbers))
+    assert len(text.split()) == 3 and rows_of(pseudonymize(corpus(spark, [(1, text)]), KEY, ["card"])) == [(1, text, 0)]
+
+
 def test_pseudonyms_are_valid_themselves(pseudonyms):
     assert all(passes_luhn(pseudonyms[card]) and pseudonyms[card][0] == card[0] for card in CARDS)
     for iban in (pseudonyms[value].replace(" ", "") for value in IBANS):
