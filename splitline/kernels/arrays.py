@@ -1,7 +1,9 @@
-"""Arrow lists as NumPy matrices."""
+"""Reshaping and thinning Arrow data."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,3 +12,10 @@ import pyarrow.compute as pc
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One matrix row per list, with NaN for null. There must be a list, and all must be equally long."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(float).reshape(len(lists), -1)
+
+
+def first_per_key(batch: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
+    """The first row with each value of `key`. Null equals null."""
+    numbered = pa.table(batch.select(key)).append_column("_place", pa.array(np.arange(len(batch))))
+    firsts = numbered.group_by(key, use_threads=False).aggregate([("_place", "min")])
+    return batch.take(firsts["_place_min"].to_numpy())

@@ -11,7 +11,7 @@ from splitline.functions import json_values as json
 from splitline.functions.text import UNKNOWN
 from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, EVENT_KEY, FINISH, GENERAL_RANKINGS, PASSING_KEY, PERSONAL_FIELDS
 from splitline.operators.cohort import finish_passings, placeable_entries, with_placement_fault
-from splitline.operators.current import distinct_entries
+from splitline.operators.current import distinct_entries, without_copies
 from splitline.operators.groups import Groups, Running, first_per_group, per_group
 from splitline.operators.joins import balanced_join, salted_join
 from splitline.operators.people import attach_race_date
@@ -24,7 +24,8 @@ TRACKED_ENTRY_FIELDS = ["category", "entry_status", "team", "wave"]
 
 def with_issue(children: DataFrame, issues: DataFrame, how: str = "inner") -> DataFrame:
     """The distinct rows of a child table, each with the entry and the `logged_at` of its issue."""
-    return children.distinct().join(issues.select("issue_no", *ENTRY_KEY, "logged_at").distinct(), "issue_no", how)
+    parents = without_copies(issues.select("issue_no", *ENTRY_KEY, "logged_at"))
+    return without_copies(children).join(parents, "issue_no", how)
 
 
 def time_attempts(issues: DataFrame, issue_times: DataFrame) -> DataFrame:

@@ -10,12 +10,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitline.kernels.arrays import first_per_key
 from splitline.model import ENTRY_KEY, PASSING_KEY
 from splitline.operators.joins import HotKeys
 
 MAX_ENTRY_ROWS = 2000
 
 
+def without_copies(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """One row per `key`, by default all columns, of a table or a stream.
+
+    Spark sends every copy in a stream to the task that holds its key. So each Arrow batch, of thousands of rows,
+    is first thinned to one row per key where it was read.
+    """
+    key = list(key or rows.columns)
+    if rows.isStreaming:
+        rows = rows.mapInArrow(lambda batches: (first_per_key(batch, key) for batch in batches), rows.schema)
+    return rows.dropDuplicates(key)
+
+
 def latest(rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str] = ()) -> DataFrame:
     """One row per key with `columns` (by default all) of its highest `version`.
 

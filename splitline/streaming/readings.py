@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from splitline.functions.times import MICROS_PER_SECOND
 from splitline.model import CHECKPOINT_KEY, DISQUALIFIED, ENTRY_KEY, MAT_KEY, PASSING_KEY, START
 from splitline.operators.cohort import with_placement_fault
-from splitline.operators.current import current_passings, distinct_entries
+from splitline.operators.current import current_passings, distinct_entries, without_copies
 from splitline.operators.groups import first_per_group
 from splitline.operators.joins import Lookup, salted_join
 from splitline.operators.segments import with_segment_times
@@ -40,7 +40,7 @@ class LiveIngest(LiveJob):
         return self.table("quarantine", self._SCHEMA)
 
     def changes(self) -> DataFrame:
-        return self.stream("passings").dropDuplicates(["passing_id"])
+        return without_copies(self.stream("passings"), ["passing_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         outcome = """coalesce(fault, CASE WHEN net_time_ms IS NULL THEN 'no_time'
@@ -97,7 +97,7 @@ class LiveFlow(LiveJob):
     def changes(self) -> DataFrame:
         timed = self.stream("passings").where("raw_time IS NOT NULL")
         delays = timed.selectExpr("passing_id", *MAT_KEY, "raw_time", f"{_DELAY_SEC} AS delay")
-        readings = delays.dropDuplicates(["passing_id"])
+        readings = without_copies(delays, ["passing_id"])
         counts = readings.groupBy(*MAT_KEY, F.window("raw_time", FLOW_WINDOW)).agg(
             F.expr("count(*) AS n_readings"),
             F.expr(f"count_if(delay > {LATE_AFTER_SEC}) AS n_late"),

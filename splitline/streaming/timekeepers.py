@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from splitline.model import PASSING_KEY, TIME_ISSUE
 from splitline.operators.corrections import LOG_ORDER, time_attempts
+from splitline.operators.current import without_copies
 from splitline.operators.joins import salted_join
 from splitline.operators.sessions import MAX_PAUSE_SEC, activity_sessions
 from splitline.sources.keyed_table import KeyedTable
@@ -73,10 +74,11 @@ class LiveSessions(LiveJob):
         return self.table("sessions", f"race_id string, {values}", ["race_id"])
 
     def changes(self) -> DataFrame:
-        logged = self.stream("issues").where("logged_at IS NOT NULL").dropDuplicates(["issue_no"])
-        return logged.selectExpr(
-            "race_id", "logged_at", "athlete_id", f"issue_type <=> '{TIME_ISSUE}' AS is_time_issue"
+        timed = self.stream("issues").where("logged_at IS NOT NULL")
+        logged = timed.selectExpr(
+            "issue_no", "race_id", "logged_at", "athlete_id", f"issue_type <=> '{TIME_ISSUE}' AS is_time_issue"
         )
+        return without_copies(logged, ["issue_no"]).drop("issue_no")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         pause = f"INTERVAL {MAX_PAUSE_SEC} SECONDS"

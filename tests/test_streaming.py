@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from splitline.model import ENTRY_KEY
 from splitline.specs import spec_sql
 from splitline.streaming.exports import LiveIssueFiles, LiveStructureProfile
 from splitline.streaming.imputation import LiveImputation
@@ -138,6 +139,25 @@ def test_a_late_issue_joins_two_sessions(spark, tmp_path):
     assert rows_of(job.catch_up(), "n_issues", "n_athletes") == [(1, 1), (3, 1)]
 
 
+@pytest.mark.parametrize("job_class", [LiveIngest, LiveFlow, LiveSessions, LiveCorrectedTimes])
+def test_a_flood_of_copies_never_reaches_the_task_that_holds_their_key(spark, tmp_path, job_class):
+    tables = race({"a": [0, 1000, 2000, 3000, 4000, 4200]})
+    entry = {name: tables["passings"][0][name] for name in ENTRY_KEY}
+    tables["issues"] = [{"issue_no": 1, "logged_at": GUN, **entry}]
+    tables["issue_times"] = [{"issue_no": 1, "event_pos": 0, "split_name": "5K", "time_ms": 999}]
+    streamed = ["passings", "issues", "issue_times"]
+    feed = Feed(tmp_path, tables, streamed)
+    for table in streamed:
+        feed.deliver(table, tables[table][:1] * 20_000)
+
+    job = feed.job(spark, job_class)
+    query = job.start()
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert 0 < sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) < 10
+    assert job.result().count() == 1
+
+
 def test_a_running_watcher_picks_up_files_and_names_the_bad_ones(spark, tmp_path):
     watched = tmp_path / "data" / "issue_files"
     watched.mkdir(parents=True)
