@@ -97,8 +97,8 @@ def _shortlist(squared: np.ndarray, limit: np.ndarray, magnitude: np.ndarray, k:
     return np.divmod(np.flatnonzero(squared <= limit[:, None]), squared.shape[1])
 
 
-def plan_cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:
-    """A k-d tree of `depth` levels that halves `sample` along the widest axis at each node.
+def plan_cuts(sample: np.ndarray, depth: int, weights: np.ndarray) -> tuple[list[int], list[float]]:
+    """A k-d tree of `depth` levels that halves `sample` at each node along the axis that is widest by `weights`.
 
     Returns axes and cuts in heap order: from node n, a point goes to 2n + 2 if it is above the cut and
     otherwise to 2n + 1. The points must all lack the same axes.
@@ -108,7 +108,7 @@ def plan_cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:
     for node in range(2**depth - 1):
         points, axis, cut = nodes[node], 0, np.inf
         if len(points) and np.ptp(points, axis=0).any():
-            axis = int(np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), -1).argmax())
+            axis = int(np.where(np.ptp(points, axis=0) > 0, points.std(axis=0) * weights, -1).argmax())
             values = np.sort(points[:, axis])
             cut = min(values[(len(values) - 1) // 2], values[values < values[-1]][-1])
         above = points[:, axis] > cut

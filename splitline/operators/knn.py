@@ -44,7 +44,7 @@ def nearest_donors(
     if isinstance(pools, SmallGroups):
         return search_groups(rows, pools.keys, k, carry, rescale)
     rows = materialize(rows.select(*carry, "z", "seconds", "wanted"))
-    return DonorIndex(rows, pools.keys, k, rescale).search(rows, carry)
+    return DonorIndex(rows, pools.keys, k, rescale, receivers=rows).search(rows, carry)
 
 
 def approximate_donors(rows: DataFrame, keys: Sequence[str], k: int, slack: float) -> DataFrame:
@@ -55,7 +55,7 @@ def approximate_donors(rows: DataFrame, keys: Sequence[str], k: int, slack: floa
     carry = list(dict.fromkeys([*keys, *ENTRY_KEY]))
     rows = materialize(rows.select(*carry, "z", "seconds", "wanted"))
     tile_rows = min(math.isqrt(row_count(rows)) + 1, MAX_APPROXIMATE_TILE_ROWS)
-    return DonorIndex(rows, keys, k, tile_rows=tile_rows).search(rows, carry, slack)
+    return DonorIndex(rows, keys, k, tile_rows=tile_rows, receivers=rows).search(rows, carry, slack)
 
 
 def donor_mean(donors: str, weights: str) -> Column:

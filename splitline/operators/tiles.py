@@ -50,10 +50,19 @@ class DonorIndex:
 
     Donors are entries with the pool's `keys` and the arrays `z` and `seconds`. `k` and `rescale` are
     as in `nearest_donors`. Tiles are planned at `tile_rows`, by default to suit the session's limit on groups.
+
+    A cell must visit both sides of any cut along an axis that it lacks. So if the `receivers` are known
+    beforehand, axes are cut the less, the more of a pool's cells lack them, as after the failure of a mat.
     """
 
     def __init__(
-        self, donors: DataFrame, keys: Sequence[str], k: int, rescale: bool = True, tile_rows: int | None = None
+        self,
+        donors: DataFrame,
+        keys: Sequence[str],
+        k: int,
+        rescale: bool = True,
+        tile_rows: int | None = None,
+        receivers: DataFrame | None = None,
     ):
         self._keys, self._k, self._rescale = list(keys), k, rescale
         self._tile_key = [*keys, "tile"]
@@ -67,6 +76,7 @@ class DonorIndex:
         if largest is None or largest <= self._row_limit:
             self._donors = donors.withColumn("tile", F.lit(_ROOT))
         else:
+            self._weights = None if receivers is None else self._axis_weights(receivers)
             self._donors = self._build_tree(self._by_known_positions(self._thin(donors)))
 
     def search(self, receivers: DataFrame, carry: Sequence[str], slack: float = 0.0) -> DataFrame:
@@ -93,6 +103,12 @@ class DonorIndex:
         merged = null_safe_join(near_home, best, cell_key, "left")
         return merged.select(*carry, "position", F.coalesce("best", "donors").alias("donors"))
 
+    def _axis_weights(self, receivers: DataFrame) -> Lookup:
+        """Per pool and axis, how many wanted cells have a value there."""
+        counts = ", ".join(f"sum(if(get(z, {i}) IS NULL, 0, size(wanted)))" for i in range(self._width))
+        asking = receivers.where("size(wanted) > 0").groupBy(*self._keys)
+        return Lookup(asking.agg(F.expr(f"array({counts}) AS weights")), self._keys)
+
     def _thin(self, donors: DataFrame) -> DataFrame:
         """Of any number of donors at one point only the first k can ever be chosen, and no cut could part them."""
         points = donors.withColumn("point", F.xxhash64(*self._keys, "z"))
@@ -154,10 +170,17 @@ class DonorIndex:
             .select(*self._tile_key, "depth", "z")
         )
         schema = sample.drop("z").selectExpr("*", "array(int(NULL)) AS axes", "array(double(NULL)) AS cuts").schema
+        even = F.array_repeat(F.lit(1), self._width)
+        if self._weights is None:
+            sample = sample.withColumn("weights", even)
+        else:
+            sample = self._weights.onto(sample, "left").withColumn("weights", F.coalesce("weights", even))
 
         def plan(tile: pa.Table) -> pa.Table:
-            axes, cuts = plan_cuts(as_matrix(tile["z"]), tile["depth"][0].as_py())
-            planned = tile.drop_columns("z").slice(0, 1).append_column("axes", pa.array([axes], pa.list_(pa.int32())))
+            points, weights = as_matrix(tile["z"]), as_matrix(tile["weights"][:1])[0]
+            axes, cuts = plan_cuts(points, tile["depth"][0].as_py(), weights[: points.shape[1]])
+            planned = tile[:1].drop_columns(["z", "weights"])
+            planned = planned.append_column("axes", pa.array([axes], pa.list_(pa.int32())))
             return planned.append_column("cuts", pa.array([cuts]))
 
         plans = Lookup(sample.groupBy(*self._tile_key).applyInArrow(plan, schema), self._tile_key, "size(cuts) / 8")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from splitline.kernels.neighbours import search_tile
+from splitline.kernels.neighbours import plan_cuts, search_tile
 from splitline.operators import knn
 from splitline.operators.groups import LargeGroups, SmallGroups
 from splitline.operators.holdout import Holdout
@@ -92,6 +93,12 @@ def test_a_tile_finds_what_a_search_of_all_pairs_finds(matrix, k, rescale):
     assert_same_rows(found, search_all_pairs(matrix, k, rescale))
 
 
+def test_an_axis_that_no_receiver_knows_is_cut_only_if_no_other_parts_the_donors():
+    sample, weights = np.random.default_rng(3).random((500, 3)) * [1, 1000, 1], np.array([40, 0, 40])
+    assert set(plan_cuts(sample, 4, weights)[0]) == {0, 2}
+    assert set(plan_cuts(sample * [0, 1, 0], 4, weights)[0]) == {1}
+
+
 def test_tiled_search_is_exact_with_copies_outliers_and_many_patterns(crowded_spark):
     rng = random.Random(11)
 
