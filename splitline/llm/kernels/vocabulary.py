@@ -42,7 +42,8 @@ def check_supported(spec: dict) -> None:
             for step in _steps(spec["normalizer"], "normalizers")
         ),
         "added tokens that read as words": any(
-            added["content"].isalpha() or re.search(rf"[\s{WORD_ENDINGS}]", added["content"]) for added in added_tokens
+            added["content"].isalpha() or re.search(rf"[\s{re.escape(WORD_ENDINGS)}]", added["content"])
+            for added in added_tokens
         ),
         "added tokens that depend on their surroundings": any(
             added[option] for added in added_tokens for option in ("single_word", "lstrip", "rstrip", "normalized")

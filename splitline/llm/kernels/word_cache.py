@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -13,9 +14,10 @@ from splitline.llm.kernels.texts import as_lists, cut_bytes, flat_bytes, is_whit
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 MAX_ENTRY_SIZE = 80
-WORD_ENDINGS = ".,:;!?"
+# ASCII punctuation, but for the brackets, bars and joiners that special tokens are written with.
+WORD_ENDINGS = "!\"#$%&'()*+,.:;=?@"
 
 # In UTF-8, every white space character outside ASCII starts with one of these.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -27,28 +29,39 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 class WordCache:
-    """Cuts texts where no token can reach across, and remembers the packed ids that `encode_word` gave for a word."""
+    """Cuts texts where no token can reach across, and remembers the packed ids that `encode_word` gave for a word.
+
+    The words used last are kept, in Arrow arrays, which take a fraction of the memory that Python objects would.
+    """
 
     def __init__(self, encode_word: Callable[[str], list[int]]):
         self._encode_word = encode_word
-        self._known: dict[str, bytes] = {}
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         words, offsets = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        ids = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(as_lists(ids.take(coded.indices), offsets), b"")
+        return pc.binary_join(as_lists(self._look_up(coded.dictionary).take(coded.indices), offsets), b"")
+
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of distinct `words`."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missed = np.delete(np.arange(len(words)), found)
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), self._encode_anew(words.take(missed))])
+        ids = ids.take(np.argsort(np.concatenate([found, missed])))
+
+        is_small = pc.binary_length(words).to_numpy() + pc.binary_length(ids).to_numpy() <= MAX_ENTRY_SIZE
+        used = pa.record_batch({"word": words, "ids": ids}).filter(is_small)
+        self._known = pa.concat_batches([used, self._known.filter(places.is_null())])[:CACHED_WORDS]
+        return ids
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        for i in [i for i, ids in enumerate(found) if ids is None]:
-            found[i] = pack_ids(self._encode_word(words[i]))
-            if len(words[i]) + len(found[i]) <= MAX_ENTRY_SIZE:
-                self._known[words[i]] = found[i]
-        # Frequent words turn up early, so it is the latest that make room.
-        for _ in range(len(self._known) - CACHED_WORDS):
-            self._known.popitem()
-        return found
+    def _encode_anew(self, words: pa.StringArray) -> pa.BinaryArray:
+        ids, offsets = array("I"), [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids.fromlist(self._encode_word(word))
+            offsets.append(len(ids))
+        return cut_bytes(np.array(ids, ID_TYPE).view(np.uint8), np.array(offsets) * ID_BYTES)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
@@ -57,16 +70,23 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     earlier, later = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = _is_between(earlier, b"!~") & is_whitespace(later)
-    is_cut[1:-1] |= _is_between(earlier | 0x20, b"az") & _is_among(later, WORD_ENDINGS.encode())
+    is_cut[1:-1] |= _ends_latin_letter(earlier) & _is_among(later, WORD_ENDINGS.encode())
     is_cut[:-2] |= (earlier == ord(" ")) & ~is_whitespace(later) & ~_is_among(later, _WIDE_SPACE_LEADS)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
+def _ends_latin_letter(data: np.ndarray) -> np.ndarray:
+    """A-Z, a-z, and the second byte of a letter from À to ÿ, among which only × and ÷ are none."""
+    is_last = _is_between(data | 0x20, b"az")
+    is_last[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    return is_last
+
+
 def _is_between(data: np.ndarray, limits: bytes) -> np.ndarray:
     return (data >= limits[0]) & (data <= limits[1])
 
 
 def _is_among(data: np.ndarray, values: bytes) -> np.ndarray:
-    return np.logical_or.reduce([data == value for value in values])
+    return np.isin(np.arange(256), list(values))[data]

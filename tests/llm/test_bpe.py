@@ -22,7 +22,7 @@ from tests.llm.corpora import AWKWARD, corpus, prose, sample_documents
 from tests.support import assert_same_rows, rows_of, sample_folder
 
 TRICKY = [*"aeInst'.1É \n\t\x0b\x1c\x85\xa0\u0301\u2003\u3000Σİ—漢я"]
-TRICKY += ["  ", "'ll", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY += [*'#&="×÷ßÿ\u0338', "  ", "'ll", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def vocabulary_path(name: str) -> str:
@@ -79,6 +79,20 @@ def test_endless_words_are_encoded_exactly_even_when_the_tables_overflow(library
         assert encoder.encode(pa.array([text])).to_pylist() == [pack_ids(ids_of(library, text))]
 
 
+def test_the_words_used_last_are_remembered_unless_they_are_long(monkeypatch):
+    monkeypatch.setattr(word_cache, "CACHED_WORDS", 2)
+    asked, long = [], "x" * word_cache.MAX_ENTRY_SIZE
+
+    def encode_word(word: str) -> list[int]:
+        asked.append(word)
+        return [len(word)]
+
+    cache = WordCache(encode_word)
+    for word in ("a", "bb", "a", "ccc", long, long, "a", "bb"):
+        assert cache.encode(pa.array([word, word])).to_pylist() == [pack_ids([len(word)])] * 2
+    assert asked == ["a", "bb", "ccc", long, long, "bb"]
+
+
 def test_awkward_rows_are_encoded_and_decoded_as_the_library_does(spark, path, library):
     rows = [*AWKWARD, (1, "".join(random.Random(1).choices(TRICKY, k=3000)))]
     tokenizer, text, ids = BpeTokenizer(spark, path), F.col("text"), F.col("ids")
