@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # Any job that pairs all rows with all others is an error.
         "spark.sql.crossJoin.enabled": "false",
+        # A test of recovery may take a stage's input away many times over.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
