@@ -48,7 +48,10 @@ def map_texts(texts: Column, kernel: Callable[[pa.Array], pa.Array], result: str
     """A value of the type `result` for each text, from a `kernel` that is given about `limit` bytes at a time."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[chunk]) for chunk in chunks(batch, limit)])
+        results = pa.concat_arrays([kernel(batch[chunk]) for chunk in chunks(batch, limit)])
+        # Workers outlive their tasks, and Arrow's allocator would keep each at its peak.
+        pa.default_memory_pool().release_unused()
+        return results
 
     prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result)(texts)
