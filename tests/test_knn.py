@@ -18,6 +18,7 @@ from splitline.operators.groups import LargeGroups, SmallGroups
 from splitline.operators.holdout import Holdout
 from splitline.operators.matrix import segment_columns
 from splitline.operators.scaling import standardize, unstandardize
+from splitline.operators.tiles import DonorIndex
 from splitline.plans.holdouts import approx_nearest_donors
 from splitline.specs import spec_sql
 from tests.builders import frame
@@ -122,6 +123,15 @@ def test_tiled_search_is_exact_with_copies_outliers_and_many_patterns(crowded_sp
     assert cells.count() == sum(row.count(None) for matrix in pools.values() for row in matrix)
 
 
+def test_tiles_that_were_cut_before_their_receivers_were_known_are_searched_exactly(spark):
+    rng = random.Random(13)
+    matrix = [[rng.random(), None if i % 10 == 0 else rng.random()] for i in range(150)]
+    rows = unscaled(spark, {"r": matrix})
+    cells = DonorIndex(rows, ["race_id"], k=2, tile_rows=10).search(rows, ["athlete_id", "race_id", "event_id"])
+    found = knn.list_donors(cells, "athlete_id", "position").drop("donor_race_id", "donor_event_id", "donor_sec")
+    assert_same_rows(rows_of(found), search_all_pairs(matrix, 2))
+
+
 def test_tiled_search_is_exact_in_a_tree_of_several_levels(crowded_spark, monkeypatch):
     monkeypatch.setattr("splitline.operators.tiles.MAX_CUT_DEPTH", 2)
     rng = random.Random(12)
