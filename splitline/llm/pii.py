@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from splitline.functions.arrays import let
 from splitline.llm.documents import unwrap, wrap
 from splitline.llm.feistel import Feistel
-from splitline.llm.pii_formats import FORMATS, KINDS, Format
+from splitline.llm.pii_formats import FORMATS, KINDS, WORD_CHARACTER, Format
 
 KEY_SETTING = "spark.splitline.pseudonymSecret"
 
@@ -61,7 +61,7 @@ def _replace_values(docs: DataFrame, cipher: Feistel, kinds: Sequence[str]) -> D
     if not cipher.key or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Pseudonyms need a key, and some of the kinds {', '.join(KINDS)}")
     formats = [form for form in FORMATS if form.kind in kinds]
-    pattern = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"{f.before}(?:{f.pattern}){f.after}" for f in formats) + ")"
+    pattern = f"(?<!{WORD_CHARACTER})(?:" + "|".join(f"{f.before}(?:{f.pattern}){f.after}" for f in formats) + ")"
 
     text = F.col("row.text")
     candidates = F.when(text.rlike(_TELLTALE), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())

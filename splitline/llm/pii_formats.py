@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -29,9 +28,35 @@ IBAN_LENGTHS = {
     31: "MT",
 }
 
-# A value stands apart from letters and digits, and isn't part of a longer decimal or dotted number.
-_BEFORE = r"(?<![\p{L}\p{N}])(?<!\d\.)"
-_AFTER = r"(?![\p{L}\p{N}]|\.\d)"
+# The check letter of a Spanish identity number, by its remainder modulo 23.
+IDENTITY_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+
+# Runs of letters by first, last and step: Latin with its extensions, Greek, Cyrillic and Armenian.
+LOWER_CASE_RUNS = (
+    *(("a", "z", 1), ("à", "ö", 1), ("ø", "þ", 1), ("ā", "ķ", 2), ("ĺ", "ň", 2), ("ŋ", "ŷ", 2), ("ź", "ž", 2)),
+    *(("ạ", "ỹ", 2), ("α", "ρ", 1), ("σ", "ω", 1), ("а", "я", 1), ("ѐ", "џ", 1), ("ա", "ֆ", 1)),
+)
+# Letters without case, by first and last code point.
+UNCASED_RUNS = {
+    "Hebrew": (0x05D0, 0x05EA),
+    "Arabic": (0x0621, 0x064A),
+    "Devanagari": (0x0905, 0x0939),
+    "Thai": (0x0E01, 0x0E2E),
+    "Georgian": (0x10D0, 0x10F0),
+    "Hiragana": (0x3041, 0x3096),
+    "Katakana": (0x30A1, 0x30FA),
+    "Han": (0x4E00, 0x9FA5),
+    "Hangul": (0xAC00, 0xD7A3),
+}
+
+# Thai, Japanese, Chinese and Korean prose runs right up to a value, with no space between.
+_UNSPACED = r"\u0E01-\u0E4E\u3041-\u30FA\u30FC\u3400-\u9FFF\uAC00-\uD7A3"
+WORD_CHARACTER = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+# A value stands apart from other letters and digits, and isn't part of a longer decimal or dotted number.
+_BEFORE = rf"(?<!{WORD_CHARACTER})(?<!\d\.)"
+_AFTER = rf"(?!{WORD_CHARACTER}|\.\d)"
+# Typeset numbers are grouped by thin or non-breaking spaces as well as plain ones.
+_SPACES = r" \u00A0\u2007\u2009\u202F"
 
 
 def replace_each(text: Column, pattern: str, replacement: Callable[[Column, Column], Column]) -> Column:
@@ -69,25 +94,52 @@ class Format:
         return digit.cast("string")
 
 
-class Email(Format):
-    """Digits and Latin letters are replaced by others of their sort and case. The top-level domain stays."""
+class Lettered(Format):
+    """A format whose parts are single characters, each replaced within its own of `alphabets` of code points."""
 
-    kind = "email"
-    pattern = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
-    before, after = r"(?<![\p{L}\p{N}._%+-])", r"(?![\p{L}\p{N}])"
-
-    _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-    _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED.upper())
-    parts = rf"[{''.join(_ALPHABETS)}](?=.*\.)"
+    alphabets: tuple[range, ...]
 
     def _read(self, part, place):
-        return let(self._alphabet(part), lambda letters: _digit(F.instr(letters, part) - 1, F.length(letters)))
+        return let(self._alphabet(part), lambda run: _digit((F.ascii(part) - run[0]) / run[1], run[2]))
 
     def _spell(self, part, place, digit):
-        return F.substring(self._alphabet(part), digit + 1, 1)
+        code = let(self._alphabet(part), lambda run: run[0] + digit * run[1])
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
     def _alphabet(self, part: Column) -> Column:
-        return F.filter(F.lit(list(self._ALPHABETS)), lambda letters: letters.contains(part))[0]
+        """The first code point, step and size of the alphabet that has `part`, or else of `part` alone."""
+        code, runs = F.ascii(part), F.lit([[run.start, run.step, len(run)] for run in self.alphabets])
+
+        def has_part(run: Column) -> Column:
+            return (code - run[0]).between(0, run[1] * run[2] - 1) & ((code - run[0]) % run[1] == 0)
+
+        return F.coalesce(F.get(F.filter(runs, has_part), 0), F.array(code, F.lit(1), F.lit(1)))
+
+
+class Email(Lettered):
+    """Digits and letters are replaced by others of their script and case.
+
+    The top-level domain stays, as do combining marks and letters outside `LOWER_CASE_RUNS`, their capitals and
+    `UNCASED_RUNS`.
+    """
+
+    # U+FE0F is a mark, but one that ends an emoji rather than a letter.
+    _LOCAL = rf"[\p{{L}}\p{{M}}\p{{N}}._%+\-&&[^{_UNSPACED}\uFE0F]]"
+    _TOP_LEVEL = rf"[\p{{L}}&&[^{_UNSPACED}]][\p{{L}}\p{{M}}&&[^{_UNSPACED}]]{{1,23}}|[{_UNSPACED}]{{2,24}}"
+
+    kind = "email"
+    pattern = (
+        rf"(?:{_LOCAL}{{1,64}}+|[{_UNSPACED}]{{1,16}}+)@"
+        rf"(?:[\p{{L}}\p{{M}}\p{{N}}-]{{1,63}}+\.){{1,8}}(?:{_TOP_LEVEL})"
+    )
+    before, after = rf"(?<!{_LOCAL})", rf"(?!{WORD_CHARACTER})"
+    parts = r"[\p{L}\d&&[\x00-\uFFFF]](?=.*\.)"
+    alphabets = (
+        range(ord("0"), ord("9") + 1),
+        *(range(ord(first), ord(last) + 1, step) for first, last, step in LOWER_CASE_RUNS),
+        *(range(ord(first.upper()), ord(last.upper()) + 1, step) for first, last, step in LOWER_CASE_RUNS),
+        *(range(first, last + 1) for first, last in UNCASED_RUNS.values()),
+    )
 
 
 class BankAccount(Format):
@@ -95,7 +147,7 @@ class BankAccount(Format):
 
     kind = "iban"
     pattern = "|".join(
-        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        rf"(?:{countries.replace(' ', '|')})\d\d(?:[{_SPACES}]?[A-Z\d]){{{length - 4}}}"
         for length, countries in IBAN_LENGTHS.items()
     )
     before = rf"(?=[A-Z]{{2}}\d){_BEFORE}"
@@ -118,15 +170,19 @@ class BankAccount(Format):
 
 
 class PaymentCard(Format):
-    """13 to 19 digits that pass the Luhn check. The first, which tells the industry, stays; the last is made to fit.
+    """13 to 19 digits that pass the Luhn check. The first two, which tell the network, stay; the last is made to fit.
 
     A tenth of all numbers pass by chance. So an unbroken run of other than 16 must start as a bank's card does,
-    with 2 to 6, which spares epoch times, book numbers and the ids in links.
+    with 2 to 6, which spares epoch times, book numbers and the ids in links. Groups never start with a year,
+    which spares lists of years, and keeps a year before a card from being read as its first group.
     """
 
     kind = "card"
-    pattern = r"[2-6]\d{12,18}|\d{16}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-    parts = r"(?<!^)\d(?!$)"
+    pattern = (
+        r"[2-6]\d{12,18}|\d{16}|(?!19|20)\d{4}"
+        rf"(?:(?:[{_SPACES}]\d{{4}}){{3}}|(?:-\d{{4}}){{3}}|[{_SPACES}-]\d{{6}}[{_SPACES}-]\d{{4,5}})"
+    )
+    parts = r"(?<=..)\d(?!$)"
 
     def is_valid(self, value):
         return self._luhn_sum(value) % 10 == 0
@@ -149,17 +205,20 @@ class NorthAmericanPhone(Format):
 
     kind = "phone"
     pattern = (
-        r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-        r"|(?:1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}"
+        rf"\+1[{_SPACES}.-]?(?:\(\d{{3}}\)|\d{{3}})[{_SPACES}.-]?\d{{3}}[{_SPACES}.-]?\d{{4}}"
+        rf"|(?:1[.-])?(?:\(\d{{3}}\)[{_SPACES}]?\d{{3}}[{_SPACES}.-]|\d{{3}}-\d{{3}}-|\d{{3}}\.\d{{3}}\.)\d{{4}}"
     )
     parts = r"\d(?=(?:\D*\d){0,9}$)"
 
 
 class InternationalPhone(Format):
-    """A plus and 8 to 15 digits, of which the first two stay."""
+    """A plus and 8 to 15 digits, of which the first two stay. A hyphenated number or date after it isn't taken in."""
+
+    _NEXT_DIGIT = rf"\)?[{_SPACES}.-]?\(?\d"
+    _NEIGHBOUR = rf"[{_SPACES}](?:\d{{3}}-\d{{2,3}}-\d{{4}}|\d{{4}}-\d\d-\d\d)"
 
     kind = "phone"
-    pattern = r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}"
+    pattern = rf"\+[2-9](?:{_NEXT_DIGIT}){{7}}(?:(?!{_NEIGHBOUR}){_NEXT_DIGIT}){{0,7}}"
     parts = r"(?<=\d\D{0,3}\d\D{0,3})\d"
 
 
@@ -178,6 +237,24 @@ class SocialSecurityNumber(Format):
         return _as_wide_as(part, digit + 1 + ((place == 0) & (digit + 1 >= 666)).cast("int"))
 
 
+class SpanishIdentityNumber(Format):
+    """A citizen's eight digits, or a foreigner's X, Y or Z and seven, with the right check letter."""
+
+    kind = "dni"
+    pattern = r"(?:\d|[XYZ]-?)\d{7}-?[A-Z]"
+
+    def is_valid(self, value):
+        return value.endswith(self._check_letter(value))
+
+    def write(self, value, digits):
+        return let(super().write(value, digits), lambda new: F.overlay(new, self._check_letter(new), F.length(new)))
+
+    @staticmethod
+    def _check_letter(value: Column) -> Column:
+        number = F.translate(F.regexp_replace(value, "-|.$", ""), "XYZ", "012").try_cast("int")
+        return F.substring(F.lit(IDENTITY_LETTERS), number % len(IDENTITY_LETTERS) + 1, 1)
+
+
 class IpAddress(Format):
     """Four numbers up to 255. Each keeps its count of digits."""
 
@@ -198,6 +275,20 @@ class IpAddress(Format):
         return F.when(part.rlike("^[1-9]."), F.pow(10, F.length(part) - 1)).otherwise(0).cast("int")
 
 
+class Ipv6Address(Lettered):
+    """A global unicast address. Its first digit and its zeros stay, so its long and short spellings stay linked."""
+
+    _GROUP = r"(?::\p{XDigit}{1,4})"
+
+    kind = "ipv6"
+    pattern = rf"[23]\p{{XDigit}}{{3}}(?:{_GROUP}{{7}}|{_GROUP}{{1,5}}:{_GROUP}{{1,5}})"
+    parts = r"(?<!^)[^0:]"
+    alphabets = tuple(range(ord(first), ord(last) + 1) for first, last in ("19", "af", "AF"))
+
+    def is_valid(self, value):
+        return F.regexp_count(value, F.lit(":")) <= 7
+
+
 class Date(Format):
     """A day of the calendar from 1900 to 2099, read in the first of `LAYOUTS` that fits and written in the same."""
 
@@ -239,7 +330,9 @@ FORMATS = (
     InternationalPhone(),
     PaymentCard(),
     SocialSecurityNumber(),
+    SpanishIdentityNumber(),
     IpAddress(),
+    Ipv6Address(),
     Date(),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,12 +30,28 @@ PHONES = ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "(212) 555-0142",
 ADDRESSES = ["192.0.2.41", "255.255.255.255", "010.000.01.0"]
 DATES = ["1984-02-29", "29.02.1984", "29/02/1984", "February 29, 1984", "29 February 1984", "1900-01-01", "2099/12/31"]
 EMAILS = ["Ana.Ruiz+5k@mail7.example.com", "ana.ruiz+5k@MAIL7.example.com", "zoë@example.org"]
-VALUES = [*CARDS, *IBANS, *PHONES, *ADDRESSES, *DATES, *EMAILS, "123-45-6789", "667-01-0001", "899-99-9999"]
+WORLD_EMAILS = ["иван.петров@пример.рф", "ИВАН.ПЕТРОВ@пример.рф", "Łęśćżń@example.pl", "山田太郎@example.jp"]
+TYPESET = [value.replace(" ", space) for value in (CARDS[1], IBANS[1], PHONES[0]) for space in "\u00A0\u202F"]
+IPV6 = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+IDENTITY_NUMBERS = ["12345678Z", "12345678-Z", "Y-1234567-X"]
+VALUES = [
+    *(*CARDS, *IBANS, *PHONES, *ADDRESSES, *DATES, *EMAILS, "123-45-6789", "667-01-0001", "899-99-9999"),
+    *(*WORLD_EMAILS, "weiß.𝐚@example.de", *TYPESET, *IPV6, *IDENTITY_NUMBERS),
+]
 LOOKALIKES = [
     *("4111111111111112", "41111111111111110000", "0.4111111111111111", "a4111111111111111", "DE88370400440532013000"),
     *("256.1.1.1", "1.2.3.4.5", "version 4.0.", "1985-02-29", "2020-13-01", "1899-12-31", "666-45-6789", "1:02:03"),
     *("at @home", "a@b", "+5 12", "2125550142"),
+    *("12345678A", "rows[2000::2]", "2001:1:2:3:4::5:6:7", "2001 2002 2003 2008"),
 ]
+# Texts in which a value has no clear border, as the parts that are kept and the values between them.
+CROWDED = {
+    "in 2024 {} ran out": [CARDS[1]],
+    "{} {}": [PHONES[5], PHONES[1]],
+    "{} {}.": [PHONES[5], DATES[0]],
+    "请联系{}或{}谢谢": [EMAILS[0], PHONES[1]],
+    "カード{}です": [CARDS[0]],
+}
 
 
 def passes_luhn(number: str) -> bool:
@@ -42,7 +60,7 @@ def passes_luhn(number: str) -> bool:
 
 
 def shape(value: str) -> str:
-    return "".join("9" if c.isdigit() else "a" if c.islower() else "A" if c.isupper() else c for c in value)
+    return "".join({"Nd": "9", "Ll": "a", "Lu": "A", "Lo": "o"}.get(unicodedata.category(c), c) for c in value)
 
 
 def digits_of(value: str) -> str:
@@ -51,7 +69,7 @@ def digits_of(value: str) -> str:
 
 @pytest.fixture(scope="module")
 def pseudonyms(spark) -> dict[str, str]:
-    values = [*VALUES, *LOOKALIKES]
+    values = [*VALUES, *LOOKALIKES, *(text.format(*parts) for text, parts in CROWDED.items())]
     return {values[row.doc_id]: row.text for row in pseudonymize(corpus(spark, enumerate(values)), KEY).collect()}
 
 
@@ -98,6 +116,31 @@ def test_one_value_stays_linked_however_it_is_written(pseudonyms):
     assert pseudonyms[EMAILS[0]].lower() == pseudonyms[EMAILS[1]].lower()
 
 
+def test_names_in_other_scripts_are_replaced_within_their_script(pseudonyms):
+    def scripts(name: str) -> list[str]:
+        return [unicodedata.name(letter).split()[0] for letter in name]
+
+    for email in WORLD_EMAILS:
+        old, new = (value.split("@")[0] for value in (email, pseudonyms[email]))
+        assert scripts(new) == scripts(old) and sum(a == b for a, b in zip(old, new)) <= len(old) / 2
+    assert pseudonyms[WORLD_EMAILS[0]] == pseudonyms[WORLD_EMAILS[1]].lower()
+
+
+def test_typeset_spaces_and_shortened_addresses_keep_a_value_linked(pseudonyms):
+    assert all(pseudonyms[value].split() == pseudonyms[" ".join(value.split())].split() for value in TYPESET)
+    assert len({IPv6Address(pseudonyms[value]) for value in IPV6}) == 1
+
+
+def test_identity_numbers_get_their_own_check_letter(pseudonyms):
+    for number in (pseudonyms[value].replace("-", "") for value in IDENTITY_NUMBERS):
+        assert number[-1] == "TRWAGMYFPDXBNJZSQVHLCKE"[int(number[:-1].replace("Y", "1")) % 23]
+
+
+def test_a_value_is_found_right_beside_a_number_or_unspaced_prose(pseudonyms):
+    for text, parts in CROWDED.items():
+        assert pseudonyms[text.format(*parts)] == text.format(*map(pseudonyms.get, parts))
+
+
 def test_values_side_by_side_in_a_long_text_are_replaced_and_restored(spark, pseudonyms):
     filler = f"{prose('long', 100_000)} {'a.' * 20_000} {'7' * 50_000}"
     rows = [*AWKWARD, (1, f"{filler} ({' '.join(VALUES)}).")]
