@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitline.functions.arrays import let
 from splitline.llm.bpe import count_ids
 from splitline.llm.documents import unwrap, wrap
 from splitline.llm.kernels.best_fit import Placement, best_fit_decreasing
@@ -29,17 +30,21 @@ def cut_into_pieces(docs: DataFrame, token_ids: Column, capacity: int, end_id: i
     Null ids count as none, so every row gives at least one piece.
     """
     ended = F.concat(F.coalesce(token_ids, F.lit(b"")), F.lit(pack_ids([end_id])))
-    n_tokens = count_ids(F.col("ids"))
 
-    def piece(start: Column) -> Column:
-        return F.struct(
-            start.alias("start"),
-            F.least(n_tokens - start, F.lit(capacity)).alias("length"),
-            n_tokens.alias("doc_tokens"),
-            F.substring("ids", (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("token_ids"),
+    def cut(ids: Column) -> Column:
+        n_tokens = count_ids(ids)
+        return F.transform(
+            F.sequence(F.lit(0), n_tokens - 1, F.lit(capacity)),
+            lambda start: F.struct(
+                start.alias("start"),
+                F.least(n_tokens - start, F.lit(capacity)).alias("length"),
+                n_tokens.alias("doc_tokens"),
+                F.substring(ids, (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("token_ids"),
+            ),
         )
 
-    pieces = F.transform(F.sequence(F.lit(0), n_tokens - 1, F.lit(capacity)), piece)
+    # Spark copies a binary column whenever it is read, so reading it for each piece would take quadratic time.
+    pieces = let(F.col("ids"), cut)
     return docs.select("doc_id", ended.alias("ids")).select("doc_id", F.inline(pieces))
 
 

@@ -104,3 +104,11 @@ def test_no_pieces_give_no_sequences_and_an_overlong_one_is_refused(spark):
     assert place_pieces(frame(spark, columns, []), 8).count() == 0
     with pytest.raises(ValueError, match="from 1 to 8"):
         place_pieces(frame(spark, columns, [(1, 0, 9)]), 8)
+
+
+def test_a_document_of_millions_of_tokens_is_cut_whole(spark):
+    n_tokens = 2000 * 4096
+    docs = spark.range(1).selectExpr("id AS doc_id", f"binary(repeat('abcd', int(id) + {n_tokens})) AS ids")
+    pieces = cut_into_pieces(docs.repartition(1), F.col("ids"), 4096, 2)
+    expected = [(1, zlib.crc32(pack_ids([2])), 1), (4096, zlib.crc32(b"abcd" * 4096), 2000)]
+    assert rows_of(pieces.groupBy("length", F.crc32("token_ids")).count()) == expected
