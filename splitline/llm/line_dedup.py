@@ -33,16 +33,20 @@ BROADCAST_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class LineIndex:
-    """In how many documents each line is found. `shards` has a row per `shard`, whose `arrays` total `n_bytes`."""
+    """In how many documents each line is found, if in at least `floor`.
+
+    `shards` has a row per `shard`, whose `arrays` total `n_bytes`.
+    """
 
     shards: DataFrame
     n_shards: int
     n_bytes: int
+    floor: int
 
 
 def build_line_index(docs: DataFrame, floor: int = 2, lines_per_shard: int = LINES_PER_SHARD) -> LineIndex:
     """Count all lines of all documents. One found in fewer than `floor` needs no slot, and reads as 0."""
-    return _index_lines(_count_lines(docs, floor), lines_per_shard)
+    return _index_lines(_count_lines(docs, floor), floor, lines_per_shard)
 
 
 def remove_frequent_lines(
@@ -60,12 +64,17 @@ def remove_frequent_lines(
     Lines are counted in `docs` unless an `index` is given. One of up to `broadcast_bytes` goes to the
     documents; to a larger one they send their hashes, which costs a shuffle of the texts. To put that off, an
     index that would be larger leaves out the lines that are too rare to be dropped. The result is the same.
+    An `index` whose floor is above `min_documents` lacks lines that must go, and is refused.
     """
     if index is None:
-        counted = _count_lines(docs, floor=min(2, min_documents))
+        floor = min(2, min_documents)
+        counted = _count_lines(docs, floor)
         if row_count(counted) * BYTES_PER_LINE > broadcast_bytes:
-            counted = materialize(counted.where(F.col("count") >= min_documents))
-        index = _index_lines(counted, LINES_PER_SHARD)
+            floor = min_documents
+            counted = materialize(counted.where(F.col("count") >= floor))
+        index = _index_lines(counted, floor, LINES_PER_SHARD)
+    elif index.floor > min_documents:
+        raise ValueError(f"The index lacks the lines of fewer than {index.floor} documents")
     probe = _probe_in_place if index.n_bytes <= broadcast_bytes else _probe_at_shards
     marked = probe(docs, index, min_documents, min_length)
     split = marked.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
@@ -89,7 +98,7 @@ def _count_lines(docs: DataFrame, floor: int) -> DataFrame:
     return materialize(lines.groupBy("address", "fingerprint").count().where(F.col("count") >= floor))
 
 
-def _index_lines(counted: DataFrame, lines_per_shard: int) -> LineIndex:
+def _index_lines(counted: DataFrame, floor: int, lines_per_shard: int) -> LineIndex:
     def build(shard: tuple[pa.Scalar], lines: pa.Table) -> pa.Table:
         arrays = cloudpickle.dumps(CountShard(_keys(lines), lines["count"].to_numpy()))
         return pa.table({"shard": [shard[0].as_py()], "arrays": [arrays]})
@@ -99,7 +108,7 @@ def _index_lines(counted: DataFrame, lines_per_shard: int) -> LineIndex:
     shards, measured = materialize_measured(
         by_shard.applyInArrow(build, "shard long, arrays binary"), n_bytes=F.sum(F.octet_length("arrays"))
     )
-    return LineIndex(shards, n_shards, measured["n_bytes"] or 0)
+    return LineIndex(shards, n_shards, measured["n_bytes"] or 0, floor)
 
 
 def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int, min_length: int) -> DataFrame:

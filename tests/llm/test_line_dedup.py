@@ -70,3 +70,9 @@ def test_rare_repeats_are_left_out_of_an_index_that_they_would_keep_from_travell
 def test_a_corpus_with_no_rows_or_no_repeats_is_left_alone(spark, limit):
     assert remove_frequent_lines(corpus(spark, []), broadcast_bytes=limit).count() == 0
     assert rows_of(remove_frequent_lines(corpus(spark, [(1, "a\nb")]), broadcast_bytes=limit)) == [(1, "a\nb", 2, 0)]
+
+
+def test_an_index_that_lacks_lines_which_must_go_is_refused(spark):
+    docs = corpus(spark, [(1, "a\nb")])
+    with pytest.raises(ValueError, match="fewer than 2 documents"):
+        remove_frequent_lines(docs, min_documents=1, index=build_line_index(docs))
