@@ -10,8 +10,8 @@ those earlier segments make up the reference, and a segment visits only the shar
 hashes remove nothing: every span comes from an automaton, which compares the words themselves. A
 window is overlooked only if an earlier, different one has the same 64-bit hash.
 
-The automata of the most visited shards, a fixed number of a fixed size, are broadcast. Those of any
-further shards stay in the task that builds them, and their visitors come there.
+The automata of the most visited shards are broadcast: a fixed number, each of a measured and limited size.
+Those of any further shards stay in the task that builds them, and their visitors come there.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ MIN_WORDS = 13
 SEGMENT_WINDOWS = 128
 SEGMENTS_PER_SHARD = 500
 BROADCAST_SHARDS = 4
+# A word may have any length, so a count of segments alone doesn't bound the text of a shard.
+BROADCAST_SHARD_BYTES = 1 << 20
 # Segments of one document stay together in runs this long, so that a copy of it has few shards to visit.
 SEGMENTS_PER_RUN = 32
 TEXT_BYTES_PER_BUCKET = 6 << 20
@@ -148,11 +150,20 @@ def _matched_spans(passages: DataFrame, min_words: int, broadcast_shards: int) -
                 yield from stream(automaton, batch.filter(pc.equal(batch["shard"], shard)))
 
     references, visitors = passages.where("is_reference").distinct(), passages.where("NOT is_reference")
-    busiest = visitors.groupBy("shard").count().orderBy(F.desc("count"), "shard").take(broadcast_shards)
-    is_broadcast = F.col("shard").isin([row.shard for row in busiest])
+    is_broadcast = F.col("shard").isin(_busiest_small_shards(passages, broadcast_shards))
     built = references.where(is_broadcast).groupBy("shard").applyInArrow(build, "shard long, automaton binary")
     automata = Shared(passages.sparkSession, {row.shard: pickle.loads(row.automaton) for row in built.collect()})
 
     in_place = visitors.where(is_broadcast).mapInArrow(stream_in_place, _SPANS)
     at_shards = visit_shards(references.where(~is_broadcast), visitors.where(~is_broadcast), load, stream, _SPANS)
     return in_place.unionByName(at_shards)
+
+
+def _busiest_small_shards(passages: DataFrame, n: int) -> list[int]:
+    """The `n` most visited of the shards whose reference is small enough to be broadcast."""
+    shards = passages.groupBy("shard").agg(
+        F.expr("count_if(NOT is_reference) AS n_visitors"),
+        F.expr("sum(if(is_reference, octet_length(passage), 0)) AS n_bytes"),
+    )
+    small = shards.where(F.col("n_bytes").between(1, BROADCAST_SHARD_BYTES))
+    return [row.shard for row in small.orderBy(F.desc("n_visitors"), "shard").take(n)]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from hypothesis import strategies as st
 from splitline.llm.kernels.suffix_automaton import SuffixAutomaton
 from splitline.llm.kernels.texts import split_words
 from splitline.llm.kernels.windows import SIGHTING, find_leads, sight_windows
-from splitline.llm.substring_dedup import SEGMENT_WINDOWS, remove_repeated_spans
+from splitline.llm.substring_dedup import BROADCAST_SHARD_BYTES, SEGMENT_WINDOWS, remove_repeated_spans
+from splitline.llm.tasks import Shared
 from tests.llm.corpora import AWKWARD, assert_carries_clashing_columns, corpus, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 passages = st.lists(st.tuples(st.integers(0, 4), st.text("abc", max_size=25)), min_size=1, max_size=5)
 
@@ -88,6 +90,15 @@ def test_what_is_left_keeps_its_layout_and_spans_are_maximal(spark):
     assert remove_repeated_spans(corpus(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("word_bytes", "n_broadcast"), [(10, 1), (BROADCAST_SHARD_BYTES, 0)])
+def test_a_shard_of_huge_words_is_matched_without_being_broadcast(spark, word_bytes, n_broadcast):
+    passage = f"a {'b' * word_bytes} c"
+    with patch("splitline.llm.substring_dedup.Shared", wraps=Shared) as broadcast:
+        cleaned = remove_repeated_spans(corpus(spark, [(1, passage), (2, f"{passage} d")]), 3)
+    assert len(broadcast.call_args.args[1]) == n_broadcast
+    assert rows_of(cleaned, "doc_id", "text") == [(1, passage), (2, "d")]
+
+
 def test_a_window_that_every_text_has_leaves_a_batch_only_once():
     sightings = sight_windows(pa.array([prose("common", 13)] * 1000), np.arange(1000), 13, SEGMENT_WINDOWS)
     assert np.unique(sightings["hash"], return_counts=True)[1].max() == 2
