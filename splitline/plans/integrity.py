@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitline.operators import anomalies, incidents, proximity
+from splitline.operators import anomalies, incidents, proximity, reading_faults
 from splitline.operators.anomalies import FAST_PACE_SCORE, SLOW_PACE_SCORE
 from splitline.operators.cohort import filter_race
 from splitline.operators.course import Courses, known_legs
+from splitline.operators.reading_faults import CLOCK_TOLERANCE_SEC
 from splitline.operators.suspects import rank_suspects
 from splitline.plans.inputs import read_timelines
 from splitline.sources.sinks import output_folder, read_sharded, write_sharded, write_table
@@ -24,6 +25,16 @@ def out_of_order_passings(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.order_faults(timelines)
 
 
+def clock_faults(spark: SparkSession, data_dir: str, tolerance_sec: float = CLOCK_TOLERANCE_SEC) -> DataFrame:
+    """Find clock times that contradict the gun or lie after their own arrival, and how much of each mat they affect."""
+    return reading_faults.doubtful_clocks(*read_tables(spark, data_dir, "entries", "passings"), tolerance_sec)
+
+
+def stray_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the readings that fit no entry's course, where each probably belongs, and whether it would fill a gap."""
+    return reading_faults.strays(*read_tables(spark, data_dir, "entries", "passings", "course_splits"))
+
+
 def odd_pace_legs(
     spark: SparkSession, data_dir: str, fast: float = FAST_PACE_SCORE, slow: float = SLOW_PACE_SCORE
 ) -> DataFrame:

@@ -27,6 +27,8 @@ SIZE_DEPENDENT = [
     "checkpoint_positions",
     "stage_race_standings",
     "athlete_progression",
+    "clock_faults",
+    "stray_readings",
     "odd_pace_legs",
     "carried_chip_pairs",
     "running_packs",
