@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from splitline.kernels.arrays import first_per_key
 from splitline.model import ENTRY_KEY, PASSING_KEY
 from splitline.operators.joins import HotKeys
+from splitline.workspace import tasks_for
 
 MAX_ENTRY_ROWS = 2000
 
@@ -46,9 +47,15 @@ def current_passings(passings: DataFrame, *columns: str) -> DataFrame:
 def gather_entries(passings: DataFrame) -> DataFrame:
     """Partition by entry, so that current passings and all that follows per entry share a single shuffle.
 
+    The tasks follow the number of rows. Adaptive execution would go by compressed bytes, which are a small part of
+    what a task holds once it has grouped, joined and sorted them.
+
     If some entry has more rows than a task should get, nothing is done: its copies then collapse before they move.
     """
-    return passings if HotKeys(passings, ENTRY_KEY, MAX_ENTRY_ROWS).found else passings.repartition(*ENTRY_KEY)
+    counted = HotKeys(passings, ENTRY_KEY, MAX_ENTRY_ROWS)
+    if counted.found:
+        return passings
+    return passings.repartition(tasks_for(passings.sparkSession, counted.n_rows), *ENTRY_KEY)
 
 
 def current_athletes(athletes: DataFrame, *columns: str) -> DataFrame:

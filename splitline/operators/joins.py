@@ -93,7 +93,8 @@ class HotKeys:
         hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         bucket = F.pmod(hashed, F.lit(n_buckets)).cast("int")
         counts = dict(rows.groupBy(bucket).count().collect())
-        lane_rows = max(sum(counts.values()) / n_lanes, min_lane_rows)
+        self.n_rows = sum(counts.values())
+        lane_rows = max(self.n_rows / n_lanes, min_lane_rows)
         self.found = any(count > lane_rows for count in counts.values())
         self._lanes = integer_array(math.ceil(counts.get(i, 1) / lane_rows) for i in range(n_buckets))[bucket]
 

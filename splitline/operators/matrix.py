@@ -15,6 +15,7 @@ from splitline.operators.course import Courses
 from splitline.operators.current import current_passings, gather_entries
 from splitline.operators.people import attach_age
 from splitline.operators.segments import drop_null_segments, drop_start, with_segment_times
+from splitline.workspace import materialize
 
 # Kilometres behind the studies' speed figures: from the start, and a marathon's at the finish of any
 # event. Over segment times they give figures to compare runners by, not physical speeds.
@@ -116,7 +117,7 @@ def runner_features(
     matrix: DataFrame, passings: DataFrame, athletes: DataFrame, kilometres: Mapping[str, float] = STUDY_KILOMETRES
 ) -> DataFrame:
     """Each matrix row's `age_at_race` and the figures of `split_speeds`."""
-    return split_speeds(attach_age(matrix, passings, athletes), kilometres).select(
+    return split_speeds(attach_age(materialize(matrix), passings, athletes), kilometres).select(
         *ENTRY_KEY, "age_at_race", *column_names("vel_{}_kmh", list(kilometres)), reported("split_consistency_std")
     )
 

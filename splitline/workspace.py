@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import weakref
@@ -20,6 +21,9 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+TASK_ROWS_SETTING = "spark.splitline.taskRowLimit"
+DEFAULT_TASK_ROWS = 200_000
+MIN_ROWS_PER_TASK = 3_000
 MAX_CONCURRENT_ACTIONS = 8
 
 _row_counts: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
@@ -87,6 +91,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, least)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The tasks for a shuffle of `n_rows`: enough to busy the cores, and more once their share would pass the limit."""
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(min(shuffle_partitions(spark), 2 + n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / limit))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

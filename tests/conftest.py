@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from splitline.operators.groups import GROUP_ROWS_SETTING
 from splitline.operators.joins import BROADCAST_ROWS_SETTING
 from splitline.session import build_session
+from splitline.workspace import TASK_ROWS_SETTING
+from tests.support import FEW_TASK_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,11 @@ def cramped_spark(spark: SparkSession) -> SparkSession:
     session.conf.set(BROADCAST_ROWS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture(scope="session")
+def narrow_spark(spark: SparkSession) -> SparkSession:
+    """A session that plans only a few rows for a task, so that small inputs need more tasks than are configured."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, str(FEW_TASK_ROWS))
+    return session

@@ -14,11 +14,13 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from splitline.sources.schemas import SCHEMAS
 
 # Two engines can round a figure that lies on a half to different sides of its sixth decimal.
 ROUNDING_STEP = 1.01e-6
+FEW_TASK_ROWS = 100
 
 
 def sample_folder(scale: str) -> str:
@@ -40,6 +42,10 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_per_task(result: DataFrame) -> list[int]:
+    return [n for _, n in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables that `data_dir` has."""
     with duckdb.connect() as connection:
