@@ -14,6 +14,8 @@ DISTANCE_DECIMALS = 9
 _BLOCK_CELLS = 1 << 16
 # Covers both the rounding error of the matrix product and distances that tie once rounded.
 _SHORTLIST_SLACK = 1e-8
+# Up to this many times k, sorting a shortlist costs less than cutting it down first.
+_SHORTLIST_EXCESS = 4
 
 
 def search_tile(tile: pa.Table, k: int, identity: Sequence[str], carry: Sequence[str], rescale: bool) -> pa.Table:
@@ -91,10 +93,14 @@ def _first_at_each_point(donors: np.ndarray, k: int) -> np.ndarray:
 
 def _shortlist(squared: np.ndarray, limit: np.ndarray, magnitude: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The (cell, donor) pairs that can be within `limit` and among a cell's first `k`. NaN marks no donor."""
-    if np.isinf(limit).any() and k <= squared.shape[1]:
-        limit = np.fmin(limit, np.partition(squared, k - 1, axis=1)[:, k - 1])
-    limit = limit + _SHORTLIST_SLACK * (1 + np.abs(limit) + magnitude)
-    return np.divmod(np.flatnonzero(squared <= limit[:, None]), squared.shape[1])
+
+    def within(bound: np.ndarray) -> np.ndarray:
+        return squared <= (bound + _SHORTLIST_SLACK * (1 + np.abs(bound) + magnitude))[:, None]
+
+    near = within(limit)
+    if np.count_nonzero(near) > _SHORTLIST_EXCESS * k * len(squared):
+        near = within(np.fmin(limit, np.partition(squared, k - 1, axis=1)[:, k - 1]))
+    return np.divmod(np.flatnonzero(near), squared.shape[1])
 
 
 def plan_cuts(sample: np.ndarray, depth: int, weights: np.ndarray) -> tuple[list[int], list[float]]:

@@ -21,7 +21,7 @@ from splitline.kernels.neighbours import DISTANCE_DECIMALS, plan_cuts, search_ti
 from splitline.model import ENTRY_KEY
 from splitline.operators.groups import first_per_group, group_row_limit
 from splitline.operators.joins import Lookup, null_safe_join
-from splitline.workspace import materialize, materialize_measured
+from splitline.workspace import materialize, materialize_measured, row_count, tasks_for
 
 MAX_CUT_DEPTH = 6
 SAMPLE_ROWS_PER_TILE = 64
@@ -70,7 +70,9 @@ class DonorIndex:
         self._row_limit = self._planned_rows * TILE_OVERSHOOT
         self._levels: list[Lookup] = []
 
-        donors = materialize(donors).selectExpr(*dict.fromkeys([*keys, *ENTRY_KEY, "z", "seconds"]))
+        donors = materialize(donors)
+        self._n_donors = row_count(donors)
+        donors = donors.selectExpr(*dict.fromkeys([*keys, *ENTRY_KEY, "z", "seconds"]))
         pools = donors.groupBy(*keys).agg(F.count("*").alias("n"), F.max(F.size("z")).alias("width"))
         largest, self._width = pools.agg(F.max("n"), F.max("width")).first()
         if largest is None or largest <= self._row_limit:
@@ -85,7 +87,7 @@ class DonorIndex:
         `carry` must include the pool's keys and the entry's. With `slack`, a tile is skipped unless it
         could hold a donor 1 + `slack` times nearer than those found, which bounds the error by that factor.
         """
-        cells = self._home_tiles(receivers.select(*carry, "z", F.explode("wanted").alias("position")))
+        cells = self._home_tiles(receivers.select(*carry, "z", F.explode("wanted").alias("position")), slack)
         if not self._levels:
             return self._visit(cells, carry)
         near_home = materialize(self._visit(cells, [*carry, "z", "tile"]))
@@ -147,7 +149,7 @@ class DonorIndex:
             pending = materialize(self._cut(pending, oversize))
 
     def _boxes(self, donors: DataFrame) -> DataFrame:
-        """Each tile's size and box. An axis that some of its donors lack is unbounded: they skip it at no cost."""
+        """Each tile's size, box and centre. An axis that some donors lack is unbounded: they skip it at no cost."""
         axes = range(self._width)
         # Plain fields rather than nested ones keep the code generated for a test of a box small and fast.
         fields = [
@@ -155,6 +157,7 @@ class DonorIndex:
             f"array({', '.join(f'count(get(z, {i}))' for i in axes)}) AS n_known",
             *(f"min(coalesce(get(z, {i}), double('-inf'))) AS low_{i}" for i in axes),
             *(f"max(coalesce(get(z, {i}), double('inf'))) AS high_{i}" for i in axes),
+            *(f"avg(get(z, {i})) AS centre_{i}" for i in axes),
         ]
         box = F.expr(f"struct({', '.join(fields)}) AS box")
         return donors.groupBy(*self._tile_key, "parent").agg(F.count("*").alias("n_donors"), box)
@@ -189,13 +192,19 @@ class DonorIndex:
         moved = plans.onto(donors).withColumns({"parent": F.col("tile"), "tile": F.expr(f"tile || '/' || {leaf}")})
         return moved.select(*donors.columns)
 
-    def _home_tiles(self, cells: DataFrame) -> DataFrame:
-        """Add the `tile` that most likely holds the cell's donors: the nearest leaf of the commonest pattern."""
+    def _home_tiles(self, cells: DataFrame, slack: float) -> DataFrame:
+        """Add the `tile` that most likely holds the cell's donors: the nearest leaf of the commonest pattern.
+
+        A cell lacks an axis and outliers stretch the boxes, so it lies in many; the nearest centre decides.
+        With `slack` the home bears on the result, so centres, whose last digits can vary, then have no say.
+        """
+        from_centre = " + ".join(f"coalesce(pow(get(z, {i}) - box.centre_{i}, 2), 0D)" for i in range(self._width))
         cells = cells.withColumn("tile", F.lit(_ROOT))
         for level, children in enumerate(self._levels):
             n_known = "get(box.n_known, position)"
             distance = f"coalesce({self._box_distance()}, double('inf'))" if level else "0"
-            preference = f"struct({n_known} < {self._k}, {distance}, -{n_known}, box.tile AS tile)"
+            off_centre = from_centre if level and not slack else "0"
+            preference = f"struct({n_known} < {self._k}, {distance}, {off_centre}, -{n_known}, box.tile AS tile)"
             chosen = F.expr(f"coalesce(array_min(transform(boxes, box -> {preference})).tile, tile)")
             cells = children.onto(cells, "left").withColumn("tile", chosen).drop("boxes")
         return cells
@@ -229,4 +238,7 @@ class DonorIndex:
         visitors = lanes.onto(visits).selectExpr("*", "array(position) AS wanted", own_lane)
         hosts = lanes.onto(self._donors).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
         together = visitors.unionByName(hosts, allowMissingColumns=True)
-        return search_groups(together, [*self._tile_key, "lane"], self._k, carry, self._rescale)
+        # A visit is a few bytes that come back with k donors, which adaptive execution can't foresee.
+        tasks = tasks_for(visits.sparkSession, self._n_donors + self._k * row_count(visits))
+        lane_key = [*self._tile_key, "lane"]
+        return search_groups(together.repartition(tasks, *lane_key), lane_key, self._k, carry, self._rescale)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from splitline.kernels.neighbours import plan_cuts, search_tile
+from splitline.kernels.neighbours import _shortlist, plan_cuts, search_tile
 from splitline.operators import knn
 from splitline.operators.groups import LargeGroups, SmallGroups
 from splitline.operators.holdout import Holdout
@@ -22,7 +22,7 @@ from splitline.operators.tiles import DonorIndex
 from splitline.plans.holdouts import approx_nearest_donors
 from splitline.specs import spec_sql
 from tests.builders import frame
-from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
+from tests.support import FEW_TASK_ROWS, assert_same_rows, rows_of, run_sql, sample_folder
 
 ENTRY = "athlete_id string, race_id string, event_id string"
 BY_RACE = SmallGroups(["race_id"])
@@ -143,6 +143,39 @@ def test_tiled_search_is_exact_in_a_tree_of_several_levels(crowded_spark, monkey
     assert_same_rows(found, search_all_pairs(matrix, 3, rescale=False))
 
 
+def test_a_wide_radius_does_not_put_a_whole_tile_on_the_shortlist():
+    squared = np.random.default_rng(4).random((5, 1000))
+    _, donors = _shortlist(squared, limit=np.full(5, 9.0), magnitude=np.ones(5), k=3)
+    assert donors.tolist() == np.sort(squared.argsort()[:, :3]).ravel().tolist()
+
+
+def test_cells_visit_few_tiles_although_outliers_stretch_the_boxes(spark, monkeypatch):
+    rng = random.Random(14)
+
+    def runner(i):
+        level = rng.gauss(0, 1)
+        row = [level + rng.gauss(0, 2 if rng.random() < 0.03 else 0.03) for _ in range(4)]
+        return [None if i % 100 == position else value for position, value in enumerate(row)]
+
+    n_visits, visit = [], DonorIndex._visit
+
+    def counted_visit(index, visits, carry):
+        n_visits.append(visits.count())
+        return visit(index, visits, carry)
+
+    monkeypatch.setattr(DonorIndex, "_visit", counted_visit)
+    rows = unscaled(spark, {"r": [runner(i) for i in range(9000)]})
+    DonorIndex(rows, ["race_id"], k=3, tile_rows=150).search(rows, ["athlete_id", "race_id", "event_id"])
+    at_home, elsewhere = n_visits
+    assert at_home == 360 and elsewhere < 7 * at_home
+
+
+def test_a_search_takes_as_many_tasks_as_its_donors_and_answers_need(narrow_spark):
+    rows = unscaled(narrow_spark, {f"r{i}": [(1, None), (2, 5), (3, 6), (4, 7)] for i in range(100)})
+    cells = DonorIndex(rows, ["race_id"], k=3).search(rows, ["athlete_id", "race_id", "event_id"])
+    assert cells.rdd.getNumPartitions() == (400 + 3 * 100) // FEW_TASK_ROWS
+
+
 def test_approximate_donors_are_nearly_the_nearest_whatever_the_limit_on_groups(spark, crowded_spark):
     data = sample_folder("sf0.01")
     columns = ("athlete_id", "race_id", "event_id", "split_name", "donor_rank", "distance")
