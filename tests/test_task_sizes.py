@@ -20,6 +20,7 @@ N_PASSINGS = N_RUNNERS * len(HALF_COURSE)
 SEGMENT_JOBS = [
     "speed_features",
     "mean_segment_times",
+    "matrix_missingness",
 ]
 
 
