@@ -7,10 +7,12 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from splitline.catalog import jobs
 from splitline.operators.current import gather_entries
 from splitline.plans.pacing import speed_features
+from splitline.plans.segments import segments_from_durations
 from splitline.sources.tables import read_table
 from tests.builders import HALF_COURSE, race, write_tables
 from tests.support import FEW_TASK_ROWS, physical_plan, rows_per_task, running_ahead
@@ -65,3 +67,10 @@ def test_features_do_not_order_the_passings_again_for_each_reading_of_the_matrix
 @pytest.mark.parametrize("name", SEGMENT_JOBS)
 def test_job_takes_as_many_tasks_as_its_passings_need(name, widths):
     assert N_PASSINGS // FEW_TASK_ROWS in widths[name].result()
+
+
+def test_durations_take_as_many_tasks_as_their_passings_need(narrow_spark, field, tmp_path):
+    net_time = F.expr("INTERVAL '0.001' SECOND * net_time_ms")
+    timed = read_table(narrow_spark, field, "passings").withColumn("net_time", net_time).drop("net_time_ms")
+    found = stage_widths(narrow_spark, "durations", lambda: segments_from_durations(timed, str(tmp_path)))
+    assert N_PASSINGS // FEW_TASK_ROWS in found
