@@ -36,7 +36,8 @@ def inseparable_pairs(timelines: DataFrame, max_gap_sec: float = 1.0, min_shared
     only so many patterns, whatever the size of the field.
     """
     reach = round(max_gap_sec * MICROS_PER_SECOND)
-    met = _meet(*_guests_and_hosts(materialize(_reads(timelines, min_shared)), min_shared, reach), "guest <> host")
+    guests, hosts = _guests_and_hosts(materialize(_reads(timelines, min_shared)), min_shared, reach)
+    met = _meet(guests, hosts, [*EVENT_KEY, "anchor"], "guest <> host")
     compared = met.withColumns(
         {"gaps": F.expr(_GAPS), "pattern": timed_positions("guest_clock"), "other": timed_positions("host_clock")}
     )
@@ -59,16 +60,16 @@ def accompanied_entries(timelines: DataFrame, max_gap_sec: float = 1.0, min_shar
     reach = round(max_gap_sec * MICROS_PER_SECOND)
     same_times = [*EVENT_KEY, "clock"]
     reads = materialize(_reads(timelines, min_shared))
-    figures = F.min("athlete_id").alias("athlete_id"), F.count("*").alias("n_entries")
-    distinct = materialize(reads.groupBy(*same_times, "pattern").agg(*figures))
+    counted = reads.groupBy(*same_times, "pattern").agg(F.count("*").alias("n_entries"))
+    distinct = materialize(counted.withColumn("point", F.monotonically_increasing_id()))
 
-    guests, hosts = _guests_and_hosts(distinct, min_shared, reach)
-    is_companion = f"guest <> host AND array_max({_GAPS}) <= {reach}"
+    guests, hosts = _in_company(distinct, min_shared, reach)
+    is_companion = f"guest <> host AND array_max({_GAPS}) <= {reach} AND size({_GAPS}) >= {min_shared}"
     accompanied = (
         distinct.where("n_entries > 1")
         .select(*same_times)
-        .union(_meet(guests, hosts, is_companion, "left_semi").select(*EVENT_KEY, "guest_clock"))
-        .union(_meet(hosts, guests, is_companion, "left_semi").select(*EVENT_KEY, "host_clock"))
+        .union(_meet(guests, hosts, EVENT_KEY, is_companion, "left_semi").select(*EVENT_KEY, "guest_clock"))
+        .union(_meet(hosts, guests, EVENT_KEY, is_companion, "left_semi").select(*EVENT_KEY, "host_clock"))
     )
     return balanced_join(reads, accompanied.distinct(), same_times, "left_semi").select(*ENTRY_KEY)
 
@@ -107,12 +108,55 @@ def _guests_and_hosts(reads: DataFrame, min_shared: int, reach: int) -> tuple[Da
     return in_squares("guest", reach), in_squares("host", 0)
 
 
-def _meet(seekers: DataFrame, others: DataFrame, condition: str, how: str = "inner") -> DataFrame:
-    """Join those in one square. The seekers of a crowded one are dealt into lanes, each with all the others."""
+def _in_company(points: DataFrame, min_shared: int, reach: int) -> tuple[DataFrame, DataFrame]:
+    """The guests and hosts, each named by its number `point`, in those squares only where they meet another.
+
+    A point lies in a square at every anchor and is alone in nearly all. So squares are matched as bare numbers,
+    and only the points that have company fetch their clock times.
+    """
+    anchored = balanced_join(points, _anchors(points, min_shared, reach), [*EVENT_KEY, "pattern"])
+    placed = materialize(
+        anchored.selectExpr("point", _squares("guest", min_shared, reach), _squares("host", min_shared, 0))
+    )
+
+    def marks(role: str) -> DataFrame:
+        return placed.select("point", F.explode(f"{role}_squares").alias("square"))
+
+    def meeting(seekers: DataFrame, others: DataFrame) -> DataFrame:
+        present = others.groupBy("square").agg(F.min("point").alias("lowest"), F.max("point").alias("highest"))
+        matched = balanced_join(seekers, present, ["square"])
+        return matched.where("point <> lowest OR point <> highest").select("point", "square")
+
+    hosts = materialize(meeting(marks("host"), marks("guest")))
+    guests = meeting(marks("guest"), hosts)
+    both = guests.withColumn("role", F.lit("guest")).unionByName(hosts.withColumn("role", F.lit("host")))
+    timed = materialize(both.join(points.select("point", *EVENT_KEY, "clock"), "point"))
+
+    def playing(role: str) -> DataFrame:
+        own = timed.where(F.col("role") == role)
+        return own.selectExpr("square", *EVENT_KEY, f"point AS {role}", f"clock AS {role}_clock")
+
+    return playing("guest"), playing("host")
+
+
+def _squares(role: str, min_shared: int, margin: int) -> str:
+    """SQL for the array of all squares within `margin` of a point at its anchors in `role`, each named by a hash."""
+    at = [f"clock[anchor[{i}]]" for i in range(min_shared)]
+    indices = [f"index_{i}" if margin else f"floor({time} / width)" for i, time in enumerate(at)]
+    squares = f"array(xxhash64({', '.join([*EVENT_KEY, 'anchor', *indices])}))"
+    if margin:
+        for index, time in zip(indices, at):
+            touched = f"sequence(floor(({time} - {margin}) / width), floor(({time} + {margin}) / width))"
+            squares = f"flatten(transform({touched}, {index} -> {squares}))"
+    return f"flatten(transform({role}_anchors, anchor -> {squares})) AS {role}_squares"
+
+
+def _meet(seekers: DataFrame, others: DataFrame, space: Sequence[str], condition: str, how: str = "inner") -> DataFrame:
+    """Join those in one square of a `space`. A crowded square's seekers are dealt into lanes, each with all others."""
     crowded = HotKeys(seekers, ["square"])
-    place = F.struct("square", "_lane", *EVENT_KEY, "anchor")
+    place = F.struct("square", "_lane", *space)
     seekers = crowded.deal(seekers).withColumn("place", place)
-    others = crowded.copy(others).withColumn("other_place", place).drop("square", "_lane", *EVENT_KEY, "anchor")
+    others = crowded.copy(others).withColumn("other_place", place).drop("square", "_lane", *space)
     if crowded.found:
         # Adaptive execution goes by the bytes that come in, and would put the lanes back in one task.
         tasks = shuffle_partitions(seekers.sparkSession)

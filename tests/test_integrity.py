@@ -5,11 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from splitline.operators import proximity
 from splitline.operators.components import connected_components
 from splitline.plans import integrity
+from splitline.plans.inputs import read_timelines
 from splitline.specs import spec_sql
 from tests.builders import HALF_COURSE, frame, race, write_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 
 def test_chips_must_be_within_a_second_at_all_of_four_shared_checkpoints(spark, tmp_path):
@@ -98,3 +100,32 @@ def test_the_pairs_of_a_crowded_square_come_from_several_tasks(spark, tmp_path):
     pairs = integrity.carried_chip_pairs(spark, data)
     per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 800 * 799 // 2 and max(per_task) < 0.7 * sum(per_task)
+
+
+def test_only_runners_with_company_have_their_clock_times_compared(spark, tmp_path, monkeypatch):
+    runners = {f"a{i}": [100 * i + m / 4 for m in HALF_COURSE.values()] for i in range(100)}
+    runners["passenger"] = [seconds + 0.5 for seconds in runners["a7"]]
+    n_compared, meet = [], proximity._meet
+
+    def counted_meet(seekers, *arguments):
+        n_compared.append(seekers.count())
+        return meet(seekers, *arguments)
+
+    monkeypatch.setattr(proximity, "_meet", counted_meet)
+    timelines, _ = read_timelines(spark, write_tables(tmp_path, **race(runners)), ["raw_time"])
+    assert rows_of(proximity.accompanied_entries(timelines), "athlete_id") == [("a7",), ("passenger",)]
+    assert n_compared == [2, 2]
+
+
+def test_the_accompanied_entries_of_a_dense_field_are_those_in_any_of_all_pairs(spark, tmp_path):
+    rng = random.Random(8)
+
+    def times():
+        return [None if rng.random() < 0.2 else m / 4 + rng.randint(0, 32) / 4 for m in HALF_COURSE.values()]
+
+    data = write_tables(tmp_path, **race({f"a{i}": times() for i in range(400)}))
+    pairs = rows_of(run_sql(spec_sql("carried_chip_pairs"), data), "athlete_a", "athlete_b")
+    expected = sorted({(athlete,) for pair in pairs for athlete in pair})
+    timelines, _ = read_timelines(spark, data, ["raw_time"])
+    assert 50 < len(expected) < 350
+    assert rows_of(proximity.accompanied_entries(timelines), "athlete_id") == expected
