@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitline.operators.joins import Lookup, balanced_join
-from splitline.workspace import materialize, row_count, shuffle_partitions
+from splitline.workspace import materialize, row_count, tasks_for
 
 GROUP_ROWS_SETTING = "spark.splitline.groupRowLimit"
 DEFAULT_GROUP_ROWS = 50_000
-MIN_ROWS_PER_TASK = 3_000
 
 Order = Sequence[Column | str]
 
@@ -34,7 +33,7 @@ def per_group(rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame,
     """`build(rows, groups)` for the small groups, together with the same for the large ones, if any."""
     rows = materialize(rows)
     # Left to adaptive execution, which goes by bytes, a few megabytes of costly groups would share one task.
-    tasks = min(shuffle_partitions(rows.sparkSession), 2 + row_count(rows) // MIN_ROWS_PER_TASK)
+    tasks = tasks_for(rows.sparkSession, row_count(rows))
 
     def build_small(part: DataFrame) -> DataFrame:
         return build(part.repartition(tasks, *keys), SmallGroups(keys))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from splitline.operators.groups import LargeGroups, Running, SmallGroups, first_per_group, number_rows, per_group
 from splitline.operators.joins import Lookup, balanced_join, salted_join
 from tests.builders import frame
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import FEW_TASK_ROWS, assert_same_rows, physical_plan, rows_of, rows_per_task
 
 _rng = random.Random(3)
 ROWS = [
@@ -153,3 +153,9 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, cramped_spark):
         joined = Lookup(rows.groupBy("key").count(), ["key"]).onto(rows)
         assert ("Broadcast" in physical_plan(joined)) == is_broadcast
         assert joined.count() == len(ROWS)
+
+
+def test_many_small_groups_take_more_tasks_rather_than_larger_ones(narrow_spark):
+    rows = narrow_spark.range(2000).selectExpr("id", "id div 4 AS key")
+    per_task = rows_per_task(per_group(rows, ["key"], lambda part, groups: groups.number(part, ["id"], "place")))
+    assert sum(per_task) == 2000 and max(per_task) <= 2 * FEW_TASK_ROWS

@@ -23,6 +23,7 @@ SEGMENT_JOBS = [
     "speed_features",
     "mean_segment_times",
     "matrix_missingness",
+    "holdout_mask",
 ]
 
 
