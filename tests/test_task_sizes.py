@@ -22,6 +22,7 @@ N_PASSINGS = N_RUNNERS * len(HALF_COURSE)
 SEGMENT_JOBS = [
     "speed_features",
     "mean_segment_times",
+    "pooled_imputation_report",
     "matrix_missingness",
     "holdout_mask",
 ]
