@@ -24,6 +24,7 @@ SEGMENT_JOBS = [
     "mean_segment_times",
     "pooled_imputation_report",
     "matrix_missingness",
+    "approx_nearest_donors",
     "holdout_mask",
 ]
 
