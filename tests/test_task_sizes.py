@@ -25,6 +25,7 @@ SEGMENT_JOBS = [
     "pooled_imputation_report",
     "matrix_missingness",
     "approx_nearest_donors",
+    "best_params",
     "holdout_mask",
 ]
 
