@@ -26,6 +26,7 @@ SEGMENT_JOBS = [
     "matrix_missingness",
     "approx_nearest_donors",
     "best_params",
+    "calibration_points",
     "holdout_mask",
 ]
 
