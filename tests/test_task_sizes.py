@@ -27,6 +27,7 @@ SEGMENT_JOBS = [
     "approx_nearest_donors",
     "best_params",
     "calibration_points",
+    "evaluate_knn",
     "holdout_mask",
 ]
 
