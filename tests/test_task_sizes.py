@@ -28,6 +28,7 @@ SEGMENT_JOBS = [
     "best_params",
     "calibration_points",
     "evaluate_knn",
+    "fresh_mask_validation",
     "holdout_mask",
 ]
 
