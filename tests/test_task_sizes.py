@@ -29,6 +29,7 @@ SEGMENT_JOBS = [
     "calibration_points",
     "evaluate_knn",
     "fresh_mask_validation",
+    "holdout_imputations",
     "holdout_mask",
 ]
 
