@@ -32,6 +32,7 @@ SEGMENT_JOBS = [
     "holdout_imputations",
     "holdout_mask",
     "imputation_baselines",
+    "imputation_error_by_group",
 ]
 
 
