@@ -33,6 +33,7 @@ SEGMENT_JOBS = [
     "holdout_mask",
     "imputation_baselines",
     "imputation_error_by_group",
+    "imputation_examples",
 ]
 
 
