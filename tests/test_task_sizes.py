@@ -34,6 +34,7 @@ SEGMENT_JOBS = [
     "imputation_baselines",
     "imputation_error_by_group",
     "imputation_examples",
+    "imputation_study",
 ]
 
 
