@@ -35,6 +35,7 @@ SEGMENT_JOBS = [
     "imputation_error_by_group",
     "imputation_examples",
     "imputation_study",
+    "knn_grid_scores",
 ]
 
 
