@@ -36,6 +36,7 @@ SEGMENT_JOBS = [
     "imputation_examples",
     "imputation_study",
     "knn_grid_scores",
+    "knn_impute",
 ]
 
 
