@@ -198,7 +198,8 @@ class DonorIndex:
         A cell lacks an axis and outliers stretch the boxes, so it lies in many; the nearest centre decides.
         With `slack` the home bears on the result, so centres, whose last digits can vary, then have no say.
         """
-        from_centre = " + ".join(f"coalesce(pow(get(z, {i}) - box.centre_{i}, 2), 0D)" for i in range(self._width))
+        axes = range(self._width or 0)
+        from_centre = " + ".join(f"coalesce(pow(get(z, {i}) - box.centre_{i}, 2), 0D)" for i in axes)
         cells = cells.withColumn("tile", F.lit(_ROOT))
         for level, children in enumerate(self._levels):
             n_known = "get(box.n_known, position)"
