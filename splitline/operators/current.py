@@ -50,12 +50,15 @@ def gather_entries(passings: DataFrame) -> DataFrame:
     The tasks follow the number of rows. Adaptive execution would go by compressed bytes, which are a small part of
     what a task holds once it has grouped, joined and sorted them.
 
-    If some entry has more rows than a task should get, nothing is done: its copies then collapse before they move.
+    If some entry has more rows than a task should get, it is first dealt over several tasks, in a shuffle that
+    drops copies and replaced readings.
     """
     counted = HotKeys(passings, ENTRY_KEY, MAX_ENTRY_ROWS)
+    tasks = tasks_for(passings.sparkSession, counted.n_rows)
     if counted.found:
-        return passings
-    return passings.repartition(tasks_for(passings.sparkSession, counted.n_rows), *ENTRY_KEY)
+        dealt = counted.deal(passings).repartition(tasks, *ENTRY_KEY, "_lane")
+        passings = latest(dealt, [*PASSING_KEY, "_lane"], "passing_id").drop("_lane")
+    return passings.repartition(tasks, *ENTRY_KEY)
 
 
 def current_athletes(athletes: DataFrame, *columns: str) -> DataFrame:

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.catalog import jobs
-from splitline.operators.current import gather_entries
+from splitline.operators.current import MAX_ENTRY_ROWS, current_passings, gather_entries
 from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
 from splitline.sources.tables import read_table
 from tests.builders import HALF_COURSE, race, write_tables
-from tests.support import FEW_TASK_ROWS, physical_plan, rows_per_task, running_ahead
+from tests.support import FEW_TASK_ROWS, physical_plan, rows_of, rows_per_task, running_ahead
 
 N_RUNNERS = 150
 N_PASSINGS = N_RUNNERS * len(HALF_COURSE)
+N_REPLACED = MAX_ENTRY_ROWS + FEW_TASK_ROWS
 SEGMENT_JOBS = [
     "speed_features",
     "mean_segment_times",
@@ -88,3 +89,18 @@ def test_durations_take_as_many_tasks_as_their_passings_need(narrow_spark, field
     timed = read_table(narrow_spark, field, "passings").withColumn("net_time", net_time).drop("net_time_ms")
     found = stage_widths(narrow_spark, "durations", lambda: segments_from_durations(timed, str(tmp_path)))
     assert N_PASSINGS // FEW_TASK_ROWS in found
+
+
+@pytest.fixture(scope="module")
+def revised_passings(narrow_spark, field):
+    """The field's passings, and more replaced readings of one of them than a task should get."""
+    passings = read_table(narrow_spark, field, "passings")
+    earlier_ids = F.explode(F.sequence(F.lit(-N_REPLACED), F.lit(-1)))
+    replaced = passings.orderBy("passing_id").limit(1).withColumn("passing_id", earlier_ids)
+    return passings.unionByName(replaced.withColumn("net_time_ms", -F.col("passing_id")))
+
+
+def test_one_crowded_entry_leaves_all_tasks_near_the_limit(narrow_spark, field, revised_passings):
+    gathered = gather_entries(revised_passings)
+    assert max(rows_per_task(gathered)) <= 2 * FEW_TASK_ROWS
+    assert rows_of(current_passings(gathered)) == rows_of(current_passings(read_table(narrow_spark, field, "passings")))
