@@ -20,7 +20,7 @@ from splitline.kernels.arrays import as_matrix
 from splitline.kernels.neighbours import DISTANCE_DECIMALS, plan_cuts, search_tile
 from splitline.model import ENTRY_KEY
 from splitline.operators.groups import first_per_group, group_row_limit
-from splitline.operators.joins import Lookup, null_safe_join
+from splitline.operators.joins import Lookup
 from splitline.workspace import materialize, materialize_measured, row_count, tasks_for
 
 MAX_CUT_DEPTH = 6
@@ -95,15 +95,27 @@ class DonorIndex:
         row_key = list(dict.fromkeys([*ENTRY_KEY, *self._keys]))
         cell_key = [*row_key, "position"]
         radius = f"coalesce(get(donors, {self._k - 1}).distance + {_TIE_MARGIN}, double('inf')) AS radius"
-        probes = self._tiles_within_radius(near_home.selectExpr(*cell_key, "z", "tile AS home", radius), slack)
-        found = near_home.select(*cell_key, "donors").unionByName(self._visit(probes, row_key))
-
-        order = [F.expr(f"rint(donor.distance * 1e{DISTANCE_DECIMALS})"), *(f"donor.{name}" for name in ENTRY_KEY)]
-        candidates = found.select(*cell_key, F.explode("donors").alias("donor"))
-        ranked = first_per_group(candidates, cell_key, order, self._k, "place")
-        best = ranked.groupBy(*cell_key).agg(F.expr("sort_array(collect_list(struct(place, donor))).donor AS best"))
-        merged = null_safe_join(near_home, best, cell_key, "left")
-        return merged.select(*carry, "position", F.coalesce("best", "donors").alias("donors"))
+        reach = near_home.selectExpr(*cell_key, "z", "tile AS home", radius)
+        probes = materialize(self._tiles_within_radius(reach, slack))
+        at_home = near_home.select(*cell_key, "donors", F.struct(*carry).alias("carried"))
+        found = at_home.unionByName(self._visit(probes, row_key).where("size(donors) > 0"), allowMissingColumns=True)
+        merged = self._merge(found, cell_key, row_count(near_home) + row_count(probes))
+        return merged.select(F.inline("carried"), "position", "donors")
+
+    def _merge(self, found: DataFrame, cell_key: Sequence[str], n_visits: int) -> DataFrame:
+        """Per cell, the first k `donors` of all its visits, and a list of what its visits at home have `carried`.
+
+        The tasks follow the number of candidates, whose repeated keys compress too well to go by their bytes.
+        """
+        order = [f"rint(donor.distance * 1e{DISTANCE_DECIMALS})", *(f"donor.{name}" for name in ENTRY_KEY)]
+        sortable = f"transform(donors, donor -> struct({', '.join(order)}, donor AS donor)) AS candidates"
+        by_cell = found.repartition(tasks_for(found.sparkSession, self._k * n_visits), *cell_key)
+        visits = by_cell.selectExpr(*cell_key, "carried", sortable)
+        # A visit whose best donor is beaten by those of k others has none to give, so a cell gathers only a few.
+        place = F.row_number().over(Window.partitionBy(*cell_key).orderBy(F.array_min("candidates").asc_nulls_last()))
+        useful = visits.withColumn("place", place).where(f"place <= {self._k} OR carried IS NOT NULL")
+        first = f"slice(sort_array(flatten(collect_list(candidates))), 1, {self._k}).donor AS donors"
+        return useful.groupBy(*cell_key).agg(F.collect_list("carried").alias("carried"), F.expr(first))
 
     def _axis_weights(self, receivers: DataFrame) -> Lookup:
         """Per pool and axis, how many wanted cells have a value there."""

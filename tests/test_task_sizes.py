@@ -10,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.catalog import jobs
+from splitline.model import ENTRY_KEY
 from splitline.operators.current import MAX_ENTRY_ROWS, current_passings, gather_entries
+from splitline.operators.knn import gap_positions
+from splitline.operators.tiles import DonorIndex
 from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
 from splitline.sources.tables import read_table
-from tests.builders import HALF_COURSE, race, write_tables
+from tests.builders import HALF_COURSE, frame, race, write_tables
 from tests.support import FEW_TASK_ROWS, physical_plan, rows_of, rows_per_task, running_ahead
 
 N_RUNNERS = 150
 N_PASSINGS = N_RUNNERS * len(HALF_COURSE)
+ENTRY = "athlete_id string, race_id string, event_id string"
+N_GAPS = 200
 N_REPLACED = MAX_ENTRY_ROWS + FEW_TASK_ROWS
 SEGMENT_JOBS = [
     "speed_features",
@@ -104,3 +109,20 @@ def test_one_crowded_entry_leaves_all_tasks_near_the_limit(narrow_spark, field,
     gathered = gather_entries(revised_passings)
     assert max(rows_per_task(gathered)) <= 2 * FEW_TASK_ROWS
     assert rows_of(current_passings(gathered)) == rows_of(current_passings(read_table(narrow_spark, field, "passings")))
+
+
+@pytest.fixture(scope="module")
+def pool(narrow_spark):
+    """Rows on a line, of which every second lacks its last value."""
+    rows = [(str(i), "r", "e", [float(i), None if i % 2 else float(i)]) for i in range(2 * N_GAPS)]
+    vectors = frame(narrow_spark, f"{ENTRY}, seconds array<double>", rows)
+    return vectors.withColumns({"z": F.col("seconds"), "wanted": gap_positions()})
+
+
+def assert_donors_are_spread(cells: DataFrame, k: int) -> None:
+    per_task = rows_per_task(cells.select(F.explode("donors")))
+    assert sum(per_task) == k * N_GAPS and max(per_task) <= 2 * FEW_TASK_ROWS
+
+
+def test_merged_donors_stay_near_the_limit_in_every_task(pool):
+    assert_donors_are_spread(DonorIndex(pool, ["race_id"], k=5, tile_rows=50).search(pool, ENTRY_KEY), k=5)
