@@ -13,6 +13,7 @@ from splitline.catalog import jobs
 from splitline.model import ENTRY_KEY
 from splitline.operators.current import MAX_ENTRY_ROWS, current_passings, gather_entries
 from splitline.operators.knn import gap_positions
+from splitline.operators.matrix import study_matrix
 from splitline.operators.tiles import DonorIndex
 from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
@@ -126,3 +127,8 @@ def assert_donors_are_spread(cells: DataFrame, k: int) -> None:
 
 def test_merged_donors_stay_near_the_limit_in_every_task(pool):
     assert_donors_are_spread(DonorIndex(pool, ["race_id"], k=5, tile_rows=50).search(pool, ENTRY_KEY), k=5)
+
+
+def test_the_matrix_is_spread_despite_a_crowded_entry(narrow_spark, field, revised_passings):
+    per_task = rows_per_task(study_matrix(read_table(narrow_spark, field, "entries"), revised_passings))
+    assert sum(per_task) == N_RUNNERS and max(per_task) * len(HALF_COURSE) <= 2 * FEW_TASK_ROWS
