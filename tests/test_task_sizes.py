@@ -132,3 +132,9 @@ def test_merged_donors_stay_near_the_limit_in_every_task(pool):
 def test_the_matrix_is_spread_despite_a_crowded_entry(narrow_spark, field, revised_passings):
     per_task = rows_per_task(study_matrix(read_table(narrow_spark, field, "entries"), revised_passings))
     assert sum(per_task) == N_RUNNERS and max(per_task) * len(HALF_COURSE) <= 2 * FEW_TASK_ROWS
+
+
+def test_durations_are_spread_despite_a_crowded_entry(narrow_spark, revised_passings, tmp_path):
+    timed = revised_passings.withColumn("net_time", F.expr("INTERVAL '0.001' SECOND * net_time_ms"))
+    found = stage_widths(narrow_spark, "crowded", lambda: segments_from_durations(timed, str(tmp_path)))
+    assert (N_PASSINGS + N_REPLACED) // FEW_TASK_ROWS in found
