@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from splitline.catalog import jobs
 from splitline.model import ENTRY_KEY
 from splitline.operators.current import MAX_ENTRY_ROWS, current_passings, gather_entries
-from splitline.operators.knn import gap_positions
+from splitline.operators.knn import approximate_donors, gap_positions
 from splitline.operators.matrix import study_matrix
 from splitline.operators.tiles import DonorIndex
 from splitline.plans.pacing import speed_features
@@ -138,3 +138,7 @@ def test_durations_are_spread_despite_a_crowded_entry(narrow_spark, revised_pass
     timed = revised_passings.withColumn("net_time", F.expr("INTERVAL '0.001' SECOND * net_time_ms"))
     found = stage_widths(narrow_spark, "crowded", lambda: segments_from_durations(timed, str(tmp_path)))
     assert (N_PASSINGS + N_REPLACED) // FEW_TASK_ROWS in found
+
+
+def test_approximate_donors_stay_near_the_limit_in_every_task(pool):
+    assert_donors_are_spread(approximate_donors(pool, ["race_id"], k=5, slack=0.5), k=5)
