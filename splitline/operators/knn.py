@@ -17,7 +17,7 @@ from splitline.model import ENTRY_KEY
 from splitline.operators.groups import Groups, SmallGroups, per_group
 from splitline.operators.scaling import standardize
 from splitline.operators.tiles import DonorIndex, search_groups
-from splitline.workspace import materialize, row_count
+from splitline.workspace import materialize, row_count, tasks_for
 
 UNIFORM = "uniform"
 DISTANCE = "distance"
@@ -122,9 +122,12 @@ def knn_impute(
     """Fill the gaps, null or NaN, in `columns` of a matrix with one row per entry. Known cells don't change."""
     known = (F.nanvl(F.col(column).cast("double"), F.lit(None)) for column in columns)
     rows = materialize(matrix.withColumn("seconds", F.array(*known)))
-    fills = fills_by_entry(estimate_gaps(rows, by, len(columns), k, weights))
+    # The join sorts the whole matrix, so its tasks follow the rows and not their compressed bytes.
+    tasks = tasks_for(rows.sparkSession, row_count(rows))
+    fills = fills_by_entry(estimate_gaps(rows, by, len(columns), k, weights).repartition(tasks, *ENTRY_KEY))
     filled = {column: F.expr(f"coalesce(seconds[{i}], fills[{i}])") for i, column in enumerate(columns)}
-    return rows.join(fills, ENTRY_KEY, "left").withColumns(filled).select(*matrix.columns)
+    joined = rows.repartition(tasks, *ENTRY_KEY).join(fills, ENTRY_KEY, "left")
+    return joined.withColumns(filled).select(*matrix.columns)
 
 
 def pooled(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:

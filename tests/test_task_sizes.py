@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from splitline.catalog import jobs
 from splitline.model import ENTRY_KEY
 from splitline.operators.current import MAX_ENTRY_ROWS, current_passings, gather_entries
-from splitline.operators.knn import approximate_donors, gap_positions
+from splitline.operators.knn import approximate_donors, gap_positions, knn_impute
 from splitline.operators.matrix import study_matrix
 from splitline.operators.tiles import DonorIndex
 from splitline.plans.pacing import speed_features
@@ -142,3 +142,9 @@ def test_durations_are_spread_despite_a_crowded_entry(narrow_spark, revised_pass
 
 def test_approximate_donors_stay_near_the_limit_in_every_task(pool):
     assert_donors_are_spread(approximate_donors(pool, ["race_id"], k=5, slack=0.5), k=5)
+
+
+def test_filled_rows_stay_near_the_limit_in_every_task(pool):
+    matrix = pool.selectExpr(*ENTRY_KEY, "seconds[0] AS x", "seconds[1] AS y").coalesce(1)
+    per_task = rows_per_task(knn_impute(matrix, ["x", "y"]).where("y IS NOT NULL"))
+    assert sum(per_task) == 2 * N_GAPS and max(per_task) <= 2 * FEW_TASK_ROWS
