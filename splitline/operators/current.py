@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from splitline.kernels.arrays import first_per_key
 from splitline.model import ENTRY_KEY, PASSING_KEY
+from splitline.operators.groups import first_per_group
 from splitline.operators.joins import HotKeys
 from splitline.workspace import tasks_for
 
@@ -61,6 +62,18 @@ def gather_entries(passings: DataFrame) -> DataFrame:
     return passings.repartition(tasks, *ENTRY_KEY)
 
 
+def current_by_entry(passings: DataFrame, *columns: str) -> DataFrame:
+    """The key and `columns` of `current_passings`, gathered and sorted by entry for the steps that follow.
+
+    One sort finds the latest readings and serves a join on the entry too. An aggregate would hold a task's passings
+    in two hash tables, which save nothing once the rows are shuffled.
+    """
+    gathered = gather_entries(passings.select(*dict.fromkeys([*PASSING_KEY, "passing_id", *columns])))
+    newest = first_per_group(gathered, PASSING_KEY, [F.desc("passing_id")])
+    # As in `latest`, a reading without a version gives no values.
+    return newest.select(*PASSING_KEY, *(F.when(F.isnotnull("passing_id"), F.col(c)).alias(c) for c in columns))
+
+
 def current_athletes(athletes: DataFrame, *columns: str) -> DataFrame:
     """Per athlete, the details loaded last."""
     return latest(athletes, ["athlete_id"], "loaded_at", columns)

@@ -12,7 +12,7 @@ from splitline.functions.measures import reported, speed_consistency, speed_kmh
 from splitline.model import ENTRY_KEY, PASSING_KEY, ROAD_KINDS, STUDY_SPLITS
 from splitline.operators.cohort import complete_entries
 from splitline.operators.course import Courses
-from splitline.operators.current import current_passings, gather_entries
+from splitline.operators.current import current_by_entry
 from splitline.operators.people import attach_age
 from splitline.operators.segments import drop_null_segments, drop_start, with_segment_times
 from splitline.workspace import materialize
@@ -41,7 +41,7 @@ def timed_segments(passings: DataFrame, cohort: DataFrame) -> DataFrame:
 
     Other entries' passings are dropped before anything is put in order.
     """
-    current = current_passings(gather_entries(passings), "net_time_ms", "distance_m")
+    current = current_by_entry(passings, "net_time_ms", "distance_m")
     return drop_null_segments(drop_start(with_segment_times(current.join(cohort, ENTRY_KEY))))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from splitline.catalog import jobs
 from splitline.model import ENTRY_KEY
-from splitline.operators.current import MAX_ENTRY_ROWS, current_passings, gather_entries
+from splitline.operators.current import MAX_ENTRY_ROWS, current_by_entry, current_passings, gather_entries
 from splitline.operators.knn import approximate_donors, gap_positions, knn_impute
 from splitline.operators.matrix import study_matrix
 from splitline.operators.tiles import DonorIndex
@@ -148,3 +148,17 @@ def test_filled_rows_stay_near_the_limit_in_every_task(pool):
     matrix = pool.selectExpr(*ENTRY_KEY, "seconds[0] AS x", "seconds[1] AS y").coalesce(1)
     per_task = rows_per_task(knn_impute(matrix, ["x", "y"]).where("y IS NOT NULL"))
     assert sum(per_task) == 2 * N_GAPS and max(per_task) <= 2 * FEW_TASK_ROWS
+
+
+def test_the_matrix_holds_no_hash_table_of_passings(spark, field):
+    assert "max_by" not in physical_plan(jobs()["matrix_missingness"](spark, field))
+
+
+def test_sorting_finds_the_current_passings_among_copies_and_nulls(spark):
+    readings = [("5K", 1, 10), ("5K", 3, 30), ("5K", 3, 30), ("5K", None, 99), ("10K", 4, 40), ("10K", 5, None)]
+    readings += [("15K", None, 60), (None, 7, 70), (None, 8, 80)]
+    rows = [(athlete, "r", "e", *reading) for athlete in ("a", None) for reading in readings]
+    passings = frame(spark, f"{ENTRY}, split_name string, passing_id bigint, net_time_ms bigint", rows)
+    found = rows_of(current_by_entry(passings, "net_time_ms"))
+    assert {row[3:] for row in found} == {("5K", 30), ("10K", None), ("15K", None), (None, 80)}
+    assert found == rows_of(current_passings(passings, "net_time_ms"))
