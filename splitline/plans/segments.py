@@ -12,7 +12,7 @@ from splitline.functions.measures import reported
 from splitline.functions.times import duration_seconds, duration_text
 from splitline.model import ENTRY_KEY, HALF_MARATHON, PASSING_KEY, ROAD_KINDS, STUDY_SPLITS
 from splitline.operators.cohort import complete_entries, filter_race, join_entries, join_entries_by_event
-from splitline.operators.current import current_passings, gather_entries
+from splitline.operators.current import current_by_entry, current_passings, gather_entries
 from splitline.operators.groups import per_group
 from splitline.operators.holdout import scaled_matrix
 from splitline.operators.matrix import (
@@ -55,7 +55,7 @@ def segments_from_durations(passings: DataFrame, out_dir: str) -> DataFrame:
     """
     if not any(f.name == "net_time" and isinstance(f.dataType, DayTimeIntervalType) for f in passings.schema):
         raise SchemaError("The passings need a day-time interval called net_time")
-    current = current_passings(gather_entries(passings), "net_time", "distance_m")
+    current = current_by_entry(passings, "net_time", "distance_m")
     net_time, segment = F.col("net_time"), F.col("segment")
     figures = {
         "net_time_sec": duration_seconds(net_time),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from splitline.operators.matrix import study_matrix
 from splitline.operators.tiles import DonorIndex
 from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
+from splitline.sources.sinks import write_table
 from splitline.sources.tables import read_table
 from tests.builders import HALF_COURSE, frame, race, write_tables
 from tests.support import FEW_TASK_ROWS, physical_plan, rows_of, rows_per_task, running_ahead
@@ -162,3 +164,11 @@ def test_sorting_finds_the_current_passings_among_copies_and_nulls(spark):
     found = rows_of(current_by_entry(passings, "net_time_ms"))
     assert {row[3:] for row in found} == {("5K", 30), ("10K", None), ("15K", None), (None, 80)}
     assert found == rows_of(current_passings(passings, "net_time_ms"))
+
+
+def test_durations_hold_no_hash_table_of_passings(spark, field, tmp_path):
+    timed = read_table(spark, field, "passings").withColumn("net_time", F.expr("INTERVAL '0.001' SECOND * net_time_ms"))
+    with patch("splitline.plans.segments.write_table", wraps=write_table) as write:
+        assert segments_from_durations(timed, str(tmp_path)).count() == N_PASSINGS
+    plan = physical_plan(write.call_args_list[0].args[0])
+    assert "Window" in plan and "max_by" not in plan
