@@ -20,6 +20,7 @@ from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
 from splitline.sources.sinks import write_table
 from splitline.sources.tables import read_table
+from splitline.workspace import materialize
 from tests.builders import HALF_COURSE, frame, race, write_tables
 from tests.support import FEW_TASK_ROWS, physical_plan, rows_of, rows_per_task, running_ahead
 
@@ -156,6 +157,13 @@ def test_the_matrix_holds_no_hash_table_of_passings(spark, field):
     assert "max_by" not in physical_plan(jobs()["matrix_missingness"](spark, field))
 
 
+def test_approximate_donors_hold_no_hash_table_of_passings(spark, field):
+    with patch("splitline.plans.holdouts.materialize", wraps=materialize) as store:
+        jobs()["approx_nearest_donors"](spark, field)
+    plan = physical_plan(store.call_args.args[0])
+    assert "Window" in plan and "max_by" not in plan
+
+
 def test_sorting_finds_the_current_passings_among_copies_and_nulls(spark):
     readings = [("5K", 1, 10), ("5K", 3, 30), ("5K", 3, 30), ("5K", None, 99), ("10K", 4, 40), ("10K", 5, None)]
     readings += [("15K", None, 60), (None, 7, 70), (None, 8, 80)]
