@@ -29,11 +29,16 @@ def group_row_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-    """`build(rows, groups)` for the small groups, together with the same for the large ones, if any."""
+def per_group(
+    rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame, Groups], DataFrame], row_weight: int = 1
+) -> DataFrame:
+    """`build(rows, groups)` for the small groups, together with the same for the large ones, if any.
+
+    `row_weight` is how many narrow rows one is worth to a task, once `build` has added its columns.
+    """
     rows = materialize(rows)
     # Left to adaptive execution, which goes by bytes, a few megabytes of costly groups would share one task.
-    tasks = tasks_for(rows.sparkSession, row_count(rows))
+    tasks = tasks_for(rows.sparkSession, row_weight * row_count(rows))
 
     def build_small(part: DataFrame) -> DataFrame:
         return build(part.repartition(tasks, *keys), SmallGroups(keys))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -65,10 +65,16 @@ class Holdout:
         """One row per hidden cell of `hide`, with `split_name`, `n_rows`, `true_sec`, `scale_sec` and `donors`."""
         return name_splits(nearest_donors(hidden, pools, k, [*_ABOUT_CELL, *carry]), self.splits)
 
+    def per_pool(
+        self, matrix: DataFrame, by: Sequence[str], build: Callable[[DataFrame, Groups], DataFrame]
+    ) -> DataFrame:
+        """`per_group` for a `build` that hides cells. Tasks follow the segments, since each gets figures of its own."""
+        return per_group(matrix, by, build, row_weight=len(self.splits))
+
     def cells(self, matrix: DataFrame, k: int, by: Sequence[str] = ("race_id",)) -> DataFrame:
         """Hide and search in every pool of `by`; with no keys, all of `matrix` is one pool."""
         matrix, by = pooled(matrix, by)
-        return per_group(matrix, by, lambda rows, pools: self.search(self.hide(rows, pools), pools, k))
+        return self.per_pool(matrix, by, lambda rows, pools: self.search(self.hide(rows, pools), pools, k))
 
     def course_cells(self, matrix: DataFrame, k: int, width: int) -> DataFrame:
         """As `cells`, for a `course_matrix` of at most `width` segments. Every event of a race is a pool."""
@@ -77,7 +83,8 @@ class Holdout:
             hidden = self.hide_scaled(standardize(rows, events, width), events)
             return nearest_donors(hidden, events, k, [*_ABOUT_CELL, "labels"])
 
-        return per_group(matrix, EVENT_KEY, search).withColumn("split_name", F.get("labels", "position"))
+        cells = per_group(matrix, EVENT_KEY, search, row_weight=width)
+        return cells.withColumn("split_name", F.get("labels", "position"))
 
     def _mask(self, rows: DataFrame, pools: Groups) -> DataFrame:
         complete = complete_cases(rows).withColumn("draw", entry_draw(self.seed, "row"))

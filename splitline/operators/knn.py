@@ -105,7 +105,7 @@ def estimate_gaps(
 
     rows, by = pooled(rows, by)
     estimate = F.coalesce(donor_mean("donors", weights), F.get("means", "position"))
-    return per_group(rows, by, search).select(
+    return per_group(rows, by, search, row_weight=width).select(
         *ENTRY_KEY, "position", F.size("donors").alias("n_donors"), estimate.alias("imputed_sec")
     )
 

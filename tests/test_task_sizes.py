@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.catalog import jobs
-from splitline.model import ENTRY_KEY
+from splitline.model import ENTRY_KEY, STUDY_SPLITS
 from splitline.operators.current import MAX_ENTRY_ROWS, current_by_entry, current_passings, gather_entries
 from splitline.operators.knn import approximate_donors, gap_positions, knn_impute
 from splitline.operators.matrix import study_matrix
-from splitline.operators.tiles import DonorIndex
+from splitline.operators.tiles import DonorIndex, search_groups
 from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
 from splitline.sources.sinks import write_table
@@ -48,6 +48,11 @@ SEGMENT_JOBS = [
     "knn_grid_scores",
     "knn_impute",
 ]
+SEARCH_JOBS = [
+    "best_params",
+    "course_imputation_study",
+    "knn_impute",
+]
 
 
 @pytest.fixture(scope="module")
@@ -180,3 +185,20 @@ def test_durations_hold_no_hash_table_of_passings(spark, field, tmp_path):
         assert segments_from_durations(timed, str(tmp_path)).count() == N_PASSINGS
     plan = physical_plan(write.call_args_list[0].args[0])
     assert "Window" in plan and "max_by" not in plan
+
+
+@pytest.fixture(scope="module")
+def small_races(tmp_path_factory):
+    """Many races of three runners each."""
+    tables = race({str(i): [m / 4 + i * m // 5000 for m in HALF_COURSE.values()] for i in range(N_RUNNERS)})
+    for name in ("entries", "passings"):
+        tables[name] = [{**row, "race_id": f"r{int(row['athlete_id']) // 3}"} for row in tables[name]]
+    return write_tables(tmp_path_factory.mktemp("small_races"), **tables)
+
+
+@pytest.mark.parametrize("name", SEARCH_JOBS)
+def test_searched_segments_stay_near_the_limit_in_every_task(name, narrow_spark, small_races):
+    with patch("splitline.operators.knn.search_groups", wraps=search_groups) as search:
+        jobs()[name](narrow_spark, small_races)
+    per_task = rows_per_task(search.call_args.args[0])
+    assert sum(per_task) == N_RUNNERS and max(per_task) * len(STUDY_SPLITS) <= 2 * FEW_TASK_ROWS
