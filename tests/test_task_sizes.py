@@ -53,6 +53,7 @@ SEARCH_JOBS = [
     "course_imputation_study",
     "knn_impute",
     "calibration_points",
+    "evaluate_knn",
 ]
 
 
