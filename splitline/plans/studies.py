@@ -186,7 +186,7 @@ def fresh_mask_validation(spark: SparkSession, data_dir: str, fresh_seed: int =
         tuning, fresh = (rule.search(rule.hide(rows, races), races, max(GRID_KS)) for rule in rules)
         return tuning.selectExpr("*", "false AS is_fresh").unionByName(fresh.selectExpr("*", "true AS is_fresh"))
 
-    cells = per_group(read_matrix(spark, data_dir), ["race_id"], search_both)
+    cells = rules[0].per_pool(read_matrix(spark, data_dir), ["race_id"], search_both)
     scores = materialize(evaluation.grid_scores(cells, ["race_id", "is_fresh"]))
     fresh_scores = scores.where("is_fresh").selectExpr("race_id", *SETTING, "mae_sec AS fresh_mae_sec")
     validated = evaluation.best_params(scores.where("NOT is_fresh")).join(fresh_scores, ["race_id", *SETTING])
