@@ -217,7 +217,7 @@ def imputation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         figures = ("count(*) AS n_hidden", "avg(error) AS mae_sec", "avg(estimate - true_sec) AS bias_sec")
         return groups.summarize(rows, "error", "median_error_sec", *map(F.expr, figures))
 
-    cells = per_group(read_matrix(spark, data_dir), ["race_id"], search)
+    cells = holdout.per_pool(read_matrix(spark, data_dir), ["race_id"], search)
     imputed = evaluation.impute_hidden(cells.where("size(donors) > 0")).withColumn("knn", reported("imputed_sec"))
     estimates = imputed.unpivot(["split_name", "true_sec"], ["knn", *fills], "method", "estimate")
     errors = evaluation.also_under_all_splits(estimates).withColumn(
