@@ -232,7 +232,8 @@ def imputation_error_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for which genders and ages imputation is least accurate."""
     entries, passings, athletes = read_tables(spark, data_dir, "entries", "passings", "athletes")
     cells = Holdout().cells(study_matrix(entries, passings), DEFAULT_K).where("size(donors) > 0")
-    errors = evaluation.impute_hidden(cells).select(*PASSING_KEY, reported("abs_error_sec"))
+    # The join with a large table of athletes reads its rows twice.
+    errors = materialize(evaluation.impute_hidden(cells).select(*PASSING_KEY, reported("abs_error_sec")))
     return (
         attach_age_and_gender(errors, passings, athletes)
         .groupBy("gender", "age_decade", "split_name")

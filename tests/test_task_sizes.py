@@ -57,6 +57,7 @@ SEARCH_JOBS = [
     "fresh_mask_validation",
     "holdout_imputations",
     "imputation_baselines",
+    "imputation_error_by_group",
 ]
 
 
@@ -207,3 +208,7 @@ def test_searched_segments_stay_near_the_limit_in_every_task(name, narrow_spark,
         jobs()[name](narrow_spark, small_races)
     per_task = rows_per_task(search.call_args.args[0])
     assert sum(per_task) == N_RUNNERS and max(per_task) * len(STUDY_SPLITS) <= 2 * FEW_TASK_ROWS
+
+
+def test_errors_by_group_do_not_search_again_for_each_reading_of_the_errors(spark, field):
+    assert "FlatMapGroupsInArrow" not in physical_plan(jobs()["imputation_error_by_group"](spark, field))
