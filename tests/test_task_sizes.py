@@ -59,6 +59,7 @@ SEARCH_JOBS = [
     "imputation_baselines",
     "imputation_error_by_group",
     "imputation_examples",
+    "imputation_study",
 ]
 
 
