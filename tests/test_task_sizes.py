@@ -60,6 +60,7 @@ SEARCH_JOBS = [
     "imputation_error_by_group",
     "imputation_examples",
     "imputation_study",
+    "knn_grid_scores",
 ]
 
 
