@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitline.model import CHECKPOINT_KEY, ENTRY_KEY, FINISH, ROAD_KINDS, UNPLACED_STATUSES
-from splitline.operators.current import distinct_entries, latest
+from splitline.operators.current import distinct_by_entry, distinct_entries, latest
 from splitline.operators.joins import balanced_join, salted_join
 
 MAX_RACES_IN_FILTER = 100
@@ -31,7 +31,8 @@ def narrow_to_races_of(rows: DataFrame, change: DataFrame) -> DataFrame:
 def complete_entries(entries: DataFrame, kinds: Sequence[str] | None = ROAD_KINDS) -> DataFrame:
     """The entries of the given kinds, or of any, for which the timing system reports no missing split."""
     unbroken = entries.where("splits_missing = 0 AND max_consecutive_splits_missing = 0")
-    return distinct_entries(unbroken if kinds is None else unbroken.where(F.col("event_std").isin(*kinds)), "event_std")
+    chosen = unbroken if kinds is None else unbroken.where(F.col("event_std").isin(*kinds))
+    return distinct_by_entry(chosen, "event_std")
 
 
 def join_entries(passings: DataFrame, entries: DataFrame) -> DataFrame:

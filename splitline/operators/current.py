@@ -5,7 +5,7 @@ All of these aggregate before they shuffle, so any number of copies of one recor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +54,7 @@ def gather_entries(passings: DataFrame) -> DataFrame:
     If some entry has more rows than a task should get, it is first dealt over several tasks, in a shuffle that
     drops copies and replaced readings.
     """
-    counted = HotKeys(passings, ENTRY_KEY, MAX_ENTRY_ROWS)
-    tasks = tasks_for(passings.sparkSession, counted.n_rows)
-    if counted.found:
-        dealt = counted.deal(passings).repartition(tasks, *ENTRY_KEY, "_lane")
-        passings = latest(dealt, [*PASSING_KEY, "_lane"], "passing_id").drop("_lane")
-    return passings.repartition(tasks, *ENTRY_KEY)
+    return _by_entry(passings, lambda dealt: latest(dealt, [*PASSING_KEY, "_lane"], "passing_id"))
 
 
 def current_by_entry(passings: DataFrame, *columns: str) -> DataFrame:
@@ -82,3 +77,17 @@ def current_athletes(athletes: DataFrame, *columns: str) -> DataFrame:
 def distinct_entries(entries: DataFrame, *columns: str) -> DataFrame:
     """Each entry once, with its key and `columns`."""
     return entries.select(*ENTRY_KEY, *columns).distinct()
+
+
+def distinct_by_entry(entries: DataFrame, *columns: str) -> DataFrame:
+    """`distinct_entries`, in tasks that follow the number of rows as those of `gather_entries` do."""
+    return distinct_entries(_by_entry(entries.select(*ENTRY_KEY, *columns), DataFrame.distinct), *columns)
+
+
+def _by_entry(rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Partition counted rows by entry. If one entry is crowded, `thin` first reduces the rows within each `_lane`."""
+    counted = HotKeys(rows, ENTRY_KEY, MAX_ENTRY_ROWS)
+    tasks = tasks_for(rows.sparkSession, counted.n_rows)
+    if counted.found:
+        rows = thin(counted.deal(rows).repartition(tasks, *ENTRY_KEY, "_lane")).drop("_lane")
+    return rows.repartition(tasks, *ENTRY_KEY)

@@ -39,10 +39,11 @@ def segment_columns(splits: Sequence[str] = STUDY_SPLITS) -> list[str]:
 def timed_segments(passings: DataFrame, cohort: DataFrame) -> DataFrame:
     """The known segments after the start, from raw passings, of the distinct entries in `cohort`, with its columns.
 
-    Other entries' passings are dropped before anything is put in order.
+    Other entries' passings are dropped before anything is put in order of time. They are already sorted by entry, so
+    the cohort is merged in. A broadcast, which Spark chooses by the size of the files, would give each task all of it.
     """
     current = current_by_entry(passings, "net_time_ms", "distance_m")
-    return drop_null_segments(drop_start(with_segment_times(current.join(cohort, ENTRY_KEY))))
+    return drop_null_segments(drop_start(with_segment_times(current.join(cohort.hint("merge"), ENTRY_KEY))))
 
 
 def study_matrix(

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from splitline.catalog import jobs
 from splitline.model import ENTRY_KEY, STUDY_SPLITS
+from splitline.operators.cohort import complete_entries
 from splitline.operators.current import MAX_ENTRY_ROWS, current_by_entry, current_passings, gather_entries
 from splitline.operators.knn import approximate_donors, gap_positions, knn_impute
-from splitline.operators.matrix import study_matrix
+from splitline.operators.matrix import study_matrix, timed_segments
 from splitline.operators.tiles import DonorIndex, search_groups
 from splitline.plans.pacing import speed_features
 from splitline.plans.segments import segments_from_durations
@@ -22,12 +23,13 @@ from splitline.sources.sinks import write_table
 from splitline.sources.tables import read_table
 from splitline.workspace import materialize
 from tests.builders import HALF_COURSE, frame, race, write_tables
-from tests.support import FEW_TASK_ROWS, physical_plan, rows_of, rows_per_task, running_ahead
+from tests.support import FEW_TASK_ROWS, assert_same_rows, physical_plan, rows_of, rows_per_task, running_ahead
 
 N_RUNNERS = 150
 N_PASSINGS = N_RUNNERS * len(HALF_COURSE)
 ENTRY = "athlete_id string, race_id string, event_id string"
 N_GAPS = 200
+N_ENTRIES = 10 * FEW_TASK_ROWS
 N_REPLACED = MAX_ENTRY_ROWS + FEW_TASK_ROWS
 SEGMENT_JOBS = [
     "speed_features",
@@ -62,6 +64,9 @@ SEARCH_JOBS = [
     "imputation_study",
     "knn_grid_scores",
 ]
+COHORT_JOBS = [
+    "calibration_points",
+]
 
 
 @pytest.fixture(scope="module")
@@ -215,3 +220,33 @@ def test_searched_segments_stay_near_the_limit_in_every_task(name, narrow_spark,
 
 def test_errors_by_group_do_not_search_again_for_each_reading_of_the_errors(spark, field):
     assert "FlatMapGroupsInArrow" not in physical_plan(jobs()["imputation_error_by_group"](spark, field))
+
+
+@pytest.fixture(scope="module")
+def long_start_list(tmp_path_factory):
+    """Many complete entries, of which only the first have passings."""
+    tables = race({str(i): [m / 4 + i * m // 5000 for m in HALF_COURSE.values()] for i in range(N_ENTRIES)})
+    tables["passings"] = [row for row in tables["passings"] if int(row["athlete_id"]) < 30]
+    return write_tables(tmp_path_factory.mktemp("long_start_list"), **tables)
+
+
+@pytest.mark.parametrize("name", COHORT_JOBS)
+def test_the_cohort_stays_near_the_limit_in_every_task(name, narrow_spark, long_start_list):
+    with patch("splitline.operators.matrix.timed_segments", wraps=timed_segments) as timed:
+        assert jobs()[name](narrow_spark, long_start_list).count() > 0
+    per_task = rows_per_task(timed.call_args.args[1])
+    assert sum(per_task) == N_ENTRIES and max(per_task) <= 2 * FEW_TASK_ROWS
+
+
+def test_the_matrix_gives_no_task_the_whole_cohort(spark, field):
+    matrix = study_matrix(read_table(spark, field, "entries"), read_table(spark, field, "passings"))
+    assert "Broadcast" not in physical_plan(matrix)
+
+
+def test_the_cohort_is_spread_and_distinct_among_copies_and_nulls(narrow_spark):
+    cohort = [(athlete, "r", "e", "media") for athlete in [None, *map(str, range(N_ENTRIES))]]
+    rows = [(*entry, 0, 0) for entry in cohort + cohort[:2] * N_REPLACED]
+    schema = f"{ENTRY}, event_std string, splits_missing int, max_consecutive_splits_missing int"
+    found = complete_entries(frame(narrow_spark, schema, rows))
+    assert_same_rows(rows_of(found), cohort)
+    assert max(rows_per_task(found)) <= 2 * FEW_TASK_ROWS
