@@ -66,6 +66,7 @@ SEARCH_JOBS = [
 ]
 COHORT_JOBS = [
     "calibration_points",
+    "evaluate_knn",
 ]
 
 
