@@ -69,6 +69,7 @@ COHORT_JOBS = [
     "evaluate_knn",
     "holdout_imputations",
     "imputation_examples",
+    "imputation_study",
 ]
 
 
