@@ -70,6 +70,7 @@ COHORT_JOBS = [
     "holdout_imputations",
     "imputation_examples",
     "imputation_study",
+    "knn_grid_scores",
 ]
 
 
