export_tables: read each table and copy only once

Symptom: An export read five rows for every row of its tables, and shuffled as many bytes as the tables hold.
Evidence: Each source was scanned for the Parquet copy, for the CSV and again for the comparison. On 0.11 GB that made 11,933,520 rows read and 110 MB of shuffled row fingerprints.
Fix: Count the rows and sum their fingerprints while they are written, and write the CSV as the Parquet copy is read back. Only a table whose totals differ is compared row by row, and a faulty Parquet copy has its CSV redone from the source.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 1025 s, shuffle 1.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.24 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 202 -> 34 MB; at 6 GB of input CPU 4685 -> 3987 s, shuffle 6.64 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.56 -> 19.44 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 436 -> 34 MB; with hot keys, at 1 GB of input CPU 1229 -> 1001 s, shuffle 1.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.21 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 202 -> 34 MB.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -28,6 +30,12 @@ TIMESTAMP_PAIRS = (
     ("raw_original_time", "raw_times_raw_time"),
 )
 
+_EMPTY_TOTALS = {"n_rows": 0, "n_null_cells": 0, "checksum": 0}
+_COMPARISON = pa.schema(
+    dict.fromkeys(["table_name", "file_format"], pa.string())
+    | dict.fromkeys(["n_rows", "n_null_cells", "n_mismatched"], pa.int64())
+)
+
 
 def audit_column_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Compare pairs of numeric or timestamp columns in one scan, over the rows that have both values.
@@ -100,11 +108,58 @@ def audit_logs(files: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFr
     return audited.selectExpr("file_name", "race_id", *counts, "n_alike - 1 AS n_copies", same_as)
 
 
-def compare_copies(sources: Mapping[str, DataFrame], copies: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+def observe_totals(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """`rows`, and their totals for `compare_copies`, which are taken while the returned rows are written."""
+    totals = Observation()
+    return rows.observe(totals, *_totals(*_fingerprint_and_nulls(rows))), totals
+
+
+def compare_copies(
+    sources: Mapping[str, DataFrame],
+    copies: Mapping[tuple[str, str], DataFrame],
+    observed: Mapping[tuple[str, str | None], dict[str, Any]] | None = None,
+) -> DataFrame:
     """Describe each copy, given by table name and file format, and count the rows in which it and its source differ.
 
-    Rows are compared as multisets of 64-bit fingerprints, so only those are shuffled.
+    Rows are compared as multisets of 64-bit fingerprints. Their number and sum tell whether two are equal, so
+    fingerprints are shuffled only for a table with a faulty copy. `observed` has results of `observe_totals`, which
+    save reading those tables again; a source's stands under the format None.
     """
+    spark = next(iter(sources.values())).sparkSession
+    observed = dict(observed or {})
+    tables = {(name, None): rows for name, rows in sources.items()} | dict(copies)
+    totals = observed | _read_totals({key: rows for key, rows in tables.items() if key not in observed})
+    faulty = {name for name, file_format in copies if totals[name, file_format] != totals[name, None]}
+    faithful = [
+        {"table_name": name, "file_format": file_format, **totals[name, file_format], "n_mismatched": 0}
+        for name, file_format in copies
+        if name not in faulty
+    ]
+    compared = spark.createDataFrame(pa.Table.from_pylist(faithful, _COMPARISON))
+    for name in faulty:
+        its_copies = {key: rows for key, rows in copies.items() if key[0] == name}
+        compared = compared.unionByName(_compare_rows({name: sources[name]}, its_copies))
+    return compared
+
+
+def _read_totals(tables: Mapping[tuple[str, str | None], DataFrame]) -> dict[tuple[str, str | None], dict[str, Any]]:
+    if not tables:
+        return {}
+    marked = reduce(DataFrame.unionByName, (_fingerprints(rows, *key) for key, rows in tables.items()))
+    summed = marked.groupBy("table_name", "origin").agg(*_totals(F.col("fingerprint"), F.col("n_nulls")))
+    found = {(row.table_name, row.origin): {name: row[name] for name in _EMPTY_TOTALS} for row in summed.collect()}
+    return dict.fromkeys(tables, _EMPTY_TOTALS) | found
+
+
+def _totals(fingerprint: Column, n_nulls: Column) -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        F.coalesce(F.sum(n_nulls), F.lit(0)).alias("n_null_cells"),
+        F.coalesce(F.sum(fingerprint.cast("decimal(38, 0)")), F.lit(0)).alias("checksum"),
+    ]
+
+
+def _compare_rows(sources: Mapping[str, DataFrame], copies: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
     formats = sorted({file_format for _, file_format in copies})
     marked = [_fingerprints(rows, name, None) for name, rows in sources.items()]
     marked += [_fingerprints(rows, name, file_format) for (name, file_format), rows in copies.items()]
@@ -128,17 +183,22 @@ def compare_copies(sources: Mapping[str, DataFrame], copies: Mapping[tuple[str,
 
 
 def _fingerprints(rows: DataFrame, table_name: str, origin: str | None) -> DataFrame:
-    # The hash skips nulls, so their places are hashed too, and nested values go in as JSON, which spells them out.
-    values = [f"`{f.name}`" if isinstance(f.dataType, AtomicType) else f"to_json(`{f.name}`)" for f in rows.schema]
-    nulls = [f"int(`{column}` IS NULL)" for column in rows.columns]
+    fingerprint, n_nulls = _fingerprint_and_nulls(rows)
     return rows.select(
         F.lit(table_name).alias("table_name"),
         F.lit(origin).cast("string").alias("origin"),
-        F.expr(f"xxhash64({', '.join([*values, *nulls])}) AS fingerprint"),
-        F.expr(f"{' + '.join(nulls)} AS n_nulls"),
+        fingerprint.alias("fingerprint"),
+        n_nulls.alias("n_nulls"),
     )
 
 
+def _fingerprint_and_nulls(rows: DataFrame) -> tuple[Column, Column]:
+    # The hash skips nulls, so their places are hashed too, and nested values go in as JSON, which spells them out.
+    values = [f"`{f.name}`" if isinstance(f.dataType, AtomicType) else f"to_json(`{f.name}`)" for f in rows.schema]
+    nulls = [f"int(`{column}` IS NULL)" for column in rows.columns]
+    return F.expr(f"xxhash64({', '.join([*values, *nulls])})"), F.expr(" + ".join(nulls))
+
+
 def _count_orphans(counted: DataFrame, parents: DataFrame, key: Sequence[str], name: str = "n_orphans") -> DataFrame:
     """Add `name`: all of a key's `n` rows if `parents` lacks that key, otherwise 0."""
     known = parents.select(*key).dropna().distinct().withColumn("is_known", F.lit(True))

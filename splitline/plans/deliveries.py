@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from splitline.functions.json_values import text_at
 from splitline.operators import extracts, normalize
-from splitline.operators.audits import compare_copies
+from splitline.operators.audits import compare_copies, observe_totals
 from splitline.sources import correction_logs, storage
 from splitline.sources.exports import (
     ATHLETES,
@@ -37,19 +37,27 @@ GZIP_CSV = "csv.gz"
 def export_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, names: Sequence[str] = WORKING_TABLES
 ) -> DataFrame:
-    """Write each table as `<name>.parquet` and `<name>.csv.gz`, read both back, and report their fidelity and size."""
+    """Write each table as `<name>.parquet` and `<name>.csv.gz`, read both back, and report their fidelity and size.
+
+    A table and its copies are each read once, unless a copy is faulty: the CSV is written as the Parquet is read back.
+    """
     folder = output_folder(spark, data_dir, out_dir)
     tables = load_tables(spark, data_dir, names)
-
-    def copy(name: str, file_format: str) -> DataFrame:
-        rows = spread_small(tables[name])
-        if file_format == PARQUET:
-            return write_table(rows, folder, name)
-        write_csv_gzip(rows, f"{folder}/{name}.{GZIP_CSV}")
-        return read_csv_gzip(spark, f"{folder}/{name}.{GZIP_CSV}", rows.schema)
-
-    outputs = [(name, file_format) for file_format in (GZIP_CSV, PARQUET) for name in tables]
-    copies = dict(zip(outputs, run_together(spark, (partial(copy, *output) for output in outputs))))
+    copies, totals = {}, {}
+
+    def copy(name: str) -> None:
+        rows, csv_path = spread_small(tables[name]), f"{folder}/{name}.{GZIP_CSV}"
+        source, source_totals = observe_totals(rows)
+        copies[name, PARQUET] = write_table(source, folder, name)
+        read_back, parquet_totals = observe_totals(copies[name, PARQUET])
+        write_csv_gzip(read_back, csv_path)
+        totals[name, None], totals[name, PARQUET] = source_totals.get, parquet_totals.get
+        # The CSV must not inherit a fault of the other copy.
+        if totals[name, PARQUET] != totals[name, None]:
+            write_csv_gzip(rows, csv_path)
+        copies[name, GZIP_CSV] = read_csv_gzip(spark, csv_path, rows.schema)
+
+    run_together(spark, (partial(copy, name) for name in tables))
     manifest = [
         {
             "table_name": name,
@@ -60,7 +68,7 @@ def export_tables(
         for (name, file_format), rows in copies.items()
     ]
     compared = spark.createDataFrame(pa.Table.from_pylist(manifest)).join(
-        compare_copies(tables, copies), ["table_name", "file_format"], "left"
+        compare_copies(tables, copies, totals), ["table_name", "file_format"], "left"
     )
     return compared.fillna(0).selectExpr(
         "table_name",

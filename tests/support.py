@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -13,7 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitline.sources.schemas import SCHEMAS
@@ -46,6 +48,22 @@ def rows_per_task(result: DataFrame) -> list[int]:
     return [n for _, n in result.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@contextmanager
+def stage_totals(spark: SparkSession, *counters: str) -> Iterator[Counter]:
+    """Spark's `counters`, like `inputRecords`, summed over the stages that ran within this. Filled in on leaving."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}:
+        if tracker.getStageInfo(stage):
+            totals.update({name: getattr(store.lastStageAttempt(stage), name)() for name in counters})
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables that `data_dir` has."""
     with duckdb.connect() as connection:

@@ -20,7 +20,7 @@ from splitline.sources.schemas import SCHEMAS, WORKING_TABLES
 from splitline.sources.tables import SchemaError, read_table
 from splitline.workspace import materialize, shared_folder
 from tests.builders import GUN, frame, read_rows, write_rows
-from tests.support import assert_same_rows, rows_of, sample_folder
+from tests.support import assert_same_rows, rows_of, sample_folder, stage_totals
 
 
 def test_opening_a_table_names_what_is_wrong_with_it(spark, tmp_path):
@@ -98,6 +98,44 @@ def test_a_faulty_copy_is_noticed(spark):
     assert rows_of(compare_copies({"t": source}, {("t", "f"): copy}), "n_mismatched") == [(4,)]
 
 
+def test_copies_are_judged_one_by_one_among_repeats_nulls_and_empty_tables(spark):
+    def table(*values):
+        return frame(spark, "a string", [(value,) for value in values])
+
+    sources = {"kept": table("x", "x", None), "pairs": table("x", "x"), "lost": table(None), "empty": table()}
+    copies = {
+        ("kept", "f"): table(None, "x", "x"),
+        ("pairs", "f"): table("y", "y"),
+        ("pairs", "g"): table("x", "x"),
+        ("lost", "f"): table(),
+        ("empty", "f"): table(),
+    }
+    assert rows_of(compare_copies(sources, copies)) == [
+        ("empty", "f", 0, 0, 0),
+        ("kept", "f", 3, 1, 0),
+        ("lost", "f", 0, 0, 1),
+        ("pairs", "f", 2, 0, 4),
+        ("pairs", "g", 2, 0, 0),
+    ]
+
+
+def test_an_export_reads_the_table_and_each_copy_once(spark, tmp_path):
+    rows = [{"issue_no": i // 2, "split_name": None if i % 3 else ""} for i in range(100)]
+    write_rows(tmp_path / "issue_times.parquet", "issue_times", rows)
+    with stage_totals(spark, "inputRecords", "shuffleWriteRecords") as totals:
+        report = export_tables(spark, str(tmp_path), str(tmp_path / "out"), ["issue_times"])
+        assert rows_of(report, "n_rows", "n_null_cells", "n_mismatched") == [(100, 266, 0)] * 2
+    assert totals["inputRecords"] == 3 * len(rows) and totals["shuffleWriteRecords"] < 10
+
+
+def test_a_lossy_parquet_copy_does_not_spoil_the_csv(spark, tmp_path):
+    coarse = spark.newSession()
+    coarse.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS")
+    write_rows(tmp_path / "athletes.parquet", "athletes", [{"loaded_at": GUN + timedelta(microseconds=1)}])
+    report = export_tables(coarse, str(tmp_path), str(tmp_path / "out"), ["athletes"])
+    assert rows_of(report, "file_format", "n_rows", "n_mismatched") == [("csv.gz", 1, 0), ("parquet", 1, 2)]
+
+
 class TestKeyedTable:
     COLUMNS = "race_id string, value int"
 
