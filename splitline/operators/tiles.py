@@ -2,13 +2,14 @@
 
 Donors are cut into tiles of bounded size: first by which positions they know, then by k-d cuts
 (Friedman, Bentley and Finkel, 1977) planned on samples. The tiles' bounding boxes form a tree with
-one table per level. A cell first searches the tile it falls in, which tells it how far away its
-k-th donor can be, and then only those other tiles whose box is within that distance. The larger
-the pool, the nearer the donors, and the smaller the share of its tiles that a cell has to visit.
+one table per level. The bare points of the tile that a cell falls in tell it how far away its k-th
+donor can be. It then searches that tile, and only those others whose box is within that distance. The
+larger the pool, the nearer the donors, and the smaller the share of its tiles that a cell has to visit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -89,21 +90,23 @@ class DonorIndex:
         """
         cells = self._home_tiles(receivers.select(*carry, "z", F.explode("wanted").alias("position")), slack)
         if not self._levels:
-            return self._visit(cells, carry)
-        near_home = materialize(self._visit(cells, [*carry, "z", "tile"]))
+            return self._visit(cells.withColumn("radius", F.lit(math.inf)), carry)
+        radius = f"coalesce(get(donors, {self._k - 1}).distance + {_TIE_MARGIN}, double('inf')) AS radius"
+        scouted = self._visit(cells, [*carry, "z", "tile"])
+        cells = materialize(scouted.selectExpr(*carry, "position", "z", "tile AS home", radius))
 
         row_key = list(dict.fromkeys([*ENTRY_KEY, *self._keys]))
         cell_key = [*row_key, "position"]
-        radius = f"coalesce(get(donors, {self._k - 1}).distance + {_TIE_MARGIN}, double('inf')) AS radius"
-        reach = near_home.selectExpr(*cell_key, "z", "tile AS home", radius)
-        probes = materialize(self._tiles_within_radius(reach, slack))
-        at_home = near_home.select(*cell_key, "donors", F.struct(*carry).alias("carried"))
-        found = at_home.unionByName(self._visit(probes, row_key).where("size(donors) > 0"), allowMissingColumns=True)
-        merged = self._merge(found, cell_key, row_count(near_home) + row_count(probes))
+        reach = cells.select(*cell_key, "z", "home", "radius")
+        at_home = reach.withColumnRenamed("home", "tile")
+        probes = materialize(self._tiles_within_radius(reach, slack).unionByName(at_home))
+        carried = cells.select(*cell_key, F.struct(*carry).alias("carried"))
+        found = self._visit(probes, row_key).where("size(donors) > 0").unionByName(carried, allowMissingColumns=True)
+        merged = self._merge(found, cell_key, row_count(probes))
         return merged.select(F.inline("carried"), "position", "donors")
 
     def _merge(self, found: DataFrame, cell_key: Sequence[str], n_visits: int) -> DataFrame:
-        """Per cell, the first k `donors` of all its visits, and a list of what its visits at home have `carried`.
+        """Per cell, the first k `donors` of all its visits, and a list of what it has `carried`.
 
         The tasks follow the number of candidates, whose repeated keys compress too well to go by their bytes.
         """
@@ -243,15 +246,25 @@ class DonorIndex:
         return f"sqrt(try_divide(size(z) * ({squares}), {n_shared}))"
 
     def _visit(self, visits: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Search each visit's tile. A tile with too many visitors is copied into lanes that share them."""
+        """Search each visit's tile. A tile with too many visitors is copied into lanes that share them.
+
+        Visits that have no `radius` yet come only to measure one. For them the donors' keys and seconds stay out
+        of the shuffle, so that only the distances of their `donors` mean anything.
+        """
         visits = materialize(visits)
+        is_scouting = "radius" not in visits.columns
+        donors = self._donors.select(*self._tile_key, "z") if is_scouting else self._donors
         demand = visits.groupBy(*self._tile_key).agg(F.expr(f"int(ceil(count(*) / {self._row_limit})) AS n_lanes"))
         lanes = Lookup(demand, self._tile_key)
         own_lane = f"int(pmod(xxhash64({', '.join(ENTRY_KEY)}, position), n_lanes)) AS lane"
         visitors = lanes.onto(visits).selectExpr("*", "array(position) AS wanted", own_lane)
-        hosts = lanes.onto(self._donors).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
+        hosts = lanes.onto(donors).selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane")
         together = visitors.unionByName(hosts, allowMissingColumns=True)
         # A visit is a few bytes that come back with k donors, which adaptive execution can't foresee.
         tasks = tasks_for(visits.sparkSession, self._n_donors + self._k * row_count(visits))
         lane_key = [*self._tile_key, "lane"]
-        return search_groups(together.repartition(tasks, *lane_key), lane_key, self._k, carry, self._rescale)
+        by_lane = together.repartition(tasks, *lane_key)
+        if is_scouting:
+            # The search knows a donor by its having seconds.
+            by_lane = by_lane.withColumn("seconds", F.when(F.isnull("wanted"), F.col("z")))
+        return search_groups(by_lane, lane_key, self._k, carry, self._rescale)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from splitline.operators.groups import LargeGroups, SmallGroups
 from splitline.operators.holdout import Holdout
 from splitline.operators.matrix import segment_columns
 from splitline.operators.scaling import standardize, unstandardize
-from splitline.operators.tiles import DonorIndex
+from splitline.operators.tiles import DonorIndex, search_groups
 from splitline.plans.holdouts import approx_nearest_donors
 from splitline.specs import spec_sql
 from tests.builders import frame
@@ -170,6 +171,18 @@ def test_cells_visit_few_tiles_although_outliers_stretch_the_boxes(spark, monkey
     assert at_home == 360 and elsewhere < 7 * at_home
 
 
+def test_donors_keys_are_shuffled_once_and_still_break_ties_among_copies_and_nulls(spark):
+    donors = [(f"d{i:03d}", "r", "e", [float(i // 2), float(i)]) for i in range(200)]
+    others = [(None, "r", "e", [50.25, 7.0]), donors[100], ("asks", None, "e", [50.0, None])]
+    vectors = frame(spark, f"{ENTRY}, seconds array<double>", donors + others)
+    rows = vectors.withColumns({"z": F.col("seconds"), "wanted": knn.gap_positions()})
+    with patch("splitline.operators.tiles.search_groups", wraps=search_groups) as search:
+        cells = DonorIndex(rows, ["event_id"], k=6, tile_rows=12).search(rows, ["athlete_id", "race_id", "event_id"])
+    assert rows_of(cells, "donors.athlete_id") == [(["d100", "d100", "d101", None, "d098", "d099"],)]
+    first, second = (call.args[0].where("athlete_id LIKE 'd%'").count() for call in search.call_args_list)
+    assert first == 0 < second
+
+
 def test_a_search_takes_as_many_tasks_as_its_donors_and_answers_need(narrow_spark):
     rows = unscaled(narrow_spark, {f"r{i}": [(1, None), (2, 5), (3, 6), (4, 7)] for i in range(100)})
     cells = DonorIndex(rows, ["race_id"], k=3).search(rows, ["athlete_id", "race_id", "event_id"])
