@@ -122,15 +122,21 @@ def sample_examples(errors: DataFrame, n: int = 5, seed: int = DEFAULT_SEED, by:
 
 
 def calibration(
-    errors: DataFrame, units: Sequence[str] = tuple(SECONDS_PER_UNIT), by: Sequence[str] = BY_RACE
+    errors: DataFrame,
+    units: Sequence[str] = tuple(SECONDS_PER_UNIT),
+    by: Sequence[str] = BY_RACE,
+    one_pool: bool = False,
 ) -> DataFrame:
     """Points for charts of true against imputed values, with the ends of each pool's identity line.
 
     The line ends at the greatest true value. It starts at the least in seconds, and at zero in minutes.
+    If the errors are known to be of `one_pool`, its line is broadcast and the points need no shuffle.
     """
     cell = dict.fromkeys([*PASSING_KEY, *by])
     imputed = as_reported(errors.where("imputed_sec IS NOT NULL")).select(*cell, "true_sec", "imputed_sec")
     ranges = imputed.groupBy(*by).agg(F.min("true_sec").alias("least"), F.max("true_sec").alias("greatest"))
+    if one_pool:
+        ranges = F.broadcast(ranges)
     sizes = ", ".join(f"'{unit}', {SECONDS_PER_UNIT[unit]}" for unit in units)
     points = salted_join(imputed, ranges, by).selectExpr("*", f"explode(map({sizes})) AS (unit, unit_sec)")
     return points.selectExpr(

@@ -116,12 +116,16 @@ def pooled_imputation_report(
     best = materialize(evaluation.best_params(evaluation.grid_scores(cells, pool)))
     # The fixed study has no minimum, so it hides nothing if the fraction comes to less than a row.
     fixed = evaluation.impute_hidden(cells.where(F.col("n_rows") * float(fraction) >= 1))
-    tuned = evaluation.impute_tuned(cells, best, pool)
+    # There is one pool, so `best` is a single row at any size.
+    tuned = evaluation.impute_tuned(cells, F.broadcast(best), pool)
     both = fixed.withColumn("study", F.lit("fixed")).unionByName(tuned.withColumn("study", F.lit("tuned")))
     errors = materialize(both.drop("donors"))
 
     studies = best.select(F.explode(F.lit(list(_CHART_UNITS))).alias("study"), "n_rows")
-    charts = (evaluation.calibration(errors.where(F.col("study") == s), [u], study) for s, u in _CHART_UNITS.items())
+    charts = (
+        evaluation.calibration(errors.where(F.col("study") == name), [unit], study, one_pool=True)
+        for name, unit in _CHART_UNITS.items()
+    )
     reports = {
         "errors": evaluation.mae_by_split(errors, studies, splits, study),
         "examples": evaluation.sample_examples(errors, by=study),

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
+from splitline.operators.joins import salted_join
 from splitline.plans import studies
 from splitline.specs import spec_sql
 from tests.builders import race, races, read_rows, write_tables
-from tests.support import assert_matches_sql, rows_of, sample_folder
+from tests.support import assert_matches_sql, physical_plan, rows_of, sample_folder
 
 TWINS_RACE = {"event_std": "10k", "race_id": "twins"}
 
@@ -83,6 +85,16 @@ def test_the_pooled_report_gives_errors_per_split_and_the_worst_cells(spark, tmp
     assert units == {("fixed", "minutes"), ("tuned", "seconds")}
 
 
+def test_the_pooled_report_shuffles_no_cells_to_meet_a_single_row(spark, even_runners, tmp_path):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch("splitline.operators.evaluation.salted_join", wraps=salted_join) as join:
+        report = studies.pooled_imputation_report(unaided, even_runners, str(tmp_path / "out"))
+    assert_matches_sql(report, spec_sql("pooled_imputation_report"), even_runners)
+    plans = [physical_plan(salted_join(*call.args)) for call in join.call_args_list]
+    assert len(plans) == 3 and all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_a_pool_under_twenty_rows_has_only_the_tuned_study(spark, tmp_path):
     data = write_tables(tmp_path / "data", **race({"a": range(0, 600, 100), "b": range(0, 660, 110)}))
     report = studies.pooled_imputation_report(spark, data, str(tmp_path / "out"))
