@@ -12,6 +12,7 @@ from splitline.operators.current import distinct_by_entry, distinct_entries, lat
 from splitline.operators.joins import balanced_join, salted_join
 
 MAX_RACES_IN_FILTER = 100
+MAX_EVENTS_IN_FILTER = 1000
 
 
 def filter_race(rows: DataFrame, race_id: str | None) -> DataFrame:
@@ -28,11 +29,19 @@ def narrow_to_races_of(rows: DataFrame, change: DataFrame) -> DataFrame:
     return rows.where(F.col("race_id").isin(races)) if len(races) <= MAX_RACES_IN_FILTER else rows
 
 
+def narrow_to_studied_events(rows: DataFrame, entries: DataFrame, kinds: Sequence[str] | None) -> DataFrame:
+    """`rows`, less those with an event id that none of the `complete_entries` has.
+
+    Event ids name courses and repeat from race to race, so they are few. Should they be many, all rows stay.
+    """
+    studied = _complete(entries, kinds).select("event_id").distinct()
+    events = [row.event_id for row in studied.take(MAX_EVENTS_IN_FILTER + 1)]
+    return rows.where(F.col("event_id").isin(events)) if len(events) <= MAX_EVENTS_IN_FILTER else rows
+
+
 def complete_entries(entries: DataFrame, kinds: Sequence[str] | None = ROAD_KINDS) -> DataFrame:
     """The entries of the given kinds, or of any, for which the timing system reports no missing split."""
-    unbroken = entries.where("splits_missing = 0 AND max_consecutive_splits_missing = 0")
-    chosen = unbroken if kinds is None else unbroken.where(F.col("event_std").isin(*kinds))
-    return distinct_by_entry(chosen, "event_std")
+    return distinct_by_entry(_complete(entries, kinds), "event_std")
 
 
 def join_entries(passings: DataFrame, entries: DataFrame) -> DataFrame:
@@ -78,3 +87,8 @@ def finishers(entries: DataFrame, passings: DataFrame, *entry_columns: str) -> D
     """The placeable entries with a positive gun time at the finish, with `time_ms` and `net_time_ms`."""
     finishes = finish_passings(passings, "time_ms", "net_time_ms").where("time_ms > 0")
     return finishes.join(placeable_entries(entries, *entry_columns), ENTRY_KEY)
+
+
+def _complete(entries: DataFrame, kinds: Sequence[str] | None) -> DataFrame:
+    unbroken = entries.where("splits_missing = 0 AND max_consecutive_splits_missing = 0")
+    return unbroken if kinds is None else unbroken.where(F.col("event_std").isin(*kinds))

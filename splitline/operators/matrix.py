@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from splitline.functions.measures import reported, speed_consistency, speed_kmh
 from splitline.model import ENTRY_KEY, PASSING_KEY, ROAD_KINDS, STUDY_SPLITS
-from splitline.operators.cohort import complete_entries
+from splitline.operators.cohort import complete_entries, narrow_to_studied_events
 from splitline.operators.course import Courses
 from splitline.operators.current import current_by_entry
 from splitline.operators.people import attach_age
@@ -50,7 +50,10 @@ def study_matrix(
     entries: DataFrame, passings: DataFrame, kinds: Sequence[str] = ROAD_KINDS, splits: Sequence[str] = STUDY_SPLITS
 ) -> DataFrame:
     """The split matrix of the complete entries of the given kinds, with their `event_std`."""
-    return pivot_splits(timed_segments(passings, complete_entries(entries, kinds)), splits, [*ENTRY_KEY, "event_std"])
+    segments = timed_segments(passings, complete_entries(entries, kinds))
+    # This drops no segment, but Spark pushes it down to the scan, so other events' passings are never shuffled.
+    # Filtering the passings themselves would lower their count, and so make fewer and fuller tasks.
+    return pivot_splits(narrow_to_studied_events(segments, entries, kinds), splits, [*ENTRY_KEY, "event_std"])
 
 
 def course_matrix(cohort: DataFrame, passings: DataFrame, courses: Courses) -> DataFrame:

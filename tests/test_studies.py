@@ -9,11 +9,13 @@ import pytest
 
 from splitline.operators.joins import salted_join
 from splitline.plans import studies
+from splitline.plans.inputs import read_matrix
 from splitline.specs import spec_sql
 from tests.builders import race, races, read_rows, write_tables
-from tests.support import assert_matches_sql, physical_plan, rows_of, sample_folder
+from tests.support import assert_matches_sql, physical_plan, rows_of, sample_folder, stage_totals
 
 TWINS_RACE = {"event_std": "10k", "race_id": "twins"}
+N_UNSTUDIED = 1000
 
 
 @pytest.fixture
@@ -113,3 +115,38 @@ def test_a_course_without_the_usual_splits_is_studied_on_its_own(spark, tmp_path
     assert [row["abs_error_sec"] for row in read_rows(tmp_path / "out", "worst_errors")] == [10]
     narrowed = studies.course_imputation_study(spark, data, splits=["Meta", "19K"])
     assert rows_of(narrowed, "split_name", "n_rows") == [("19K", 3), ("Meta", 3)]
+
+
+@pytest.fixture
+def mixed_events(tmp_path):
+    """A small half marathon among other events, with copies, null keys, and passings that don't name their kind."""
+    runners = {f"a{i}": range(0, 6 * (100 + i * i), 100 + i * i) for i in range(3)}
+    crowd = {f"b{i}": range(6) for i in range(N_UNSTUDIED)}
+    tables = races(
+        ({}, runners),
+        ({"race_id": "other", "event_std": "10k"}, runners),
+        ({"race_id": None}, runners),
+        ({"event_id": "ten", "event_std": "10k"}, crowd),
+        ({"event_id": "broken", "splits_missing": 1}, crowd),
+        ({"event_id": None}, runners),
+    )
+    passings = [row | {"event_std": None} for row in tables["passings"]]
+    return write_tables(tmp_path / "data", entries=tables["entries"] * 2, passings=passings * 2)
+
+
+def test_passings_of_events_that_are_not_studied_are_not_shuffled(spark, mixed_events):
+    with stage_totals(spark, "shuffleWriteRecords") as totals:
+        report = studies.fresh_mask_validation(spark, mixed_events).toArrow()
+    assert_matches_sql(report, spec_sql("fresh_mask_validation"), mixed_events)
+    assert report.num_rows == 1 and 0 < totals["shuffleWriteRecords"] < N_UNSTUDIED
+
+
+def test_the_matrix_is_the_same_when_events_are_too_many_to_name(spark, mixed_events, monkeypatch):
+    kinds = ["media", "10k"]
+    named = rows_of(read_matrix(spark, mixed_events, kinds))
+    monkeypatch.setattr("splitline.operators.cohort.MAX_EVENTS_IN_FILTER", 0)
+    assert len(named) == 6 + N_UNSTUDIED and rows_of(read_matrix(spark, mixed_events, kinds)) == named
+
+
+def test_a_kind_without_entries_gives_an_empty_report(spark, mixed_events, tmp_path):
+    assert studies.pooled_imputation_report(spark, mixed_events, str(tmp_path / "out"), kinds=["etapa"]).isEmpty()
